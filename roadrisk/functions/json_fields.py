@@ -2,7 +2,10 @@
 
 ``from_json`` checks numbers and booleans itself, but a field declared as a string receives any value
 as text, so ``5`` and ``"5"`` look alike. :class:`JsonObject` goes back to the source only for the rare
-values where that leaves doubt, which is about three times faster than reading variants throughout.
+values where that leaves doubt, which is much faster than reading every field as a variant.
+
+The expressions are written as SQL text because records have dozens of fields, and each step of a
+``Column`` is a separate call into the JVM.
 """
 
 from dataclasses import dataclass
@@ -11,64 +14,77 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadrisk.functions.numbers import ANY_NUMBER, PLAIN_DECIMAL, finite
+from roadrisk.functions.numbers import ANY_NUMBER, PLAIN_DECIMAL
 from roadrisk.schemas import struct_type
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _LOOKS_LIKE_JSON = r"^(?:[\[{]|(?:-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)\z)"
 _WHOLE_DECIMAL = r"^[+-]?\d++(?:\.0*+)?\z"
 
 
-def parse_json(text: Column, data_type: str) -> Column:
-    """Parse exactly one JSON value of ``data_type``; null if the text is anything else.
+def parse_json(text: str, data_type: str) -> Column:
+    """Parse the SQL expression ``text`` as exactly one JSON value of ``data_type``, or give null.
 
     In a struct, a mistyped field is null and leaves the other fields intact. The text is parsed as the
     first of two list items, as Spark would otherwise ignore whatever follows the value and give a
     struct of nulls for broken text.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
-    return F.transform(F.array(items), lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))[0]
+    items = f"from_json('[' || {text} || ',null]', 'array<{data_type}>', {_STANDARD_JSON})"
+    return F.expr(f"transform(array({items}), items -> if(size(items) = 2, get(items, 0), NULL))[0]")
 
 
 @dataclass(frozen=True)
 class JsonObject:
-    """The fields of ``parsed``, the result of :func:`parse_json` on ``source``.
+    """The fields of column ``parsed``, which holds :func:`parse_json` of the expression ``source``.
 
-    The methods read fields that were declared as strings; a path reaches into nested objects.
+    The methods read fields that were declared as strings. A path such as 'geometry.type' reaches into
+    nested objects.
     """
 
-    parsed: Column
-    source: Column
+    parsed: str
+    source: str
 
-    def value(self, *path: str) -> Column:
-        """The field as parsed."""
-        return reduce(lambda parent, name: parent[name], path, self.parsed)
+    def is_broken(self) -> Column:
+        """Whether the source is no JSON object."""
+        return F.isnull(self.parsed)
 
-    def is_quoted(self, *path: str) -> Column:
-        """Whether the field is a JSON string. This parses the source again, so guard its use."""
-        data_type = reduce(lambda inner, name: struct_type({name: inner}), reversed(path), "variant")
-        again = JsonObject(F.from_json(self.source, data_type, _STANDARD_JSON), self.source)
-        return F.schema_of_variant(again.value(*path)) == "STRING"
+    def value(self, path: str) -> Column:
+        """The field as parsed."""
+        return F.col(f"{self.parsed}.{path}")
 
-    def text(self, *path: str) -> Column:
+    def text(self, path: str) -> Column:
         """A JSON string, verbatim; null for any other type."""
-        value = self.value(*path)
-        return F.when(~value.rlike(_LOOKS_LIKE_JSON), value).when(self.is_quoted(*path), value)
+        value = f"{self.parsed}.{path}"
+        return F.expr(
+            f"CASE WHEN {value} IS NULL OR {value} NOT RLIKE r'{_LOOKS_LIKE_JSON}' THEN {value}"
+            f" WHEN {self._is_quoted(path)} THEN {value} END"
+        )
 
-    def decimal(self, *path: str) -> Column:
+    def decimal(self, path: str) -> Column:
         """A finite double from a JSON number or from plain decimal text."""
-        value = self.value(*path)
-        number = F.when(value.rlike(PLAIN_DECIMAL), value).otherwise(self._json_number(*path))
-        return finite(number.try_cast("double"))
+        value = f"{self.parsed}.{path}"
+        number = f"try_cast(if({value} RLIKE r'{PLAIN_DECIMAL}', {value}, {self._json_number(path)}) AS DOUBLE)"
+        return F.expr(f"if(abs({number}) < double('Infinity'), {number}, NULL)")
 
-    def whole(self, *path: str, data_type: str) -> Column:
+    def whole(self, path: str, data_type: str) -> Column:
         """Like :meth:`decimal`, for a value without a fraction that fits an integer ``data_type``."""
-        value = self.value(*path)
-        number = self._json_number(*path).try_cast("double")
-        return F.when(
-            value.rlike(_WHOLE_DECIMAL), F.substring_index(value, ".", 1).try_cast(data_type)
-        ).when(number == F.rint(number), number.try_cast(data_type))
-
-    def _json_number(self, *path: str) -> Column:
-        value = self.value(*path)
-        return F.when(value.rlike(ANY_NUMBER), F.when(~self.is_quoted(*path), value))
+        value, number = f"{self.parsed}.{path}", f"try_cast({self._json_number(path)} AS DOUBLE)"
+        return F.expr(
+            f"CASE WHEN {value} RLIKE r'{_WHOLE_DECIMAL}' THEN try_cast(substring_index({value}, '.', 1) AS {data_type})"
+            f" WHEN {number} % 1 = 0 THEN try_cast({number} AS {data_type}) END"
+        )
+
+    def bit(self, path: str) -> Column:
+        """1.0 or 0.0 from a JSON boolean; null for any other type."""
+        value = f"{self.parsed}.{path}"
+        as_number = f"if({self._is_quoted(path)}, NULL, double({value} = 'true'))"
+        return F.expr(f"if({value} IN ('true', 'false'), {as_number}, NULL)")
+
+    def _is_quoted(self, path: str) -> str:
+        """Whether the field is a JSON string. This parses the source again, so its use is guarded."""
+        data_type = reduce(lambda inner, name: struct_type({name: inner}), reversed(path.split(".")), "variant")
+        return f"schema_of_variant(from_json({self.source}, '{data_type}', {_STANDARD_JSON}).{path}) = 'STRING'"
+
+    def _json_number(self, path: str) -> str:
+        value = f"{self.parsed}.{path}"
+        return f"if({value} RLIKE r'{ANY_NUMBER}', if({self._is_quoted(path)}, NULL, {value}), NULL)"

@@ -46,7 +46,7 @@ def event_publisher(
         relevant = relevant_observations(batch, observations, lookup)
         return route_events(build_events(batch, relevant, state_names, lookup), with_address=city)
 
-    return partial(start_producer, reports, to_messages, log, f"{folder}/publisher")
+    return partial(start_producer, reports, log, f"{folder}/publisher", to_messages=to_messages)
 
 
 def event_scorer(source: MessageLog, target: MessageLog, models: str, folder: str, state: str | None = None) -> Stage:
@@ -54,9 +54,8 @@ def event_scorer(source: MessageLog, target: MessageLog, models: str, folder: st
 
     Predictions, alerts and dead letters are published to their topics together.
     """
-    score = partial(score_messages, model=load_model(source.spark, models))
-    topic = messages.event_topic(state)
-    return lambda interval: start_producer(source.subscribe(topic), score, target, f"{folder}/scorer/{topic}", interval)
+    model, topic = load_model(source.spark, models), messages.event_topic(state)
+    return partial(start_producer, score_messages(source.subscribe(topic), model), target, f"{folder}/scorer/{topic}")
 
 
 def live_predictions(log: MessageLog) -> DataFrame:
@@ -94,7 +93,7 @@ class LiveScoring(Chain):
         folder: str,
         city: bool = False,
     ):
-        scorer = event_scorer(log, log, models, folder)
         log.create()
+        scorer = event_scorer(log, log, models, folder)
         self.feed = prediction_feed(log, folder)
         super().__init__(event_publisher(reports, weather, state_names, log, folder, city), scorer, self.feed.start)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators.layers import layer_stats, parse_zones, shapes_to_geometry
-from roadrisk.sources.tables import Screened, read_table, split_by_outcome, write_screened
-from roadrisk.sources.versions import VersionedFolder
+from roadrisk.sources.tables import Screened, read_table, split_by_outcome, with_outcome, write_table
 from roadrisk.workspace import run_together
 
 _PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {"streets": shapes_to_geometry, "zones": parse_zones}
@@ -27,8 +26,7 @@ def load_layers(spark: SparkSession, output: str, streets: str | None = None, zo
 
     def load(layer: str) -> DataFrame:
         features = _PARSERS[layer](read_table(spark, sources[layer]))
-        with VersionedFolder(spark, f"{output}/{layer}").new_version() as folder:
-            written = write_screened(features, folder)
+        written = write_table(with_outcome(features), f"{output}/{layer}", "replace", partition_by=["outcome"])
         return layer_stats(written).select(F.lit(layer).alias("layer"), "*")
 
     return reduce(DataFrame.unionByName, run_together(spark, load, sources))

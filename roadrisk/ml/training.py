@@ -112,6 +112,10 @@ def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
     balance, preparation = run_together(spark, lambda fit: fit(train), (ClassBalance.of, FeaturePreparation.fit))
     if not balance.total:
         raise ValueError("There are no usable accidents to train on")
+    # Growing trees costs far more per row than reading it, so even a small input should use every core.
+    cores = spark.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores, "accident_id").sortWithinPartitions("accident_id")
     vectors = preparation.transform(train).drop(*MODEL_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield TrainingSet(vectors, preparation, balance)

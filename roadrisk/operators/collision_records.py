@@ -32,7 +32,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     elements = F.col("elements")
     reason = F.when(elements.isNull(), BROKEN_PAGE).when(F.size(elements) == 0, EMPTY_PAGE)
     return (
-        compute_once(pages, "elements", parse_json(F.col("body"), "array<string>"))
+        compute_once(pages, "elements", parse_json("body", "array<string>"))
         .select("page_id", "elements", reason.alias("reason"), F.when(reason.isNotNull(), F.col("body")).alias("body"))
         .select("page_id", "reason", "body", F.posexplode_outer(elements).alias("offset", "record"))
         .select("page_id", (F.col("offset") + 1).alias("position"), "reason", F.coalesce("record", "body").alias("raw"))
@@ -53,7 +53,7 @@ def newest_records(
     kept. Adds their ``crash_date`` and their uncleaned ``raw_collision_id`` and ``borough``.
     """
     schema = struct_type(dict.fromkeys(("crash_date", "collision_id", "borough"), "string"))
-    chosen = compute_once(records.where(F.col("reason").isNull()), "head", parse_json(F.col("raw"), schema)).select(
+    chosen = compute_once(records.where(F.col("reason").isNull()), "head", parse_json("raw", schema)).select(
         *records.columns,
         crash_date(F.col("head.crash_date")).alias("crash_date"),
         F.col("head.collision_id").alias("raw_collision_id"),
@@ -75,10 +75,11 @@ def newest_records(
 def _typed(record: JsonObject, name: str) -> Column:
     data_type = COLLISION_FIELDS[name]
     if data_type == "string":
-        return F.when(has_content(record.value(name)), record.value(name))
+        text = record.value(name)
+        return F.when(has_content(text), text)
     if data_type == "double":
         return record.decimal(name)
-    return record.whole(name, data_type=data_type)
+    return record.whole(name, data_type)
 
 
 def normalize_records(records: DataFrame) -> DataFrame:
@@ -86,9 +87,8 @@ def normalize_records(records: DataFrame) -> DataFrame:
 
     ``extras`` keeps the other fields as text. A record whose id is absent or 0 gets a ``reason``.
     """
-    raw = F.col("raw")
-    source = F.when(F.col("position").isNotNull(), raw)
-    record = JsonObject(F.col("parsed"), raw)
+    source = "if(position IS NULL, NULL, raw)"
+    record = JsonObject("parsed", "raw")
     extras = F.map_filter(
         parse_json(source, RECORD_FIELDS["extras"]),
         lambda name, value: ~name.isin(*COLLISION_FIELDS) & has_content(value),

@@ -62,8 +62,8 @@ def shapes_to_geometry(shapes: DataFrame) -> DataFrame:
 
 def parse_zones(features: DataFrame) -> DataFrame:
     """Parse GeoJSON areas. ``coordinates`` lists polygons, then rings; adds ``zone_name`` and ``borough``."""
-    feature = JsonObject(F.col("_feature"), F.col("feature"))
-    kind = feature.value("geometry", "type")
+    feature = JsonObject("_feature", "feature")
+    kind = feature.value("geometry.type")
 
     def coordinates(data_type: str) -> Column:
         geometry = parse_json(feature.source, f"struct<geometry: struct<coordinates: {data_type}>>")["geometry"]
@@ -74,7 +74,7 @@ def parse_zones(features: DataFrame) -> DataFrame:
     )
     points = F.flatten(F.flatten("_polygons"))
     reason = (
-        F.when(feature.parsed.isNull(), "the feature is not a JSON object")
+        F.when(feature.is_broken(), "the feature is not a JSON object")
         .when(kind.isin("Polygon", "MultiPolygon"), points_problem(points))
         .otherwise("the geometry is not a Polygon or MultiPolygon")
     )
@@ -86,10 +86,10 @@ def parse_zones(features: DataFrame) -> DataFrame:
         F.when(usable, kind).alias("geometry_type"),
         F.when(usable, F.transform("_polygons", lambda rings: F.transform(rings, _pairs))).alias("coordinates"),
         F.when(usable, F.size(points)).alias("vertices"),
-        *(feature.text("properties", name).alias(name) for name in ("zone_name", "borough")),
+        *(feature.text(f"properties.{name}").alias(name) for name in ("zone_name", "borough")),
         _non_null(feature.value("properties")).alias("attributes"),
         "reason",
-        feature.source.alias("raw"),
+        F.col("feature").alias("raw"),
     )
 
 

@@ -65,7 +65,7 @@ def decode(messages: DataFrame, fields: Mapping[str, str], accept_text: Collecti
     The numbers named in ``accept_text`` may also come as decimal text. A value that is no JSON object
     gets a ``reason``; ``raw`` holds the value as it came.
     """
-    value = JsonObject(F.col("_value"), F.col("raw"))
+    value = JsonObject("_value", "raw")
 
     def typed(name: str) -> Column:
         if name in accept_text:
@@ -77,7 +77,7 @@ def decode(messages: DataFrame, fields: Mapping[str, str], accept_text: Collecti
     parsed = parse_json(value.source, struct_type({**fields, **dict.fromkeys(accept_text, "string")}))
     return (
         compute_once(messages.withColumnRenamed("msg_value", "raw"), "_value", parsed)
-        .withColumns({**{name: typed(name) for name in fields}, "reason": F.when(value.parsed.isNull(), UNREADABLE)})
+        .withColumns({**{name: typed(name) for name in fields}, "reason": F.when(value.is_broken(), UNREADABLE)})
         .drop("_value")
     )
 

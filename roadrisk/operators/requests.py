@@ -28,13 +28,11 @@ REQUEST_DEFAULTS = {
 
 def _filled(body: JsonObject, name: str) -> Column:
     """The field, or its default if it is absent; null if it is unreadable."""
-    default, raw = REQUEST_DEFAULTS[name], body.value(name)
-    if isinstance(default, str):
-        value = body.text(name)
-    else:
-        as_bit = F.when(~body.is_quoted(name), (raw == "true").cast("double"))
-        value = F.when(raw.isin("true", "false"), as_bit).otherwise(body.decimal(name))
-    return F.when(raw.isNull(), default).otherwise(value.try_cast("int") if isinstance(default, int) else value)
+    default = REQUEST_DEFAULTS[name]
+    value = body.text(name) if isinstance(default, str) else F.coalesce(body.decimal(name), body.bit(name))
+    if isinstance(default, int):
+        value = value.try_cast("int")
+    return F.when(body.value(name).isNull(), default).otherwise(value)
 
 
 def request_defaults(requests: DataFrame) -> DataFrame:
@@ -43,10 +41,10 @@ def request_defaults(requests: DataFrame) -> DataFrame:
     Numeric fields accept numbers, decimal text and booleans. A body that is no JSON object or has an
     unreadable field is 'rejected', and its fields are null.
     """
-    parsed = parse_json(F.col("body"), struct_type(dict.fromkeys(REQUEST_DEFAULTS, "string")))
-    body = JsonObject(F.col("parsed"), F.col("body"))
+    parsed = parse_json("body", struct_type(dict.fromkeys(REQUEST_DEFAULTS, "string")))
+    body = JsonObject("parsed", "body")
     error = F.coalesce(
-        F.when(body.parsed.isNull(), "the body is not a JSON object"),
+        F.when(body.is_broken(), "the body is not a JSON object"),
         *(F.when(F.col(name).isNull(), f"{name} is unreadable") for name in REQUEST_DEFAULTS),
     )
     ok = F.col("error").isNull()

@@ -182,11 +182,26 @@ def zone_of_place(places: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _named_zone_of_place(places: DataFrame, zones: DataFrame) -> DataFrame:
+    names = zones.select("zone_id", "zone_name", F.col("borough").alias("zone_borough"))
+    return zone_of_place(places, zones).join(names, "zone_id")
+
+
 def zone_of_point(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``zone_id``, ``zone_name`` and ``zone_borough`` to every point; null outside all zones."""
-    names = zones.select("zone_id", "zone_name", F.col("borough").alias("zone_borough"))
-    located = zone_of_place(points.select(*COORDINATES).distinct(), zones)
-    return join_back(points, located.join(names, "zone_id"), COORDINATES)
+    return join_back(points, _named_zone_of_place(points.select(*COORDINATES).distinct(), zones), COORDINATES)
+
+
+def locate_points(
+    points: DataFrame, geometries: DataFrame, zones: DataFrame, metres: float = NEARBY_METRES
+) -> DataFrame:
+    """Add both the :func:`nearest_street` and the zone to every point; either may be null."""
+    places = points.select(*COORDINATES).distinct()
+    streets = nearest_street(places, geometries, metres)
+    answers = streets.join(_named_zone_of_place(places, zones), list(COORDINATES), "full")
+    return join_back(points, answers, COORDINATES).select(
+        *points.columns, "shape_id", "street_name", "distance_m", "zone_id", "zone_name", "zone_borough"
+    )
 
 
 def _harm_by_place(collisions: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ result in whatever order and however often pages are applied, which is what make
 replayed stream batches safe.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.numbers import total
@@ -22,29 +24,30 @@ STORED_FIELDS = {
 }
 
 
-def _last_supplied(value: Column) -> Column:
+def _last_supplied(column: str) -> str:
     """Aggregate: the last non-null value, with its page and position."""
-    return F.max(F.when(value.isNotNull(), F.struct("page_id", "position", value.alias("value"))))
+    return f"max(if({column} IS NULL, NULL, struct(page_id, position, {column} AS value)))"
+
+
+def _per_field(expression: Callable[[str], str]) -> list[str]:
+    return [f"{expression(name)} AS {name}" for name in VALUE_FIELDS]
 
 
 def _revisions(records: DataFrame) -> DataFrame:
     """One row per id. Repeats of an id collapse within each task, before the shuffle."""
-    fields = records.groupBy(KEY).agg(
-        F.struct(*(_last_supplied(F.col(name)).alias(name) for name in VALUE_FIELDS)).alias("new")
-    )
-    entry = F.struct("key", F.struct("last.page_id", "last.value"))
+    fields = records.groupBy(KEY).agg(F.expr(f"struct({', '.join(_per_field(_last_supplied))}) AS new"))
     extras = (
         records.select(KEY, "page_id", "position", F.explode("extras"))
         .groupBy(KEY, "key")
-        .agg(_last_supplied(F.col("value")).alias("last"))
+        .agg(F.expr(f"{_last_supplied('value')} AS last"))
         .groupBy(KEY)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("new_extras"))
+        .agg(F.expr("map_from_entries(collect_list(struct(key, struct(last.page_id, last.value)))) AS new_extras"))
     )
     return fields.join(extras, KEY, "left")
 
 
-def _supersedes(new: Column, stored_page: Column) -> Column:
-    return new["page_id"] >= F.coalesce(stored_page, new["page_id"])
+def _supersedes(new: str, stored_page: str) -> str:
+    return f"{new}.page_id >= coalesce({stored_page}, {new}.page_id)"
 
 
 def upsert_collisions(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -58,17 +61,14 @@ def upsert_collisions(stored: DataFrame, records: DataFrame) -> DataFrame:
     paired = stored.join(revisions, KEY, "left").unionByName(
         revisions.join(stored.select(KEY), KEY, "left_anti"), allowMissingColumns=True
     )
-    new, pages = F.col("new"), F.col("supplied_by")
-    values = (
-        F.when(_supersedes(new[name], pages[name]), new[name]["value"]).otherwise(F.col(name)).alias(name)
-        for name in VALUE_FIELDS
-    )
-    both_extras = F.map_zip_with(
-        "extras", "new_extras", lambda _, old, fresh: F.when(_supersedes(fresh, old["page_id"]), fresh).otherwise(old)
-    )
-    supplied_by = F.struct(*(F.greatest(new[name]["page_id"], pages[name]).alias(name) for name in VALUE_FIELDS))
-    return paired.select(
-        KEY, *values, F.coalesce(both_extras, "extras", "new_extras").alias("extras"), supplied_by.alias("supplied_by")
+    values = _per_field(lambda name: f"if({_supersedes(f'new.{name}', f'supplied_by.{name}')}, new.{name}.value, {name})")
+    pages = _per_field(lambda name: f"greatest(new.{name}.page_id, supplied_by.{name})")
+    extra = f"(key, old, fresh) -> if({_supersedes('fresh', 'old.page_id')}, fresh, old)"
+    return paired.selectExpr(
+        KEY,
+        *values,
+        f"coalesce(map_zip_with(extras, new_extras, {extra}), extras, new_extras) AS extras",
+        f"struct({', '.join(pages)}) AS supplied_by",
     )
 
 

@@ -52,19 +52,19 @@ def parse_observations(observations: DataFrame) -> DataFrame:
 
     Replies without temperature, humidity, pressure, wind speed or condition are dropped.
     """
-    reply = JsonObject(F.col("_reply"), F.col("payload"))
-    sky = JsonObject(F.col("_sky"), F.get(reply.value("weather"), 0))
+    reply = JsonObject("_reply", "payload")
+    sky = JsonObject("_sky", "get(_reply.weather, 0)")
     parsed = compute_once(observations, "_reply", parse_json(reply.source, _PAYLOAD))
     parsed = compute_once(parsed, "_sky", parse_json(sky.source, "struct<main: string, description: string>"))
     fields = {
-        "temperature": round_half_up(finite(reply.value("main", "temp")), 1),
-        "humidity": round_half_up(finite(reply.value("main", "humidity")), 1),
-        "pressure": weather.pressure_in_inches(finite(reply.value("main", "pressure"))),
+        "temperature": round_half_up(finite(reply.value("main.temp")), 1),
+        "humidity": round_half_up(finite(reply.value("main.humidity")), 1),
+        "pressure": weather.pressure_in_inches(finite(reply.value("main.pressure"))),
         "visibility": weather.visibility_in_miles(reply.value("visibility")),
-        "wind_speed": round_half_up(finite(reply.value("wind", "speed")), 1),
+        "wind_speed": round_half_up(finite(reply.value("wind.speed")), 1),
         "condition": sky.text("main"),
         "description": sky.text("description"),
-        "clouds": F.coalesce(reply.value("clouds", "all"), F.lit(0)),
+        "clouds": F.coalesce(reply.value("clouds.all"), F.lit(0)),
     }
     return (
         parsed.withColumns(fields)

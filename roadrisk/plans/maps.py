@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.jobs.load_layers import load_layers
+from roadrisk.jobs.locate_collisions import locate_collisions
 from roadrisk.operators import layers, spatial
 from roadrisk.sources.tables import load_table, split_by_outcome, table_path, write_screened
 from roadrisk.workspace import scratch_folder
@@ -55,3 +56,10 @@ def collision_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_casualty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harm in every zone."""
     return spatial.zone_casualties(load_table(spark, data_dir, "collisions"), _zones(spark, data_dir))
+
+
+def collision_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the map layers, then give every collision its nearest street and its zone from them."""
+    folder = scratch_folder(spark, "map-layers")
+    load_layers(spark, folder, table_path(data_dir, "street_shapes"), table_path(data_dir, "zone_features"))
+    return locate_collisions(load_table(spark, data_dir, "collisions"), folder, f"{folder}/locations")

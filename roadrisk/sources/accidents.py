@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators.columns import conform_columns
+from roadrisk.operators.date_ranges import YEAR_COLUMN
 from roadrisk.schemas import ACCIDENT_FIELDS
 from roadrisk.sources import accident_csv, filesystem
 from roadrisk.sources.tables import read_table
@@ -28,6 +29,8 @@ def read_accidents(spark: SparkSession, path: str) -> DataFrame:
     is_csv = path.lower().endswith((".csv", ".csv.gz")) or filesystem.list_names(spark, path, "*.{csv,csv.gz}")
     rows = materialize(read_accidents_csv(spark, path), "accidents") if is_csv else read_table(spark, path)
     wanted = {"accident_id": "bigint", "source_id": "string", **ACCIDENT_FIELDS}
+    if YEAR_COLUMN in rows.columns:
+        wanted[YEAR_COLUMN] = "int"
     accidents = conform_columns(rows, wanted, required=["severity"], aliases=accident_csv.HEADERS)
     if "accident_id" not in map(str.lower, rows.columns):
         accidents = accidents.withColumn("accident_id", F.xxhash64("source_id", *ACCIDENT_FIELDS))

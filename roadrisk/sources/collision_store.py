@@ -11,10 +11,22 @@ from roadrisk.operators.collision_records import RECORD_FIELDS
 from roadrisk.operators.upsert import STORED_FIELDS, upsert_collisions
 from roadrisk.schemas import COLLISION_FIELDS, schema_text
 from roadrisk.sources import filesystem
+from roadrisk.sources.documents import read_json, write_json
 from roadrisk.sources.tables import empty_table, read_table, split_by_outcome, write_files, write_screened
 from roadrisk.sources.versions import VersionedFolder
 
 
+def _remembered_seed(spark: SparkSession, root: str, seed: str | None) -> str | None:
+    """The first seed named for a store stays its seed, so that readers need not know it."""
+    note = f"{root}/seed.json"
+    if filesystem.exists(spark, note):
+        return read_json(spark, note)["table"]
+    if seed:
+        filesystem.require(spark, seed)
+        write_json(spark, note, {"table": seed})
+    return seed
+
+
 class CollisionStore:
     """Collisions in ``<root>/table``, and the records of every load in ``<root>/records``.
 
@@ -26,7 +38,7 @@ class CollisionStore:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
         self.root = root
-        self._seed = seed
+        self._seed = _remembered_seed(spark, root, seed)
         self._table = VersionedFolder(spark, f"{root}/table", keep=2)
 
     def _read(self, path: str | None, fields: Mapping[str, str]) -> DataFrame:

@@ -9,10 +9,14 @@ from pyspark.sql.types import StructType
 
 from roadrisk.schemas import TABLES, schema_text
 from roadrisk.sources import filesystem
+from roadrisk.sources.documents import read_json, write_json
 from roadrisk.sources.versions import VersionedFolder
 
 WRITE_MODES = ("append", "replace")
 
+# A partitioned table without rows has no file from which its columns could be read.
+_SCHEMA_FILE = "_schema.json"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a standard table lies in a data folder."""
@@ -37,8 +41,10 @@ def stream_table(
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read the current contents of a table made by :func:`write_table`, or any plain Parquet path."""
     filesystem.require(spark, path)
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(VersionedFolder(spark, path).current() or path)
+    version = VersionedFolder(spark, path).current()
+    if not schema and version and filesystem.exists(spark, f"{version}/{_SCHEMA_FILE}"):
+        schema = StructType.fromJson(read_json(spark, f"{version}/{_SCHEMA_FILE}"))
+    return (spark.read.schema(schema) if schema else spark.read).parquet(version or path)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -74,6 +80,7 @@ def write_table(
         write_files(df, folder, partition_by, sort_by)
     else:
         with versions.new_version() as folder:
+            write_json(spark, f"{folder}/{_SCHEMA_FILE}", df.schema.jsonValue())
             write_files(df, folder, partition_by, sort_by)
     return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
 

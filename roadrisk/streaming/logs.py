@@ -127,16 +127,18 @@ def _producer_name(spark: SparkSession, folder: str) -> str:
 
 def start_producer(
     stream: DataFrame,
-    to_messages: Callable[[DataFrame], DataFrame],
     log: MessageLog,
     folder: str,
     interval: str | None = None,
+    to_messages: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Publish ``to_messages`` of each micro-batch."""
+    """Publish a stream of messages, or of rows that ``to_messages`` turns into them batch by batch."""
     log.create()
     producer = _producer_name(log.spark, folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        log.publish(to_messages(batch), f"{producer}-{batch_id:010d}")
+        # Even an empty file wakes the subscribers of a folder, and this stream may be one of them.
+        if not batch.isEmpty():
+            log.publish(to_messages(batch), f"{producer}-{batch_id:010d}")
 
     return start_batches(stream, publish, folder, interval)

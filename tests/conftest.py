@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from roadrisk.plans.models import QUICK_FOREST, train_and_save
 from roadrisk.session import get_session
 from tests.odd_tables import ODD_TABLES
 from tests.support import write_tables
@@ -46,3 +47,23 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(ODD_TABLES, []))
+
+
+@pytest.fixture(scope="session")
+def saved_forest(spark, data_dir):
+    return train_and_save(spark, data_dir, QUICK_FOREST)
+
+
+@pytest.fixture
+def spark_settings(spark):
+    """Change session settings for the length of one test."""
+    changed = []
+
+    def change(settings):
+        for name, value in settings.items():
+            changed.append((name, spark.conf.get(name)))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in reversed(changed):
+        spark.conf.set(name, value)

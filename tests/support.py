@@ -102,3 +102,20 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan as it was actually run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_predictions(rows: list[dict]) -> None:
+    """Each row has four probabilities that sum to 1, and predicts the first of the likeliest levels."""
+    assert rows
+    for row in rows:
+        probabilities = row["probabilities"]
+        assert len(probabilities) == 4 and min(probabilities) >= 0 and math.isclose(sum(probabilities), 1)
+        assert row["predicted_severity"] == probabilities.index(max(probabilities)) + 1
+
+
+def forget_last_batch(folder: Path) -> None:
+    """Leave the streams in ``folder`` as if they had died just after writing their last batch."""
+    for commits in folder.glob("**/checkpoint/commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
