@@ -3,7 +3,7 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,9 @@ from roadrisk.jobs.load_layers import load_layers
 from roadrisk.jobs.locate_collisions import locate_collisions
 from roadrisk.jobs.predict import answer_requests, score_accidents
 from roadrisk.jobs.report_factors import report_factors
-from roadrisk.jobs.train_model import train_model, tune_model
+from roadrisk.jobs.train_model import SAMPLE_BOOSTING, SAMPLE_FRACTION, train_model, tune_model
 from roadrisk.ml import selection
-from roadrisk.ml.training import Boosting, Forest
+from roadrisk.ml.training import Boosting, Forest, split_examples
 from roadrisk.operators.spatial import NEARBY_METRES
 from roadrisk.session import get_session
 from roadrisk.sources import accident_csv
@@ -34,7 +34,7 @@ Options = argparse.Namespace
 
 _KAFKA = "kafka://"
 _SHOWN_ROWS = 50
-_MODELS = {"boosted": Boosting, "forest": Forest}
+_MODELS = {"boosted": Boosting(), "forest": Forest()}
 
 _ARGUMENTS = {
     "csv": {"help": "a CSV export, or a folder of them"},
@@ -93,6 +93,11 @@ def _event_inputs(spark: SparkSession, options: Options) -> tuple[DataFrame, str
     return reports, options.weather, read_table(spark, options.state_names)
 
 
+def _resized(settings: Boosting | Forest, options: Options) -> Boosting | Forest:
+    given = {name: getattr(options, name, None) for name in vars(settings)}
+    return replace(settings, **{name: value for name, value in given.items() if value is not None})
+
+
 def _follow(job: Chain | EventConsumer, interval: str | None) -> None:
     if interval:
         job.start(interval)
@@ -116,11 +121,22 @@ def _export_dashboard(spark: SparkSession, options: Options) -> None:
 @_command("train", "accidents", "models", "--model", "--iterations", "--trees", "--depth", "--sample")
 def _train(spark: SparkSession, options: Options) -> dict:
     """Train, evaluate and save a severity model."""
-    kind = _MODELS[options.model]
-    sizes = {name: value for name in ("iterations", "trees", "depth") if (value := getattr(options, name)) is not None}
-    if unknown := sizes.keys() - {field.name for field in fields(kind)}:
-        raise ValueError(f"A {options.model} model has no {unknown.pop()}")
-    return train_model(spark, options.accidents, options.models, kind(**sizes), options.sample).report
+    settings = _resized(_MODELS[options.model], options)
+    return train_model(spark, options.accidents, options.models, settings, options.sample).report
+
+
+@_command("train-on-sample", "accidents", "models", "--iterations", "--depth")
+def _train_on_sample(spark: SparkSession, options: Options) -> dict:
+    """The cheaper training run: boosted models with half the iterations, on a sample."""
+    settings = _resized(SAMPLE_BOOSTING, options)
+    return train_model(spark, options.accidents, options.models, settings, SAMPLE_FRACTION).report
+
+
+@_command("compare", "accidents", "--iterations", "--trees", "--depth")
+def _compare(spark: SparkSession, options: Options) -> DataFrame:
+    """Compare the three kinds of model on one test set."""
+    examples = split_examples(read_accidents(spark, options.accidents))
+    return selection.compare_models(examples, _resized(Boosting(), options), _resized(Forest(), options))
 
 
 @_command("tune", "accidents", "models", "--depths", "--tree-counts")

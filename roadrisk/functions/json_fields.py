@@ -69,8 +69,9 @@ class JsonObject:
     def whole(self, path: str, data_type: str) -> Column:
         """Like :meth:`decimal`, for a value without a fraction that fits an integer ``data_type``."""
         value, number = f"{self.parsed}.{path}", f"try_cast({self._json_number(path)} AS DOUBLE)"
+        digits = f"substring_index({value}, '.', 1)"
         return F.expr(
-            f"CASE WHEN {value} RLIKE r'{_WHOLE_DECIMAL}' THEN try_cast(substring_index({value}, '.', 1) AS {data_type})"
+            f"CASE WHEN {value} RLIKE r'{_WHOLE_DECIMAL}' THEN try_cast({digits} AS {data_type})"
             f" WHEN {number} % 1 = 0 THEN try_cast({number} AS {data_type}) END"
         )
 

@@ -20,7 +20,7 @@ class AccidentLoad(NamedTuple):
 def load_accidents(csv: CsvFiles, output: str, mode: str = "append") -> AccidentLoad:
     """Append the files' accidents to ``<output>/accidents``, or replace it.
 
-    The verdict on each file goes to ``<output>/files``. Accidents are filed by year and sorted by time,
+    The check of each file goes to ``<output>/files``. Accidents are filed by year and sorted by time,
     so that a date filter reads little else. The lines are not shuffled.
     """
     checks = write_table(check_files(csv.files), f"{output}/files", "replace")

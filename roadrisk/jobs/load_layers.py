@@ -1,32 +1,43 @@
 """Load the street and zone layers into geometry tables."""
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.operators.layers import layer_stats, parse_zones, shapes_to_geometry
+from roadrisk.operators.layers import layer_stats, parse_streets, parse_zones, shapes_to_geometry
+from roadrisk.sources.geojson import is_geojson, read_geo_layer
 from roadrisk.sources.tables import Screened, read_table, split_by_outcome, with_outcome, write_table
 from roadrisk.workspace import run_together
 
-_PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {"streets": shapes_to_geometry, "zones": parse_zones}
+
+def _read_streets(spark: SparkSession, path: str) -> DataFrame:
+    if is_geojson(spark, path):
+        return parse_streets(read_geo_layer(spark, path, "shape_id"))
+    return shapes_to_geometry(read_table(spark, path))
+
+
+def _read_zones(spark: SparkSession, path: str) -> DataFrame:
+    return parse_zones(read_geo_layer(spark, path, "zone_id") if is_geojson(spark, path) else read_table(spark, path))
+
+
+_READERS = {"streets": _read_streets, "zones": _read_zones}
 
 
 def load_layers(spark: SparkSession, output: str, streets: str | None = None, zones: str | None = None) -> DataFrame:
     """Replace either layer or both in ``output``, and return one row of figures for each.
 
-    ``streets`` is the path of a table of shape records, ``zones`` that of a table of GeoJSON features.
-    The layers load independently: if one fails, it keeps its earlier contents, and the error is raised
-    only after the other has loaded.
+    Each source is the path of GeoJSON files or of a table: shape records for ``streets``, GeoJSON
+    features for ``zones``. The layers load independently: if one fails, it keeps its earlier contents,
+    and the error is raised only after the other has loaded.
     """
     sources = {layer: path for layer, path in (("streets", streets), ("zones", zones)) if path}
     if not sources:
         raise ValueError("Name at least one layer to load")
 
     def load(layer: str) -> DataFrame:
-        features = _PARSERS[layer](read_table(spark, sources[layer]))
-        written = write_table(with_outcome(features), f"{output}/{layer}", "replace", partition_by=["outcome"])
+        features = with_outcome(_READERS[layer](spark, sources[layer]))
+        written = write_table(features, f"{output}/{layer}", "replace", partition_by=["outcome"])
         return layer_stats(written).select(F.lit(layer).alias("layer"), "*")
 
     return reduce(DataFrame.unionByName, run_together(spark, load, sources))

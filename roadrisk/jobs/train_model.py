@@ -21,6 +21,10 @@ from roadrisk.workspace import run_together
 
 REPORTED_FEATURES = 20
 
+# The cheaper training run: half the iterations, on this fraction of the accidents.
+SAMPLE_BOOSTING = Boosting(iterations=50)
+SAMPLE_FRACTION = 0.6
+
 
 class TrainingRun(NamedTuple):
     """Every usable accident with its split and prediction, and the report as it was written."""
@@ -49,6 +53,17 @@ def _describe_input(accidents: DataFrame, sample_fraction: float) -> dict:
     }
 
 
+def _describe_test(predictions: DataFrame) -> dict:
+    """The metrics on the test rows. The confusion matrix has one row per true level."""
+    metrics = evaluate(held_out(predictions)).first().asDict(recursive=True)
+    cells, size = metrics.pop("confusion"), len(SEVERITY_LEVELS)
+    return {
+        **metrics,
+        "confusion_matrix": [cells[start : start + size] for start in range(0, len(cells), size)],
+        "predictions_per_level": {str(level["severity"]): level["predicted"] for level in metrics["levels"]},
+    }
+
+
 def train_model(
     spark: SparkSession, source: str, output: str, settings: Boosting | Forest, sample_fraction: float = 1.0
 ) -> TrainingRun:
@@ -72,7 +87,7 @@ def train_model(
         "model": model.kind.value,
         "settings": vars(settings),
         **profile,
-        "test": evaluate(held_out(predictions)).first().asDict(recursive=True),
+        "test": _describe_test(predictions),
         "top_features": dict(list(model.feature_importance().items())[:REPORTED_FEATURES]),
     }
     with VersionedFolder(spark, f"{output}/report").new_version() as folder:

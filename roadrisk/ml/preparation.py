@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.features import CATEGORY_DEFAULTS, NUMERIC_FEATURES, feature_columns
@@ -17,6 +17,11 @@ from roadrisk.workspace import run_together
 MOST_CATEGORIES = 10_000
 
 
+def as_nominal(index: Column, name: str, values: int) -> Column:
+    """Name a column of indexes, and tell MLlib how many different ones there can be."""
+    return index.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
+
+
 def _category_counts(inputs: DataFrame) -> DataFrame:
     values = [
         {"feature": name, "category": F.coalesce(name, F.lit(default))}
@@ -38,6 +43,13 @@ def _ordered_categories(inputs: DataFrame) -> dict[str, list[str]]:
     return {name: [row.category for row in found if row.feature == name] for name in CATEGORY_DEFAULTS}
 
 
+def _index(value: Column, categories: list[str], name: str) -> Column:
+    # An unseen value has position 0, which wraps to the last index.
+    index = F.pmod(F.array_position(F.lit(categories), value) - 1, F.lit(len(categories)))
+    # Told the number of categories, the encoder is fitted without reading any data, so also on a stream.
+    return as_nominal(index, name, len(categories))
+
+
 @dataclass(frozen=True)
 class FeaturePreparation:
     """What is learnt from the training rows before any model: fill means and category order.
@@ -71,18 +83,12 @@ class FeaturePreparation:
         """Add the ``features`` vector. No row is dropped and no other column changes."""
         features = feature_columns(filled_columns(self.means))
         numbers = {f"_{name}": F.coalesce(features[name], F.lit(0.0)) for name in NUMERIC_FEATURES}
-        prepared = inputs.withColumns(numbers)
-        blocks = []
-        for name in CATEGORY_DEFAULTS:
-            values = self.categories[name]
-            if len(values) < 2:
-                continue
-            # An unseen value has position 0, which wraps round to the last index.
-            index = F.pmod(F.array_position(F.lit(values), features[name]) - 1, F.lit(len(values)))
-            # Told the number of categories, the encoder is fitted without reading any data.
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values)}}
-            prepared = prepared.select("*", index.cast("double").alias(f"_{name}", metadata=nominal))
-            blocks.append(f"_{name}_block")
-            prepared = OneHotEncoder(inputCol=f"_{name}", outputCol=blocks[-1]).fit(prepared).transform(prepared)
+        encoded = [name for name in CATEGORY_DEFAULTS if len(self.categories[name]) > 1]
+        indexes, blocks = ([f"_{name}_{part}" for name in encoded] for part in ("index", "block"))
+        prepared = inputs.withColumns(numbers).select(
+            "*", *(_index(features[name], self.categories[name], index) for name, index in zip(encoded, indexes))
+        )
+        if encoded:
+            prepared = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(prepared).transform(prepared)
         assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features", handleInvalid="keep")
-        return assembler.transform(prepared).select(*inputs.columns, "features")
+        return assembler.transform(prepared).drop(*numbers, *indexes, *blocks)

@@ -47,7 +47,7 @@ def tune_forest(
         foldCol="fold",
         parallelism=parallelism,
     )
-    with training_set(examples) as data:
+    with training_set(examples, fits_at_once=parallelism) as data:
         result = validator.fit(data.multiclass().withColumn("fold", fold_number(folds)))
     mean_f1 = dict(zip(grid, map(float, result.avgMetrics)))
     model = SeverityModel(ModelKind.FOREST, data.preparation, (scores_only(result.bestModel, "_levels"),))
@@ -57,7 +57,7 @@ def tune_forest(
 def compare_models(examples: DataFrame, boosting: Boosting, forest: Forest) -> DataFrame:
     """Fit each kind of model on the same 'train' rows and give one row of test metrics for each."""
     candidates = ((fit_forest, forest), (fit_one_vs_rest, boosting), (fit_one_vs_rest, forest))
-    with training_set(examples) as data:
+    with training_set(examples, fits_at_once=len(candidates)) as data:
         models = run_together(examples.sparkSession, lambda choice: choice[0](data, choice[1]), candidates)
 
     def metrics(model: SeverityModel) -> DataFrame:

@@ -14,7 +14,7 @@ from roadrisk.sources.documents import read_json, write_json
 from roadrisk.sources.versions import VersionedFolder
 from roadrisk.workspace import run_together
 
-PREFERENCE = (ModelKind.ONE_VS_REST_BOOSTED, ModelKind.FOREST)
+LOAD_ORDER = (ModelKind.ONE_VS_REST_BOOSTED, ModelKind.FOREST)
 
 _PREPARATION = "preparation.json"
 
@@ -33,7 +33,7 @@ def save_model(spark: SparkSession, model: SeverityModel, root: str) -> None:
         run_together(spark, lambda path: classifiers[path].save(path), classifiers)
 
 
-def load_model(spark: SparkSession, root: str, kinds: Sequence[ModelKind] = PREFERENCE) -> SeverityModel:
+def load_model(spark: SparkSession, root: str, kinds: Sequence[ModelKind] = LOAD_ORDER) -> SeverityModel:
     """Load the first of ``kinds`` that is saved with all its parts, or raise ``FileNotFoundError``."""
     for kind in kinds:
         folder = VersionedFolder(spark, f"{root}/{kind}").current()

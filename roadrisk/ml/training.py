@@ -3,21 +3,29 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    ProbabilisticClassificationModel,
+    ProbabilisticClassifier,
+    RandomForestClassifier,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.features import MODEL_INPUTS
 from roadrisk.ml.model import ModelKind, SeverityModel
-from roadrisk.ml.preparation import FeaturePreparation
+from roadrisk.ml.preparation import FeaturePreparation, as_nominal
 from roadrisk.operators.balancing import ClassBalance
 from roadrisk.operators.cleaning import usable_accidents, with_time_parts
 from roadrisk.operators.sampling import SEED, train_test_split
 from roadrisk.schemas import SEVERITY_LEVELS
 from roadrisk.workspace import run_together, shared_folder
 
+Classifier = TypeVar("Classifier", ProbabilisticClassifier, ProbabilisticClassificationModel)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -90,20 +98,18 @@ class TrainingSet:
     def multiclass(self) -> DataFrame:
         """The vectors with ``label`` and ``weight`` for learning all levels together."""
         # Declaring the levels gives four probabilities even if a level is absent from training.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(SEVERITY_LEVELS)}}
-        label = (F.col("severity") - 1.0).alias("label", metadata=nominal)
+        label = as_nominal(F.col("severity") - 1, "label", len(SEVERITY_LEVELS))
         return self.vectors.select("*", label, self.balance.class_weight().alias("weight"))
 
     def binary(self, level: int) -> DataFrame:
         """The vectors with ``label`` and ``weight`` for telling ``level`` from the rest."""
         columns = self.balance.against_the_rest(level)
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        label = columns["binary_label"].alias("label", metadata=nominal)
+        label = as_nominal(columns["binary_label"], "label", 2)
         return self.vectors.select("features", label, columns["binary_weight"].alias("weight"))
 
 
 @contextmanager
-def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
+def training_set(examples: DataFrame, fits_at_once: int = 1) -> Iterator[TrainingSet]:
     """Prepare and cache the 'train' rows of ``examples``. Test rows influence nothing in it."""
     spark = examples.sparkSession
     # Boosting cuts its growing lineage in the checkpoint folder, provided that there is one.
@@ -113,7 +119,7 @@ def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
     if not balance.total:
         raise ValueError("There are no usable accidents to train on")
     # Growing trees costs far more per row than reading it, so even a small input should use every core.
-    cores = spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism // fits_at_once
     if train.rdd.getNumPartitions() < cores:
         train = train.repartition(cores, "accident_id").sortWithinPartitions("accident_id")
     vectors = preparation.transform(train).drop(*MODEL_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
@@ -123,8 +129,8 @@ def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
         vectors.unpersist()
 
 
-def scores_only(classifier: GBTClassifier | RandomForestClassifier, column: str):
-    """Have the fitted classifier add nothing but its probabilities, so that several can be chained."""
+def scores_only(classifier: Classifier, column: str) -> Classifier:
+    """Have a classifier add nothing but its probabilities, so that several can be chained."""
     return classifier.setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")
 
 
@@ -140,7 +146,7 @@ def fit_one_vs_rest(data: TrainingSet, settings: Boosting | Forest) -> SeverityM
     MLlib's ``OneVsRest`` would share one weight column between the levels and give no probabilities.
     """
 
-    def fit(level: int):
+    def fit(level: int) -> ProbabilisticClassificationModel:
         return scores_only(settings.classifier(), f"_level_{level}").fit(data.binary(level))
 
     kind = ModelKind.ONE_VS_REST_BOOSTED if isinstance(settings, Boosting) else ModelKind.ONE_VS_REST_FOREST
@@ -149,5 +155,8 @@ def fit_one_vs_rest(data: TrainingSet, settings: Boosting | Forest) -> SeverityM
 
 def fit_model(examples: DataFrame, settings: Boosting | Forest) -> SeverityModel:
     """Fit four boosted models or one forest, according to ``settings``, on the 'train' rows."""
+    if isinstance(settings, Boosting):
+        with training_set(examples, fits_at_once=len(SEVERITY_LEVELS)) as data:
+            return fit_one_vs_rest(data, settings)
     with training_set(examples) as data:
-        return fit_one_vs_rest(data, settings) if isinstance(settings, Boosting) else fit_forest(data, settings)
+        return fit_forest(data, settings)

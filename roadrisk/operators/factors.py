@@ -105,7 +105,8 @@ def by_frequency(totals: DataFrame, k: int = 20) -> DataFrame:
 def by_total_score(totals: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` factors with the highest summed casualty score."""
     mean = round_half_up(F.col("total_score") / F.col("instances"), 2).alias("avg_score")
-    return _top(totals, "total_score", k).select("rank", "factor", "total_score", mean, "instances", "injured", "killed")
+    ranking = _top(totals, "total_score", k)
+    return ranking.select("rank", "factor", "total_score", mean, "instances", "injured", "killed")
 
 
 def by_mean_score(totals: DataFrame, k: int = 20) -> DataFrame:

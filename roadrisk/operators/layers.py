@@ -1,10 +1,13 @@
 """Map layers: raw shapes and GeoJSON features as typed geometry.
 
-Both parsers keep every row. One that cannot be mapped has a ``reason`` and its input in ``raw``;
+The parsers keep every row. One that cannot be mapped has a ``reason`` and its input in ``raw``;
 nothing is reprojected. The others have ``geometry_type``, ``coordinates``, the number of ``vertices``
 read and their non-null ``attributes`` as text.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +20,20 @@ from roadrisk.operators.columns import compute_once
 POINT, LINE, POLYGON = 1, 3, 5
 
 _FEATURE = "struct<geometry: struct<type: string>, properties: map<string, string>>"
-_RINGS = "array<array<array<double>>>"
+
+# The GeoJSON geometries of each layer, and how many lists enclose a point in them.
+_STREET_DEPTHS = {"Point": 0, "LineString": 1, "MultiLineString": 2}
+_ZONE_DEPTHS = {"Polygon": 2, "MultiPolygon": 3}
 
 
 def _non_null(attributes: Column) -> Column:
     return F.map_filter(F.coalesce(attributes, F.create_map()), lambda _, value: value.isNotNull())
 
 
-def _pairs(points: Column) -> Column:
-    """Leave out any altitudes."""
-    return F.transform(points, lambda point: F.slice(point, 1, 2))
+def _without_altitudes(points: Column, depth: int) -> Column:
+    if depth == 0:
+        return F.slice(points, 1, 2)
+    return F.transform(points, lambda inner: _without_altitudes(inner, depth - 1))
 
 
 def mapped(features: DataFrame) -> DataFrame:
@@ -45,7 +52,7 @@ def shapes_to_geometry(shapes: DataFrame) -> DataFrame:
     values = F.array(*(F.col("attributes")[name].cast("string") for name in names))
     return (
         compute_once(shapes, "reason", reason)
-        .withColumn("kept", _pairs(F.when(kind == POINT, F.slice(points, 1, 1)).otherwise(points)))
+        .withColumn("kept", _without_altitudes(F.when(kind == POINT, F.slice(points, 1, 1)).otherwise(points), 1))
         .withColumn("coordinates", F.when(usable, coordinates))
         .select(
             "shape_id",
@@ -60,39 +67,48 @@ def shapes_to_geometry(shapes: DataFrame) -> DataFrame:
     )
 
 
-def parse_zones(features: DataFrame) -> DataFrame:
-    """Parse GeoJSON areas. ``coordinates`` lists polygons, then rings; adds ``zone_name`` and ``borough``."""
-    feature = JsonObject("_feature", "feature")
-    kind = feature.value("geometry.type")
+def _coordinates(depth: int, padded_depth: int) -> Column:
+    data_type = "array<" * (depth + 1) + "double" + ">" * (depth + 1)
+    geometry = parse_json("feature", f"struct<geometry: struct<coordinates: {data_type}>>")["geometry"]
+    return reduce(lambda inner, _: F.array(inner), range(padded_depth - depth), geometry["coordinates"])
 
-    def coordinates(data_type: str) -> Column:
-        geometry = parse_json(feature.source, f"struct<geometry: struct<coordinates: {data_type}>>")["geometry"]
-        return geometry["coordinates"]
 
-    polygons = F.when(kind == "Polygon", F.array(coordinates(_RINGS))).when(
-        kind == "MultiPolygon", coordinates(f"array<{_RINGS}>")
-    )
-    points = F.flatten(F.flatten("_polygons"))
+def _parse_features(features: DataFrame, depths: Mapping[str, int], text_properties: Sequence[str]) -> DataFrame:
+    """The type of the coordinates depends on the geometry's, so they are read in a second step."""
+    feature, deepest = JsonObject("_feature", "feature"), max(depths.values())
+    kind = feature.value("geometry.type")
+    coordinates = F.coalesce(*(F.when(kind == name, _coordinates(depth, deepest)) for name, depth in depths.items()))
+    points = reduce(lambda nested, _: F.flatten(nested), range(deepest - 1), F.col("_coordinates"))
     reason = (
         F.when(feature.is_broken(), "the feature is not a JSON object")
-        .when(kind.isin("Polygon", "MultiPolygon"), points_problem(points))
-        .otherwise("the geometry is not a Polygon or MultiPolygon")
+        .when(kind.isin(*depths), points_problem(points))
+        .otherwise(f"the geometry is not a {' or '.join(depths)}")
     )
-    parsed = compute_once(features, "_feature", parse_json(feature.source, _FEATURE))
-    parsed = compute_once(compute_once(parsed, "_polygons", polygons), "reason", reason)
+    parsed = compute_once(features, "_feature", parse_json("feature", _FEATURE))
+    parsed = compute_once(compute_once(parsed, "_coordinates", coordinates), "reason", reason)
     usable = F.col("reason").isNull()
     return parsed.select(
-        "zone_id",
+        *(name for name in features.columns if name != "feature"),
         F.when(usable, kind).alias("geometry_type"),
-        F.when(usable, F.transform("_polygons", lambda rings: F.transform(rings, _pairs))).alias("coordinates"),
+        F.when(usable, _without_altitudes(F.col("_coordinates"), deepest)).alias("coordinates"),
         F.when(usable, F.size(points)).alias("vertices"),
-        *(feature.text(f"properties.{name}").alias(name) for name in ("zone_name", "borough")),
+        *(feature.text(f"properties.{name}").alias(name) for name in text_properties),
         _non_null(feature.value("properties")).alias("attributes"),
         "reason",
         F.col("feature").alias("raw"),
     )
 
 
+def parse_streets(features: DataFrame) -> DataFrame:
+    """Parse GeoJSON points and lines. ``coordinates`` is a list of paths; adds ``street_name`` and ``borough``."""
+    return _parse_features(features, _STREET_DEPTHS, ("street_name", "borough"))
+
+
+def parse_zones(features: DataFrame) -> DataFrame:
+    """Parse GeoJSON areas. ``coordinates`` lists polygons, then rings; adds ``zone_name`` and ``borough``."""
+    return _parse_features(features, _ZONE_DEPTHS, ("zone_name", "borough"))
+
+
 def layer_stats(features: DataFrame) -> DataFrame:
     """One row on a parsed layer: features read, loaded and skipped, vertices and attribute names."""
     loaded = F.col("reason").isNull()

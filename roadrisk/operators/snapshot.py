@@ -20,10 +20,12 @@ _FAMILIES = (
     ("weather_condition", *ROAD_FLAGS),
     tuple(PLACE_COUNTS),
 )
+_ONLY_COUNTED = ("city", "county")
 _AVERAGED = ("temperature", "visibility")
 
 
 def _as_map(condition: Column, key: Column | str, value: Column | str) -> Column:
+    """Aggregate: a map with an entry for each row that meets the condition."""
     return F.map_from_entries(F.collect_list(F.when(condition, F.struct(key, value))))
 
 
@@ -70,6 +72,9 @@ def dashboard_items(accidents: DataFrame) -> DataFrame:
     """One row of figures per section and item, such as ('hour', '17'), ranked within its section."""
     severity, rows = F.col("severity"), F.col("accidents")
     rated = severity.isNotNull()
+    means = {name: F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in _AVERAGED}
+    # Cities and counties are many and are only counted, so each is left in a group of its own.
+    rivals = Window.partitionBy("section", F.when(F.col("section").isin(*_ONLY_COUNTED), F.col("item")))
     return (
         _by_item_and_severity(accidents)
         .groupBy("section", "item")
@@ -78,16 +83,11 @@ def dashboard_items(accidents: DataFrame) -> DataFrame:
             total(F.when(is_severe(severity), rows)).alias("severe"),
             round_half_up(F.sum(severity * rows) / F.sum(F.when(rated, rows)), 2).alias("avg_severity"),
             _as_map(rated, severity, rows).alias("by_severity"),
-            *(
-                round_half_up(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")), 1).alias(f"avg_{name}")
-                for name in _AVERAGED
-            ),
+            *(round_half_up(mean, 1).alias(f"avg_{name}") for name, mean in means.items()),
             round_half_up(F.min("coldest"), 1).alias("min_temperature"),
             round_half_up(F.max("warmest"), 1).alias("max_temperature"),
         )
-        .withColumn(
-            "rank", F.row_number().over(Window.partitionBy("section").orderBy(*highest_first("accidents", "item")))
-        )
+        .withColumn("rank", F.row_number().over(rivals.orderBy(*highest_first("accidents", "item"))))
     )
 
 
@@ -97,7 +97,7 @@ def _in_section(name: str) -> Column:
 
 def shown_items(items: DataFrame) -> DataFrame:
     """The flat view of :func:`dashboard_items`: the items that have a bar or a card."""
-    hidden = F.col("section").isin("city", "county") | (
+    hidden = F.col("section").isin(*_ONLY_COUNTED) | (
         _in_section("weather_condition") & (F.col("rank") > LISTED_CONDITIONS)
     )
     return items.where(F.col("item").isNotNull() & ~hidden).select(

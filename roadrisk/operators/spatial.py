@@ -2,7 +2,10 @@
 
 Both matches are equi-joins on grid cells followed by an exact test per edge, so the grids only affect
 the speed. A place is looked up once however many rows lie on it, and adaptive execution splits a cell
-that holds very many places. Maps are flat: nothing wraps round the antimeridian.
+that holds very many places. Maps are flat: nothing wraps across the antimeridian.
+
+The edges by cell are written out before the join. Spark cannot estimate how far exploding a geometry
+inflates it, and would broadcast on a guess; of a written table it knows the real size.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +23,7 @@ from roadrisk.functions.numbers import round_half_up
 from roadrisk.operators.columns import compute_once
 from roadrisk.operators.joins import join_back
 from roadrisk.schemas import COORDINATES
+from roadrisk.workspace import materialize
 
 NEARBY_METRES = 100.0
 
@@ -89,7 +93,7 @@ def _edges_within(places: DataFrame, edges: DataFrame, metres: float) -> DataFra
     )
     distance = distance_from_origin(*_relative_edge(F.col("_east"), METRES_PER_DEGREE))
     return (
-        place_cells.join(edge_cells, ["_row", "_column"])
+        place_cells.join(materialize(edge_cells, "street-cells"), ["_row", "_column"])
         .transform(compute_once, "_distance", distance)
         .select(*places.columns, "shape_id", "street_name", round_half_up(F.col("_distance"), 2).alias("distance_m"))
         .where(F.col("distance_m") <= metres)
@@ -153,16 +157,16 @@ def zone_of_place(places: DataFrame, zones: DataFrame) -> DataFrame:
 
     A place is in a zone if it is on its border, or if a ray to the east crosses the border an odd number
     of times. Only the edges in the place's own strip are tested, whatever the size of the zone, and a
-    zone spans at most two columns at its own scale. ``zones`` is read twice, so pass a written table.
+    zone spans at most two columns at its own scale.
     """
-    scales = _with_extent(zones).agg(F.collect_set("_scale")).scalar()
     # Of several copies of an outline, only that of the lowest id can win.
     outlines = _with_extent(zones.groupBy("coordinates").agg(F.min("zone_id").alias("zone_id")))
+    borders = materialize(_border_cells(outlines), "zone-cells")
+    scales = F.lit(borders.agg(F.collect_set("_scale")).first()[0]).cast("array<int>")
     longitude, latitude = F.col("longitude"), F.col("latitude")
     place_cells = (
         places.where((F.abs(longitude) <= 180 + BORDER_TOLERANCE) & (F.abs(latitude) <= 90 + BORDER_TOLERANCE))
-        .withColumn("_scales", scales)
-        .select(*places.columns, F.explode("_scales").alias("_scale"))
+        .withColumn("_scale", F.explode(scales))
         .withColumns({"_row": F.floor(latitude / ZONE_STRIP), "_column": F.floor(longitude / F.pow(4.0, "_scale"))})
     )
     edge = _relative_edge()
@@ -170,7 +174,7 @@ def zone_of_place(places: DataFrame, zones: DataFrame) -> DataFrame:
     alongside = (F.least(x1, x2) <= BORDER_TOLERANCE) & (F.greatest(x1, x2) >= -BORDER_TOLERANCE)
     touches = alongside & (distance_from_origin(*edge) <= BORDER_TOLERANCE)
     return (
-        place_cells.join(_border_cells(outlines), ["_row", "_column", "_scale"])
+        place_cells.join(borders, ["_row", "_column", "_scale"])
         .where(longitude >= F.col("_west") - BORDER_TOLERANCE)
         .withColumns({"_crosses": crosses_eastward_ray(*edge), "_touches": touches})
         .where(F.col("_crosses") | F.col("_touches"))
@@ -188,7 +192,10 @@ def _named_zone_of_place(places: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_of_point(points: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``zone_id``, ``zone_name`` and ``zone_borough`` to every point; null outside all zones."""
+    """Add ``zone_id``, ``zone_name`` and ``zone_borough`` to every point; null outside all zones.
+
+    ``zones`` is read once for the outlines and once for the names, so pass a written table.
+    """
     return join_back(points, _named_zone_of_place(points.select(*COORDINATES).distinct(), zones), COORDINATES)
 
 

@@ -50,6 +50,11 @@ def _supersedes(new: str, stored_page: str) -> str:
     return f"{new}.page_id >= coalesce({stored_page}, {new}.page_id)"
 
 
+def _merged_value(name: str) -> str:
+    is_newer = _supersedes(f"new.{name}", f"supplied_by.{name}")
+    return f"if({is_newer}, new.{name}.value, {name})"
+
+
 def upsert_collisions(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Apply accepted records to collisions with the :data:`STORED_FIELDS`, giving one row per id.
 
@@ -61,12 +66,11 @@ def upsert_collisions(stored: DataFrame, records: DataFrame) -> DataFrame:
     paired = stored.join(revisions, KEY, "left").unionByName(
         revisions.join(stored.select(KEY), KEY, "left_anti"), allowMissingColumns=True
     )
-    values = _per_field(lambda name: f"if({_supersedes(f'new.{name}', f'supplied_by.{name}')}, new.{name}.value, {name})")
     pages = _per_field(lambda name: f"greatest(new.{name}.page_id, supplied_by.{name})")
     extra = f"(key, old, fresh) -> if({_supersedes('fresh', 'old.page_id')}, fresh, old)"
     return paired.selectExpr(
         KEY,
-        *values,
+        *_per_field(_merged_value),
         f"coalesce(map_zip_with(extras, new_extras, {extra}), extras, new_extras) AS extras",
         f"struct({', '.join(pages)}) AS supplied_by",
     )

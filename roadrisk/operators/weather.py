@@ -20,7 +20,7 @@ STANDARD_READINGS = {"humidity": 50.0, "pressure": 29.92, "visibility": 10.0, "w
 STANDARD_CONDITION = "Clear"
 
 # Up to this many incidents, their map cells (16 bytes each) are sent to every executor.
-_BROADCAST_CELLS = 1_000_000
+BROADCAST_CELLS = 1_000_000
 
 _PAYLOAD = """struct<
     main: struct<temp: double, humidity: double, pressure: double>,
@@ -128,7 +128,7 @@ def relevant_observations(reports: DataFrame, observations: DataFrame, lookup: W
     kept = observations.where(F.col("observed_at") <= F.lit(until).cast("timestamp_ntz"))
     if not lookup.accept_stale:
         kept = kept.where(F.col("observed_at") > F.lit(since).cast("timestamp_ntz"))
-    if size > _BROADCAST_CELLS:
+    if size > BROADCAST_CELLS:
         return kept
     cell = lookup.cell()
     cells = F.broadcast(reports.withColumns(cell).select(*cell))

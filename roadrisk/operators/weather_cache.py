@@ -24,29 +24,25 @@ _INSTANT = [*_CELL, "time"]
 
 
 def _walk_cells(reports: DataFrame, lifetime: int) -> DataFrame:
-    @F.pandas_udf("array<int>")
-    def serving_offsets(cells: pd.Series) -> pd.Series:
-        """For the sorted times of each cell, the offset of the call that serves each."""
-
-        def walk(times: np.ndarray) -> np.ndarray:
-            serving, call = np.empty(len(times), np.int32), 0
-            while call < len(times):
-                expired = times.searchsorted(times[call] + lifetime)
-                serving[call:expired] = call
-                call = expired
-            return serving
-
-        return cells.map(walk)
-
+    def walk(times: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """For one cell's reports in order, the id of the call that serves each."""
+        callers, call = np.empty_like(ids), 0
+        while call < len(times):
+            expired = times.searchsorted(times[call] + lifetime)
+            callers[call:expired] = ids[call]
+            call = expired
+        return callers
+
+    @F.pandas_udf("array<bigint>")
+    def walk_each(times: pd.Series, ids: pd.Series) -> pd.Series:
+        return pd.Series(map(walk, times, ids))
+
+    ids = F.col("ordered.report_id")
+    served = F.arrays_zip(ids.alias("report_id"), walk_each("ordered.time", ids).alias("call_report_id"))
     return (
         reports.groupBy(*_CELL)
         .agg(F.sort_array(F.collect_list(F.struct("time", "report_id"))).alias("ordered"))
-        .select(*_CELL, "ordered", F.posexplode(serving_offsets("ordered.time")).alias("own", "serving"))
-        .select(
-            F.col("ordered")[F.col("own")]["report_id"].alias("report_id"),
-            *_CELL,
-            F.col("ordered")[F.col("serving")]["report_id"].alias("call_report_id"),
-        )
+        .select(*_CELL, F.inline(served))
     )
 
 

@@ -48,10 +48,9 @@ FROM (
     FROM collision_pages)
 """
 
+_LAST_VALUES = [f"last({name} ORDER BY page_id, position) FILTER ({name} IS NOT NULL) AS {name}" for name in _VALUES]
 _REVISIONS = f"""(
-    SELECT collision_id,
-        {", ".join(f"last({name} ORDER BY page_id, position) FILTER ({name} IS NOT NULL) AS {name}" for name in _VALUES)}
-    FROM ({NORMALIZE_COLLISION_RECORDS}) GROUP BY collision_id)"""
+    SELECT collision_id, {", ".join(_LAST_VALUES)} FROM ({NORMALIZE_COLLISION_RECORDS}) GROUP BY collision_id)"""
 
 MERGED_COLLISIONS = f"""
 SELECT collision_id, {", ".join(f"coalesce(revised.{name}, collisions.{name}) AS {name}" for name in _VALUES)}

@@ -114,11 +114,12 @@ def live_scoring_end_to_end(spark: SparkSession, data_dir: str, models: str | No
     log = FolderLog(spark, f"{folder}/log")
     live_scoring.LiveScoring(*_event_inputs(spark, data_dir), models, log, folder).catch_up()
     alerts = messages.decode(log.read(messages.SEVERITY_ALERTS), {"alert_level": "string"})
+    outcome = ("predicted_severity", "probabilities", "alert_level")
     return (
         messages.decode_predictions(log.read(messages.PREDICTIONS))
         .join(alerts.select("message_id", "alert_level"), "message_id", "left")
         .withColumnsRenamed({"message_id": "report_id", "id": "event_id"})
-        .select("report_id", "event_id", "state", "weather_condition", "predicted_severity", "probabilities", "alert_level")
+        .select("report_id", "event_id", "state", "weather_condition", *outcome)
     )
 
 
@@ -126,7 +127,8 @@ def consume_event_feed(spark: SparkSession, data_dir: str, state: str | None = N
     """The latest 100 events and the latest 50 adverse-weather alerts."""
     consumer = EventConsumer(_log(spark, data_dir), scratch_folder(spark, "consumer"), state)
     consumer.catch_up()
-    return consumer.buffers().select("buffer", "position", *_IDENTITY, "weather_condition", "alert_level", "processed_at")
+    columns = ("buffer", "position", *_IDENTITY, "weather_condition", "alert_level", "processed_at")
+    return consumer.buffers().select(*columns)
 
 
 def switch_state_subscription(

@@ -26,6 +26,7 @@ def _kinds(fields: dict[str, str]) -> dict[str, str]:
 
 
 _EVENTS = _decoded("topic = 'accident-all'", _kinds(EVENT_FIELDS) | dict.fromkeys(READINGS, "decimal"))
+_NUMERIC_EVENTS = _decoded("topic = 'accident-all'", _kinds(EVENT_FIELDS) | {"hour": "number"})
 _PREDICTIONS = _decoded("topic = 'accident-predictions'", _kinds(PREDICTION_FIELDS))
 
 STAMP_REPORTS = f"""
@@ -71,8 +72,7 @@ WHERE latitude + longitude + hour + day_of_week + month IS NOT NULL
 """
 
 SERVING_FEATURE_SKEW = f"""
-WITH events AS (
-    SELECT *, month({_EVENT_TIME}) AS month FROM {_decoded("topic = 'accident-all'", _kinds(EVENT_FIELDS) | {"hour": "number"})}),
+WITH events AS (SELECT *, month({_EVENT_TIME}) AS month FROM {_NUMERIC_EVENTS}),
 compared AS (
     SELECT unnest(['time_of_day', 'month', 'season', 'temp_humidity', 'wind_visibility']) AS feature,
         unnest([{TIME_OF_DAY}, month, (month + 9) % 12 // 3 + 1,

@@ -27,7 +27,8 @@ def load_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapes_to_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape records that can be mapped, as points, lines and polygons."""
-    return _shapes(spark, data_dir).select("shape_id", "geometry_type", "coordinates", "street_name", "borough", "lanes")
+    columns = ("shape_id", "geometry_type", "coordinates", "street_name", "borough", "lanes")
+    return _shapes(spark, data_dir).select(*columns)
 
 
 def read_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Training, applying and judging severity models.
+"""Training, applying and evaluating severity models.
 
 The queries fit small ensembles, which are done in seconds. Pass ``Boosting()`` or ``Forest()`` for the
 full-size ones, as the command line does by default.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.jobs.predict import answer_requests, score_accidents
-from roadrisk.jobs.train_model import train_model, tune_model
+from roadrisk.jobs.train_model import SAMPLE_FRACTION, train_model, tune_model
 from roadrisk.ml.selection import compare_models
 from roadrisk.ml.store import save_model
 from roadrisk.ml.training import Boosting, Forest, fit_model, split_examples
@@ -51,7 +51,7 @@ def train_severity_forest(spark: SparkSession, data_dir: str, settings: Forest =
 
 
 def train_severity_on_sample(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_SAMPLE_BOOSTING, fraction: float = 0.6
+    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_SAMPLE_BOOSTING, fraction: float = SAMPLE_FRACTION
 ) -> DataFrame:
     """The cheaper training run: boosted models with half the iterations, on a 60% sample."""
     return _train(spark, data_dir, settings, fraction)

@@ -14,23 +14,23 @@ SELECT accident_id, severity,
 FROM (SELECT *, s[1] + s[2] + s[3] + s[4] AS whole FROM scores) JOIN accidents USING (accident_id)
 """
 
-_JUDGED = f"(SELECT * FROM ({COMBINE_CLASS_SCORES}) WHERE severity BETWEEN 1 AND 4)"
+_RATED = f"(SELECT * FROM ({COMBINE_CLASS_SCORES}) WHERE severity BETWEEN 1 AND 4)"
 
-CONFUSION_MATRIX = f"SELECT severity, predicted_severity, count(*) AS accidents FROM {_JUDGED} GROUP BY ALL"
+CONFUSION_MATRIX = f"SELECT severity, predicted_severity, count(*) AS accidents FROM {_RATED} GROUP BY ALL"
 
 PREDICTION_DISTRIBUTION = f"""
 SELECT predicted_severity, count(*) AS accidents, count(*) / sum(count(*)) OVER () AS share
-FROM {_JUDGED} GROUP BY predicted_severity
+FROM {_RATED} GROUP BY predicted_severity
 """
 
 PER_CLASS_METRICS = f"""
-WITH judged AS {_JUDGED}
+WITH rated AS {_RATED}
 SELECT *, if(predicted = 0, 0, correct / predicted) AS "precision", if(actual = 0, 0, correct / actual) AS recall
 FROM (
     SELECT level AS severity,
-        (SELECT count(*) FROM judged WHERE judged.severity = level) AS actual,
-        (SELECT count(*) FROM judged WHERE predicted_severity = level) AS predicted,
-        (SELECT count(*) FROM judged WHERE judged.severity = level AND predicted_severity = level) AS correct
+        (SELECT count(*) FROM rated WHERE rated.severity = level) AS actual,
+        (SELECT count(*) FROM rated WHERE predicted_severity = level) AS predicted,
+        (SELECT count(*) FROM rated WHERE rated.severity = level AND predicted_severity = level) AS correct
     FROM unnest([1, 2, 3, 4]) t(level))
 """
 

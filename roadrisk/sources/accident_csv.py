@@ -7,7 +7,7 @@ still split over many tasks. No record may span lines.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.functions.clock import parse_wall_clock
@@ -91,7 +91,7 @@ def from_folder(spark: SparkSession, path: str) -> CsvFiles:
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Judge each file by its header.
+    """Check each file by its header.
 
     Adds ``status`` ('ok', 'not_csv' or 'no_severity'), ``column_count``, ``missing_headers`` and
     ``layout``, which holds the offset of each loaded column in a line, or -1.

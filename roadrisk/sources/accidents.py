@@ -26,7 +26,7 @@ def read_accidents(spark: SparkSession, path: str) -> DataFrame:
     CSV is parsed once into a scratch table, as training passes over its input several times. Rows
     without an ``accident_id`` get a hash of their values, so copies of a row stay on one side of a split.
     """
-    is_csv = path.lower().endswith((".csv", ".csv.gz")) or filesystem.list_names(spark, path, "*.{csv,csv.gz}")
+    is_csv = filesystem.has_suffix(spark, path, ("csv", "CSV", "csv.gz"))
     rows = materialize(read_accidents_csv(spark, path), "accidents") if is_csv else read_table(spark, path)
     wanted = {"accident_id": "bigint", "source_id": "string", **ACCIDENT_FIELDS}
     if YEAR_COLUMN in rows.columns:

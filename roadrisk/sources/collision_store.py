@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.crashes import crash_date
 from roadrisk.operators.collision_records import RECORD_FIELDS
+from roadrisk.operators.columns import conform_columns
 from roadrisk.operators.upsert import STORED_FIELDS, upsert_collisions
 from roadrisk.schemas import COLLISION_FIELDS, schema_text
 from roadrisk.sources import filesystem
@@ -16,6 +17,10 @@ from roadrisk.sources.tables import empty_table, read_table, split_by_outcome, w
 from roadrisk.sources.versions import VersionedFolder
 
 
+def _with_year(collisions: DataFrame) -> DataFrame:
+    return collisions.withColumn("crash_year", F.year(crash_date(F.col("crash_date"))))
+
+
 def _remembered_seed(spark: SparkSession, root: str, seed: str | None) -> str | None:
     """The first seed named for a store stays its seed, so that readers need not know it."""
     note = f"{root}/seed.json"
@@ -58,11 +63,11 @@ class CollisionStore:
 
     def _write_table(self, collisions: DataFrame) -> None:
         """One folder per year; within it by borough, then by strips of latitude about a kilometre wide."""
-        dated = collisions.withColumn("crash_year", F.year(crash_date(F.col("crash_date"))))
+        # Unlike a repartition, a rebalance splits a year and borough that is too large for one task.
+        grouped = _with_year(collisions).hint("rebalance", "crash_year", "borough")
         by_place = ["borough", F.floor(F.col("latitude") * 100), "longitude"]
         with self._table.new_version() as folder:
-            # Unlike a repartition, a rebalance splits a year and borough that is too large for one task.
-            write_files(dated.hint("rebalance", "crash_year", "borough"), folder, ["crash_year"], by_place)
+            write_files(grouped, folder, ["crash_year"], by_place)
 
     def read(self) -> DataFrame:
         """One row per collision: the 24 fields, ``extras``, ``supplied_by`` and ``crash_year``.
@@ -78,7 +83,7 @@ class CollisionStore:
             return self._read(version, {**STORED_FIELDS, "crash_year": "int"})
         else:
             collisions = self._read(self._seed, STORED_FIELDS)
-        return collisions.withColumn("crash_year", F.year(crash_date(F.col("crash_date"))))
+        return _with_year(collisions)
 
     def rejected(self) -> DataFrame:
         """The pages and records that were set aside, each once, with their reason and text."""
@@ -101,7 +106,10 @@ class CollisionStore:
 
 
 def read_collisions(spark: SparkSession, path: str) -> DataFrame:
-    """The 24 fields of the collisions in a :class:`CollisionStore` or in a plain Parquet table."""
-    if filesystem.exists(spark, f"{path}/records"):
-        return CollisionStore(spark, path).read().select(*COLLISION_FIELDS)
-    return read_table(spark, path, schema_text(COLLISION_FIELDS)).select(*COLLISION_FIELDS)
+    """The 24 fields of the collisions in a :class:`CollisionStore` or in a plain Parquet table.
+
+    A plain table may lack fields and may hold numbers as text; what is unreadable becomes null.
+    """
+    is_store = filesystem.exists(spark, f"{path}/records")
+    collisions = CollisionStore(spark, path).read() if is_store else read_table(spark, path)
+    return conform_columns(collisions, COLLISION_FIELDS, required=["collision_id"])

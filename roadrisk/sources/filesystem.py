@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any storage that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in storage.globStatus(location) or ())
 
 
+def has_suffix(spark: SparkSession, path: str, suffixes: Sequence[str]) -> bool:
+    """Whether ``path``, or any file directly in it, has one of the endings."""
+    if path.endswith(tuple(f".{suffix}" for suffix in suffixes)):
+        return True
+    storage, pattern = _resolve(spark, path + "/*.{" + ",".join(suffixes) + "}")
+    return bool(storage.globStatus(pattern))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It is an error if the file exists."""
     storage, location = _resolve(spark, path)

@@ -15,7 +15,7 @@ from roadrisk.sources.tables import empty_table, write_files
 from roadrisk.sources.versions import VersionedFolder
 
 # How many earlier states of a live view remain for readers that are still busy with them.
-KEPT_VERSIONS = 60
+KEPT_VERSIONS = 30
 
 
 def checkpoint_folder(folder: str) -> str:

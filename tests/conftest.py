@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Hundreds of tiny, different queries never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving exposes any step that shifts a wall-clock time.
@@ -62,7 +64,7 @@ def spark_settings(spark):
     def change(settings):
         for name, value in settings.items():
             changed.append((name, spark.conf.get(name)))
-            spark.conf.set(name, value)
+            spark.conf.set(name, str(value))
 
     yield change
     for name, value in reversed(changed):

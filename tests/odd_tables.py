@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 from roadrisk.operators.messages import ADDRESS_FIELDS, EVENT_FIELDS, PREDICTION_FIELDS
 from roadrisk.operators.requests import REQUEST_DEFAULTS
-from roadrisk.schemas import CASUALTY_COUNTS, FACTOR_SLOTS, READINGS, ROAD_FLAGS
+from roadrisk.schemas import CASUALTY_COUNTS, COORDINATES, FACTOR_SLOTS, READINGS, ROAD_FLAGS
 
 _random = random.Random(7)
 
@@ -17,7 +17,7 @@ NOT_FINITE = (None, math.nan, math.inf, -math.inf)
 CLOCK_GAP = datetime(2024, 3, 10, 2, 30)
 
 # The last two sort differently by code point than by UTF-16 unit.
-ODD_TEXT = (None, "", " ", "Rain", "rain", "Rain ", "A condition with a very long name", "Ａ", "\U0001f327")
+ODD_TEXT = (None, "", " ", "Rain", "rain", "Rain ", "A condition with a very long name", "\uff21", "\U0001f327")
 
 NOT_OBJECTS = (None, "", "null", "[]", '[{"id": "x"}]', "7", '"text"', "{", '{"id": "cut', "{'id': 'x'}", "{} {}")
 
@@ -54,7 +54,7 @@ def _accident(number: int) -> dict:
         "accident_id": 2**33 + number,
         "severity": _mostly(_pick(1, 2, 2, 3), None, 0, 5, -1),
         "start_time": _mostly(datetime(2023, 4, 1) + timedelta(hours=_random.randrange(8760)), *edges),
-        **{name: _mostly(_random.randrange(160) / 4, 0.0, 1e6, 35.0, *NOT_FINITE) for name in ("latitude", "longitude")},
+        **{name: _mostly(_random.randrange(160) / 4, 0.0, 1e6, 35.0, *NOT_FINITE) for name in COORDINATES},
         "state": _pick(None, "", "aa", "AA", "AA", "BB", *(f"S{digit}" for digit in range(10))),
         **{name: _pick(*ODD_TEXT) for name in ("city", "county")},
         **{name: _mostly(_random.randrange(-8, 400) / 4, *NOT_FINITE) for name in READINGS},
@@ -82,7 +82,7 @@ def _class_scores() -> list[dict]:
 
 def _factor() -> str | None:
     placeholders = (None, "", " \t", "Unspecified", "UNSPECIFIED\xa0", "None", "null", "NaN")
-    variants = ("Ice", "ice", "\tIce　", "Ice  on road", "\U0001f697" * 21, "A very long factor " * 4)
+    variants = ("Ice", "ice", "\tIce\u3000", "Ice  on road", "\U0001f697" * 21, "A very long factor " * 4)
     return _pick(*placeholders, *variants, *(f"Factor {_random.randrange(60)}" for _ in range(8)))
 
 
@@ -104,8 +104,9 @@ def _page_record() -> object:
     number = _random.randint(280, 340)
     record = {name: value for name, value in _collision(number).items() if isinstance(value, str)}
     record |= _mangled({"latitude": "40.5", "longitude": -73.25, **dict.fromkeys(CASUALTY_COUNTS, "1")})
+    odd_ids = (number, f"00{number}", f"{number}.0", f"{number}.5", "0", 0, "", "tbd", None)
     record |= {
-        "collision_id": _mostly(str(number), number, f"00{number}", f"{number}.0", f"{number}.5", "0", 0, "", "tbd", None),
+        "collision_id": _mostly(str(number), *odd_ids),
         "number_of_persons_killed": _pick("1.0", "0.5", "007", "12-3", 2.0, "3000000000", "\xa0"),
         _pick("on_street_name", "Borough", "location"): _pick(None, " ", "Mill Lane", 0, {"latitude": "40.5"}),
     }

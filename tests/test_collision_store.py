@@ -64,7 +64,8 @@ def test_late_pages_and_replayed_batches_change_nothing(spark, odd_dir, store, t
 def test_extra_fields_are_merged_and_the_load_is_reported(spark, tmp_path):
     store = CollisionStore(spark, str(tmp_path / "store"))
     first = page(1, {"collision_id": "7", "borough": "NORTH", "street": "Old", "location": {"x": 1}})
-    second = page(2, {"collision_id": 7, "street": "New", "location": " "}, {"collision_id": "8"}, {"collision_id": "0"})
+    revision = {"collision_id": 7, "street": "New", "location": " "}
+    second = page(2, revision, {"collision_id": "8"}, {"collision_id": "0"})
     ingest_pages(read_page_files(spark, land(tmp_path / "first", [first])), store)
     # The third page is made up to be cut off.
     later = land(tmp_path / "second", [second, {"page_id": 3, "body": '[{"collision_id'}])

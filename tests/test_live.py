@@ -126,7 +126,8 @@ def test_nothing_starts_without_a_saved_model(spark, tmp_path):
 def test_a_replayed_batch_is_published_once_and_new_weather_counts(spark, odd_dir, tmp_path):
     reports, log = table_rows(odd_dir, "incident_reports"), FolderLog(spark, str(tmp_path / "log"))
     timeless = [row for row in reports if row["event_time"] is None]
-    arrivals = [(timeless, []), ([row for row in reports if row["event_time"]], table_rows(odd_dir, "weather_observations"))]
+    timed = [row for row in reports if row["event_time"]]
+    arrivals = [(timeless, []), (timed, table_rows(odd_dir, "weather_observations"))]
     for part, (new_reports, new_weather) in enumerate(arrivals):
         write_rows(tmp_path / "reports" / f"{part}.parquet", "incident_reports", new_reports)
         write_rows(tmp_path / "weather" / f"{part}.parquet", "weather_observations", new_weather)

@@ -10,6 +10,7 @@ import pytest
 
 from roadrisk.jobs.load_layers import load_layers, read_layer
 from roadrisk.plans import maps
+from roadrisk.schemas import CASUALTY_COUNTS
 from tests.support import assert_same_rows, rows_of, table_rows, write_tables
 
 METRE = 1 / 111_319
@@ -119,9 +120,7 @@ def harm_by(folder, assignments, key):
     totals = defaultdict(lambda: {"collisions": 0, "injured": 0, "killed": 0, "total_score": 0.0})
     for assignment in assignments:
         row, total = collisions[assignment["collision_id"]], totals[assignment[key]]
-        injured, killed, walkers_injured, walkers_killed = (
-            row[f"number_of_{who}_{outcome}"] or 0 for who in ("persons", "pedestrians") for outcome in ("injured", "killed")
-        )
+        injured, killed, walkers_injured, walkers_killed = (row[name] or 0 for name in CASUALTY_COUNTS[:4])
         total["collisions"] += 1
         total["injured"] += injured
         total["killed"] += killed
@@ -148,7 +147,7 @@ def odd_map_dir(tmp_path_factory):
     shapes = [
         (3, [0], [[10.0, 50.0], [10.01, 50.0]]),
         (3, [0], [[10.0, 50.0], [10.01, 50.0]]),
-        (3, [4, 2, 2, None, -1, 99], [[10.0, 50.002], [10.001, 50.002], [10.009, 50.002], [10.01, 50.002], [10.0, 50.0]]),
+        (3, [4, 2, 2, None, -1, 99], [*([x, 50.002] for x in (10.0, 10.001, 10.009, 10.01)), [10.0, 50.0]]),
         (3, None, [[8.0, 48.0], [12.0, 52.0, 310.0]]),
         (3, [], [[10.005, 50.005], [10.005, 50.005]]),
         (3, [0], [[10.0, 50.0]]),
@@ -164,9 +163,10 @@ def odd_map_dir(tmp_path_factory):
         (13, [0], scattered(2)),
         *((3, [0], scattered(3)) for _ in range(15)),
     ]
+    with_hole = [square(10.0, 50.0, 0.004), square(10.001, 50.001, 0.002)[::-1]]
     zones = [
-        feature("Polygon", [square(10.0, 50.0, 0.004), square(10.001, 50.001, 0.002)[::-1]], zone_name="Ring", size=None),
-        feature("Polygon", [square(10.0, 50.0, 0.004), square(10.001, 50.001, 0.002)[::-1]], zone_name="Copy"),
+        feature("Polygon", with_hole, zone_name="Ring", size=None),
+        feature("Polygon", with_hole, zone_name="Copy"),
         feature("MultiPolygon", [[square(10.004, 50.0, 0.004)], [square(10.0015, 50.0015, 0.001)]], zone_name=12),
         feature("Polygon", [[[9.99, 49.99, 4], [10, 49.99, 4], [9.995, 50, 4]]], zone_name="12", borough="Unclosed"),
         *(feature("Polygon", [ring + ring[:1]], borough="Tangled") for ring in (scattered(9), scattered(9))),

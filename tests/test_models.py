@@ -1,4 +1,4 @@
-"""Training, saving and applying severity models, judged on held-out rows."""
+"""Training, saving and applying severity models, measured on held-out rows."""
 
 import csv
 import json
@@ -141,7 +141,7 @@ def test_the_saved_forest_scores_the_whole_history(spark, data_dir, saved_forest
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_requests_are_echoed_and_scored_like_accidents(spark, request, boosted, tables):
     folder = request.getfixturevalue(tables)
-    months = load_table(spark, folder, "prediction_requests").select("request_id", F.month("received_at").alias("month"))
+    months = load_table(spark, folder, "prediction_requests").withColumn("month", F.month("received_at"))
     filled = preparation.request_defaults(spark, folder).join(months, "request_id")
     scored = load_model(spark, boosted[0]).score(filled.where("status = 'ok'"))
     expected = scored.unionByName(filled.where("status = 'rejected'"), allowMissingColumns=True).withColumnsRenamed(
