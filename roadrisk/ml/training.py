@@ -22,7 +22,7 @@ from roadrisk.operators.balancing import ClassBalance
 from roadrisk.operators.cleaning import usable_accidents, with_time_parts
 from roadrisk.operators.sampling import SEED, train_test_split
 from roadrisk.schemas import SEVERITY_LEVELS
-from roadrisk.workspace import run_together, shared_folder
+from roadrisk.workspace import run_together, shared_folder, use_all_cores
 
 Classifier = TypeVar("Classifier", ProbabilisticClassifier, ProbabilisticClassificationModel)
 
@@ -118,11 +118,8 @@ def training_set(examples: DataFrame, fits_at_once: int = 1) -> Iterator[Trainin
     balance, preparation = run_together(spark, lambda fit: fit(train), (ClassBalance.of, FeaturePreparation.fit))
     if not balance.total:
         raise ValueError("There are no usable accidents to train on")
-    # Growing trees costs far more per row than reading it, so even a small input should use every core.
-    cores = spark.sparkContext.defaultParallelism // fits_at_once
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores, "accident_id").sortWithinPartitions("accident_id")
-    vectors = preparation.transform(train).drop(*MODEL_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = preparation.transform(use_all_cores(train, fits_at_once)).drop(*MODEL_INPUTS)
+    vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield TrainingSet(vectors, preparation, balance)
     finally:

@@ -36,6 +36,7 @@ def asof_join(
     """
     instant = [*on, time]
     payload = F.struct(time, *(name for name in right.columns if name not in instant))
+    # Both uses of this need the same columns, which lets Spark read and shuffle the inputs only once.
     instants = (
         left.select(*instant)
         .unionByName(right.select(*instant, payload.alias("match")), allowMissingColumns=True)

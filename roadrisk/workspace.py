@@ -9,35 +9,47 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from roadrisk.sources.filesystem import OwnFolder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """This application's folder under ``spark.checkpoint.dir``. Only a local session may lack that setting."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadrisk-"))
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roadrisk-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/roadrisk/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into a scratch table and read it back.
+    """Compute ``df`` once into a scratch table, which lasts as long as the application, and read it back.
 
     This cuts the lineage, and later joins are planned with the table's real size.
     """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = OwnFolder(spark, scratch_folder(spark, purpose))
+    folder.remove_at_exit()
+    df.write.mode("append").parquet(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+def use_all_cores(scan: DataFrame, jobs: int = 1) -> DataFrame:
+    """Spread a scan over the cores that one of ``jobs`` simultaneous jobs gets, if it has fewer splits.
+
+    For work that costs far more per row than reading does. A large input is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism // jobs
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def run_together(
