@@ -64,9 +64,9 @@ _ARGUMENTS = {
     "--seed-table": {"help": "an existing table of collisions for a new store to start from"},
     "--replace": {"action": "store_true", "help": "discard what the store held"},
     "--offset": {"type": int, "default": 0, "help": "how many of the newest records to skip"},
-    "--limit": {"type": int, "help": "how many of the newest records to load"},
-    "--streets": {"help": "a table of shape records"},
-    "--zones": {"help": "a table of GeoJSON features"},
+    "--limit": {"type": int, "help": "for a trial run, how many records to use"},
+    "--streets": {"help": "GeoJSON files, or a table of shape records"},
+    "--zones": {"help": "GeoJSON files, or a table of GeoJSON features"},
     "--metres": {"type": float, "default": NEARBY_METRES, "help": "how far a street may be"},
     "--city": {"action": "store_true", "help": "add street addresses and accept stale weather"},
     "--state": {"help": "follow only this state"},
@@ -171,10 +171,11 @@ def _follow_collisions(spark: SparkSession, options: Options) -> None:
     start_ingesting(stream_page_files(spark, options.pages), store, options.interval).awaitTermination()
 
 
-@_command("report-factors", "collisions", "output")
+@_command("report-factors", "collisions", "output", "--limit")
 def _report_factors(spark: SparkSession, options: Options) -> DataFrame:
     """Write the report on contributing factors."""
-    return report_factors(read_collisions(spark, options.collisions), options.output).orderBy("rank").select("line")
+    collisions = read_collisions(spark, options.collisions, options.limit)
+    return report_factors(collisions, options.output).orderBy("rank").select("line")
 
 
 @_command("load-layers", "layers", "--streets", "--zones")

@@ -18,6 +18,7 @@ from roadrisk.functions.numbers import ANY_NUMBER, PLAIN_DECIMAL
 from roadrisk.schemas import struct_type
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_BACKSLASH = "chr(92)"
 _LOOKS_LIKE_JSON = r"^(?:[\[{]|(?:-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)\z)"
 _WHOLE_DECIMAL = r"^[+-]?\d++(?:\.0*+)?\z"
 
@@ -82,9 +83,16 @@ class JsonObject:
         return F.expr(f"if({value} IN ('true', 'false'), {as_number}, NULL)")
 
     def _is_quoted(self, path: str) -> str:
-        """Whether the field is a JSON string. This parses the source again, so its use is guarded."""
+        """Whether the field is a JSON string.
+
+        Without escapes, a string stands in the source as it is, between quotes. Only if that may be the
+        case is the source parsed again.
+        """
+        in_quotes = f"""'"' || {self.parsed}.{path} || '"'"""
+        may_be = f"contains({self.source}, {in_quotes}) OR contains({self.source}, {_BACKSLASH})"
         data_type = reduce(lambda inner, name: struct_type({name: inner}), reversed(path.split(".")), "variant")
-        return f"schema_of_variant(from_json({self.source}, '{data_type}', {_STANDARD_JSON}).{path}) = 'STRING'"
+        field = f"from_json({self.source}, '{data_type}', {_STANDARD_JSON}).{path}"
+        return f"(({may_be}) AND schema_of_variant({field}) = 'STRING')"
 
     def _json_number(self, path: str) -> str:
         value = f"{self.parsed}.{path}"

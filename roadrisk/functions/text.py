@@ -42,7 +42,8 @@ def pad(text: Column, width: int) -> Column:
 def csv_fields(line: Column) -> Column:
     """Split a CSV line of any width into its fields, which keep their quotes."""
     field = rf',((?:"{_QUOTED_CONTENT}"?)?[^,]*+)'
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field))
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

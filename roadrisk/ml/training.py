@@ -22,7 +22,7 @@ from roadrisk.operators.balancing import ClassBalance
 from roadrisk.operators.cleaning import usable_accidents, with_time_parts
 from roadrisk.operators.sampling import SEED, train_test_split
 from roadrisk.schemas import SEVERITY_LEVELS
-from roadrisk.workspace import run_together, shared_folder, use_all_cores
+from roadrisk.workspace import run_together, shared_folder
 
 Classifier = TypeVar("Classifier", ProbabilisticClassifier, ProbabilisticClassificationModel)
 
@@ -108,6 +108,18 @@ class TrainingSet:
         return self.vectors.select("features", label, columns["binary_weight"].alias("weight"))
 
 
+def _lay_out(train: DataFrame, fits_at_once: int) -> DataFrame:
+    """Spread even a small input over all cores, as growing trees costs far more per row than reading.
+
+    The rows get a fixed order too. Boosting pairs them with their residuals by position, so a partition
+    that is recomputed after an executor is lost must come back exactly as it was.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism // fits_at_once
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores, "accident_id")
+    return train.sortWithinPartitions("accident_id")
+
+
 @contextmanager
 def training_set(examples: DataFrame, fits_at_once: int = 1) -> Iterator[TrainingSet]:
     """Prepare and cache the 'train' rows of ``examples``. Test rows influence nothing in it."""
@@ -118,7 +130,7 @@ def training_set(examples: DataFrame, fits_at_once: int = 1) -> Iterator[Trainin
     balance, preparation = run_together(spark, lambda fit: fit(train), (ClassBalance.of, FeaturePreparation.fit))
     if not balance.total:
         raise ValueError("There are no usable accidents to train on")
-    vectors = preparation.transform(use_all_cores(train, fits_at_once)).drop(*MODEL_INPUTS)
+    vectors = preparation.transform(_lay_out(train, fits_at_once)).drop(*MODEL_INPUTS)
     vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield TrainingSet(vectors, preparation, balance)

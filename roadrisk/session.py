@@ -8,8 +8,6 @@ SETTINGS = {
     # Joins on hot keys count on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM never compiles methods above this size, and wide record decoders exceed it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -37,7 +37,7 @@ class CollisionStore:
 
     Adding records costs only their own size, and they show in the next :meth:`read`; :meth:`compact`
     writes them into a new version of the table. Until the first version exists, the store starts from
-    ``seed``, an existing Parquet table that is only ever read.
+    ``seed``, an existing Parquet table that is only ever read. One job at a time may write to a store.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
@@ -105,11 +105,13 @@ class CollisionStore:
         return written
 
 
-def read_collisions(spark: SparkSession, path: str) -> DataFrame:
+def read_collisions(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
     """The 24 fields of the collisions in a :class:`CollisionStore` or in a plain Parquet table.
 
-    A plain table may lack fields and may hold numbers as text; what is unreadable becomes null.
+    A plain table may lack fields and may hold numbers as text; what is unreadable becomes null. A
+    ``limit`` is for trial runs.
     """
     is_store = filesystem.exists(spark, f"{path}/records")
     collisions = CollisionStore(spark, path).read() if is_store else read_table(spark, path)
-    return conform_columns(collisions, COLLISION_FIELDS, required=["collision_id"])
+    fields = conform_columns(collisions, COLLISION_FIELDS, required=["collision_id"])
+    return fields if limit is None else fields.limit(limit)

@@ -18,12 +18,14 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may lack that setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roadrisk-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return f"{folder.rstrip('/')}/roadrisk-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,15 +45,6 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
-def use_all_cores(scan: DataFrame, jobs: int = 1) -> DataFrame:
-    """Spread a scan over the cores that one of ``jobs`` simultaneous jobs gets, if it has fewer splits.
-
-    For work that costs far more per row than reading does. A large input is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism // jobs
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

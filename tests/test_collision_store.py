@@ -1,7 +1,9 @@
 """Loading pages into the collision store."""
 
 import json
+import math
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -89,6 +91,16 @@ def test_a_limited_reload_keeps_only_the_newest_records(spark, store, tmp_path):
     assert "= 2020)], PushedFilters: [IsNotNull(borough), EqualTo(borough,NORTH)]" in final_plan(lookup)
 
 
+def test_the_files_of_the_store_are_ordered_by_borough_and_position(spark, data_dir, tmp_path):
+    CollisionStore(spark, str(tmp_path), seed=f"{data_dir}/collisions.parquet").compact()
+    files = list(tmp_path.glob("table/*/crash_year=*/*.parquet"))
+    assert files
+    for path in files:
+        rows = pq.ParquetFile(path).read(["borough", "latitude"]).drop_null().to_pylist()
+        keys = [(row["borough"], math.floor(row["latitude"] * 100)) for row in rows if math.isfinite(row["latitude"])]
+        assert keys == sorted(keys)
+
+
 def test_an_offset_without_a_limit_keeps_all_the_rest(spark, odd_dir):
     records = page_records(load_table(spark, odd_dir, "collision_pages"))
     parts = newest_records(records, limit=20).unionByName(newest_records(records, offset=20))

@@ -61,7 +61,7 @@ JSON_CASES = {
         lambda doc: doc.whole("a", "bigint"),
         {'"007"': 7, '"1.0"': 1, "4e9": 4_000_000_000, '"9007199254740993"': 2**53 + 1, '"0.5"': None, '"12-3"': None},
     ),
-    "bit": (lambda doc: doc.bit("a"), {"true": 1.0, "false": 0.0, '"true"': None, "1": None}),
+    "bit": (lambda doc: doc.bit("a"), {"true": 1.0, "false": 0.0, '"true"': None, r'"tru\u0065"': None, "1": None}),
     # The broken texts are made up for the test.
     "broken": (JsonObject.is_broken, {"null": False, '1, "a": 2': False, "NaN": True, "1} {": True, '"cut': True}),
 }
