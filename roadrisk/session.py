@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The live chain uses more generated classes than the default 100, and would recompile them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session, and so per stream, slows code generation, and no job adds its own jars.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
