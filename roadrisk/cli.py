@@ -20,7 +20,7 @@ from roadrisk.jobs.report_factors import report_factors
 from roadrisk.jobs.train_model import SAMPLE_BOOSTING, SAMPLE_FRACTION, train_model, tune_model
 from roadrisk.ml import selection
 from roadrisk.ml.training import Boosting, Forest, split_examples
-from roadrisk.operators.spatial import NEARBY_METRES
+from roadrisk.operators.streets import NEARBY_METRES
 from roadrisk.session import get_session
 from roadrisk.sources import accident_csv
 from roadrisk.sources.accidents import read_accidents
@@ -77,6 +77,8 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
 
 def _command(name: str, *arguments: str) -> Callable:
+    """Register a function as a command that takes these of the :data:`_ARGUMENTS`."""
+
     def register(run: Callable[[SparkSession, Options], DataFrame | dict | None]) -> Callable:
         _COMMANDS[name] = (run, arguments)
         return run
@@ -235,7 +237,7 @@ def _live(spark: SparkSession, options: Options) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="roadrisk", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)

@@ -42,10 +42,15 @@ def path_edges(path: Column, closed: bool) -> Column:
     return F.arrays_zip(starts.alias("start"), ends.alias("end"))
 
 
+def within_edge(along: Column) -> Column:
+    """Limit a fraction of the way along an edge to the range 0 to 1. Null becomes 0."""
+    return F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+
+
 def distance_from_origin(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """The distance from (0, 0) to the nearest place on an edge, which may have no length."""
     dx, dy = x2 - x1, y2 - y1
-    along = F.least(F.greatest(F.try_divide(-(x1 * dx + y1 * dy), dx * dx + dy * dy), F.lit(0.0)), F.lit(1.0))
+    along = within_edge(F.try_divide(-(x1 * dx + y1 * dy), dx * dx + dy * dy))
     x, y = x1 + along * dx, y1 + along * dy
     return F.sqrt(x * x + y * y)
 

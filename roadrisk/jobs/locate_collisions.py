@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from roadrisk.jobs.load_layers import read_layer
-from roadrisk.operators.spatial import NEARBY_METRES, locate_points
+from roadrisk.operators.spatial import locate_points
+from roadrisk.operators.streets import NEARBY_METRES
 from roadrisk.schemas import COORDINATES
 from roadrisk.sources.tables import write_table
 

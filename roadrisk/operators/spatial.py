@@ -1,217 +1,29 @@
-"""Matching points to streets and zones.
+"""Collisions on the map: where each happened, and the harm per street and zone."""
 
-Both matches are equi-joins on grid cells followed by an exact test per edge, so the grids only affect
-the speed. A place is looked up once however many rows lie on it, and adaptive execution splits a cell
-that holds very many places. Maps are flat: nothing wraps across the antimeridian.
-
-The edges by cell are written out before the join. Spark cannot estimate how far exploding a geometry
-inflates it, and would broadcast on a guess; of a written table it knows the real size.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.crashes import harm_totals
-from roadrisk.functions.geometry import (
-    METRES_PER_DEGREE,
-    crosses_eastward_ray,
-    distance_from_origin,
-    is_on_earth,
-    path_edges,
-)
-from roadrisk.functions.numbers import round_half_up
-from roadrisk.operators.columns import compute_once
 from roadrisk.operators.joins import join_back
+from roadrisk.operators.streets import NEARBY_METRES, nearest_street
+from roadrisk.operators.zones import named_zone_of_place, zone_of_place
 from roadrisk.schemas import COORDINATES
-from roadrisk.workspace import materialize
-
-NEARBY_METRES = 100.0
-
-# A point this many degrees from a zone's border, or nearer, is in the zone.
-BORDER_TOLERANCE = 1e-9
-
-# The height in degrees of the strips into which zone borders are sorted.
-ZONE_STRIP = 0.0005
-
-# Zones are indexed in columns 4^scale degrees wide; this is the smallest scale, about 400 metres.
-_FINEST_SCALE = -4
-
-_EDGE = ("x1", "y1", "x2", "y2")
-
-
-def _edges(features: DataFrame, paths: Column, closed: bool, *keep: str) -> DataFrame:
-    ends = (F.col(end)[axis] for end in ("start", "end") for axis in (0, 1))
-    return (
-        features.select(*keep, F.explode(paths).alias("path"))
-        .select(*keep, F.inline(path_edges(F.col("path"), closed)))
-        .select(*keep, *(value.alias(name) for name, value in zip(_EDGE, ends)))
-    )
-
-
-def _cells_between(low: Column, high: Column, size: Column | float) -> Column:
-    """Generator: the numbers of the cells that a range touches."""
-    return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
-
-
-def _relative_edge(x_scale: Column | float = 1.0, y_scale: float = 1.0) -> list[Column]:
-    """An edge's coordinates on a map centred on the point."""
-    scaled = {"x": ("longitude", x_scale), "y": ("latitude", y_scale)}
-    return [(F.col(name) - F.col(scaled[name[0]][0])) * scaled[name[0]][1] for name in _EDGE]
-
-
-def _street_edges(geometries: DataFrame) -> DataFrame:
-    lines = geometries.where(F.col("geometry_type").endswith("LineString"))
-    return _edges(lines, F.col("coordinates"), False, "shape_id", "street_name")
-
-
-def _edges_within(places: DataFrame, edges: DataFrame, metres: float) -> DataFrame:
-    """Each place with each edge at most ``metres`` away, and their ``distance_m``.
-
-    An edge is listed in the cells along its course, not in those of its bounding box, so a long one
-    costs in proportion to its length. Columns widen towards the poles to keep the cells square.
-    """
-    reach = (metres + 0.01) / METRES_PER_DEGREE
-    size = max(2 * reach, ZONE_STRIP)
-    row = F.col("_row")
-    poleward_side = F.least(F.greatest(F.abs(row), F.abs(row + 1)) * size, F.lit(90.0))
-    squeeze = F.cos(F.radians(poleward_side))
-    x1, y1, x2, y2 = map(F.col, _EDGE)
-
-    def course_at(latitude: Column, if_level: float) -> Column:
-        along = F.coalesce(F.try_divide(latitude - y1, y2 - y1), F.lit(if_level))
-        return (x1 + F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0)) * (x2 - x1)) * squeeze
-
-    course = (course_at(row * size - reach, 0.0), course_at((row + 1) * size + reach, 1.0))
-    edge_cells = edges.withColumn(
-        "_row", _cells_between(F.least(y1, y2) - reach, F.greatest(y1, y2) + reach, size)
-    ).withColumn("_column", _cells_between(F.least(*course) - reach, F.greatest(*course) + reach, size))
-    longitude, latitude = F.col("longitude"), F.col("latitude")
-    place_cells = (
-        places.where(is_on_earth(longitude, latitude))
-        .withColumns({"_row": F.floor(latitude / size), "_east": F.cos(F.radians(latitude)) * METRES_PER_DEGREE})
-        .withColumn("_column", F.floor(longitude * squeeze / size))
-    )
-    distance = distance_from_origin(*_relative_edge(F.col("_east"), METRES_PER_DEGREE))
-    return (
-        place_cells.join(materialize(edge_cells, "street-cells"), ["_row", "_column"])
-        .transform(compute_once, "_distance", distance)
-        .select(*places.columns, "shape_id", "street_name", round_half_up(F.col("_distance"), 2).alias("distance_m"))
-        .where(F.col("distance_m") <= metres)
-    )
-
-
-def streets_near(points: DataFrame, geometries: DataFrame, metres: float = NEARBY_METRES) -> DataFrame:
-    """Each point with every street within ``metres``: shape_id, street_name, distance_m and rank.
-
-    ``geometries`` is a parsed shape layer, whose lines are the streets.
-    """
-    places = points.select(*COORDINATES).distinct()
-    nearest_first = Window.partitionBy(*COORDINATES).orderBy("distance_m", "shape_id")
-    ranked = (
-        _edges_within(places, _street_edges(geometries), metres)
-        # One shuffle by place serves both the minimum per street and the ranking.
-        .repartition(*COORDINATES)
-        .groupBy(*COORDINATES, "shape_id", "street_name")
-        .agg(F.min("distance_m").alias("distance_m"))
-        .withColumn("rank", F.row_number().over(nearest_first))
-    )
-    return join_back(points, ranked, COORDINATES, "inner")
-
-
-def nearest_street(places: DataFrame, geometries: DataFrame, metres: float = NEARBY_METRES) -> DataFrame:
-    """Each distinct place that has a street within ``metres``, with the nearest; the lowest id on ties."""
-    street = F.struct("shape_id", "street_name")
-    # Of several copies of an edge, only that of the lowest id can win.
-    edges = _street_edges(geometries).groupBy(*_EDGE).agg(F.min(street).alias("first")).select(*_EDGE, "first.*")
-    return (
-        _edges_within(places, edges, metres)
-        .groupBy(*places.columns)
-        .agg(F.min(F.struct("distance_m", "shape_id", "street_name")).alias("nearest"))
-        .select(*places.columns, "nearest.*")
-    )
-
-
-def _border_cells(zones: DataFrame) -> DataFrame:
-    """Each border edge in its strips, and in the columns from the zone's west end to the edge."""
-    x1, y1, x2, y2 = map(F.col, _EDGE)
-    south, north = F.least(y1, y2) - BORDER_TOLERANCE, F.greatest(y1, y2) + BORDER_TOLERANCE
-    west, east = F.col("_west") - BORDER_TOLERANCE, F.greatest(x1, x2) + BORDER_TOLERANCE
-    return (
-        _edges(zones, F.flatten("coordinates"), True, "zone_id", "_west", "_scale")
-        .withColumn("_row", _cells_between(south, north, ZONE_STRIP))
-        .withColumn("_column", _cells_between(west, east, F.pow(4.0, "_scale")))
-    )
-
-
-def _with_extent(zones: DataFrame) -> DataFrame:
-    """Add the west end, and the first scale whose columns are as wide as the zone."""
-    longitudes = F.transform(F.flatten(F.flatten("coordinates")), lambda point: point[0])
-    width = F.greatest(F.array_max("_longitudes") - F.array_min("_longitudes"), F.lit(4.0**_FINEST_SCALE))
-    return compute_once(zones, "_longitudes", longitudes).withColumns(
-        {"_west": F.array_min("_longitudes"), "_scale": F.ceil(F.log(4.0, width)).cast("int")}
-    )
-
-
-def zone_of_place(places: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each distinct place that lies in a parsed zone, with the lowest such ``zone_id``.
-
-    A place is in a zone if it is on its border, or if a ray to the east crosses the border an odd number
-    of times. Only the edges in the place's own strip are tested, whatever the size of the zone, and a
-    zone spans at most two columns at its own scale.
-    """
-    # Of several copies of an outline, only that of the lowest id can win.
-    outlines = _with_extent(zones.groupBy("coordinates").agg(F.min("zone_id").alias("zone_id")))
-    borders = materialize(_border_cells(outlines), "zone-cells")
-    scales = F.lit(borders.agg(F.collect_set("_scale")).first()[0]).cast("array<int>")
-    longitude, latitude = F.col("longitude"), F.col("latitude")
-    place_cells = (
-        places.where((F.abs(longitude) <= 180 + BORDER_TOLERANCE) & (F.abs(latitude) <= 90 + BORDER_TOLERANCE))
-        .withColumn("_scale", F.explode(scales))
-        .withColumns({"_row": F.floor(latitude / ZONE_STRIP), "_column": F.floor(longitude / F.pow(4.0, "_scale"))})
-    )
-    edge = _relative_edge()
-    x1, _, x2, _ = edge
-    alongside = (F.least(x1, x2) <= BORDER_TOLERANCE) & (F.greatest(x1, x2) >= -BORDER_TOLERANCE)
-    touches = alongside & (distance_from_origin(*edge) <= BORDER_TOLERANCE)
-    return (
-        place_cells.join(borders, ["_row", "_column", "_scale"])
-        .where(longitude >= F.col("_west") - BORDER_TOLERANCE)
-        .withColumns({"_crosses": crosses_eastward_ray(*edge), "_touches": touches})
-        .where(F.col("_crosses") | F.col("_touches"))
-        .groupBy(*places.columns, "zone_id")
-        .agg((F.bool_or("_touches") | (F.count_if("_crosses") % 2 == 1)).alias("_inside"))
-        .where("_inside")
-        .groupBy(*places.columns)
-        .agg(F.min("zone_id").alias("zone_id"))
-    )
-
-
-def _named_zone_of_place(places: DataFrame, zones: DataFrame) -> DataFrame:
-    names = zones.select("zone_id", "zone_name", F.col("borough").alias("zone_borough"))
-    return zone_of_place(places, zones).join(names, "zone_id")
-
-
-def zone_of_point(points: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``zone_id``, ``zone_name`` and ``zone_borough`` to every point; null outside all zones.
-
-    ``zones`` is read once for the outlines and once for the names, so pass a written table.
-    """
-    return join_back(points, _named_zone_of_place(points.select(*COORDINATES).distinct(), zones), COORDINATES)
 
 
 def locate_points(
     points: DataFrame, geometries: DataFrame, zones: DataFrame, metres: float = NEARBY_METRES
 ) -> DataFrame:
-    """Add both the :func:`nearest_street` and the zone to every point; either may be null."""
+    """Add both the nearest street and the zone to every point; either may be null."""
     places = points.select(*COORDINATES).distinct()
     streets = nearest_street(places, geometries, metres)
-    answers = streets.join(_named_zone_of_place(places, zones), list(COORDINATES), "full")
+    answers = streets.join(named_zone_of_place(places, zones), list(COORDINATES), "full")
     return join_back(points, answers, COORDINATES).select(
         *points.columns, "shape_id", "street_name", "distance_m", "zone_id", "zone_name", "zone_borough"
     )
 
 
 def _harm_by_place(collisions: DataFrame) -> DataFrame:
+    """Totalling first turns a busy junction into one row before anything is shuffled or searched."""
     return collisions.groupBy(*COORDINATES).agg(*(value.alias(name) for name, value in harm_totals().items()))
 
 

@@ -16,8 +16,8 @@ from roadrisk.operators.joins import asof_join
 from roadrisk.operators.weather import FRESH_NEARBY, FRESH_SECONDS
 from roadrisk.workspace import materialize
 
-# The most reports of one cell that are gathered in a task: a few megabytes.
-CROWDED_ABOVE = 250_000
+# The most reports of one cell that are gathered in a task: two numbers each, and a few seconds of work.
+CROWDED_ABOVE = 1_000_000
 
 _CELL = ["cell_lat", "cell_lon"]
 _INSTANT = [*_CELL, "time"]

@@ -1,4 +1,8 @@
-"""The live jobs, each run as a stream until it has handled all of its table."""
+"""The live jobs, each run as a stream until it has handled all of its table.
+
+Each takes the ``folder`` for its checkpoint and output. Called again with the same one, it resumes and
+handles only what has arrived since; by default it starts afresh in a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +22,15 @@ from roadrisk.workspace import scratch_folder
 
 SHOWN_ALERTS = 10
 
+Folder = str | None
+
 _IDENTITY = ("message_id", "id", "timestamp", "state", "city")
 
 
+def _own(spark: SparkSession, folder: Folder) -> str:
+    return folder or scratch_folder(spark, "stream")
+
+
 def _log(spark: SparkSession, data_dir: str) -> FolderLog:
     return FolderLog(spark, table_path(data_dir, "topic_messages"))
 
@@ -42,75 +52,75 @@ def _event_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, D
     return _reports(spark, data_dir), table_path(data_dir, "weather_observations"), names
 
 
-def _all_rows(stream: DataFrame, purpose: str) -> DataFrame:
-    return TableSink(stream, scratch_folder(stream.sparkSession, purpose)).catch_up()
+def _all_rows(stream: DataFrame, folder: Folder) -> DataFrame:
+    return TableSink(stream, _own(stream.sparkSession, folder)).catch_up()
 
 
-def _published(spark: SparkSession, data_dir: str, city: bool) -> DataFrame:
-    folder = scratch_folder(spark, "event-publishing")
+def _published(spark: SparkSession, data_dir: str, folder: Folder, city: bool) -> DataFrame:
+    folder = _own(spark, folder)
     log = FolderLog(spark, f"{folder}/log")
     live_scoring.EventPublishing(*_event_inputs(spark, data_dir), log, folder, city).catch_up()
     return log.read().withColumnRenamed("message_id", "report_id")
 
 
-def stamp_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_reports(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Each incident report with an event's clock fields, rounded position and state name."""
     stamped = events.stamp_reports(_reports(spark, data_dir), load_table(spark, data_dir, "state_names"))
     place = ("state", "state_name", "city", *COORDINATES)
     clock = ("hour", "day_of_week", "sunrise_sunset")
-    return _all_rows(stamped.select("report_id", "id", "timestamp", *place, *clock, *ROAD_FLAGS), "stamped-reports")
+    return _all_rows(stamped.select("report_id", "id", "timestamp", *place, *clock, *ROAD_FLAGS), folder)
 
 
-def publish_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_enriched_events(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The messages published for the incident reports: one per report and topic."""
     fields = {"state_name": "string", "weather_condition": "string", "is_adverse_weather": "boolean"}
-    return messages.decode(_published(spark, data_dir, city=False), fields).select(
-        "report_id", "topic", "msg_key", *fields, F.col("raw").alias("msg_value")
-    )
+    published = messages.decode(_published(spark, data_dir, folder, city=False), fields)
+    return published.select("report_id", "topic", "msg_key", *fields, F.col("raw").alias("msg_value"))
 
 
-def publish_city_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_city_events(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The city feed's messages, which name the street and carry the last weather known for the spot."""
     weather = {"temperature": "double", "weather_condition": "string", "weather_source": "string"}
     fields = {**messages.ADDRESS_FIELDS, **weather}
-    return messages.decode(_published(spark, data_dir, city=True), fields).select("report_id", "topic", *fields)
+    published = messages.decode(_published(spark, data_dir, folder, city=True), fields)
+    return published.select("report_id", "topic", *fields)
 
 
-def decode_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_event_stream(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The nationwide topic as typed rows. Unreadable messages are set aside."""
-    sink = TableSink(with_outcome(_decoded_events(spark, data_dir)), scratch_folder(spark, "events"), ["outcome"])
+    sink = TableSink(with_outcome(_decoded_events(spark, data_dir)), _own(spark, folder), partition_by=["outcome"])
     return split_by_outcome(sink.catch_up()).accepted.select(
         "message_id", *messages.EVENT_FIELDS, *messages.ADDRESS_FIELDS, "processed_at"
     )
 
 
-def event_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_feature_stream(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The 21 model features of each live event that has a time and a place."""
     scorable = events.with_month(_decoded_events(spark, data_dir)).where(events.is_scorable())
-    return _all_rows(select_features(scorable, "message_id"), "event-features")
+    return _all_rows(select_features(scorable, "message_id"), folder)
 
 
 def serving_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the older serving formulas stray from the training formulas on the events so far."""
+    """How far the older serving formulas stray from the training formulas; a batch over the events so far."""
     return events.serving_feature_skew(_log(spark, data_dir).read(messages.ALL_EVENTS))
 
 
 def score_event_stream(
-    spark: SparkSession, data_dir: str, state: str | None = None, models: str | None = None
+    spark: SparkSession, data_dir: str, state: str | None = None, models: Folder = None, folder: Folder = None
 ) -> DataFrame:
     """The predictions published for the live events; without ``models`` a forest is trained first."""
-    models = models or train_and_save(spark, data_dir, QUICK_FOREST)
-    folder = scratch_folder(spark, "event-scoring")
+    models, folder = models or train_and_save(spark, data_dir, QUICK_FOREST), _own(spark, folder)
     target = FolderLog(spark, f"{folder}/log")
     Chain(live_scoring.event_scorer(_log(spark, data_dir), target, models, folder, state)).catch_up()
     published = messages.decode_predictions(target.read(messages.PREDICTIONS))
     return published.select("message_id", *messages.PREDICTION_FIELDS)
 
 
-def live_scoring_end_to_end(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def live_scoring_end_to_end(
+    spark: SparkSession, data_dir: str, models: Folder = None, folder: Folder = None
+) -> DataFrame:
     """Each report's prediction and alert after the whole chain; without ``models`` a forest is trained first."""
-    models = models or train_and_save(spark, data_dir, QUICK_FOREST)
-    folder = scratch_folder(spark, "live-scoring")
+    models, folder = models or train_and_save(spark, data_dir, QUICK_FOREST), _own(spark, folder)
     log = FolderLog(spark, f"{folder}/log")
     live_scoring.LiveScoring(*_event_inputs(spark, data_dir), models, log, folder).catch_up()
     alerts = messages.decode(log.read(messages.SEVERITY_ALERTS), {"alert_level": "string"})
@@ -123,68 +133,73 @@ def live_scoring_end_to_end(spark: SparkSession, data_dir: str, models: str | No
     )
 
 
-def consume_event_feed(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def consume_event_feed(
+    spark: SparkSession, data_dir: str, state: str | None = None, folder: Folder = None
+) -> DataFrame:
     """The latest 100 events and the latest 50 adverse-weather alerts."""
-    consumer = EventConsumer(_log(spark, data_dir), scratch_folder(spark, "consumer"), state)
+    consumer = EventConsumer(_log(spark, data_dir), _own(spark, folder), state)
     consumer.catch_up()
     columns = ("buffer", "position", *_IDENTITY, "weather_condition", "alert_level", "processed_at")
     return consumer.buffers().select(*columns)
 
 
 def switch_state_subscription(
-    spark: SparkSession, data_dir: str, state: str = "BV", at: str = "2024-03-04 00:00:00"
+    spark: SparkSession, data_dir: str, state: str = "BV", at: str = "2024-03-04 00:00:00", folder: Folder = None
 ) -> DataFrame:
     """What a consumer receives that switches from the nationwide topic to one state's at a given time."""
-    consumer = EventConsumer(_log(spark, data_dir), scratch_folder(spark, "consumer"), archive=True)
+    consumer = EventConsumer(_log(spark, data_dir), _own(spark, folder), archive=True)
     consumer.switch(state, at)
     consumer.catch_up()
     return consumer.consumed().select("message_id", "topic", "id", "state", "city")
 
 
-def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_counts(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The running count of messages on each topic."""
-    return TopicCounts(_log(spark, data_dir).subscribe(), scratch_folder(spark, "topic-counts")).catch_up()
+    return TopicCounts(_log(spark, data_dir).subscribe(), _own(spark, folder)).catch_up()
 
 
-def weather_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_alert_stream(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """A warning for every live event in adverse weather."""
     alerts = events.weather_alerts(_decoded_events(spark, data_dir))
-    return _all_rows(alerts.select(*_IDENTITY, "weather_condition", "alert_level"), "weather-alerts")
+    return _all_rows(alerts.select(*_IDENTITY, "weather_condition", "alert_level"), folder)
 
 
-def severity_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_alert_stream(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """An alert for every live prediction of level 3 or 4."""
     alerts = predictions.severity_alerts(_predictions(spark, data_dir))
-    return _all_rows(alerts.select(*_IDENTITY, *COORDINATES, "predicted_severity", "alert_level"), "severity-alerts")
+    return _all_rows(alerts.select(*_IDENTITY, *COORDINATES, "predicted_severity", "alert_level"), folder)
 
 
-def state_prediction_stream(spark: SparkSession, data_dir: str, state: str | None = "BV") -> DataFrame:
+def state_prediction_stream(
+    spark: SparkSession, data_dir: str, state: str | None = "BV", folder: Folder = None
+) -> DataFrame:
     """The live predictions for one state, or without a state for all."""
     feed = predictions.filter_feed(_predictions(spark, data_dir), state)
-    columns = ("message_id", "id", "timestamp", "place", "street", "predicted_severity")
-    return _all_rows(feed.select(*columns), "state-predictions")
+    return _all_rows(feed.select("message_id", "id", "timestamp", "place", "street", "predicted_severity"), folder)
 
 
-def live_prediction_feed(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def live_prediction_feed(
+    spark: SparkSession, data_dir: str, state: str | None = None, folder: Folder = None
+) -> DataFrame:
     """The latest 50 predictions, ready to show on a map."""
-    return live_scoring.prediction_feed(_log(spark, data_dir), scratch_folder(spark, "feed"), state).catch_up()
+    return live_scoring.prediction_feed(_log(spark, data_dir), _own(spark, folder), state).catch_up()
 
 
-def live_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_severity_counts(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The latest 50 predictions, counted by level."""
-    return predictions.severity_counts(live_prediction_feed(spark, data_dir))
+    return predictions.severity_counts(live_prediction_feed(spark, data_dir, folder=folder))
 
 
-def latest_severity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_severity_alerts(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The ten most recent severity alerts."""
     alerts = predictions.severity_alerts(_predictions(spark, data_dir))
     shown = alerts.select(*_IDENTITY, "predicted_severity", "alert_level")
-    return RecentBuffer(shown, scratch_folder(spark, "latest-alerts"), SHOWN_ALERTS).catch_up().drop("buffer_size")
+    return RecentBuffer(shown, _own(spark, folder), SHOWN_ALERTS).catch_up().drop("buffer_size")
 
 
-def recent_predictions_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_predictions_by_state(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The latest 50 predictions of every state."""
     details = ("id", "timestamp", "predicted_severity")
     shown = _predictions(spark, data_dir).select("message_id", "state", *details)
-    buffers = RecentBuffer(shown, scratch_folder(spark, "state-feeds"), live_scoring.FEED_SIZE, per=["state"])
+    buffers = RecentBuffer(shown, _own(spark, folder), live_scoring.FEED_SIZE, per=["state"])
     return buffers.catch_up().select("message_id", "state", "position", "buffer_size", *details)

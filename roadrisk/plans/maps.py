@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from roadrisk.jobs.load_layers import load_layers
 from roadrisk.jobs.locate_collisions import locate_collisions
 from roadrisk.operators import layers, spatial
+from roadrisk.operators.streets import NEARBY_METRES, streets_near
+from roadrisk.operators.zones import zone_of_point
 from roadrisk.sources.tables import load_table, split_by_outcome, table_path, write_screened
 from roadrisk.workspace import scratch_folder
 
@@ -37,20 +39,20 @@ def read_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _zones(spark, data_dir).select("zone_id", "geometry_type", "coordinates", "zone_name", "borough", names)
 
 
-def streets_near_collisions(spark: SparkSession, data_dir: str, metres: float = spatial.NEARBY_METRES) -> DataFrame:
+def streets_near_collisions(spark: SparkSession, data_dir: str, metres: float = NEARBY_METRES) -> DataFrame:
     """All streets near each collision, the nearest first."""
-    pairs = spatial.streets_near(load_table(spark, data_dir, "collisions"), _shapes(spark, data_dir), metres)
+    pairs = streets_near(load_table(spark, data_dir, "collisions"), _shapes(spark, data_dir), metres)
     return pairs.select("collision_id", "shape_id", "street_name", "distance_m", "rank")
 
 
-def street_casualty_summary(spark: SparkSession, data_dir: str, metres: float = spatial.NEARBY_METRES) -> DataFrame:
+def street_casualty_summary(spark: SparkSession, data_dir: str, metres: float = NEARBY_METRES) -> DataFrame:
     """The harm on each stretch of street, every collision going to its nearest one."""
     return spatial.street_casualties(load_table(spark, data_dir, "collisions"), _shapes(spark, data_dir), metres)
 
 
 def collision_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone in which each collision happened."""
-    located = spatial.zone_of_point(load_table(spark, data_dir, "collisions"), _zones(spark, data_dir))
+    located = zone_of_point(load_table(spark, data_dir, "collisions"), _zones(spark, data_dir))
     return located.select("collision_id", "zone_id", "zone_name", "zone_borough")
 
 

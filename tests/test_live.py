@@ -177,6 +177,27 @@ def test_batching_restarts_and_replays_do_not_matter(spark, odd_dir, tmp_path, m
     assert_same_rows(result.select(*expected[0]), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (live.weather_alert_stream, live_sql.WEATHER_ALERT_STREAM),
+        (live.latest_severity_alerts, live_sql.LATEST_SEVERITY_ALERTS),
+        (live.live_severity_counts, live_sql.LIVE_SEVERITY_COUNTS),
+        (live.switch_state_subscription, live_sql.SWITCH_STATE_SUBSCRIPTION),
+    ],
+    ids=["weather alerts", "latest alerts", "severity counts", "switch"],
+)
+def test_a_query_resumes_from_its_folder(spark, odd_dir, tmp_path, query, sql):
+    """The first file has left the log by the second run, so its messages can only come from the folder."""
+    arrivals = table_rows(odd_dir, "topic_messages")
+    for part in range(2):
+        landed = tmp_path / "topic_messages.parquet" / f"{part}.parquet"
+        write_rows(landed, "topic_messages", arrivals[part::2])
+        result = query(spark, str(tmp_path), folder=str(tmp_path / "job"))
+        landed.unlink()
+    assert_same_rows(result, run_sql(odd_dir, sql))
+
+
 def test_unreadable_messages_are_set_aside_as_they_came(spark, odd_dir, tmp_path):
     decoded = messages.decode_events(FolderLog(spark, f"{odd_dir}/topic_messages.parquet").subscribe("accident-all"))
     rejected = split_by_outcome(TableSink(with_outcome(decoded), str(tmp_path), ["outcome"]).catch_up()).rejected
