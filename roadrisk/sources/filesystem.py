@@ -82,6 +82,14 @@ class OwnFolder:
             raise OSError(f"Could not move {self.path} to {path}")
         self.path = path
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that Spark wrote into the folder the ending of their real format."""
+        for name in list_names(self._spark, self.path, f"part-*{old}"):
+            storage, source = _resolve(self._spark, f"{self.path}/{name}")
+            _, target = _resolve(self._spark, f"{self.path}/{name.removesuffix(old)}{new}")
+            if not storage.rename(source, target):
+                raise OSError(f"Could not rename {self.path}/{name}")
+
     def remove(self) -> None:
         """Remove the folder with everything in it."""
         storage, location = _resolve(self._spark, self.path)
