@@ -6,19 +6,21 @@ from pyspark.sql import functions as F
 from roadrisk.ml.store import load_model
 from roadrisk.operators.cleaning import located_accidents, with_time_parts
 from roadrisk.operators.requests import request_defaults
+from roadrisk.sources.accidents import number_copies
 from roadrisk.sources.versions import VersionedFolder
 
 
 def score_accidents(accidents: DataFrame, models: str) -> DataFrame:
     """Predict the severity of every accident that has a time and a place."""
     model = load_model(accidents.sparkSession, models)
-    return model.score(with_time_parts(located_accidents(accidents))).select(
+    scored = model.score(with_time_parts(located_accidents(accidents))).select(
         "accident_id",
         "severity",
         F.lit(model.kind.value).alias("model_kind"),
         "predicted_severity",
         "probabilities",
     )
+    return number_copies(scored)
 
 
 def answer_requests(requests: DataFrame, models: str, output: str) -> DataFrame:

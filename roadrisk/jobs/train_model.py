@@ -13,7 +13,7 @@ from roadrisk.operators.columns import constant_rows
 from roadrisk.operators.evaluation import evaluate
 from roadrisk.operators.sampling import in_sample
 from roadrisk.schemas import SEVERITY_LEVELS
-from roadrisk.sources.accidents import read_accidents
+from roadrisk.sources.accidents import number_copies, read_accidents
 from roadrisk.sources.documents import write_json
 from roadrisk.sources.tables import write_table
 from roadrisk.sources.versions import VersionedFolder
@@ -78,7 +78,7 @@ def train_model(
     model = fit_model(examples, settings)
     scored = model.score(examples).select("accident_id", "split", "severity", "predicted_severity", "probabilities")
     steps = (
-        lambda: write_table(scored, f"{output}/predictions", "replace"),
+        lambda: write_table(number_copies(scored), f"{output}/predictions", "replace"),
         lambda: _describe_input(accidents, sample_fraction),
         lambda: save_model(spark, model, output),
     )

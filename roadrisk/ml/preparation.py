@@ -1,6 +1,6 @@
 """Turning model inputs into feature vectors."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -10,11 +10,10 @@ from roadrisk.functions.features import CATEGORY_DEFAULTS, NUMERIC_FEATURES, fea
 from roadrisk.operators.cleaning import filled_columns, reading_means
 from roadrisk.operators.columns import records
 from roadrisk.operators.ranking import highest_first
-from roadrisk.workspace import run_together
+from roadrisk.workspace import materialize, run_together
 
-# Every category takes a slot in every vector. More than this means that free text has got into a
-# categorical column, which should stop the job.
-MOST_CATEGORIES = 10_000
+# The table of category codes. ``key`` is the feature's name, '=', and the category.
+CODES_SCHEMA = "key string, code int"
 
 
 def as_nominal(index: Column, name: str, values: int) -> Column:
@@ -36,59 +35,65 @@ def index_categories(inputs: DataFrame) -> DataFrame:
     return _category_counts(inputs).withColumn("category_index", F.row_number().over(order) - 1)
 
 
-def _ordered_categories(inputs: DataFrame) -> dict[str, list[str]]:
-    found = _category_counts(inputs).orderBy(*highest_first("accidents", "category")).take(MOST_CATEGORIES + 1)
-    if len(found) > MOST_CATEGORIES:
-        raise ValueError(f"More than {MOST_CATEGORIES} categories in {', '.join(CATEGORY_DEFAULTS)}")
-    return {name: [row.category for row in found if row.feature == name] for name in CATEGORY_DEFAULTS}
+def _key(feature: Column, category: Column) -> Column:
+    return F.concat(feature, F.lit("="), category)
 
 
-def _index(value: Column, categories: list[str], name: str) -> Column:
-    # An unseen value has position 0, which wraps to the last index.
-    index = F.pmod(F.array_position(F.lit(categories), value) - 1, F.lit(len(categories)))
-    # Told the number of categories, the encoder is fitted without reading any data, so also on a stream.
-    return as_nominal(index, name, len(categories))
+def _category_codes(inputs: DataFrame) -> tuple[dict[str, int], DataFrame]:
+    """How many categories each feature has, and the table of their codes."""
+    indexed = materialize(index_categories(inputs), "categories")
+    sizes = dict.fromkeys(CATEGORY_DEFAULTS, 0) | dict(indexed.groupBy("feature").count().collect())
+    return sizes, indexed.select(_key(F.col("feature"), F.col("category")), "category_index").toDF("key", "code")
 
 
 @dataclass(frozen=True)
 class FeaturePreparation:
-    """What is learnt from the training rows before any model: fill means and category order.
+    """What is learnt from the training rows before any model: fill means and category codes.
 
     A vector holds the 19 numeric features and then one block per categorical feature, with a slot for
-    each category but the rarest. That one is all zeros, as is a category that training never saw.
+    each category but the rarest. That one is all zeros, as is a category that training never saw. There
+    may be any number of categories, as their ``codes`` stay a table that is joined to the rows.
     """
 
     means: dict[str, float | None]
-    categories: dict[str, list[str]]
+    category_counts: dict[str, int]
+    codes: DataFrame = field(compare=False)
 
     @classmethod
     def fit(cls, inputs: DataFrame) -> "FeaturePreparation":
         """Learn the means and categories of ``inputs``."""
-        steps = (reading_means, _ordered_categories)
-        return cls(*run_together(inputs.sparkSession, lambda step: step(inputs), steps))
+        means, codes = run_together(inputs.sparkSession, lambda step: step(inputs), (reading_means, _category_codes))
+        return cls(means, *codes)
 
     def slot_features(self) -> list[str]:
         """For each slot of the vector, the feature that it belongs to."""
-        blocks = (name for name in CATEGORY_DEFAULTS for _ in self.categories[name][:-1])
+        blocks = (name for name in CATEGORY_DEFAULTS for _ in range(self.category_counts[name] - 1))
         return [*NUMERIC_FEATURES, *blocks]
 
+    def _join_codes(self, inputs: DataFrame, name: str, how: str) -> DataFrame:
+        key = _key(F.lit(name), F.coalesce(name, F.lit(CATEGORY_DEFAULTS[name])))
+        return inputs.join(self.codes.toDF("_key", f"_{name}_code"), key == F.col("_key"), how).drop("_key")
+
     def drop_unseen(self, inputs: DataFrame) -> DataFrame:
         """Only the rows whose categories occurred in training, for callers who would rather not guess."""
-        filled = filled_columns(self.means)
-        for name, values in self.categories.items():
-            inputs = inputs.where(filled[name].isin(values))
+        for name in CATEGORY_DEFAULTS:
+            inputs = self._join_codes(inputs, name, "left_semi")
         return inputs
 
     def transform(self, inputs: DataFrame) -> DataFrame:
         """Add the ``features`` vector. No row is dropped and no other column changes."""
         features = feature_columns(filled_columns(self.means))
         numbers = {f"_{name}": F.coalesce(features[name], F.lit(0.0)) for name in NUMERIC_FEATURES}
-        encoded = [name for name in CATEGORY_DEFAULTS if len(self.categories[name]) > 1]
-        indexes, blocks = ([f"_{name}_{part}" for name in encoded] for part in ("index", "block"))
-        prepared = inputs.withColumns(numbers).select(
-            "*", *(_index(features[name], self.categories[name], index) for name, index in zip(encoded, indexes))
-        )
+        encoded = [name for name in CATEGORY_DEFAULTS if self.category_counts[name] > 1]
+        codes, indexes, blocks = ([f"_{name}_{part}" for name in encoded] for part in ("code", "index", "block"))
+        prepared = inputs
+        for name, code, index in zip(encoded, codes, indexes):
+            # Told the number of categories, the encoder is fitted without reading any data, so also on a stream.
+            size = self.category_counts[name]
+            nominal = as_nominal(F.coalesce(code, F.lit(size - 1)), index, size)
+            prepared = self._join_codes(prepared, name, "left").select("*", nominal)
+        prepared = prepared.withColumns(numbers)
         if encoded:
             prepared = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(prepared).transform(prepared)
         assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features", handleInvalid="keep")
-        return assembler.transform(prepared).drop(*numbers, *indexes, *blocks)
+        return assembler.transform(prepared).drop(*numbers, *codes, *indexes, *blocks)

@@ -1,13 +1,13 @@
 """Saving and loading severity models."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from roadrisk.ml.model import ModelKind, SeverityModel
-from roadrisk.ml.preparation import FeaturePreparation
+from roadrisk.ml.preparation import CODES_SCHEMA, FeaturePreparation
 from roadrisk.schemas import SEVERITY_LEVELS
 from roadrisk.sources import filesystem
 from roadrisk.sources.documents import read_json, write_json
@@ -17,6 +17,7 @@ from roadrisk.workspace import run_together
 LOAD_ORDER = (ModelKind.ONE_VS_REST_BOOSTED, ModelKind.FOREST)
 
 _PREPARATION = "preparation.json"
+_CODES = "category-codes"
 
 
 def _classifier_paths(folder: str, kind: ModelKind) -> list[str]:
@@ -28,9 +29,13 @@ def _classifier_paths(folder: str, kind: ModelKind) -> list[str]:
 def save_model(spark: SparkSession, model: SeverityModel, root: str) -> None:
     """Replace the saved model of the same kind. A failed save leaves the earlier one in use."""
     with VersionedFolder(spark, f"{root}/{model.kind}").new_version() as folder:
-        write_json(spark, f"{folder}/{_PREPARATION}", asdict(model.preparation))
-        classifiers = dict(zip(_classifier_paths(folder, model.kind), model.classifiers, strict=True))
-        run_together(spark, lambda path: classifiers[path].save(path), classifiers)
+        preparation = model.preparation
+        figures = {"means": preparation.means, "category_counts": preparation.category_counts}
+        write_json(spark, f"{folder}/{_PREPARATION}", figures)
+        classifiers = zip(model.classifiers, _classifier_paths(folder, model.kind), strict=True)
+        saves = [partial(classifier.save, path) for classifier, path in classifiers]
+        saves.append(partial(preparation.codes.write.parquet, f"{folder}/{_CODES}"))
+        run_together(spark, lambda save: save(), saves)
 
 
 def load_model(spark: SparkSession, root: str, kinds: Sequence[ModelKind] = LOAD_ORDER) -> SeverityModel:
@@ -39,10 +44,11 @@ def load_model(spark: SparkSession, root: str, kinds: Sequence[ModelKind] = LOAD
         folder = VersionedFolder(spark, f"{root}/{kind}").current()
         if folder is None:
             continue
-        preparation, paths = f"{folder}/{_PREPARATION}", _classifier_paths(folder, kind)
-        if all(filesystem.exists(spark, path) for path in (preparation, *paths)):
+        figures, codes, paths = f"{folder}/{_PREPARATION}", f"{folder}/{_CODES}", _classifier_paths(folder, kind)
+        if all(filesystem.exists(spark, path) for path in (figures, codes, *paths)):
             boosted = kind is ModelKind.ONE_VS_REST_BOOSTED
             load = GBTClassificationModel.load if boosted else RandomForestClassificationModel.load
             classifiers = tuple(run_together(spark, load, paths))
-            return SeverityModel(kind, FeaturePreparation(**read_json(spark, preparation)), classifiers)
+            table = spark.read.schema(CODES_SCHEMA).parquet(codes)
+            return SeverityModel(kind, FeaturePreparation(**read_json(spark, figures), codes=table), classifiers)
     raise FileNotFoundError(f"There is no complete saved model in {root}")

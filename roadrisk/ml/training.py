@@ -1,5 +1,6 @@
 """Fitting class-weighted tree ensembles."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ from roadrisk.workspace import run_together, shared_folder
 
 Classifier = TypeVar("Classifier", ProbabilisticClassifier, ProbabilisticClassificationModel)
 
+# Training rows per partition.
+_SMALLEST_PARTITION, _LARGEST_PARTITION = 8_000, 1_000_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -108,20 +112,19 @@ class TrainingSet:
         return self.vectors.select("features", label, columns["binary_weight"].alias("weight"))
 
 
-def _lay_out(train: DataFrame, fits_at_once: int) -> DataFrame:
-    """Spread even a small input over all cores, as growing trees costs far more per row than reading.
+def _lay_out(vectors: DataFrame, rows: int) -> DataFrame:
+    """Give every row a partition and a place that depend on nothing but the rows themselves.
 
-    The rows get a fixed order too. Boosting pairs them with their residuals by position, so a partition
-    that is recomputed after an executor is lost must come back exactly as it was.
+    MLlib draws its samples per partition, so only then do equal rows give equal models on any cluster.
+    Boosting also pairs rows with their residuals by position, so a partition that is recomputed after an
+    executor is lost must come back exactly as it was. Partitions grow in number and size alike, up to a bound.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism // fits_at_once
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores, "accident_id")
-    return train.sortWithinPartitions("accident_id")
+    partitions = math.ceil(max(math.sqrt(rows / _SMALLEST_PARTITION), rows / _LARGEST_PARTITION))
+    return vectors.repartition(partitions, "accident_id").sortWithinPartitions("accident_id")
 
 
 @contextmanager
-def training_set(examples: DataFrame, fits_at_once: int = 1) -> Iterator[TrainingSet]:
+def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
     """Prepare and cache the 'train' rows of ``examples``. Test rows influence nothing in it."""
     spark = examples.sparkSession
     # Boosting cuts its growing lineage in the checkpoint folder, provided that there is one.
@@ -130,7 +133,7 @@ def training_set(examples: DataFrame, fits_at_once: int = 1) -> Iterator[Trainin
     balance, preparation = run_together(spark, lambda fit: fit(train), (ClassBalance.of, FeaturePreparation.fit))
     if not balance.total:
         raise ValueError("There are no usable accidents to train on")
-    vectors = preparation.transform(_lay_out(train, fits_at_once)).drop(*MODEL_INPUTS)
+    vectors = _lay_out(preparation.transform(train).drop(*MODEL_INPUTS), balance.total)
     vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield TrainingSet(vectors, preparation, balance)
@@ -164,8 +167,5 @@ def fit_one_vs_rest(data: TrainingSet, settings: Boosting | Forest) -> SeverityM
 
 def fit_model(examples: DataFrame, settings: Boosting | Forest) -> SeverityModel:
     """Fit four boosted models or one forest, according to ``settings``, on the 'train' rows."""
-    if isinstance(settings, Boosting):
-        with training_set(examples, fits_at_once=len(SEVERITY_LEVELS)) as data:
-            return fit_one_vs_rest(data, settings)
     with training_set(examples) as data:
-        return fit_forest(data, settings)
+        return fit_one_vs_rest(data, settings) if isinstance(settings, Boosting) else fit_forest(data, settings)

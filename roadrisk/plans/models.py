@@ -1,7 +1,6 @@
 """Training, applying and evaluating severity models.
 
-The queries fit small ensembles, which are done in seconds. Pass ``Boosting()`` or ``Forest()`` for the
-full-size ones, as the command line does by default.
+Models have their full size unless the caller passes smaller settings, such as ``Forest(trees=24, depth=6)``.
 """
 
 from collections.abc import Sequence
@@ -10,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.jobs.predict import answer_requests, score_accidents
-from roadrisk.jobs.train_model import SAMPLE_FRACTION, train_model, tune_model
-from roadrisk.ml.selection import compare_models
+from roadrisk.jobs.train_model import SAMPLE_BOOSTING, SAMPLE_FRACTION, train_model, tune_model
+from roadrisk.ml.selection import DEPTHS, TREE_COUNTS, compare_models
 from roadrisk.ml.store import save_model
 from roadrisk.ml.training import Boosting, Forest, fit_model, split_examples
 from roadrisk.operators import evaluation
@@ -19,10 +18,6 @@ from roadrisk.operators.columns import constant_rows
 from roadrisk.sources.tables import load_table, table_path
 from roadrisk.workspace import scratch_folder
 
-QUICK_BOOSTING = Boosting(iterations=6, depth=4)
-QUICK_SAMPLE_BOOSTING = Boosting(iterations=3, depth=4)
-QUICK_FOREST = Forest(trees=24, depth=6)
-
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_examples(load_table(spark, data_dir, "accidents"))
@@ -40,25 +35,25 @@ def train_and_save(spark: SparkSession, data_dir: str, settings: Boosting | Fore
     return models
 
 
-def train_severity_boosted(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_BOOSTING) -> DataFrame:
+def train_severity_boosted(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Train, evaluate and save four boosted models; returns each usable accident's prediction."""
     return _train(spark, data_dir, settings)
 
 
-def train_severity_forest(spark: SparkSession, data_dir: str, settings: Forest = QUICK_FOREST) -> DataFrame:
+def train_severity_forest(spark: SparkSession, data_dir: str, settings: Forest = Forest()) -> DataFrame:
     """Train, evaluate and save a random forest; returns each usable accident's prediction."""
     return _train(spark, data_dir, settings)
 
 
 def train_severity_on_sample(
-    spark: SparkSession, data_dir: str, settings: Boosting = QUICK_SAMPLE_BOOSTING, fraction: float = SAMPLE_FRACTION
+    spark: SparkSession, data_dir: str, settings: Boosting = SAMPLE_BOOSTING, fraction: float = SAMPLE_FRACTION
 ) -> DataFrame:
     """The cheaper training run: boosted models with half the iterations, on a 60% sample."""
     return _train(spark, data_dir, settings, fraction)
 
 
 def tune_severity_forest(
-    spark: SparkSession, data_dir: str, depths: Sequence[int] = (4, 6), tree_counts: Sequence[int] = (12, 24)
+    spark: SparkSession, data_dir: str, depths: Sequence[int] = DEPTHS, tree_counts: Sequence[int] = TREE_COUNTS
 ) -> DataFrame:
     """Cross-validate the forest's depth and number of trees, and save the best forest."""
     source, output = table_path(data_dir, "accidents"), scratch_folder(spark, "models")
@@ -66,28 +61,32 @@ def tune_severity_forest(
 
 
 def compare_severity_models(
-    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING, forest: Forest = QUICK_FOREST
+    spark: SparkSession, data_dir: str, boosting: Boosting = Boosting(), forest: Forest = Forest()
 ) -> DataFrame:
     """Test metrics of the three kinds of model on one split."""
     return compare_models(_examples(spark, data_dir), boosting, forest)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: Boosting = QUICK_BOOSTING) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """The 21 features, ranked by how much the boosted models rely on them."""
     importance = fit_model(_examples(spark, data_dir), settings).feature_importance()
     ranked = enumerate(importance.items(), 1)
     return constant_rows(spark, [{"feature": name, "importance": share, "rank": n} for n, (name, share) in ranked])
 
 
-def score_accidents_saved_model(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def score_accidents_saved_model(
+    spark: SparkSession, data_dir: str, models: str | None = None, settings: Forest = Forest()
+) -> DataFrame:
     """Score the history with the model saved in ``models``; by default a forest is trained first."""
-    models = models or train_and_save(spark, data_dir, QUICK_FOREST)
+    models = models or train_and_save(spark, data_dir, settings)
     return score_accidents(load_table(spark, data_dir, "accidents"), models)
 
 
-def predict_requests(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def predict_requests(
+    spark: SparkSession, data_dir: str, models: str | None = None, settings: Boosting = Boosting()
+) -> DataFrame:
     """Answer the requests with the model saved in ``models``; by default boosted models are trained first."""
-    models = models or train_and_save(spark, data_dir, QUICK_BOOSTING)
+    models = models or train_and_save(spark, data_dir, settings)
     requests = load_table(spark, data_dir, "prediction_requests")
     asked = F.col("input_summary")
     return answer_requests(requests, models, scratch_folder(spark, "answers")).select(

@@ -10,6 +10,8 @@ from roadrisk.sources import accident_csv, filesystem
 from roadrisk.sources.tables import read_table
 from roadrisk.workspace import materialize
 
+_SHARED_BY_COPIES = "shared_by_copies"
+
 
 def read_accidents_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed accidents from a CSV file or folder. Every file must be an export with a severity column."""
@@ -33,5 +35,18 @@ def read_accidents(spark: SparkSession, path: str) -> DataFrame:
         wanted[YEAR_COLUMN] = "int"
     accidents = conform_columns(rows, wanted, required=["severity"], aliases=accident_csv.HEADERS)
     if "accident_id" not in map(str.lower, rows.columns):
-        accidents = accidents.withColumn("accident_id", F.xxhash64("source_id", *ACCIDENT_FIELDS))
+        hashed = accidents.withColumn("accident_id", F.xxhash64("source_id", *ACCIDENT_FIELDS))
+        accidents = hashed.withMetadata("accident_id", {_SHARED_BY_COPIES: True})
     return accidents.drop("source_id")
+
+
+def number_copies(results: DataFrame) -> DataFrame:
+    """Give each result its own ``accident_id``, where :func:`read_accidents` gave copies of a row the same."""
+    if _SHARED_BY_COPIES not in results.schema["accident_id"].metadata:
+        return results
+    counted = results.groupBy(*results.columns).agg(F.count("*").alias("_copies"))
+    # Numbering in two levels keeps the arrays short even if a row has billions of copies.
+    numbered = counted.selectExpr("*", "explode(sequence(0, _copies - 1, 65536)) AS _from").selectExpr(
+        "*", "explode(sequence(_from, least(_from + 65536, _copies) - 1)) AS _copy"
+    )
+    return numbered.withColumn("accident_id", F.xxhash64("accident_id", "_copy")).select(*results.columns)

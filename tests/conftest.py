@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from roadrisk.plans.models import QUICK_FOREST, train_and_save
+from roadrisk.plans.models import train_and_save
 from roadrisk.session import get_session
 from tests.odd_tables import ODD_TABLES
-from tests.support import write_tables
+from tests.support import QUICK_FOREST, write_tables
 
 # Hundreds of tiny, different queries never repay the JVM's optimizing compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -34,14 +34,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -21,7 +21,16 @@ from roadrisk.operators.cleaning import located_accidents, with_time_parts
 from roadrisk.plans import models, preparation, preparation_sql
 from roadrisk.sources.accident_csv import HEADERS
 from roadrisk.sources.tables import load_table
-from tests.support import assert_predictions, assert_same_rows, rows_of, run_sql, table_rows
+from tests.support import (
+    QUICK_BOOSTING,
+    QUICK_FOREST,
+    assert_predictions,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    table_rows,
+    write_tables,
+)
 
 # Always answering the same level gives 0.25.
 USEFUL_RECALL = 0.5
@@ -45,19 +54,21 @@ def usable_ids(data_dir):
 @pytest.fixture(scope="module")
 def boosted(spark, data_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("boosted"))
-    return folder, train_model(spark, f"{data_dir}/accidents.parquet", folder, models.QUICK_BOOSTING)
+    return folder, train_model(spark, f"{data_dir}/accidents.parquet", folder, QUICK_BOOSTING)
 
 
-@pytest.mark.parametrize("query", [models.train_severity_boosted, models.train_severity_forest])
-def test_training_scores_every_usable_accident(spark, data_dir, usable_ids, query):
-    rows = rows_of(query(spark, data_dir))
+@pytest.mark.parametrize(
+    ("query", "size"), [(models.train_severity_boosted, QUICK_BOOSTING), (models.train_severity_forest, QUICK_FOREST)]
+)
+def test_training_scores_every_usable_accident(spark, data_dir, usable_ids, query, size):
+    rows = rows_of(query(spark, data_dir, size))
     assert sorted(row["accident_id"] for row in rows) == usable_ids
     assert_predictions(rows)
     assert mean_recall(held_out(rows)) > USEFUL_RECALL
 
 
 def test_training_on_a_sample(spark, data_dir, usable_ids):
-    rows = rows_of(models.train_severity_on_sample(spark, data_dir))
+    rows = rows_of(models.train_severity_on_sample(spark, data_dir, Boosting(iterations=3, depth=4)))
     assert abs(len(rows) - 0.6 * len(usable_ids)) <= 2.5 * math.sqrt(len(usable_ids))
     assert len(held_out(rows)) / len(rows) == pytest.approx(0.2, abs=0.02)
     assert mean_recall(held_out(rows)) > USEFUL_RECALL
@@ -112,6 +123,34 @@ def test_test_rows_do_not_influence_the_preparation(spark, small_dir):
     )
     with training_set(examples) as honest, training_set(tampered) as other:
         assert (honest.preparation, honest.balance) == (other.preparation, other.balance)
+        assert_same_rows(honest.preparation.codes, other.preparation.codes)
+
+
+def test_equal_rows_give_equal_models_however_they_are_partitioned(spark, data_dir):
+    examples = split_examples(load_table(spark, data_dir, "accidents"))
+    first, second = (fit_model(rows, Forest(trees=3, depth=4)) for rows in (examples, examples.repartition(13, "city")))
+    assert_same_rows(*(model.score(examples).select("accident_id", "probabilities") for model in (first, second)))
+
+
+def test_more_than_ten_thousand_categories(spark, data_dir, tmp_path):
+    rows = [
+        row | {"accident_id": number, "weather_condition": f"condition {number}", "description": None}
+        for number, row in enumerate((table_rows(data_dir, "accidents") * 2)[:13_500])
+    ]
+    folder = write_tables(tmp_path, accidents=rows)
+    assert len(preparation.feature_vectors(spark, folder).first().features) > 13_000
+    saved = models.train_and_save(spark, folder, Forest(trees=2, depth=1, bins=2))
+    assert load_model(spark, saved).preparation.category_counts["weather_condition"] > 10_000
+    assert_predictions(rows_of(models.score_accidents_saved_model(spark, folder, saved)))
+
+
+def test_repeated_csv_lines_get_their_own_ids_but_share_a_split(spark, tmp_path):
+    lines = [f"{1 + number % 4},2021-01-01 10:00:00,{number},5" for number in range(40)]
+    (tmp_path / "export.csv").write_text("\n".join(["Severity,Start_Time,Start_Lat,Start_Lng", *lines * 7]))
+    run = train_model(spark, str(tmp_path / "export.csv"), str(tmp_path / "models"), Forest(trees=1, depth=1))
+    rows = rows_of(run.predictions)
+    assert len({row["accident_id"] for row in rows}) == len(rows) == 280
+    assert all(copies % 7 == 0 for copies in Counter((row["split"], row["severity"]) for row in rows).values())
 
 
 def test_training_without_usable_rows_is_an_error(spark, empty_dir):
@@ -162,7 +201,7 @@ def test_answers_are_written_as_json(spark, data_dir, boosted, tmp_path):
 
 
 def test_importances_belong_to_the_right_features(spark, data_dir):
-    rows = sorted(rows_of(models.feature_importance(spark, data_dir)), key=lambda row: row["rank"])
+    rows = sorted(rows_of(models.feature_importance(spark, data_dir, QUICK_BOOSTING)), key=lambda row: row["rank"])
     names = [row["feature"] for row in rows]
     assert sorted(names) == sorted(FEATURES)
     assert rows == sorted(rows, key=lambda row: (-row["importance"], row["feature"]))
@@ -171,7 +210,7 @@ def test_importances_belong_to_the_right_features(spark, data_dir):
 
 
 def test_tuning_refits_the_best_grid_point(spark, data_dir, usable_ids):
-    rows = rows_of(models.tune_severity_forest(spark, data_dir))
+    rows = rows_of(models.tune_severity_forest(spark, data_dir, depths=(4, 6), tree_counts=(12, 24)))
     best, *others = sorted(rows, key=lambda row: (-row["mean_f1"], row["max_depth"], row["num_trees"]))
     assert len({(row["max_depth"], row["num_trees"]) for row in rows}) == 4
     assert best["is_best"] and best["test_mean_recall"] > USEFUL_RECALL
@@ -180,7 +219,7 @@ def test_tuning_refits_the_best_grid_point(spark, data_dir, usable_ids):
 
 
 def test_compared_models_share_one_test_set(spark, data_dir, usable_ids):
-    rows = rows_of(models.compare_severity_models(spark, data_dir))
+    rows = rows_of(models.compare_severity_models(spark, data_dir, QUICK_BOOSTING, QUICK_FOREST))
     assert {row["model"] for row in rows} == set(ModelKind)
     actual = {tuple(sum(row["confusion"][start : start + 4]) for start in (0, 4, 8, 12)) for row in rows}
     assert len(actual) == 1
