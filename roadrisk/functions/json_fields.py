@@ -18,8 +18,10 @@ from roadrisk.functions.numbers import ANY_NUMBER, PLAIN_DECIMAL
 from roadrisk.schemas import struct_type
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_BACKSLASH = "chr(92)"
-_LOOKS_LIKE_JSON = r"^(?:[\[{]|(?:-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)\z)"
+_BACKSLASH, _QUOTE = "chr(92)", "chr(34)"
+# A number too large for a double is read as the word Infinity, with or without quotes.
+_LOOKS_LIKE_JSON = r'^(?:[\[{]|(?:-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|"?-?Infinity"?)\z)'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _WHOLE_DECIMAL = r"^[+-]?\d++(?:\.0*+)?\z"
 
 
@@ -34,6 +36,24 @@ def parse_json(text: str, data_type: str) -> Column:
     return F.expr(f"transform(array({items}), items -> if(size(items) = 2, get(items, 0), NULL))[0]")
 
 
+def with_empty_strings(text: str) -> str:
+    """SQL for the JSON ``text`` with its string values emptied, which tells a string from the object it spells."""
+    # Keys are matched too, so that the search never starts inside one, and are then restored.
+    marked = rf"regexp_replace({text}, r'({_STRING}\s*+:)|{_STRING}', repeat({_QUOTE}, 2) || '$1')"
+    return f"replace({marked}, repeat({_QUOTE}, 3), {_QUOTE})"
+
+
+def json_elements(text: str) -> Column:
+    """The elements of the JSON array ``text``, each as JSON text; null if it is no array."""
+
+    def as_json(element: Column, outline: Column) -> Column:
+        in_list = F.to_json(F.array(element))
+        quoted = in_list.substr(F.lit(2), F.length(in_list) - 2)
+        return F.when(outline == "", quoted).otherwise(F.coalesce(element, F.lit("null")))
+
+    return F.zip_with(parse_json(text, "array<string>"), parse_json(with_empty_strings(text), "array<string>"), as_json)
+
+
 @dataclass(frozen=True)
 class JsonObject:
     """The fields of column ``parsed``, which holds :func:`parse_json` of the expression ``source``.
@@ -61,6 +81,10 @@ class JsonObject:
             f" WHEN {self._is_quoted(path)} THEN {value} END"
         )
 
+    def text_or_number(self, path: str) -> Column:
+        """A JSON string, or the digits of a JSON number; null for any other type."""
+        return F.coalesce(F.when(self.value(path).rlike(ANY_NUMBER), self.value(path)), self.text(path))
+
     def decimal(self, path: str) -> Column:
         """A finite double from a JSON number or from plain decimal text."""
         value = f"{self.parsed}.{path}"

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadrisk.operators.collision_records import newest_records, normalize_records, page_records
 from roadrisk.operators.collisions import borough_counts, collision_stats
 from roadrisk.operators.date_ranges import Day
-from roadrisk.operators.upsert import upsert_audit
+from roadrisk.operators.upsert import KEY, upsert_audit
 from roadrisk.sources.collision_store import CollisionStore
 from roadrisk.sources.documents import write_json
 from roadrisk.sources.versions import VersionedFolder
@@ -43,12 +43,12 @@ def ingest_pages(
     after = store.read()
     with VersionedFolder(store.spark, f"{store.root}/report").new_version() as folder:
         steps = (
-            upsert_audit(before, written).drop("pages").first,
+            upsert_audit(before.join(written, KEY, "left_semi"), written).drop("pages").first,
             collision_stats(after).first,
             lambda: borough_counts(after).write.json(f"{folder}/boroughs"),
         )
         load, stats, _ = run_together(store.spark, lambda step: step(), steps)
-        report = {"load": load.asDict(), "store": stats.asDict()}
+        report = {"load": load.asDict() | {"stored_after": stats.collisions}, "store": stats.asDict()}
         write_json(store.spark, f"{folder}/report.json", report)
     return report
 
@@ -58,8 +58,8 @@ def start_ingesting(
 ) -> StreamingQuery:
     """Keep the store current with a stream of pages.
 
-    Each batch writes only its own records, which readers of the store see at once. The table is
-    rewritten every ``compact_every`` batches.
+    Each batch writes only its own records, which readers of the store see at once. The years that
+    they touch are rewritten every ``compact_every`` batches.
     """
 
     def apply(records: DataFrame, batch_id: int) -> None:

@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.crashes import crash_date
-from roadrisk.functions.json_fields import JsonObject, parse_json
+from roadrisk.functions.json_fields import JsonObject, json_elements, parse_json
 from roadrisk.functions.text import has_content
 from roadrisk.operators.columns import compute_once
 from roadrisk.operators.date_ranges import Day
 from roadrisk.schemas import COLLISION_FIELDS, struct_type
 
-BROKEN_PAGE = "the page is not a JSON array"
-EMPTY_PAGE = "the page has no records"
-NO_ID = "the record has no usable collision_id"
+# Why a page gives no records.
+BROKEN_PAGE, EMPTY_PAGE = "broken_page", "empty_page"
+
+# Why a record is rejected, in the order of checking.
+RECORD_REASONS = NOT_OBJECT, MISSING_ID, UNREADABLE_ID, ZERO_ID = "not_object", "missing_id", "unreadable_id", "zero_id"
 
 RECORD_FIELDS = {
     "page_id": "bigint",
@@ -32,7 +34,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     elements = F.col("elements")
     reason = F.when(elements.isNull(), BROKEN_PAGE).when(F.size(elements) == 0, EMPTY_PAGE)
     return (
-        compute_once(pages, "elements", parse_json("body", "array<string>"))
+        compute_once(pages, "elements", json_elements("body"))
         .select("page_id", "elements", reason.alias("reason"), F.when(reason.isNotNull(), F.col("body")).alias("body"))
         .select("page_id", "reason", "body", F.posexplode_outer(elements).alias("offset", "record"))
         .select("page_id", (F.col("offset") + 1).alias("position"), "reason", F.coalesce("record", "body").alias("raw"))
@@ -75,7 +77,7 @@ def newest_records(
 def _typed(record: JsonObject, name: str) -> Column:
     data_type = COLLISION_FIELDS[name]
     if data_type == "string":
-        text = record.value(name)
+        text = record.text_or_number(name)
         return F.when(has_content(text), text)
     if data_type == "double":
         return record.decimal(name)
@@ -85,7 +87,8 @@ def _typed(record: JsonObject, name: str) -> Column:
 def normalize_records(records: DataFrame) -> DataFrame:
     """Type :func:`page_records` as :data:`RECORD_FIELDS`. Blank and unreadable values become null.
 
-    ``extras`` keeps the other fields as text. A record whose id is absent or 0 gets a ``reason``.
+    A number in a text field is kept as its digits, while objects, arrays and booleans are unreadable there.
+    ``extras`` keeps the other fields as text. A record without a usable id gets one of the ``RECORD_REASONS``.
     """
     source = "if(position IS NULL, NULL, raw)"
     record = JsonObject("parsed", "raw")
@@ -93,10 +96,15 @@ def normalize_records(records: DataFrame) -> DataFrame:
         parse_json(source, RECORD_FIELDS["extras"]),
         lambda name, value: ~name.isin(*COLLISION_FIELDS) & has_content(value),
     )
-    keyless = F.coalesce("collision_id", F.lit(0)) == 0
+    rejection = (
+        F.when(record.is_broken(), NOT_OBJECT)
+        .when(~has_content(record.value("collision_id")).eqNullSafe(True), MISSING_ID)
+        .when(F.col("collision_id").isNull(), UNREADABLE_ID)
+        .when(F.col("collision_id") == 0, ZERO_ID)
+    )
     return (
         compute_once(records, "parsed", parse_json(source, struct_type(dict.fromkeys(COLLISION_FIELDS, "string"))))
         .withColumns({**{name: _typed(record, name) for name in COLLISION_FIELDS}, "extras": extras})
-        .withColumn("reason", F.coalesce("reason", F.when(keyless, NO_ID)))
+        .withColumn("reason", F.coalesce("reason", rejection))
         .select(*RECORD_FIELDS)
     )

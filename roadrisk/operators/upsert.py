@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.numbers import total
-from roadrisk.operators.collision_records import BROKEN_PAGE, NO_ID
+from roadrisk.operators.collision_records import BROKEN_PAGE, RECORD_REASONS
 from roadrisk.schemas import COLLISION_FIELDS, struct_type
 
 KEY = "collision_id"
@@ -86,7 +86,7 @@ def upsert_audit(stored: DataFrame, records: DataFrame) -> DataFrame:
         "pages": F.count_if(~in_store & (F.coalesce("position", F.lit(1)) == 1)),
         "broken_pages": F.count_if(F.col("reason") == BROKEN_PAGE),
         "received": F.count("position"),
-        "rejected": F.count_if(F.col("reason") == NO_ID),
+        "rejected": F.count_if(F.col("reason").isin(*RECORD_REASONS)),
         "stored": F.count_if(in_store),
     }
     inserted = F.count_if((F.col(KEY) != 0) & (F.col("stored") == 0))

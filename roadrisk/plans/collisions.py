@@ -1,19 +1,40 @@
 """City collisions: loading them, and analysing their contributing factors."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk.jobs.ingest_collisions import ingest_pages, start_ingesting
 from roadrisk.jobs.report_factors import report_factors
 from roadrisk.operators import collisions, factors
-from roadrisk.operators.collision_records import newest_first, newest_records, normalize_records, page_records
+from roadrisk.operators.collision_records import (
+    EMPTY_PAGE,
+    newest_first,
+    newest_records,
+    normalize_records,
+    page_records,
+)
 from roadrisk.operators.date_ranges import Day
 from roadrisk.operators.upsert import upsert_audit
 from roadrisk.schemas import COLLISION_FIELDS
-from roadrisk.sources.collision_store import CollisionStore
+from roadrisk.sources.collision_store import Box, CollisionStore
 from roadrisk.sources.tables import load_table, split_by_outcome, stream_table, table_path, write_screened
 from roadrisk.workspace import scratch_folder
 
+_PERIOD = {"start": "2019-07-01", "end": "2021-06-30"}
+_AREA = {"box": Box(south=39.102562, north=39.13, west=-98.196073, east=-98.16)}
+
+# One lookup of each kind that the store is laid out for, as arguments of ``CollisionStore.lookup``.
+STANDARD_LOOKUPS = {
+    "dates": _PERIOD,
+    "borough": {"borough": "KELMORE"},
+    "box": _AREA,
+    "combined": {**_PERIOD, **_AREA, "borough": "WEST ORLEN"},
+    "id": {"ids": (4000000101, 4000000102, 4000000103)},
+}
+
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "collisions")
@@ -53,6 +74,28 @@ def normalize_collision_records(spark: SparkSession, data_dir: str) -> DataFrame
     return split_by_outcome(written).accepted.select("page_id", "position", *COLLISION_FIELDS, extra_fields)
 
 
+def collision_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broken pages (at position 0) and the rejected records that a load sets aside, with their reasons."""
+    store = CollisionStore(spark, scratch_folder(spark, "collision-store"))
+    store.add(normalize_records(_records(spark, data_dir)))
+    fetched = load_table(spark, data_dir, "collision_pages").select("page_id", "fetched_at")
+    set_aside = store.rejected().where(F.col("reason") != EMPTY_PAGE).join(fetched, "page_id")
+    whole_page = F.col("position").isNull()
+    content = {"page_body": F.when(whole_page, F.col("raw")), "record": F.when(~whole_page, F.col("raw"))}
+    listed = set_aside.withColumns(content).fillna(0, "position")
+    return listed.select("page_id", "position", "fetched_at", "reason", *content)
+
+
+def collisions_lookup(
+    spark: SparkSession, data_dir: str, lookups: Mapping[str, Mapping] = STANDARD_LOOKUPS
+) -> DataFrame:
+    """Write the store, then answer each named lookup from it."""
+    store = _scratch_store(spark, data_dir)
+    store.compact()
+    answers = (store.lookup(**asked).select(F.lit(name).alias("lookup"), "*") for name, asked in lookups.items())
+    return reduce(DataFrame.union, answers)
+
+
 def collision_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many inserts, updates and rejects loading the pages would make."""
     return upsert_audit(_stored(spark, data_dir), normalize_records(_records(spark, data_dir)))

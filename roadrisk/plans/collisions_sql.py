@@ -15,7 +15,8 @@ _RECORDS = f"""(
 def _typed(name: str) -> str:
     text, number = f"(record ->> '$.{name}')", json_field("record", name, "decimal")
     if COLLISION_FIELDS[name] == "string":
-        return f"CASE WHEN NOT regexp_full_match({text}, '{WHITE_SPACE}*') THEN {text} END AS {name}"
+        readable = f"json_type(record, '$.{name}') NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN')"
+        return f"CASE WHEN {readable} AND NOT regexp_full_match({text}, '{WHITE_SPACE}*') THEN {text} END AS {name}"
     if COLLISION_FIELDS[name] == "double":
         return f"{number} AS {name}"
     return f"CASE WHEN {number} % 1 = 0 THEN try_cast({text} AS {COLLISION_FIELDS[name]}) END AS {name}"
@@ -157,3 +158,15 @@ SELECT factor_count, count(*) AS collisions
 FROM (SELECT count(*)::INT AS factor_count FROM ({FACTOR_INSTANCES}) GROUP BY collision_id)
 WHERE factor_count > 1 GROUP BY factor_count
 """
+
+_IN_PERIOD = f"{_CRASH_DATE} BETWEEN DATE '2019-07-01' AND DATE '2021-06-30'"
+_IN_AREA = """latitude BETWEEN '39.102562'::DOUBLE AND '39.13'::DOUBLE
+    AND longitude BETWEEN '-98.196073'::DOUBLE AND '-98.16'::DOUBLE"""
+
+COLLISIONS_LOOKUP = f"""
+SELECT 'dates' AS lookup, * FROM collisions WHERE {_IN_PERIOD}
+UNION ALL SELECT 'borough', * FROM collisions WHERE borough = 'KELMORE'
+UNION ALL SELECT 'box', * FROM collisions WHERE {_IN_AREA}
+UNION ALL SELECT 'combined', * FROM collisions WHERE {_IN_PERIOD} AND {_IN_AREA} AND borough = 'WEST ORLEN'
+UNION ALL SELECT 'id', * FROM collisions WHERE collision_id IN (4000000101, 4000000102, 4000000103)
+"""

@@ -1,20 +1,43 @@
 """The table of collisions, and the records waiting to be merged into it."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.functions.crashes import crash_date
+from roadrisk.functions.numbers import is_finite
 from roadrisk.operators.collision_records import RECORD_FIELDS
 from roadrisk.operators.columns import conform_columns
-from roadrisk.operators.upsert import STORED_FIELDS, upsert_collisions
+from roadrisk.operators.date_ranges import Day
+from roadrisk.operators.upsert import KEY, STORED_FIELDS, upsert_collisions
 from roadrisk.schemas import COLLISION_FIELDS, schema_text
 from roadrisk.sources import filesystem
 from roadrisk.sources.documents import read_json, write_json
 from roadrisk.sources.tables import empty_table, read_table, split_by_outcome, write_files, write_screened
-from roadrisk.sources.versions import VersionedFolder
+from roadrisk.sources.versions import VersionedFolder, version_name
+
+# A version holds the years that it rewrote. This file in it names the earlier versions that hold the others.
+_KEPT_YEARS = "_kept_years.json"
+
+Year = int | None
+
+
+class Box(NamedTuple):
+    """Inclusive bounds of latitude and longitude. A missing bound is open."""
+
+    south: float | None = None
+    north: float | None = None
+    west: float | None = None
+    east: float | None = None
+
+
+def _in_years(years: Collection[Year]) -> Column:
+    year = F.col("crash_year")
+    return year.isin([number for number in years if number is not None]) | (year.isNull() & F.lit(None in years))
 
 
 def _with_year(collisions: DataFrame) -> DataFrame:
@@ -36,7 +59,7 @@ class CollisionStore:
     """Collisions in ``<root>/table``, and the records of every load in ``<root>/records``.
 
     Adding records costs only their own size, and they show in the next :meth:`read`; :meth:`compact`
-    writes them into a new version of the table. Until the first version exists, the store starts from
+    rewrites the years that they touch. Until the table's first version exists, the store starts from
     ``seed``, an existing Parquet table that is only ever read. One job at a time may write to a store.
     """
 
@@ -52,7 +75,7 @@ class CollisionStore:
         return read_table(self.spark, path, schema_text(fields)).select(*fields)
 
     def _records_folder(self, version: str | None) -> str:
-        return f"{self.root}/records/on_top_of={version.rpartition('/')[2] if version else 'seed'}"
+        return f"{self.root}/records/on_top_of={version_name(version) if version else 'seed'}"
 
     def _read_records(self, folder: str) -> DataFrame:
         found = filesystem.exists(self.spark, folder)
@@ -61,13 +84,37 @@ class CollisionStore:
     def _write_records(self, records: DataFrame, version: str | None) -> DataFrame:
         return write_screened(records, f"{self._records_folder(version)}/load=id-{uuid.uuid4().hex}")
 
-    def _write_table(self, collisions: DataFrame) -> None:
+    def _years_by_version(self, version: str) -> dict[str, list[Year]]:
+        """Which version holds the files of which years, as of ``version``. Undated collisions have no year."""
+        values = (name.partition("=")[2] for name in filesystem.list_names(self.spark, version, "crash_year=*"))
+        note = f"{version}/{_KEPT_YEARS}"
+        kept = read_json(self.spark, note) if filesystem.exists(self.spark, note) else {}
+        return kept | {version_name(version): [int(value) if value.isdigit() else None for value in values]}
+
+    def _compacted(self, version: str | None) -> DataFrame:
+        if version is None:
+            return _with_year(self._read(self._seed, STORED_FIELDS))
+        parts = (
+            self._read(f"{self._table.root}/{name}", {**STORED_FIELDS, "crash_year": "int"}).where(_in_years(years))
+            for name, years in self._years_by_version(version).items()
+        )
+        return reduce(DataFrame.union, parts)
+
+    def _pending(self, version: str | None) -> DataFrame | None:
+        folder = self._records_folder(version)
+        return split_by_outcome(self._read_records(folder)).accepted if filesystem.exists(self.spark, folder) else None
+
+    def _write_table(self, collisions: DataFrame, kept: Mapping[str, list[Year]] | None = None) -> None:
         """One folder per year; within it by borough, then by strips of latitude about a kilometre wide."""
         # Unlike a repartition, a rebalance splits a year and borough that is too large for one task.
         grouped = _with_year(collisions).hint("rebalance", "crash_year", "borough")
         by_place = ["borough", F.floor(F.col("latitude") * 100), "longitude"]
+        previous = self._table.current()
+        self._table.in_use = set(self._years_by_version(previous) if previous else ())
         with self._table.new_version() as folder:
             write_files(grouped, folder, ["crash_year"], by_place)
+            if kept:
+                write_json(self.spark, f"{folder}/{_KEPT_YEARS}", kept)
 
     def read(self) -> DataFrame:
         """One row per collision: the 24 fields, ``extras``, ``supplied_by`` and ``crash_year``.
@@ -75,15 +122,40 @@ class CollisionStore:
         In a compacted store, filters on year, borough and position skip most of the data.
         """
         version = self._table.current()
-        pending = self._records_folder(version)
-        if filesystem.exists(self.spark, pending):
-            records = split_by_outcome(self._read_records(pending)).accepted
-            collisions = upsert_collisions(self._read(version or self._seed, STORED_FIELDS), records)
-        elif version:
-            return self._read(version, {**STORED_FIELDS, "crash_year": "int"})
-        else:
-            collisions = self._read(self._seed, STORED_FIELDS)
-        return _with_year(collisions)
+        stored, records = self._compacted(version), self._pending(version)
+        return stored if records is None else _with_year(upsert_collisions(stored, records))
+
+    def lookup(
+        self,
+        start: Day = None,
+        end: Day = None,
+        borough: str | None = None,
+        box: Box = Box(),
+        ids: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The 24 fields of the collisions that meet all the given conditions, whose bounds are inclusive.
+
+        Each condition is also put on a bare column, so that the scan skips years, files and row groups.
+        """
+        text, day, year = F.col("crash_date"), crash_date(F.col("crash_date")), F.col("crash_year")
+        conditions = []
+        if start is not None:
+            first = F.lit(start).cast("date")
+            conditions += [year >= F.year(first), text >= first.cast("string"), day >= first]
+        if end is not None:
+            last = F.lit(end).cast("date")
+            # A time of day follows the date after a 'T'.
+            conditions += [year <= F.year(last), text < F.concat(last.cast("string"), F.lit("U")), day <= last]
+        if borough is not None:
+            conditions.append(F.col("borough") == borough)
+        for value, low, high in ((F.col("latitude"), box.south, box.north), (F.col("longitude"), box.west, box.east)):
+            if low is not None:
+                conditions += [value >= low, is_finite(value)]
+            if high is not None:
+                conditions += [value <= high, is_finite(value)]
+        if ids is not None:
+            conditions.append(F.col(KEY).isin(list(ids)))
+        return reduce(DataFrame.where, conditions, self.read()).select(*COLLISION_FIELDS)
 
     def rejected(self) -> DataFrame:
         """The pages and records that were set aside, each once, with their reason and text."""
@@ -95,8 +167,21 @@ class CollisionStore:
         return self._write_records(records, self._table.current())
 
     def compact(self) -> None:
-        """Write the merged collisions as the next version of the table."""
-        self._write_table(self.read())
+        """Merge the added records into the table, rewriting only the years of their old and new rows.
+
+        Of the other years just the ids are read. The first compaction lays out the whole seed.
+        """
+        version = self._table.current()
+        if version is None:
+            self._write_table(self.read())
+        elif (records := self._pending(version)) is not None:
+            stored = self._compacted(version)
+            old = stored.join(records, KEY, "left_semi")
+            years = old.select("crash_year").union(_with_year(upsert_collisions(old, records)).select("crash_year"))
+            touched = {row.crash_year for row in years.distinct().collect()}
+            homes = self._years_by_version(version).items()
+            kept = {name: rest for name, held in homes if (rest := [year for year in held if year not in touched])}
+            self._write_table(upsert_collisions(stored.where(_in_years(touched)), records), kept)
 
     def rebuild(self, records: DataFrame) -> DataFrame:
         """Like :meth:`add`, but nothing stored before survives."""
@@ -111,7 +196,7 @@ def read_collisions(spark: SparkSession, path: str, limit: int | None = None) ->
     A plain table may lack fields and may hold numbers as text; what is unreadable becomes null. A
     ``limit`` is for trial runs.
     """
-    is_store = filesystem.exists(spark, f"{path}/records")
+    is_store = any(filesystem.exists(spark, f"{path}/{part}") for part in ("records", "table"))
     collisions = CollisionStore(spark, path).read() if is_store else read_table(spark, path)
     fields = conform_columns(collisions, COLLISION_FIELDS, required=["collision_id"])
     return fields if limit is None else fields.limit(limit)

@@ -1,6 +1,5 @@
 """Replacing a result without ever exposing half of it."""
 
-from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +11,11 @@ _MARKER = "_COMMITTED"
 _DIGITS = 10
 
 
+def version_name(path: str) -> str:
+    """The last part of a version's path."""
+    return path.rpartition("/")[2]
+
+
 class VersionedFolder:
     """A result kept as numbered subfolders, of which the highest committed one is current.
 
@@ -19,13 +23,14 @@ class VersionedFolder:
     of a scan, and stop a job from reading what it replaces. Writing the next version does not.
 
     One writer at a time is assumed. With ``keep``, the writer retains only that many of the versions
-    that it wrote itself; those of earlier runs are never touched.
+    that it wrote itself, and any whose names are ``in_use``; those of earlier runs are never touched.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self._spark = spark
         self._keep = keep
-        self._written: deque[filesystem.OwnFolder] = deque()
+        self._written: list[filesystem.OwnFolder] = []
+        self.in_use: set[str] = set()
         self.root = root
 
     def _names(self) -> list[str]:
@@ -48,5 +53,7 @@ class VersionedFolder:
         filesystem.write_text(self._spark, f"{folder.path}/{_MARKER}", "")
         if self._keep:
             self._written.append(folder)
-            if len(self._written) > self._keep:
-                self._written.popleft().remove()
+            for old in self._written[: -self._keep]:
+                if version_name(old.path) not in self.in_use:
+                    self._written.remove(old)
+                    old.remove()

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,15 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadrisk.jobs.ingest_collisions import ingest_pages, start_ingesting
-from roadrisk.operators.collision_records import BROKEN_PAGE, NO_ID, newest_records, page_records
+from roadrisk.operators.collision_records import BROKEN_PAGE, RECORD_REASONS, ZERO_ID, newest_records, page_records
 from roadrisk.operators.upsert import STORED_FIELDS, upsert_collisions
-from roadrisk.plans import collisions_sql
+from roadrisk.plans import collisions, collisions_sql
 from roadrisk.schemas import COLLISION_FIELDS, schema_text
 from roadrisk.sources.collision_pages import read_page_files, stream_page_files
-from roadrisk.sources.collision_store import CollisionStore, read_collisions
+from roadrisk.sources.collision_store import Box, CollisionStore, read_collisions
 from roadrisk.sources.tables import empty_table, load_table
 from roadrisk.workspace import materialize
-from tests.support import assert_same_rows, final_plan, forget_last_batch, rows_of, run_sql, table_rows
+from tests.support import assert_same_rows, final_plan, forget_last_batch, rows_of, run_sql, table_rows, write_tables
 
 
 def land(folder, pages):
@@ -49,7 +50,7 @@ def test_a_rerun_after_a_stop_midway_leaves_the_same_store(spark, odd_dir, store
         report = ingest_pages(pages, store)
         assert_same_rows(read_collisions(spark, store.root), run_sql(odd_dir, collisions_sql.MERGED_COLLISIONS))
         assert report["store"]["collisions"] == report["load"]["stored_after"] == audit["stored_after"]
-    assert sum(row["reason"] == NO_ID for row in rows_of(store.rejected())) == audit["rejected"]
+    assert sum(row["reason"] in RECORD_REASONS for row in rows_of(store.rejected())) == audit["rejected"]
 
 
 def test_late_pages_and_replayed_batches_change_nothing(spark, odd_dir, store, tmp_path):
@@ -77,7 +78,7 @@ def test_extra_fields_are_merged_and_the_load_is_reported(spark, tmp_path):
     assert {name: entry.value for name, entry in extras.items()} == {"street": "New", "location": '{"x":1}'}
     counts = {"broken_pages": 1, "received": 3, "rejected": 1, "inserted": 1, "updated": 1, "stored_after": 2}
     assert report["load"] == counts
-    assert {(row["page_id"], row["reason"]) for row in rows_of(store.rejected())} == {(2, NO_ID), (3, BROKEN_PAGE)}
+    assert {(row["page_id"], row["reason"]) for row in rows_of(store.rejected())} == {(2, ZERO_ID), (3, BROKEN_PAGE)}
     boroughs = spark.read.json(str(max((tmp_path / "store" / "report").iterdir()) / "boroughs"))
     assert rows_of(boroughs) == [{"borough": "NORTH", "collisions": 1, "rank": 1}]
 
@@ -101,6 +102,69 @@ def test_the_files_of_the_store_are_ordered_by_borough_and_position(spark, data_
         assert keys == sorted(keys)
 
 
+def test_a_load_rewrites_only_the_years_that_it_touches(spark, tmp_path):
+    def load(page_id, *records):
+        before = set(tmp_path.glob("store/table/*/*/*.parquet"))
+        ingest_pages(read_page_files(spark, land(tmp_path / f"pages-{page_id}", [page(page_id, *records)])), store)
+        return {path.parent.name[-4:] for path in set(tmp_path.glob("store/table/*/*/*.parquet")) - before}
+
+    store = CollisionStore(spark, str(tmp_path / "store"))
+    dated = ({"collision_id": year, "crash_date": f"{year}-06-01"} for year in range(2018, 2022))
+    load(1, *dated, {"collision_id": 1})
+    (untouched,) = tmp_path.glob("store/table/*/crash_year=2021/*.parquet")
+    assert load(2, {"collision_id": 2018, "borough": "NORTH"}) == {"2018"}
+    assert load(3, {"collision_id": 2019, "crash_date": "2020-01-01"}) == {"2020"}
+    assert untouched.as_uri().replace("%3D", "=") in store.read().inputFiles()
+    assert sorted(map(tuple, store.read().select("collision_id", "crash_year", "borough").collect())) == [
+        (1, None, None),
+        (2018, 2018, "NORTH"),
+        (2019, 2020, None),
+        (2020, 2020, None),
+        (2021, 2021, None),
+    ]
+
+
+def test_lookups_equal_a_filter_of_all_rows(spark, data_dir):
+    assert_same_rows(collisions.collisions_lookup(spark, data_dir), run_sql(data_dir, collisions_sql.COLLISIONS_LOOKUP))
+
+
+def test_lookups_reach_the_scan_and_open_bounds_admit_only_finite_values(spark, spark_settings, store):
+    spark_settings({"spark.sql.maxMetadataStringLength": 2000})
+    store.compact()
+    plan = final_plan(store.lookup("2019-07-01", "2021-06-30", "NORTH", Box(1.0, 2.0, 3.0, 4.0), [7, 8]))
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2019[^\]]*<= 2021", plan)
+    pushed = plan.partition("PushedFilters")[2]
+    assert all(f"({name}," in pushed for name in ("crash_date", "borough", "latitude", "longitude", "collision_id"))
+    latitudes = [row.latitude for row in store.lookup().collect() if row.latitude is not None]
+    assert store.lookup(box=Box(south=0.0)).count() == sum(0 <= latitude < math.inf for latitude in latitudes)
+
+
+def test_every_record_is_accepted_or_set_aside_with_its_reason(spark, tmp_path):
+    rejected = [
+        ("not_object", '{"collision_id": 5}'),
+        ("not_object", ""),
+        ("not_object", None),
+        ("not_object", [{"collision_id": 5}]),
+        ("missing_id", {}),
+        ("missing_id", {"collision_id": "\t "}),
+        ("unreadable_id", {"collision_id": "0.5"}),
+        ("unreadable_id", {"collision_id": True}),
+        ("unreadable_id", {"collision_id": "9" * 19}),
+        ("zero_id", {"collision_id": "000"}),
+    ]
+    accepted = {"collision_id": "007", "borough": {"a": 1}, "crash_date": False, "crash_time": 9}
+    accepted |= {"vehicle_type_code1": [], "vehicle_type_code2": '["":', "vehicle_type_code3": "true"}
+    # The second page is made up to be cut off.
+    pages = [page(1, *(record for _, record in rejected), accepted), {"page_id": 2, "body": "[{"}, page(3)]
+    folder = write_tables(tmp_path, collision_pages=pages)
+    *records, broken = collisions.collision_set_aside(spark, folder).orderBy("page_id", "position").collect()
+    assert [(row.reason, json.loads(row.record)) for row in records] == rejected
+    assert tuple(broken) == (2, 0, None, "broken_page", "[{", None)
+    (row,) = collisions.normalize_collision_records(spark, folder).collect()
+    assert (row.position, row.collision_id, row.borough, row.crash_date, row.crash_time) == (11, 7, None, None, "9")
+    assert (row.vehicle_type_code1, row.vehicle_type_code2, row.vehicle_type_code3) == (None, '["":', "true")
+
+
 def test_an_offset_without_a_limit_keeps_all_the_rest(spark, odd_dir):
     records = page_records(load_table(spark, odd_dir, "collision_pages"))
     parts = newest_records(records, limit=20).unionByName(newest_records(records, offset=20))
