@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions import weather
 from roadrisk.functions.clock import MICROS_PER_SECOND, epoch_micros
-from roadrisk.functions.json_fields import JsonObject, parse_json
+from roadrisk.functions.json_fields import JsonObject, parse_json, with_empty_strings
 from roadrisk.functions.numbers import finite, round_half_up
 from roadrisk.operators.columns import compute_once
 from roadrisk.operators.joins import asof_join
@@ -19,9 +19,6 @@ FRESH_SECONDS = 300
 STANDARD_READINGS = {"humidity": 50.0, "pressure": 29.92, "visibility": 10.0, "wind_speed": 5.0}
 STANDARD_CONDITION = "Clear"
 
-# Up to this many incidents, their map cells (16 bytes each) are sent to every executor.
-BROADCAST_CELLS = 1_000_000
-
 _PAYLOAD = """struct<
     main: struct<temp: double, humidity: double, pressure: double>,
     wind: struct<speed: double>,
@@ -55,7 +52,10 @@ def parse_observations(observations: DataFrame) -> DataFrame:
     reply = JsonObject("_reply", "payload")
     sky = JsonObject("_sky", "get(_reply.weather, 0)")
     parsed = compute_once(observations, "_reply", parse_json(reply.source, _PAYLOAD))
-    parsed = compute_once(parsed, "_sky", parse_json(sky.source, "struct<main: string, description: string>"))
+    outline = parse_json(with_empty_strings("payload"), "struct<weather: array<string>>")
+    is_text = F.col("payload").rlike(r'\[\s*"') & (F.get(outline["weather"], 0) == "")
+    entry = parse_json(sky.source, "struct<main: string, description: string>")
+    parsed = compute_once(parsed, "_sky", F.when(~is_text, entry))
     fields = {
         "temperature": round_half_up(finite(reply.value("main.temp")), 1),
         "humidity": round_half_up(finite(reply.value("main.humidity")), 1),
@@ -117,19 +117,55 @@ def enrich_with_weather(
     )
 
 
+def _in_cells_of(reports: DataFrame, observations: DataFrame, lookup: WeatherLookup) -> DataFrame:
+    cell = lookup.cell()
+    cells = reports.withColumns(cell).select(*cell).distinct()
+    return observations.withColumns(cell).join(cells, list(cell), "left_semi").drop(*cell)
+
+
+def _times_needed(reports: DataFrame, lookup: WeatherLookup) -> Column:
+    """A condition on ``observed_at`` that a scan can use to skip files.
+
+    Reports are grouped by the binary magnitude of their lateness. That makes at most 64 time spans, and one
+    late report adds a span of its own instead of stretching that of the others.
+    """
+    time = F.col("event_time")
+    minutes = (
+        reports.where(time.isNotNull())
+        .groupBy(F.floor(epoch_micros(time) / (60 * MICROS_PER_SECOND)).alias("minute"))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    )
+    lateness = F.floor(F.log2(F.max("minute").over(Window.partitionBy()) - F.col("minute") + 1))
+    since = F.min("first") - F.make_dt_interval(secs=F.lit(FRESH_SECONDS))
+    spans = minutes.withColumn("lateness", lateness).groupBy("lateness")
+    needed = F.lit(False)
+    for _, *ends in spans.agg(since.cast("string"), F.max("last").cast("string")).collect():
+        start, end = (F.lit(moment).cast("timestamp_ntz") for moment in ends)
+        needed |= F.col("observed_at") <= end if lookup.accept_stale else F.col("observed_at").between(start, end)
+    return needed
+
+
 def relevant_observations(reports: DataFrame, observations: DataFrame, lookup: WeatherLookup) -> DataFrame:
-    """Leave out, unparsed, the observations that cannot match any of ``reports``.
+    """Leave out, unparsed, the observations whose time or map cell cannot match any of ``reports``."""
+    return _in_cells_of(reports, observations.where(_times_needed(reports, lookup)), lookup)
+
+
+def latest_observations(observations: DataFrame, lookup: WeatherLookup) -> DataFrame:
+    """The newest usable observation of each map cell, unparsed."""
+    cell = lookup.cell()
+    whole = observations.withColumn("_row", F.struct("observed_at", "observation_id", *COORDINATES, "payload"))
+    usable = parse_observations(whole).withColumns(cell).dropna(subset=[*cell, "observed_at"])
+    return usable.groupBy(*cell).agg(F.max("_row").alias("_row")).select("_row.*").select(*observations.columns)
 
-    This keeps the cost of a micro-batch in step with the batch, not with the whole weather history: its
-    time span is pushed to the scan, and a batch of modest size also filters by its map cells.
+
+def last_known_observations(
+    reports: DataFrame, latest: DataFrame, history: DataFrame, lookup: WeatherLookup
+) -> DataFrame:
+    """Like :func:`relevant_observations` for weather of any age, given the :func:`latest_observations`.
+
+    The ``history`` is read only for reports that are older than the latest observation of their cell.
     """
-    oldest = F.min("event_time") - F.make_dt_interval(secs=F.lit(FRESH_SECONDS))
-    size, since, until = reports.agg(F.count("*"), oldest.cast("string"), F.max("event_time").cast("string")).first()
-    kept = observations.where(F.col("observed_at") <= F.lit(until).cast("timestamp_ntz"))
-    if not lookup.accept_stale:
-        kept = kept.where(F.col("observed_at") > F.lit(since).cast("timestamp_ntz"))
-    if size > BROADCAST_CELLS:
-        return kept
     cell = lookup.cell()
-    cells = F.broadcast(reports.withColumns(cell).select(*cell))
-    return kept.withColumns(cell).join(cells, list(cell), "left_semi").drop(*cell)
+    newest = latest.withColumns(cell).select(*cell, "observed_at")
+    late = reports.withColumns(cell).join(newest, list(cell)).where(F.col("event_time") < F.col("observed_at"))
+    return _in_cells_of(reports, latest, lookup).unionByName(relevant_observations(late, history, lookup))

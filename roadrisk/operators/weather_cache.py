@@ -1,13 +1,12 @@
 """Which incidents need a call to the weather service, when a reply serves its map cell for a while.
 
 The calls of a cell form a chain: each is the first report after the previous call has expired. A chain
-cannot be cut at fixed times, as each link depends on all before it. Ordinary cells are therefore walked
-in one task each, while the chains of crowded cells are found by joins that spread over the cluster.
+cannot be cut at fixed times, as each link depends on all before it. It can be cut at quiet spells, though:
+a report with no other in the lifetime before it always makes a call. From all those at once, the rest of
+each chain is found by pointer doubling. No step gathers a cell in one task, however busy it is.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.clock import MICROS_PER_SECOND, epoch_micros
@@ -16,64 +15,68 @@ from roadrisk.operators.joins import asof_join
 from roadrisk.operators.weather import FRESH_NEARBY, FRESH_SECONDS
 from roadrisk.workspace import materialize
 
-# The most reports of one cell that are gathered in a task: two numbers each, and a few seconds of work.
-CROWDED_ABOVE = 1_000_000
-
 _CELL = ["cell_lat", "cell_lon"]
 _INSTANT = [*_CELL, "time"]
 
 
-def _walk_cells(reports: DataFrame, lifetime: int) -> DataFrame:
-    def walk(times: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """For one cell's reports in order, the id of the call that serves each."""
-        callers, call = np.empty_like(ids), 0
-        while call < len(times):
-            expired = times.searchsorted(times[call] + lifetime)
-            callers[call:expired] = ids[call]
-            call = expired
-        return callers
+def _period(lifetime: int) -> Column:
+    """The start of the span of one lifetime in which ``time`` lies."""
+    return F.col("time") - F.pmod("time", F.lit(lifetime))
 
-    @F.pandas_udf("array<bigint>")
-    def walk_each(times: pd.Series, ids: pd.Series) -> pd.Series:
-        return pd.Series(map(walk, times, ids))
 
-    ids = F.col("ordered.report_id")
-    served = F.arrays_zip(ids.alias("report_id"), walk_each("ordered.time", ids).alias("call_report_id"))
-    return (
-        reports.groupBy(*_CELL)
-        .agg(F.sort_array(F.collect_list(F.struct("time", "report_id"))).alias("ordered"))
-        .select(*_CELL, F.inline(served))
+def _periods(instants: DataFrame, lifetime: int) -> DataFrame:
+    """Each period with its first instant as ``time``, and whether that ``follows`` another within a lifetime."""
+    spans = instants.groupBy(*_CELL, _period(lifetime).alias("period")).agg(
+        F.min("time").alias("time"), F.max("time").alias("last")
     )
+    earlier = spans.select(*_CELL, (F.col("period") + lifetime).alias("period"), F.col("last").alias("previous"))
+    follows = F.coalesce(F.col("time") - F.col("previous") < lifetime, F.lit(False))
+    return spans.join(earlier, [*_CELL, "period"], "left").select(*_INSTANT, "period", follows.alias("follows"))
+
+
+def _first_hops(instants: DataFrame, continued: DataFrame, lifetime: int) -> DataFrame:
+    """For the instants just before a ``continued`` period, the ``target``: the call that would come after theirs.
+
+    After any other instant, the next call is one that ends a quiet spell.
+    """
+    timed = instants.select(*_INSTANT, _period(lifetime).alias("period"))
+
+    def in_periods(*shifts: int) -> DataFrame:
+        periods = F.explode(F.array(*(F.col("period") + shift * lifetime for shift in shifts))).alias("period")
+        return timed.join(continued.select(*_CELL, periods), [*_CELL, "period"], "left_semi")
 
+    # With time negated, "the latest at or before" finds the first instant at or after the expiry.
+    expiries = in_periods(-1).select(*_INSTANT, "period", (-F.col("time") - lifetime).alias("negated"))
+    targets = in_periods(0, 1).select(*_CELL, (-F.col("time")).alias("negated"))
+    hops = asof_join(expiries, targets, _CELL, "negated").withColumn("target", -F.col("match.negated"))
+    return hops.where(F.col("target") < F.col("period") + 3 * lifetime).select(*_INSTANT, "target")
 
-def _chain_by_doubling(instants: DataFrame, lifetime: int) -> DataFrame:
+
+def _call_instants(instants: DataFrame, lifetime: int) -> DataFrame:
     """The instants at which calls are made, in as many passes as the longest chain has binary digits.
 
     ``hops`` leads from an instant to the call that would come n links later, and ``calls`` holds each
     chain's first n links; every pass doubles n. Chains from neighbouring instants soon run together,
     and instants that no hop reaches any more are dropped, so the passes keep getting smaller.
     """
-    time = F.col("time")
-    # With time negated, "the latest at or before" finds the first instant at or after the expiry.
-    expiries = instants.select(*_INSTANT, (-time - lifetime).alias("negated"))
-    targets = instants.select(*_CELL, (-time).alias("negated"))
-    first_hops = asof_join(expiries, targets, _CELL, "negated").where(F.col("match").isNotNull())
-    hops = materialize(first_hops.select(*_INSTANT, (-F.col("match.negated")).alias("target")), "call-hops")
-    calls = materialize(instants.groupBy(*_CELL).agg(F.min(time).alias("time")), "calls")
+    periods = materialize(_periods(instants, lifetime), "periods")
+    calls = periods.where("NOT follows").select(*_INSTANT)
+    hops = _first_hops(instants, periods.where("follows"), lifetime)
+    hops = materialize(hops.join(calls.toDF(*_CELL, "target"), [*_CELL, "target"], "left_anti"), "call-hops")
     arrival = [*_CELL, F.col("target").alias("time")]
-    while not (reached := materialize(hops.join(calls, _INSTANT, "left_semi").select(*arrival), "calls")).isEmpty():
-        calls = calls.unionByName(reached)
+    while not hops.isEmpty():
+        calls = calls.unionByName(materialize(hops.join(calls, _INSTANT, "left_semi").select(*arrival), "calls"))
         in_play = hops.join(calls.unionByName(hops.select(*arrival)).distinct(), _INSTANT, "left_semi")
-        doubled = in_play.select(*arrival, time.alias("origin")).join(hops, _INSTANT)
+        doubled = in_play.select(*arrival, F.col("time").alias("origin")).join(hops, _INSTANT)
         hops = materialize(doubled.select(*_CELL, F.col("origin").alias("time"), "target"), "call-hops")
     return calls
 
 
-def _join_crowded_cells(reports: DataFrame, lifetime: int) -> DataFrame:
+def _serve(reports: DataFrame, lifetime: int) -> DataFrame:
     instants = materialize(reports.groupBy(*_INSTANT).agg(F.min("report_id").alias("call_report_id")), "instants")
-    period = F.expr(f"(time - pmod(time, {lifetime}))")
+    period = _period(lifetime)
     # A call's life touches two periods of that length, and a period sees at most two calls.
-    calls = instants.join(_chain_by_doubling(instants, lifetime), _INSTANT, "left_semi").select(
+    calls = instants.join(_call_instants(instants, lifetime), _INSTANT, "left_semi").select(
         *_CELL,
         F.explode(F.array(period, period + lifetime)).alias("period"),
         F.col("time").alias("called"),
@@ -87,9 +90,7 @@ def _join_crowded_cells(reports: DataFrame, lifetime: int) -> DataFrame:
     )
 
 
-def weather_cache_calls(
-    reports: DataFrame, lifetime_seconds: int = FRESH_SECONDS, crowded_above: int = CROWDED_ABOVE
-) -> DataFrame:
+def weather_cache_calls(reports: DataFrame, lifetime_seconds: int = FRESH_SECONDS) -> DataFrame:
     """For each report with a time and a place: its cell, and the report whose call serves it.
 
     Within a cell reports are taken by time, then id. Reusing a reply does not extend its life.
@@ -104,13 +105,5 @@ def weather_cache_calls(
         F.floor(longitude * cells_per_degree + 0.5).alias("cell_lon"),
         epoch_micros(F.col("event_time")).alias("time"),
     )
-    crowded = located.groupBy(*_CELL).count().where(F.col("count") > crowded_above)
-    if crowded.isEmpty():
-        served = _walk_cells(located, lifetime)
-    else:
-        crowded = materialize(crowded, "crowded-cells")
-        served = _walk_cells(located.join(crowded, _CELL, "left_anti"), lifetime).unionByName(
-            _join_crowded_cells(located.join(crowded, _CELL, "left_semi"), lifetime)
-        )
     is_call = F.col("report_id") == F.col("call_report_id")
-    return served.select("report_id", *_CELL, is_call.alias("is_call"), "call_report_id")
+    return _serve(located, lifetime).select("report_id", *_CELL, is_call.alias("is_call"), "call_report_id")

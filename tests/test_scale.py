@@ -129,8 +129,8 @@ def test_asof_join_equals_a_search_of_all_pairs(spark, left, right, slice_width)
 
 
 @pytest.mark.parametrize("lookup", [weather_operators.FRESH_NEARBY, weather_operators.LAST_KNOWN])
-def test_a_large_batch_is_not_broadcast(spark, odd_dir, monkeypatch, lookup):
-    monkeypatch.setattr(weather_operators, "BROADCAST_CELLS", 10)
+def test_a_large_batch_is_not_broadcast(spark, odd_dir, spark_settings, lookup):
+    spark_settings(AS_IF_LARGE)
     reports, observations = (load_table(spark, odd_dir, name) for name in ("incident_reports", "weather_observations"))
     relevant = weather_operators.relevant_observations(reports, observations, lookup)
     assert "Broadcast" not in final_plan(relevant)
@@ -140,13 +140,16 @@ def test_a_large_batch_is_not_broadcast(spark, odd_dir, monkeypatch, lookup):
     )
 
 
-def test_crowded_cells_make_the_same_calls_as_walked_ones(spark, tmp_path):
+def test_calls_in_busy_cells_with_ties_and_exact_gaps_equal_a_plain_loop(spark, tmp_path):
     rng, start = random.Random(5), datetime(1969, 12, 31, 23)
     seconds = {
         40.0: [rng.randrange(4 * 3600) for _ in range(400)],
         41.0: [100 * rng.randrange(40) + rng.choice([0, 86_400]) for _ in range(150)],
         42.0: [7] * 120,
         43.0: [0, 299, 300, 599],
+        44.0: list(range(0, 6000, 300)),
+        45.0: list(range(0, 30_000, 299)),
+        46.0: [rng.randrange(20 * 3600) for _ in range(400)],
     }
     places = [(latitude, offset) for latitude, offsets in seconds.items() for offset in offsets]
     reports = [
@@ -154,5 +157,11 @@ def test_crowded_cells_make_the_same_calls_as_walked_ones(spark, tmp_path):
         for n, (latitude, offset) in enumerate(places)
     ]
     folder = write_tables(tmp_path, incident_reports=reports)
-    calls = weather_cache_calls(load_table(spark, folder, "incident_reports"), crowded_above=100)
+    calls = weather_cache_calls(load_table(spark, folder, "incident_reports"))
+    last_call, served = {}, {}
+    for n, (latitude, offset) in sorted(enumerate(places), key=lambda entry: entry[1]):
+        if latitude not in last_call or offset - places[last_call[latitude]][1] >= 300:
+            last_call[latitude] = n
+        served[n] = last_call[latitude]
+    assert dict(calls.select("report_id", "call_report_id").collect()) == served
     assert_same_rows(calls, run_sql(folder, weather_sql.WEATHER_CACHE_CALLS))
