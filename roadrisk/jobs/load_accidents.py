@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadrisk.operators.date_ranges import YEAR_COLUMN
 from roadrisk.sources.accident_csv import CsvFiles, check_files, parse_accidents
 from roadrisk.sources.tables import write_table
+from roadrisk.workspace import materialize
 
 
 class AccidentLoad(NamedTuple):
@@ -20,10 +21,11 @@ class AccidentLoad(NamedTuple):
 def load_accidents(csv: CsvFiles, output: str, mode: str = "append") -> AccidentLoad:
     """Append the files' accidents to ``<output>/accidents``, or replace it.
 
-    The check of each file goes to ``<output>/files``. Accidents are filed by year and sorted by time,
-    so that a date filter reads little else. The lines are not shuffled.
+    The check of each file goes to ``<output>/files`` likewise. Accidents are filed by year and sorted by
+    time, so that a date filter reads little else. The lines are not shuffled.
     """
-    checks = write_table(check_files(csv.files), f"{output}/files", "replace")
+    checks = materialize(check_files(csv.files), "csv-checks")
+    write_table(checks, f"{output}/files", mode)
     parsed = parse_accidents(csv.lines, checks).withColumn(YEAR_COLUMN, F.year("start_time"))
     table = write_table(parsed, f"{output}/accidents", mode, partition_by=[YEAR_COLUMN], sort_by=["start_time"])
     return AccidentLoad(table.drop(YEAR_COLUMN), checks.where(F.col("status") != "ok").drop("layout"))

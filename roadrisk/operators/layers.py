@@ -22,8 +22,8 @@ POINT, LINE, POLYGON = 1, 3, 5
 _FEATURE = "struct<geometry: struct<type: string>, properties: map<string, string>>"
 
 # The GeoJSON geometries of each layer, and how many lists enclose a point in them.
-_STREET_DEPTHS = {"Point": 0, "LineString": 1, "MultiLineString": 2}
 _ZONE_DEPTHS = {"Polygon": 2, "MultiPolygon": 3}
+_STREET_DEPTHS = {"Point": 0, "LineString": 1, "MultiLineString": 2, **_ZONE_DEPTHS}
 
 
 def _non_null(attributes: Column) -> Column:
@@ -100,8 +100,12 @@ def _parse_features(features: DataFrame, depths: Mapping[str, int], text_propert
 
 
 def parse_streets(features: DataFrame) -> DataFrame:
-    """Parse GeoJSON points and lines. ``coordinates`` is a list of paths; adds ``street_name`` and ``borough``."""
-    return _parse_features(features, _STREET_DEPTHS, ("street_name", "borough"))
+    """Parse GeoJSON points, lines and areas, adding ``street_name`` and ``borough``.
+
+    ``coordinates`` is a list of paths, as for shape records; the rings of an area are its paths.
+    """
+    parsed = _parse_features(features, _STREET_DEPTHS, ("street_name", "borough"))
+    return parsed.withColumn("coordinates", F.flatten("coordinates"))
 
 
 def parse_zones(features: DataFrame) -> DataFrame:

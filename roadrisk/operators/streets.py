@@ -87,8 +87,6 @@ def streets_near(points: DataFrame, geometries: DataFrame, metres: float = NEARB
     nearest_first = Window.partitionBy(*COORDINATES).orderBy("distance_m", "shape_id")
     ranked = (
         _edges_within(places, _street_edges(geometries), metres)
-        # One shuffle by place serves both the minimum per street and the ranking.
-        .repartition(*COORDINATES)
         .groupBy(*COORDINATES, "shape_id", "street_name")
         .agg(F.min("distance_m").alias("distance_m"))
         .withColumn("rank", F.row_number().over(nearest_first))

@@ -42,7 +42,8 @@ def _with_extent(zones: DataFrame) -> DataFrame:
 def _border_cells(zones: DataFrame) -> DataFrame:
     """Each border edge in its strips, and in the columns from the zone's west end to the edge."""
     # Of several copies of an outline, only that of the lowest id can win.
-    outlines = _with_extent(zones.groupBy("coordinates").agg(F.min("zone_id").alias("zone_id")))
+    copies = zones.groupBy(F.xxhash64("coordinates").alias("_hash"), "coordinates")
+    outlines = _with_extent(copies.agg(F.min("zone_id").alias("zone_id")))
     x1, y1, x2, y2 = map(F.col, EDGE)
     south, north = F.least(y1, y2) - BORDER_TOLERANCE, F.greatest(y1, y2) + BORDER_TOLERANCE
     west, east = F.col("_west") - BORDER_TOLERANCE, F.greatest(x1, x2) + BORDER_TOLERANCE

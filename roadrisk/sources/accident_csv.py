@@ -7,6 +7,7 @@ still split over many tasks. No record may span lines.
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from roadrisk.functions.text import csv_fields, non_empty, unquote
 from roadrisk.operators.columns import compute_once
 from roadrisk.schemas import ACCIDENT_FIELDS
 from roadrisk.sources import filesystem
+from roadrisk.workspace import materialize
 
 # The headers in use, and the columns they become.
 HEADERS = {
@@ -73,21 +75,33 @@ def from_line_table(table: DataFrame) -> CsvFiles:
 
 
 def from_folder(spark: SparkSession, path: str) -> CsvFiles:
-    """The non-empty files in a folder, or a single file. ``files`` also gets each one's ``file_path``."""
+    """The files in a folder, or a single file. ``files`` also gets each one's ``file_path``."""
     filesystem.require(spark, path)
-    file_path = F.col("_metadata.file_path")
-    file_id = F.xxhash64(file_path).alias("file_id")
-    numbered = F.struct(F.monotonically_increasing_id(), "value")
-    files = (
-        spark.read.text(path)
-        .where(F.trim("value") != "")
-        .select(file_id, file_path, F.when(F.col("_metadata.file_block_start") == 0, numbered).alias("early"))
-        .groupBy("file_id", "file_path")
-        .agg(F.min("early")["value"].alias("header"), (F.count("*") - 1).alias("data_lines"))
+    text, file_path = spark.read.text(path), F.col("_metadata.file_path")
+    numbered = F.when(F.col("_metadata.file_block_start") == 0, F.struct(F.monotonically_increasing_id(), "value"))
+    is_blank, header = F.col("value").rlike(r"^[\x00- ]++\z"), F.min("early")["value"]
+    contents = (
+        text.select(file_path, "value", numbered.alias("early"))
+        .groupBy("file_path")
+        .agg(
+            header.alias("header"),
+            (F.count_if(F.col("value") != "") - (header != "").cast("int")).alias("data_lines"),
+            F.bool_or(is_blank).alias("has_blanks"),
+        )
     )
+    contents = materialize(contents, "csv-files")
+    # A file without any line is known only from the listing.
+    empty = spark.createDataFrame(pa.table({"file_path": pa.array(filesystem.empty_files(spark, path), pa.string())}))
+    files = contents.drop("has_blanks").unionByName(empty, allowMissingColumns=True).fillna(0, "data_lines")
+
     # With quoting off and a separator that no text holds, this yields whole lines minus each header.
     lines = spark.read.csv(path, "line string", header=True, sep="\x1f\x1e\x1f", quote="")
-    return CsvFiles(files, lines.select(file_id, "line"))
+    # That reader skips lines of white space, so the files that have some are read again for those.
+    with_blanks = [row.file_path for row in contents.where("has_blanks").select("file_path").collect()]
+    blanks = text.where(file_path.isin(with_blanks) & is_blank)
+    file_id = F.xxhash64(file_path).alias("file_id")
+    lines = lines.select(file_id, "line").union(blanks.select(file_id, "value"))
+    return CsvFiles(files.select(F.xxhash64("file_path").alias("file_id"), "*"), lines)
 
 
 def check_files(files: DataFrame) -> DataFrame:

@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file rather than a folder."""
+    storage, location = _resolve(spark, path)
+    return storage.getFileStatus(location).isFile()
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob."""
+    storage, location = _resolve(spark, pattern)
+    return bool(storage.globStatus(location))
+
+
 def require(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless ``path`` exists."""
     if not exists(spark, path):
@@ -30,12 +42,18 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in storage.globStatus(location) or ())
 
 
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """The addresses of the files without content at ``path`` or directly in it, leaving out hidden ones."""
+    storage, location = _resolve(spark, path)
+    empty = (entry.getPath() for entry in storage.listStatus(location) if not entry.getLen() and entry.isFile())
+    return [file.toUri().toString() for file in empty if not file.getName().startswith(("_", "."))]
+
+
 def has_suffix(spark: SparkSession, path: str, suffixes: Sequence[str]) -> bool:
     """Whether ``path``, or any file directly in it, has one of the endings."""
     if path.endswith(tuple(f".{suffix}" for suffix in suffixes)):
         return True
-    storage, pattern = _resolve(spark, path + "/*.{" + ",".join(suffixes) + "}")
-    return bool(storage.globStatus(pattern))
+    return any_match(spark, path + "/*.{" + ",".join(suffixes) + "}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -74,21 +92,17 @@ class OwnFolder:
         self._spark = spark
         self.path = path
 
-    def move_to(self, path: str) -> None:
-        """Give the folder its final name, which must be free."""
-        storage, source = _resolve(self._spark, self.path)
+    def move_out(self, name: str, path: str) -> None:
+        """Move an entry of the folder to ``path``, which must be free."""
+        storage, source = _resolve(self._spark, f"{self.path}/{name}")
         _, target = _resolve(self._spark, path)
         if storage.exists(target) or not storage.rename(source, target):
-            raise OSError(f"Could not move {self.path} to {path}")
-        self.path = path
+            raise OSError(f"Could not move {self.path}/{name} to {path}")
 
     def change_suffix(self, old: str, new: str) -> None:
         """Give the files that Spark wrote into the folder the ending of their real format."""
         for name in list_names(self._spark, self.path, f"part-*{old}"):
-            storage, source = _resolve(self._spark, f"{self.path}/{name}")
-            _, target = _resolve(self._spark, f"{self.path}/{name.removesuffix(old)}{new}")
-            if not storage.rename(source, target):
-                raise OSError(f"Could not rename {self.path}/{name}")
+            self.move_out(name, f"{self.path}/{name.removesuffix(old)}{new}")
 
     def remove(self) -> None:
         """Remove the folder with everything in it."""

@@ -1,15 +1,27 @@
 """Map layers in GeoJSON files."""
 
+import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.functions.json_fields import parse_json
 from roadrisk.sources import filesystem
+from roadrisk.workspace import materialize, scratch_folder, share_package
 
 # The endings of files with one FeatureCollection, and of files with one feature per line.
 COLLECTION_SUFFIXES = ("geojson", "json")
 LINE_SUFFIXES = ("geojsonl", "ndjson")
 
+_LARGER_THAN_ANY_FILE = 1 << 42
+_CHARACTERS_PER_BATCH = 1 << 22
+
+# A string, which may be cut off at the end of the text, a brace or a colon.
+_TOKEN = re.compile(r'"[^"\\]*+(?:\\.[^"\\]*+)*+("?)|[{}:]', re.DOTALL)
+
 
 def is_geojson(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a GeoJSON file or a folder of them."""
@@ -17,19 +29,75 @@ def is_geojson(spark: SparkSession, path: str) -> bool:
 
 
 def read_geo_layer(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """One row per feature: an id in column ``key``, and its text in ``feature``.
+    """One row per feature: a unique number in column ``key``, its own id as ``source_id``, and its ``feature`` text.
 
-    The id is the feature's own if that is a whole number, else a hash of its text. A collection is parsed
-    by one task, so a large layer should have one feature per line. A broken collection gives a single row
-    with the whole text, which the layer's parser then sets aside.
+    Features are numbered by file and position, so identical or equally numbered ones stay apart. A collection
+    streams through one task, a feature at a time; a file with one feature per line is split over many. What
+    is left of a broken collection gives one more row, which the layer's parser then sets aside.
     """
     filesystem.require(spark, path)
-    if filesystem.has_suffix(spark, path, LINE_SUFFIXES):
-        features = spark.read.text(path).where(F.trim("value") != "").toDF("feature")
-    else:
-        members = parse_json("value", "struct<features: array<string>>")["features"]
-        features = spark.read.text(path, wholetext=True).select(
-            F.explode(F.coalesce(members, F.array("value"))).alias("feature")
-        )
-    own_id = F.get_json_object("feature", "$.id").try_cast("bigint")
-    return features.select(F.coalesce(own_id, F.xxhash64("feature")).alias(key), "feature")
+    lines = spark.read.text(path, pathGlobFilter=_names(LINE_SUFFIXES)).where(F.trim("value") != "")
+    features = lines.toDF("feature")
+    if filesystem.has_suffix(spark, path, COLLECTION_SUFFIXES):
+        features = features.union(_read_collections(spark, path))
+    source_id = F.get_json_object("feature", "$.id").alias("source_id")
+    return materialize(features.select(F.monotonically_increasing_id().alias(key), source_id, "feature"), "features")
+
+
+def _names(suffixes: Iterable[str]) -> str:
+    return "*.{" + ",".join(suffixes) + "}"
+
+
+def _read_collections(spark: SparkSession, path: str) -> DataFrame:
+    # Only a session setting keeps Spark from splitting text files, so this step has a session of its own.
+    unsplit = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        unsplit.conf.set(f"spark.sql.files.{setting}", _LARGER_THAN_ANY_FILE)
+    share_package(spark)
+    folder = filesystem.OwnFolder(spark, scratch_folder(spark, "collections"))
+    folder.remove_at_exit()
+    pieces = unsplit.read.text(path, lineSep="{", pathGlobFilter=_names(COLLECTION_SUFFIXES))
+    features = pieces.select("_metadata.file_path", "value").mapInArrow(_split_files, "feature string")
+    features.write.mode("append").parquet(folder.path)
+    return spark.read.schema(features.schema).parquet(folder.path)
+
+
+def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    features, size = [], 0
+    for _, pieces in groupby(rows, itemgetter(0)):
+        for feature in split_collection("{" * bool(place) + piece for place, (_, piece) in enumerate(pieces)):
+            features.append(feature)
+            if (size := size + len(feature)) > _CHARACTERS_PER_BATCH:
+                yield pa.record_batch({"feature": features})
+                features, size = [], 0
+    if features:
+        yield pa.record_batch({"feature": features})
+
+
+def split_collection(pieces: Iterable[str]) -> Iterator[str]:
+    """The objects under the ``features`` of a JSON text that arrives in pieces, holding one of them at a time.
+
+    A text that breaks off or has no ``features`` ends with what was left unread.
+    """
+    text, read, depth, last_string, member, found = "", 0, 0, None, None, False
+    for piece in pieces:
+        text += piece
+        while (token := _TOKEN.search(text, read)) and token[1] != "":
+            read = token.end()
+            if token[0] == "{":
+                depth += 1
+                if depth == 2:
+                    text, read = text[token.start() :], 1
+            elif token[0] == "}":
+                depth -= 1
+                if depth == 1:
+                    if member == '"features"':
+                        yield text[:read]
+                    text, read = text[read:], 0
+            elif token[0] != ":":
+                last_string = token[0]
+            elif depth == 1:
+                member, found = last_string, found or last_string == '"features"'
+    if depth or not found:
+        yield text

@@ -14,6 +14,7 @@ from roadrisk.plans import preparation
 from roadrisk.schemas import ACCIDENT_FIELDS
 from roadrisk.sources.accident_csv import HEADERS, from_folder
 from roadrisk.sources.accidents import read_accidents
+from roadrisk.sources.tables import read_table
 from tests.support import assert_same_rows, final_plan, rows_of, table_rows, write_tables
 
 # Made up for the tests, corrupted values included.
@@ -134,10 +135,28 @@ def test_a_folder_is_appended_or_replaces_the_table(spark, odd_lines_dir, export
     for mode, copies in (("append", 1), ("append", 2), ("replace", 1)):
         load = load_accidents(from_folder(spark, str(exports)), output, mode)
         assert_same_rows(without_file(rows_of(load.accidents)), expected * copies)
+        assert read_table(spark, f"{output}/files").count() == len(ODD_FILES) * copies
     rejected = {row["file_path"][-5:]: row["status"] for row in rows_of(load.rejected_files)}
     assert rejected == {"2.csv": "no_severity", "3.csv": "not_csv", "4.csv": "not_csv"}
 
 
+def test_a_folder_agrees_with_the_line_table_on_empty_files_and_blank_lines(spark, tmp_path):
+    files = [[], ["", "Severity", "2"], [" ", "Severity"], ["State,Severity", "  ", "", "BV,3", "\t", "  "]]
+    (tmp_path / "new exports").mkdir()
+    for number, lines in enumerate(files):
+        (tmp_path / "new exports" / f"{number}.csv").write_text("\n".join(lines))
+    landed = [
+        {"file_id": number, "line_no": line_no, "line": line}
+        for number, lines in enumerate(files)
+        for line_no, line in enumerate(lines or [""], 1)
+    ]
+    tables = write_tables(tmp_path, accident_csv_lines=landed)
+    load = load_accidents(from_folder(spark, str(tmp_path / "new exports")), str(tmp_path / "history"))
+    assert sorted(row.state for row in load.accidents.collect()) == ["\t", "  ", "  ", "BV"]
+    expected = preparation.accident_file_checks(spark, tables).drop("file_id")
+    assert_same_rows(read_table(spark, f"{tmp_path}/history/files").select(*expected.columns), expected)
+
+
 def test_a_large_file_is_read_in_splits(spark, spark_settings, tmp_path):
     (tmp_path / "large.csv").write_text("ID,Severity\n" + "".join(f"{n},{n % 4 + 1}\n" for n in range(5000)))
     spark_settings({"spark.sql.files.maxPartitionBytes": 4096})
