@@ -25,10 +25,11 @@ from roadrisk.session import get_session
 from roadrisk.sources import accident_csv
 from roadrisk.sources.accidents import read_accidents
 from roadrisk.sources.collision_pages import read_page_files, stream_page_files
-from roadrisk.sources.collision_store import CollisionStore, read_collisions
+from roadrisk.sources.collision_store import Box, CollisionStore, read_collisions
 from roadrisk.sources.tables import WRITE_MODES, read_table, stream_table, write_table
 from roadrisk.streaming.chain import Chain
 from roadrisk.streaming.logs import FolderLog, KafkaLog, MessageLog
+from roadrisk.streaming.subscriptions import NOW, Subscriber
 
 Options = argparse.Namespace
 
@@ -70,6 +71,11 @@ _ARGUMENTS = {
     "--metres": {"type": float, "default": NEARBY_METRES, "help": "how far a street may be"},
     "--city": {"action": "store_true", "help": "add street addresses and accept stale weather"},
     "--state": {"help": "follow only this state"},
+    "--borough": {"help": "the borough's exact name"},
+    "--box": {"type": float, "nargs": 4, "default": (), "metavar": ("SOUTH", "NORTH", "WEST", "EAST")},
+    "--ids": {"type": int, "nargs": "+", "help": "collision ids"},
+    "--since": {"help": f"on the first start, skip messages that arrived before this time, or before '{NOW}'"},
+    "--pace": {"type": int, "help": "the most files, or Kafka records, per batch; a backlog then takes several"},
     "--interval": {"help": "keep running, with a batch every e.g. '1 second'; otherwise end when caught up"},
 }
 
@@ -86,12 +92,15 @@ def _command(name: str, *arguments: str) -> Callable:
     return register
 
 
-def _log(spark: SparkSession, address: str) -> MessageLog:
-    return KafkaLog(spark, address.removeprefix(_KAFKA)) if address.startswith(_KAFKA) else FolderLog(spark, address)
+def _log(spark: SparkSession, options: Options) -> MessageLog:
+    if options.log.startswith(_KAFKA):
+        pace = {"maxOffsetsPerTrigger": str(options.pace)} if options.pace else {}
+        return KafkaLog(spark, options.log.removeprefix(_KAFKA), pace)
+    return FolderLog(spark, options.log, options.pace)
 
 
 def _event_inputs(spark: SparkSession, options: Options) -> tuple[DataFrame, str, DataFrame]:
-    reports = stream_table(spark, options.reports, "incident_reports")
+    reports = stream_table(spark, options.reports, "incident_reports", options.pace)
     return reports, options.weather, read_table(spark, options.state_names)
 
 
@@ -100,7 +109,7 @@ def _resized(settings: Boosting | Forest, options: Options) -> Boosting | Forest
     return replace(settings, **{name: value for name, value in given.items() if value is not None})
 
 
-def _follow(job: Chain | EventConsumer, interval: str | None) -> None:
+def _follow(job: Chain | Subscriber, interval: str | None) -> None:
     if interval:
         job.start(interval)
         job.wait()
@@ -173,6 +182,14 @@ def _follow_collisions(spark: SparkSession, options: Options) -> None:
     start_ingesting(stream_page_files(spark, options.pages), store, options.interval).awaitTermination()
 
 
+@_command("find-collisions", "store", "output", "--start", "--end", "--borough", "--box", "--ids")
+def _find_collisions(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the stored collisions that meet all the given conditions to a table."""
+    store = CollisionStore(spark, options.store)
+    found = store.lookup(options.start, options.end, options.borough, Box(*options.box), options.ids)
+    return write_table(found, options.output, "replace").select("collision_id", "crash_date", "borough")
+
+
 @_command("report-factors", "collisions", "output", "--limit")
 def _report_factors(spark: SparkSession, options: Options) -> DataFrame:
     """Write the report on contributing factors."""
@@ -192,43 +209,55 @@ def _locate_collisions(spark: SparkSession, options: Options) -> None:
     locate_collisions(read_collisions(spark, options.collisions), options.layers, options.output, options.metres)
 
 
-@_command("publish-events", "reports", "weather", "state_names", "log", "folder", "--city", "--interval")
+@_command("publish-events", "reports", "weather", "state_names", "log", "folder", "--city", "--pace", "--interval")
 def _publish_events(spark: SparkSession, options: Options) -> DataFrame:
     """Enrich incident reports and publish them as events."""
-    log = _log(spark, options.log)
+    log = _log(spark, options)
     job = live_scoring.EventPublishing(*_event_inputs(spark, options), log, options.folder, options.city)
     _follow(job, options.interval)
     return job.counts.read().orderBy("messages", ascending=False)
 
 
-@_command("score-events", "log", "models", "folder", "--state", "--interval")
+@_command("score-events", "log", "models", "folder", "--state", "--since", "--pace", "--interval")
 def _score_events(spark: SparkSession, options: Options) -> None:
-    """Score live events, and publish predictions and alerts."""
-    log = _log(spark, options.log)
-    _follow(Chain(live_scoring.event_scorer(log, log, options.models, options.folder, options.state)), options.interval)
+    """Score live events, and publish predictions and alerts. A different state than last time switches from now on."""
+    log = _log(spark, options)
+    scorer = live_scoring.EventScorer(log, log, options.models, options.folder, options.state, options.since)
+    _follow(scorer, options.interval)
 
 
-@_command("consume-events", "log", "folder", "--state", "--interval")
+@_command("consume-events", "log", "folder", "--state", "--since", "--pace", "--interval")
 def _consume_events(spark: SparkSession, options: Options) -> DataFrame:
     """Keep the latest events and weather alerts. A different state than last time switches the topic."""
-    consumer = EventConsumer(_log(spark, options.log), options.folder, options.state)
+    consumer = EventConsumer(_log(spark, options), options.folder, options.state, since=options.since)
     consumer.switch(options.state)
     _follow(consumer, options.interval)
     return consumer.buffers().select("buffer", "position", "id", "state", "city").orderBy("position", "buffer")
 
 
-@_command("prediction-feed", "log", "folder", "--state", "--interval")
+@_command("prediction-feed", "log", "folder", "--state", "--pace", "--interval")
 def _prediction_feed(spark: SparkSession, options: Options) -> DataFrame:
-    """Keep the latest predictions for the dashboard."""
-    feed = live_scoring.prediction_feed(_log(spark, options.log), options.folder, options.state)
-    _follow(Chain(feed.start), options.interval)
+    """Keep the latest predictions for the dashboard. A different state than last time empties the feed."""
+    feed = live_scoring.PredictionFeed(_log(spark, options), options.folder, options.state)
+    if feed.state != options.state:
+        feed.switch(options.state)
+    _follow(feed, options.interval)
     return feed.read().orderBy("position")
 
 
-@_command("live", "reports", "weather", "state_names", "models", "log", "folder", "--city", "--interval")
+@_command("feed-status", "log", "folder")
+def _feed_status(spark: SparkSession, options: Options) -> dict:
+    """Show the state, size, severity counts and latest alerts of a feed, which may be running."""
+    feed = live_scoring.PredictionFeed(_log(spark, options), options.folder)
+    counts = {row.severity_name: row.predictions for row in feed.severity_counts().collect()}
+    alerts = [row.asDict() for row in feed.alerts().orderBy("position").collect()]
+    return {**feed.status(), "severity_counts": counts, "alerts": alerts}
+
+
+@_command("live", "reports", "weather", "state_names", "models", "log", "folder", "--city", "--pace", "--interval")
 def _live(spark: SparkSession, options: Options) -> DataFrame:
     """Run the whole live chain, from incident reports to the dashboard's feed."""
-    log = _log(spark, options.log)
+    log = _log(spark, options)
     job = live_scoring.LiveScoring(*_event_inputs(spark, options), options.models, log, options.folder, options.city)
     _follow(job, options.interval)
     return job.feed.read().orderBy("position")
@@ -240,7 +269,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, pace=None)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -1,121 +1,50 @@
 """Follow an event topic, keeping its latest events and weather alerts on show."""
 
-from datetime import datetime
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.operators import messages
-from roadrisk.sources.documents import read_json, write_json
-from roadrisk.sources.versions import VersionedFolder
-from roadrisk.streaming.chain import Chain
+from roadrisk.streaming.chain import Stage
 from roadrisk.streaming.logs import MessageLog
-from roadrisk.streaming.sinks import Sink, TableSink
+from roadrisk.streaming.sinks import TableSink
+from roadrisk.streaming.subscriptions import Moment, Subscriber
 from roadrisk.streaming.views import RecentBuffer
-from roadrisk.workspace import run_together
 
 RECENT_EVENTS = 100
 RECENT_ALERTS = 50
 
 
-class Subscription(NamedTuple):
-    """A topic, followed from ``since`` (a time of arrival) until the next subscription begins."""
+class EventConsumer(Subscriber):
+    """A consumer of all events or one state's. With ``archive`` it also keeps every event that it consumed."""
 
-    topic: str
-    since: str | None = None
-
-
-class EventConsumer:
-    """A consumer of all events or one state's, which can switch between these while it runs.
-
-    Its subscriptions are recorded in ``folder``; ``state`` only chooses the first one, and after a restart
-    the consumer carries on with the latest. With ``archive`` it also keeps every event that it consumed.
-    """
-
-    def __init__(self, log: MessageLog, folder: str, state: str | None = None, archive: bool = False):
-        self._log = log
-        self._folder = folder
-        self._archive = archive
-        self._running = Chain()
-        self._interval: str | None = None
-        self._record = VersionedFolder(log.spark, f"{folder}/subscriptions")
-        self._subscriptions: list[Subscription] = []
-        if recorded := self._record.current():
-            history = read_json(log.spark, f"{recorded}/history.json")["subscriptions"]
-            self._subscriptions = [Subscription(*entry) for entry in history]
-        else:
-            self._subscribe(Subscription(messages.event_topic(state)))
+    def __init__(
+        self, log: MessageLog, folder: str, state: str | None = None, archive: bool = False, since: Moment | None = None
+    ):
+        super().__init__(log, folder, state, since)
+        self._archives = archive
 
     @property
     def topic(self) -> str:
         """The topic that is being followed."""
-        return self._subscriptions[-1].topic
-
-    def _subscribe(self, subscription: Subscription) -> None:
-        history = [*self._subscriptions, subscription]
-        with self._record.new_version() as version:
-            write_json(self._log.spark, f"{version}/history.json", {"subscriptions": history})
-        self._subscriptions = history
+        return messages.event_topic(self.state)
 
     def _events(self, number: int) -> DataFrame:
-        subscription, *later = self._subscriptions[number:]
-        arrived = self._log.subscribe(subscription.topic)
-        if subscription.since:
-            arrived = arrived.where(F.col("received_at") >= F.lit(subscription.since).cast("timestamp_ntz"))
-        if later:
-            arrived = arrived.where(F.col("received_at") < F.lit(later[0].since).cast("timestamp_ntz"))
-        return messages.readable(messages.decode_events(arrived))
+        return messages.readable(messages.decode_events(self._messages(number)))
 
     def _buffer(self) -> RecentBuffer:
         """Each subscription has buffers of its own, so a switch starts with empty ones."""
-        number = len(self._subscriptions) - 1
         names = F.when(F.col("is_adverse_weather"), F.lit(["events", "alerts"])).otherwise(F.lit(["events"]))
-        entries = self._events(number).withColumn("buffer", F.explode(names))
-        return RecentBuffer(entries, f"{self._folder}/{number}/recent", RECENT_EVENTS, per=["buffer"])
-
-    def _archives(self) -> list[TableSink]:
-        numbers = range(len(self._subscriptions) if self._archive else 0)
-        return [TableSink(self._events(number), f"{self._folder}/{number}/archive") for number in numbers]
-
-    def _catch_up(self, sinks: list[Sink]) -> None:
-        run_together(self._log.spark, lambda sink: sink.start().awaitTermination(), sinks)
-
-    def catch_up(self) -> None:
-        """Handle everything that has arrived."""
-        self._catch_up([*self._archives(), self._buffer()])
-
-    def start(self, interval: str) -> None:
-        """Finish what is left of earlier subscriptions, and follow the current one until :meth:`stop`."""
-        archives = self._archives()
-        self._catch_up(archives[:-1])
-        self._running = Chain(*(sink.start for sink in (*archives[-1:], self._buffer())))
-        self._running.start(interval)
-        self._interval = interval
-
-    def wait(self) -> None:
-        """Block until the running consumer fails or is stopped."""
-        self._running.wait()
-
-    def stop(self) -> None:
-        """Stop consuming. The buffers stay readable."""
-        self._running.stop()
-        self._interval = None
+        entries = self._events(self.current).withColumn("buffer", F.explode(names))
+        return RecentBuffer(entries, f"{self._folder}/{self.current}/recent", RECENT_EVENTS, per=["buffer"])
 
-    def switch(self, state: str | None, at: datetime | str | None = None) -> None:
-        """Follow another topic for messages that arrive from ``at`` on, by default from now.
+    def _archive(self, number: int) -> TableSink:
+        return TableSink(self._events(number), f"{self._folder}/{number}/archive")
 
-        The new topic's past is not replayed. Switching to the current topic changes nothing.
-        """
-        topic, interval = messages.event_topic(state), self._interval
-        if topic == self.topic:
-            return
-        self.stop()
-        moment = F.localtimestamp() if at is None else F.lit(str(at)).cast("timestamp_ntz")
-        self._subscribe(Subscription(topic, self._log.spark.range(1).select(moment.cast("string")).first()[0]))
-        if interval:
-            self.start(interval)
+    def _stages(self, number: int) -> list[Stage]:
+        stages = [self._archive(number).start] if self._archives else []
+        return [*stages, self._buffer().start] if number == self.current else stages
 
     def buffers(self) -> DataFrame:
         """The latest events (``buffer`` 'events') and adverse-weather alerts ('alerts'), by ``position``."""
@@ -130,6 +59,6 @@ class EventConsumer:
 
     def consumed(self) -> DataFrame:
         """Every event consumed under any subscription."""
-        if not self._archive:
+        if not self._archives:
             raise ValueError("This consumer keeps no archive")
-        return reduce(DataFrame.unionByName, (archive.read() for archive in self._archives()))
+        return reduce(DataFrame.unionByName, (self._archive(number).read() for number in range(self.current + 1)))

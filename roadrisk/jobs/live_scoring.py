@@ -1,21 +1,26 @@
 """The live chain: incident reports become events, events become predictions and alerts."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from roadrisk.functions.severity import alert_level
 from roadrisk.ml.store import load_model
 from roadrisk.operators import messages
 from roadrisk.operators.events import build_events, route_events
-from roadrisk.operators.predictions import filter_feed, score_messages
-from roadrisk.operators.weather import FRESH_NEARBY, LAST_KNOWN, relevant_observations
+from roadrisk.operators.predictions import filter_feed, score_messages, severity_alerts, severity_counts
+from roadrisk.operators.weather import FRESH_NEARBY, LAST_KNOWN, last_known_observations, relevant_observations
 from roadrisk.schemas import TABLES, schema_text
-from roadrisk.sources.tables import read_table
+from roadrisk.sources.tables import read_table, stream_table
+from roadrisk.sources.versions import VersionedFolder, version_name
 from roadrisk.streaming.chain import Chain, Stage
 from roadrisk.streaming.logs import MessageLog, start_producer
-from roadrisk.streaming.views import RecentBuffer, TopicCounts
+from roadrisk.streaming.subscriptions import Moment, Subscriber
+from roadrisk.streaming.views import LatestWeather, RecentBuffer, TopicCounts
 
 FEED_SIZE = 50
+SHOWN_ALERTS = 10
 
 _FEED_COLUMNS = (
     "message_id",
@@ -37,25 +42,54 @@ def event_publisher(
     """The stage that enriches a stream of reports and publishes them as events.
 
     ``weather`` is the path of the observations, which is read anew for every batch so that new ones
-    count. A ``city`` feed adds neighborhood and street, and uses the last weather known for the spot.
+    count. A ``city`` feed adds neighborhood and street, and uses the last weather known for the spot. Either
+    way, old observations are read only for reports that are late.
     """
-    lookup = LAST_KNOWN if city else FRESH_NEARBY
+    spark, lookup = reports.sparkSession, LAST_KNOWN if city else FRESH_NEARBY
+
+    @cache
+    def latest_weather(source: str) -> LatestWeather:
+        observations = stream_table(spark, source, "weather_observations")
+        return LatestWeather(observations, f"{folder}/latest-weather/{version_name(source)}", lookup)
 
     def to_messages(batch: DataFrame) -> DataFrame:
-        observations = read_table(batch.sparkSession, weather, schema_text(TABLES["weather_observations"]))
-        relevant = relevant_observations(batch, observations, lookup)
+        history = read_table(batch.sparkSession, weather, schema_text(TABLES["weather_observations"]))
+        if city:
+            latest = latest_weather(VersionedFolder(spark, weather).current() or weather).catch_up()
+            relevant = last_known_observations(batch, latest, history, lookup)
+        else:
+            relevant = relevant_observations(batch, history, lookup)
         return route_events(build_events(batch, relevant, state_names, lookup), with_address=city)
 
     return partial(start_producer, reports, log, f"{folder}/publisher", to_messages=to_messages)
 
 
-def event_scorer(source: MessageLog, target: MessageLog, models: str, folder: str, state: str | None = None) -> Stage:
-    """The stage that scores one state's events, or all, with the model saved in ``models``.
+class EventScorer(Subscriber):
+    """Scores one state's events, or all, with the model saved in ``models``.
 
-    Predictions, alerts and dead letters are published to their topics together.
+    Predictions, alerts and dead letters are published to their topics in ``target``. Resuming from ``folder``
+    with another ``state`` is a switch from now on, unless ``resume_as_recorded`` is set.
     """
-    model, topic = load_model(source.spark, models), messages.event_topic(state)
-    return partial(start_producer, score_messages(source.subscribe(topic), model), target, f"{folder}/scorer/{topic}")
+
+    def __init__(
+        self,
+        source: MessageLog,
+        target: MessageLog,
+        models: str,
+        folder: str,
+        state: str | None = None,
+        since: Moment | None = None,
+        resume_as_recorded: bool = False,
+    ):
+        self._model = load_model(source.spark, models)
+        self._target = target
+        super().__init__(source, f"{folder}/scorer", state, since)
+        if not resume_as_recorded and not self._follows(state):
+            self.switch(state)
+
+    def _stages(self, number: int) -> list[Stage]:
+        answers = score_messages(self._messages(number), self._model)
+        return [partial(start_producer, answers, self._target, f"{self._folder}/{number}")]
 
 
 def live_predictions(log: MessageLog) -> DataFrame:
@@ -63,10 +97,54 @@ def live_predictions(log: MessageLog) -> DataFrame:
     return messages.readable(messages.decode_predictions(log.subscribe(messages.PREDICTIONS)))
 
 
-def prediction_feed(log: MessageLog, folder: str, state: str | None = None, size: int = FEED_SIZE) -> RecentBuffer:
-    """The dashboard's feed: the latest predictions for one state, or for all."""
-    shown = filter_feed(live_predictions(log), state).select(*_FEED_COLUMNS)
-    return RecentBuffer(shown, f"{folder}/feed/{state or 'all'}", size)
+class PredictionFeed(Subscriber):
+    """The dashboard's views of one state's predictions, or of all: the feed, its counts and the latest alerts.
+
+    They change together with each batch, and can be read at any time. Every switch empties them, even one to
+    the current state. Latest means last to arrive, or with ``newest_by`` highest in that column.
+    """
+
+    def __init__(
+        self, log: MessageLog, folder: str, state: str | None = None, size: int = FEED_SIZE, newest_by: str = "arrival"
+    ):
+        super().__init__(log, f"{folder}/feed", state)
+        self._size = size
+        self._newest_by = newest_by
+        self._buffer = cache(self._make_buffer)
+
+    def _follows(self, state: str | None) -> bool:
+        return False
+
+    def _make_buffer(self, number: int) -> RecentBuffer:
+        decoded = messages.decode_predictions(self._messages(number, messages.PREDICTIONS))
+        admitted = filter_feed(messages.readable(decoded), self.subscriptions[number].state)
+        is_alert = alert_level(F.col("predicted_severity")).isNotNull()
+        views = F.when(is_alert, F.lit(["feed", "alerts"])).otherwise(F.lit(["feed"]))
+        entries = admitted.select(*_FEED_COLUMNS, "arrival", F.explode(views).alias("view"))
+        return RecentBuffer(entries, f"{self._folder}/{number}", self._size, ["view"], self._newest_by)
+
+    def _stages(self, number: int) -> list[Stage]:
+        return [self._buffer(number).start]
+
+    def _view(self, name: str, number: int) -> DataFrame:
+        return self._buffer(number).read().where(F.col("view") == name).drop("view")
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The feed by ``position``; with ``number``, as that earlier subscription left it."""
+        return self._view("feed", self.current if number is None else number)
+
+    def status(self) -> dict:
+        """The state that is being followed, and how many predictions the feed holds."""
+        return {"current_state": self.state, "feed_size": self.read().count()}
+
+    def severity_counts(self) -> DataFrame:
+        """The feed's predictions, counted by level."""
+        return severity_counts(self.read())
+
+    def alerts(self, shown: int = SHOWN_ALERTS) -> DataFrame:
+        """The latest predictions of level 3 or 4, even if they have left the feed."""
+        latest = self._view("alerts", self.current).where(F.col("position") <= shown)
+        return severity_alerts(latest.drop("buffer_size"))
 
 
 class EventPublishing(Chain):
@@ -81,7 +159,11 @@ class EventPublishing(Chain):
 
 
 class LiveScoring(Chain):
-    """Publish enriched events, score them, and keep the dashboard's ``feed``, all through one log."""
+    """Publish enriched events, score them, and keep the dashboard's views, all through one log.
+
+    ``feed`` has the latest predictions by report id, their severity counts and the latest alerts. Both it
+    and the ``scorer`` can switch state while the chain runs.
+    """
 
     def __init__(
         self,
@@ -94,6 +176,6 @@ class LiveScoring(Chain):
         city: bool = False,
     ):
         log.create()
-        scorer = event_scorer(log, log, models, folder)
-        self.feed = prediction_feed(log, folder)
-        super().__init__(event_publisher(reports, weather, state_names, log, folder, city), scorer, self.feed.start)
+        self.scorer = EventScorer(log, log, models, folder, resume_as_recorded=True)
+        self.feed = PredictionFeed(log, folder, newest_by="message_id")
+        super().__init__(event_publisher(reports, weather, state_names, log, folder, city), self.scorer, self.feed)

@@ -18,6 +18,9 @@ from roadrisk.schemas import COORDINATES
 # The hours that count as 'Day', both included.
 DAYLIGHT_HOURS = (6, 18)
 
+# The fields without which an event cannot be scored, each with the column that is null if it is unusable.
+_NEEDED_FOR_SCORING = {**{name: name for name in ("day_of_week", "hour", *COORDINATES)}, "timestamp": "month"}
+
 # Feature values closer than this count as equal.
 _SAME_VALUE = 1e-9
 
@@ -70,7 +73,19 @@ def with_month(events: DataFrame) -> DataFrame:
 
 def is_scorable() -> Column:
     """Whether an event :func:`with_month` says when and where it happened."""
-    return reduce(and_, (F.isnotnull(name) for name in (*COORDINATES, "hour", "day_of_week", "month")))
+    return reduce(and_, map(F.isnotnull, _NEEDED_FOR_SCORING.values()))
+
+
+def dead_letters(event_messages: DataFrame) -> DataFrame:
+    """The messages that are 'unreadable' or 'unscorable', as they came, with the ``bad_fields`` of the latter."""
+    events = with_month(messages.decode_events(event_messages)).where(~is_scorable())
+    bad = F.array_compact(F.array(*(F.when(F.isnull(column), name) for name, column in _NEEDED_FOR_SCORING.items())))
+    unreadable = F.col("reason").isNotNull()
+    verdict = {
+        "reason": F.when(unreadable, "unreadable").otherwise("unscorable"),
+        "bad_fields": F.when(unreadable, F.array()).otherwise(bad),
+    }
+    return events.withColumns(verdict).selectExpr("message_id", "received_at", "msg_key", "raw AS msg_value", *verdict)
 
 
 def weather_alerts(events: DataFrame) -> DataFrame:

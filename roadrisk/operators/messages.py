@@ -1,7 +1,6 @@
 """Topics, and the JSON messages on them. Everything here works alike on tables and streams.
 
-A message has a ``message_id`` (its order of arrival), ``topic``, ``received_at``, ``msg_key`` and
-``msg_value``.
+A message has a ``message_id``, ``topic``, ``received_at``, ``msg_key`` and ``msg_value``.
 """
 
 from collections.abc import Collection, Iterable, Mapping

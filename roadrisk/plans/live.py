@@ -4,23 +4,28 @@ Each takes the ``folder`` for its checkpoint and output. Called again with the s
 handles only what has arrived since; by default it starts afresh in a scratch folder.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadrisk.functions.severity import alert_level
 from roadrisk.jobs import live_scoring
 from roadrisk.jobs.consume_events import EventConsumer
+from roadrisk.ml.training import Forest
 from roadrisk.operators import events, messages, predictions
 from roadrisk.operators.cleaning import select_features
-from roadrisk.plans.models import QUICK_FOREST, train_and_save
+from roadrisk.plans.models import train_and_save
 from roadrisk.schemas import COORDINATES, ROAD_FLAGS
 from roadrisk.sources.tables import load_table, split_by_outcome, stream_table, table_path, with_outcome
-from roadrisk.streaming.chain import Chain
 from roadrisk.streaming.logs import FolderLog
 from roadrisk.streaming.sinks import TableSink
 from roadrisk.streaming.views import RecentBuffer, TopicCounts
 from roadrisk.workspace import scratch_folder
 
-SHOWN_ALERTS = 10
+# The state to which the feed is switched, and when.
+FEED_SWITCHES = (("BV", "2024-03-04 00:00:00"), ("BV", "2024-03-10 12:00:00"), (None, "2024-03-10 23:30:00"))
 
 Folder = str | None
 
@@ -56,6 +61,14 @@ def _all_rows(stream: DataFrame, folder: Folder) -> DataFrame:
     return TableSink(stream, _own(stream.sparkSession, folder)).catch_up()
 
 
+def _feed(spark: SparkSession, data_dir: str, state: str | None, folder: Folder) -> live_scoring.PredictionFeed:
+    feed = live_scoring.PredictionFeed(_log(spark, data_dir), _own(spark, folder), state)
+    if feed.state != state:
+        feed.switch(state)
+    feed.catch_up()
+    return feed
+
+
 def _published(spark: SparkSession, data_dir: str, folder: Folder, city: bool) -> DataFrame:
     folder = _own(spark, folder)
     log = FolderLog(spark, f"{folder}/log")
@@ -106,21 +119,54 @@ def serving_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_event_stream(
-    spark: SparkSession, data_dir: str, state: str | None = None, models: Folder = None, folder: Folder = None
+    spark: SparkSession,
+    data_dir: str,
+    state: str | None = None,
+    models: Folder = None,
+    folder: Folder = None,
+    settings: Forest = Forest(),
 ) -> DataFrame:
     """The predictions published for the live events; without ``models`` a forest is trained first."""
-    models, folder = models or train_and_save(spark, data_dir, QUICK_FOREST), _own(spark, folder)
+    models, folder = models or train_and_save(spark, data_dir, settings), _own(spark, folder)
     target = FolderLog(spark, f"{folder}/log")
-    Chain(live_scoring.event_scorer(_log(spark, data_dir), target, models, folder, state)).catch_up()
+    live_scoring.EventScorer(_log(spark, data_dir), target, models, folder, state).catch_up()
     published = messages.decode_predictions(target.read(messages.PREDICTIONS))
     return published.select("message_id", *messages.PREDICTION_FIELDS)
 
 
+def switch_scoring_state(
+    spark: SparkSession,
+    data_dir: str,
+    since: str = "2024-02-27 00:00:00",
+    state: str = "BV",
+    at: str = "2024-03-08 00:00:00",
+    models: Folder = None,
+    folder: Folder = None,
+    settings: Forest = Forest(),
+) -> DataFrame:
+    """The predictions of a scorer that starts on the nationwide topic at one time and switches state at another."""
+    models, folder = models or train_and_save(spark, data_dir, settings), _own(spark, folder)
+    source, target = _log(spark, data_dir), FolderLog(spark, f"{folder}/log")
+    scorer = live_scoring.EventScorer(source, target, models, folder, since=since, resume_as_recorded=True)
+    scorer.switch(state, at)
+    scorer.catch_up()
+    published = messages.decode_predictions(target.read(messages.PREDICTIONS)).drop("topic")
+    traced = published.join(source.read().select("message_id", "topic"), "message_id")
+    return traced.select("message_id", "topic", "id", "timestamp", "state", "predicted_severity", "probabilities")
+
+
+def event_dead_letters(
+    spark: SparkSession, data_dir: str, state: str | None = None, folder: Folder = None
+) -> DataFrame:
+    """The live messages that cannot be read or scored, with their reasons."""
+    return _all_rows(events.dead_letters(_log(spark, data_dir).subscribe(messages.event_topic(state))), folder)
+
+
 def live_scoring_end_to_end(
-    spark: SparkSession, data_dir: str, models: Folder = None, folder: Folder = None
+    spark: SparkSession, data_dir: str, models: Folder = None, folder: Folder = None, settings: Forest = Forest()
 ) -> DataFrame:
     """Each report's prediction and alert after the whole chain; without ``models`` a forest is trained first."""
-    models, folder = models or train_and_save(spark, data_dir, QUICK_FOREST), _own(spark, folder)
+    models, folder = models or train_and_save(spark, data_dir, settings), _own(spark, folder)
     log = FolderLog(spark, f"{folder}/log")
     live_scoring.LiveScoring(*_event_inputs(spark, data_dir), models, log, folder).catch_up()
     alerts = messages.decode(log.read(messages.SEVERITY_ALERTS), {"alert_level": "string"})
@@ -133,6 +179,26 @@ def live_scoring_end_to_end(
     )
 
 
+def live_dashboard_views(
+    spark: SparkSession, data_dir: str, models: Folder = None, folder: Folder = None, settings: Forest = Forest()
+) -> DataFrame:
+    """The live chain's feed, latest alerts and severity counts, with the number of reports that it scored."""
+    models, folder = models or train_and_save(spark, data_dir, settings), _own(spark, folder)
+    log = FolderLog(spark, f"{folder}/log")
+    chain = live_scoring.LiveScoring(*_event_inputs(spark, data_dir), models, log, folder)
+    chain.catch_up()
+    shown = ("position", "message_id AS report_id", "id AS event_id", "state", "predicted_severity AS severity")
+    feed = chain.feed.read().selectExpr("'feed' AS view", *shown)
+    alerts = chain.feed.alerts().selectExpr("'alerts' AS view", *shown)
+    counts = chain.feed.severity_counts().selectExpr("'counts' AS view", "severity AS position", "*")
+    return (
+        feed.union(alerts)
+        .withColumn("alert_level", alert_level(F.col("severity")))
+        .unionByName(counts.drop("severity_name"), allowMissingColumns=True)
+        .withColumn("scored", F.lit(log.read(messages.PREDICTIONS).count()).cast("bigint"))
+    )
+
+
 def consume_event_feed(
     spark: SparkSession, data_dir: str, state: str | None = None, folder: Folder = None
 ) -> DataFrame:
@@ -182,24 +248,50 @@ def live_prediction_feed(
     spark: SparkSession, data_dir: str, state: str | None = None, folder: Folder = None
 ) -> DataFrame:
     """The latest 50 predictions, ready to show on a map."""
-    return live_scoring.prediction_feed(_log(spark, data_dir), _own(spark, folder), state).catch_up()
+    return _feed(spark, data_dir, state, folder).read()
 
 
 def live_severity_counts(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The latest 50 predictions, counted by level."""
-    return predictions.severity_counts(live_prediction_feed(spark, data_dir, folder=folder))
+    return _feed(spark, data_dir, None, folder).severity_counts()
+
+
+def switch_prediction_feed(
+    spark: SparkSession,
+    data_dir: str,
+    switches: Sequence[tuple[str | None, str]] = FEED_SWITCHES,
+    folder: Folder = None,
+) -> DataFrame:
+    """The feed as it stood before each switch and at the end. An empty feed is one row at position 0."""
+    feed = live_scoring.PredictionFeed(_log(spark, data_dir), _own(spark, folder))
+    for state, at in switches:
+        feed.switch(state, at)
+    feed.catch_up()
+    shown = ("message_id", "id", "timestamp", "state", "predicted_severity")
+
+    def closing_feed(number: int) -> DataFrame:
+        entries = feed.read(number).agg(F.collect_list(F.struct("position", *shown)).alias("entries"))
+        return entries.select(
+            F.lit(number + 1).alias("period"),
+            F.lit(feed.subscriptions[number].state).cast("string").alias("current_state"),
+            F.size("entries").alias("feed_size"),
+            F.inline_outer("entries"),
+        )
+
+    feeds = reduce(DataFrame.union, map(closing_feed, range(len(feed.subscriptions))))
+    return feeds.fillna(0, "position").select("period", "position", "current_state", "feed_size", *shown)
 
 
 def latest_severity_alerts(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The ten most recent severity alerts."""
     alerts = predictions.severity_alerts(_predictions(spark, data_dir))
-    shown = alerts.select(*_IDENTITY, "predicted_severity", "alert_level")
-    return RecentBuffer(shown, _own(spark, folder), SHOWN_ALERTS).catch_up().drop("buffer_size")
+    shown = alerts.select(*_IDENTITY, "predicted_severity", "alert_level", "arrival")
+    return RecentBuffer(shown, _own(spark, folder), live_scoring.SHOWN_ALERTS).catch_up().drop("buffer_size")
 
 
 def recent_predictions_by_state(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The latest 50 predictions of every state."""
     details = ("id", "timestamp", "predicted_severity")
-    shown = _predictions(spark, data_dir).select("message_id", "state", *details)
+    shown = _predictions(spark, data_dir).select("message_id", "state", *details, "arrival")
     buffers = RecentBuffer(shown, _own(spark, folder), live_scoring.FEED_SIZE, per=["state"])
     return buffers.catch_up().select("message_id", "state", "position", "buffer_size", *details)

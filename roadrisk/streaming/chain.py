@@ -1,44 +1,79 @@
 """Several streams that are started and stopped as one."""
 
 from collections.abc import Callable
-from itertools import cycle
+from typing import Protocol
 
 from pyspark.sql.streaming import StreamingQuery
 
 Stage = Callable[[str | None], StreamingQuery]
 
 
-class Chain:
-    """Streams of which each may read what the earlier ones write. A stage starts one, given an interval."""
+class Job(Protocol):
+    """One or more streams, whose running ``queries`` may change."""
+
+    queries: list[StreamingQuery]
+
+    def catch_up(self) -> None:
+        """Handle everything that has arrived."""
+
+    def start(self, interval: str) -> None:
+        """Run until :meth:`stop`."""
 
-    def __init__(self, *stages: Stage):
-        self._stages = stages
+    def stop(self) -> None:
+        """Stop running."""
+
+
+class _SingleStream:
+    def __init__(self, stage: Stage):
+        self._stage = stage
         self.queries: list[StreamingQuery] = []
 
     def catch_up(self) -> None:
-        """Pass everything that has arrived through all stages in turn."""
-        for stage in self._stages:
-            stage(None).awaitTermination()
+        self._stage(None).awaitTermination()
+
+    def start(self, interval: str) -> None:
+        self.queries.append(self._stage(interval))
+
+    def stop(self) -> None:
+        while self.queries:
+            self.queries.pop().stop()
+
+
+class Chain:
+    """Jobs of which each may read what the earlier ones write. A stage starts one stream, given an interval."""
+
+    def __init__(self, *parts: Stage | Job):
+        self._jobs = [_SingleStream(part) if callable(part) else part for part in parts]
+
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        """The running streams, in the order of the chain."""
+        return [query for job in self._jobs for query in job.queries]
+
+    def catch_up(self) -> None:
+        """Pass everything that has arrived through all parts in turn."""
+        for job in self._jobs:
+            job.catch_up()
 
     def start(self, interval: str) -> None:
-        """Run all stages side by side until :meth:`stop`. If one cannot start, none is left running."""
+        """Run all parts side by side until :meth:`stop`. If one cannot start, none is left running."""
         try:
-            for stage in self._stages:
-                self.queries.append(stage(interval))
+            for job in self._jobs:
+                job.start(interval)
         except BaseException:
             self.stop()
             raise
 
     def stop(self) -> None:
-        """Stop all stages."""
-        while self.queries:
-            self.queries.pop(0).stop()
+        """Stop all parts."""
+        for job in self._jobs:
+            job.stop()
 
     def wait(self) -> None:
-        """Block until any stage ends, then stop the others and raise its error, if it had one."""
+        """Block until the chain is stopped or a stream ends, then stop the others and raise its error, if any."""
         try:
-            for query in cycle(list(self.queries)):
-                if query.awaitTermination(1):
+            while queries := self.queries:
+                if any(query.awaitTermination(1) and query in self.queries for query in queries):
                     break
         finally:
             self.stop()

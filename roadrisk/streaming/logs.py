@@ -1,24 +1,39 @@
 """Message logs: where topics are kept, in a folder or in Kafka."""
 
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadrisk.operators.messages import TOPIC_PREFIX
-from roadrisk.schemas import TABLES, schema_text
+from roadrisk.schemas import TABLES, schema_text, struct_type
 from roadrisk.sources import filesystem
-from roadrisk.sources.tables import stream_table, write_files
+from roadrisk.sources.tables import empty_table, write_files
 from roadrisk.streaming.sinks import checkpoint_folder, start_batches
 
-_MESSAGES = "topic_messages"
+# When the log took a message in, the batch or partition that it came in, and its place there.
+_ARRIVAL = {"micros": "bigint", "lane": "string", "number": "bigint", "serial": "bigint"}
+_STORED = schema_text({**TABLES["topic_messages"], "arrival": struct_type(_ARRIVAL)})
+
+# Each topic's subfolder is named '@=<topic>', with these characters replaced.
+_TOPIC_FOLDER = "@"
+_UNSAFE = "[^A-Za-z0-9-]"
+
+
+def _arrival(*parts: Column | str | int) -> Column:
+    return F.struct(*(F.lit(part).cast(kind).alias(name) for part, (name, kind) in zip(parts, _ARRIVAL.items())))
 
 
 class MessageLog(Protocol):
-    """Messages have ``message_id``, ``topic``, ``received_at``, ``msg_key`` and ``msg_value``."""
+    """Messages have ``message_id``, ``topic``, ``received_at``, ``msg_key``, ``msg_value`` and ``arrival``.
+
+    ``message_id`` is the producer's and traces a message to its cause, so several producers may use the same.
+    ``arrival`` is given by the log. It identifies a message on its topic, and sorts in the order of arrival.
+    """
 
     spark: SparkSession
 
@@ -29,42 +44,62 @@ class MessageLog(Protocol):
         """A stream of the messages on one topic, or on all."""
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        """Add messages, which have no ``received_at`` yet. ``batch`` names them uniquely."""
+        """Add messages, to which the log gives their arrival. ``batch`` names them uniquely."""
 
 
 class FolderLog:
     """A log kept as Parquet files, to which any number of producers publish exactly once.
 
+    Each topic has a subfolder, so that a subscriber neither lists nor is woken by the others. Files of
+    messages that were put directly into the log count too, as having arrived first, in the order of their ids.
     A batch is written out of sight and then renamed, so the storage must rename folders atomically.
+    ``files_per_batch`` paces subscribers through a backlog.
     """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self.spark = spark
         self.path = path
-        self._files_per_batch = files_per_batch
+        self._pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def create(self) -> None:
         filesystem.make_folder(self.spark, self.path)
 
+    def _files(self, topic: str | None) -> str:
+        filesystem.require(self.spark, self.path)
+        if topic is None or filesystem.is_file(self.spark, self.path):
+            return self.path
+        return f"{self.path}/{{[!{_TOPIC_FOLDER}_.]*,{_TOPIC_FOLDER}={re.sub(_UNSAFE, '_', topic)}}}"
+
     def subscribe(self, topic: str | None = None) -> DataFrame:
-        return _on_topic(stream_table(self.spark, self.path, _MESSAGES, self._files_per_batch), topic)
+        reader = self.spark.readStream.schema(_STORED).options(recursiveFileLookup=True, **self._pace)
+        return _on_topic(reader.parquet(self._files(topic)), topic)
 
     def read(self, topic: str | None = None) -> DataFrame:
         """The messages so far on one topic, or on all."""
-        reader = self.spark.read.schema(schema_text(TABLES[_MESSAGES]))
-        return _on_topic(reader.parquet(self.path, recursiveFileLookup=True), topic)
+        files = self._files(topic)
+        if not filesystem.any_match(self.spark, files):
+            return empty_table(self.spark, _STORED)
+        return _on_topic(self.spark.read.schema(_STORED).parquet(files, recursiveFileLookup=True), topic)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        target = f"{self.path}/{batch}"
-        if filesystem.exists(self.spark, target):
-            return
+        now = F.unix_micros(F.current_timestamp())
+        stamps = {
+            "received_at": F.localtimestamp(),
+            "arrival": _arrival(now, batch, F.col("message_id"), F.monotonically_increasing_id()),
+            _TOPIC_FOLDER: F.regexp_replace("topic", _UNSAFE, "_"),
+        }
         hidden = filesystem.OwnFolder(self.spark, f"{self.path}/_unpublished/{uuid.uuid4().hex}")
-        # Sorted by topic, most of a file can be skipped by a subscriber to one.
-        write_files(messages.withColumn("received_at", F.localtimestamp()), hidden.path, sort_by=["topic"])
-        hidden.move_to(target)
+        write_files(messages.withColumns(stamps), hidden.path, partition_by=[_TOPIC_FOLDER])
+        for name in filesystem.list_names(self.spark, hidden.path, f"{_TOPIC_FOLDER}=*"):
+            # A replayed batch goes only to the topics that it had not reached.
+            if not filesystem.exists(self.spark, f"{self.path}/{name}/{batch}"):
+                filesystem.make_folder(self.spark, f"{self.path}/{name}")
+                hidden.move_out(name, f"{self.path}/{name}/{batch}")
+        hidden.remove()
 
 
 def _on_topic(messages: DataFrame, topic: str | None) -> DataFrame:
+    messages = messages.withColumn("arrival", F.coalesce("arrival", _arrival(0, "", F.col("message_id"), 0)))
     return messages if topic is None else messages.where(F.col("topic") == topic)
 
 
@@ -103,17 +138,16 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 def from_kafka(kafka_records: DataFrame) -> DataFrame:
     """Kafka records as messages.
 
-    A record without a ``message_id`` header is numbered by its millisecond, then partition and offset.
-    That is unique for up to 1,024 partitions, each with up to 4,096 records in a millisecond.
+    They arrive by timestamp, then partition and offset. Without a ``message_id`` header, the offset is the id.
     """
     header = F.get(F.filter("headers", lambda entry: entry["key"] == "message_id"), 0)["value"]
-    arrival = (F.unix_millis("timestamp") * 1024 + F.col("partition") % 1024) * 4096 + F.col("offset") % 4096
     return kafka_records.select(
-        F.coalesce(header.cast("string").try_cast("bigint"), arrival).alias("message_id"),
+        F.coalesce(header.cast("string").try_cast("bigint"), "offset").alias("message_id"),
         "topic",
         F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
+        _arrival(F.unix_micros("timestamp"), F.col("partition"), F.col("offset"), 0).alias("arrival"),
     )
 
 
@@ -130,15 +164,22 @@ def start_producer(
     log: MessageLog,
     folder: str,
     interval: str | None = None,
-    to_messages: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    to_messages: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Publish a stream of messages, or of rows that ``to_messages`` turns into them batch by batch."""
     log.create()
     producer = _producer_name(log.spark, folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Even an empty file wakes the subscribers of a folder, and this stream may be one of them.
-        if not batch.isEmpty():
-            log.publish(to_messages(batch), f"{producer}-{batch_id:010d}")
+        name = f"{producer}-{batch_id:010d}"
+        if to_messages is None:
+            log.publish(batch, name)
+            return
+        # Making the messages may read the batch several times.
+        batch.persist()
+        try:
+            log.publish(to_messages(batch), name)
+        finally:
+            batch.unpersist()
 
     return start_batches(stream, publish, folder, interval)

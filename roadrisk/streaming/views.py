@@ -1,4 +1,4 @@
-"""Live views of a stream: its latest rows, and its running counts."""
+"""Live views of a stream: its latest rows, its latest weather, and its running counts."""
 
 from collections.abc import Sequence
 
@@ -7,28 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadrisk.operators.ranking import top_k
+from roadrisk.operators.weather import WeatherLookup, latest_observations
 from roadrisk.streaming.sinks import LiveView, start_batches
 
 
 class RecentBuffer(LiveView):
-    """The ``size`` rows with the highest ``message_id``, overall or ``per`` group.
+    """The latest ``size`` messages, overall or ``per`` group. The stream must keep their ``arrival``.
+
+    Latest means last to arrive, or with ``newest_by`` highest in that column.
 
     Keyed state would shuffle every row, and send a busy group through one task. Here each task first
     cuts its part of a batch to ``size`` rows per group, and only these meet the stored rows.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, size: int, per: Sequence[str] = ()):
+    def __init__(self, stream: DataFrame, folder: str, size: int, per: Sequence[str] = (), newest_by: str = "arrival"):
         super().__init__(stream, folder)
+        self._order = [F.desc(name) for name in dict.fromkeys([newest_by, "arrival"])]
         self._size = size
         self._per = list(per)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return top_k(rows, [F.desc("message_id")], self._size, self._per, rank="position")
+        return top_k(rows, self._order, self._size, self._per, rank="position")
 
     def add(self, batch: DataFrame) -> None:
         """Merge a batch into the buffer. Adding it again changes nothing."""
         candidates = self._latest(batch).drop("position").unionByName(super().read())
-        distinct = candidates.dropDuplicates([*self._per, "message_id"])
+        distinct = candidates.dropDuplicates([*self._per, "arrival"])
         self.replace(self._latest(distinct).drop("position"))
 
     def start(self, interval: str | None = None) -> StreamingQuery:
@@ -37,7 +41,21 @@ class RecentBuffer(LiveView):
     def read(self) -> DataFrame:
         """The rows with their ``position``, 1 being the latest, and their group's ``buffer_size``."""
         size = F.count("*").over(Window.partitionBy(*self._per))
-        return self._latest(super().read()).withColumn("buffer_size", size.cast("int"))
+        return self._latest(super().read()).withColumn("buffer_size", size.cast("int")).drop("arrival")
+
+
+class LatestWeather(LiveView):
+    """The newest usable observation of each map cell, kept up by reading each file of observations once."""
+
+    def __init__(self, observations: DataFrame, folder: str, lookup: WeatherLookup):
+        super().__init__(observations, folder)
+        self._lookup = lookup
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        self.replace(latest_observations(batch.unionByName(self.read()), self._lookup))
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        return start_batches(self.stream, self._add, self.folder, interval)
 
 
 class TopicCounts(LiveView):

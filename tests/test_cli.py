@@ -50,6 +50,7 @@ def test_from_pages_and_geojson_to_located_collisions(spark, run, tmp_path):
     (tmp_path / "pages" / "2.json").write_text('[{"collision_id": "7", "contributing_factor_vehicle_1": "Ice"}]')
     run("follow-collisions", tmp_path / "pages", tmp_path / "store")
     assert "1. Ice" in run("report-factors", tmp_path / "store", tmp_path / "report")
+    assert "|7 " in run("find-collisions", tmp_path / "store", tmp_path / "found", "--box", 0, 2, 0, 2)
 
     streets = [
         feature(1, "Point", [1, 1]),
@@ -63,7 +64,7 @@ def test_from_pages_and_geojson_to_located_collisions(spark, run, tmp_path):
     run("load-layers", tmp_path / "layers", *sources)
     run("locate-collisions", tmp_path / "store", tmp_path / "layers", tmp_path / "located")
     (located,) = rows_of(read_table(spark, str(tmp_path / "located")))
-    assert (located["street_name"], located["distance_m"], located["zone_id"]) == ("Mill Lane", 55.66, 9)
+    assert (located["street_name"], located["distance_m"], located["zone_name"]) == ("Mill Lane", 55.66, "Centre")
 
 
 def test_the_live_commands_one_by_one_and_together(run, small_dir, saved_forest, tmp_path):
@@ -74,6 +75,8 @@ def test_the_live_commands_one_by_one_and_together(run, small_dir, saved_forest,
     run("score-events", log, saved_forest, folder)
     feed = run("prediction-feed", log, folder)
     assert feed.count("\n") > 50
+    status = json.loads(run("feed-status", log, folder))
+    assert status["feed_size"] == sum(status["severity_counts"].values()) == 50
     assert run("live", *inputs, saved_forest, tmp_path / "other-log", tmp_path / "chain") == feed
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadrisk.jobs.consume_events import EventConsumer
-from roadrisk.jobs.live_scoring import EventPublishing, LiveScoring, event_scorer, live_predictions, prediction_feed
+from roadrisk.jobs.live_scoring import EventPublishing, EventScorer, LiveScoring, PredictionFeed, live_predictions
 from roadrisk.ml.store import load_model
 from roadrisk.operators import events, messages
 from roadrisk.operators.predictions import UNSCORABLE, severity_alerts
@@ -70,7 +70,7 @@ def test_stream_scoring_equals_batch_scoring(spark, folder, saved_forest):
 
 def test_the_scorer_answers_every_message_of_its_state(spark, odd_dir, saved_forest, tmp_path):
     source, target = FolderLog(spark, f"{odd_dir}/topic_messages.parquet"), FolderLog(spark, str(tmp_path / "log"))
-    Chain(event_scorer(source, target, saved_forest, str(tmp_path), state="BV")).catch_up()
+    EventScorer(source, target, saved_forest, str(tmp_path), state="BV").catch_up()
     predictions, alerts, dead = (
         {row["message_id"]: row for row in rows_of(target.read(topic))}
         for topic in (messages.PREDICTIONS, messages.SEVERITY_ALERTS, messages.DEAD_LETTERS)
@@ -120,7 +120,7 @@ def test_the_running_chain_stops_and_resumes(spark, small_dir, saved_forest, tmp
 def test_nothing_starts_without_a_saved_model(spark, tmp_path):
     log = FolderLog(spark, str(tmp_path / "log"))
     with pytest.raises(FileNotFoundError):
-        event_scorer(log, log, str(tmp_path / "models"), str(tmp_path))
+        EventScorer(log, log, str(tmp_path / "models"), str(tmp_path))
 
 
 def test_a_replayed_batch_is_published_once_and_new_weather_counts(spark, odd_dir, tmp_path):
@@ -159,7 +159,7 @@ def _state_buffers(log, folder):
     ("make_sink", "sql"),
     [
         (_alert_table, live_sql.SEVERITY_ALERT_STREAM),
-        (prediction_feed, live_sql.LIVE_PREDICTION_FEED),
+        (PredictionFeed, live_sql.LIVE_PREDICTION_FEED),
         (_state_buffers, live_sql.RECENT_PREDICTIONS_BY_STATE),
         (lambda log, folder: TopicCounts(log.subscribe(), folder), live_sql.TOPIC_COUNTS),
     ],
@@ -171,10 +171,11 @@ def test_batching_restarts_and_replays_do_not_matter(spark, odd_dir, tmp_path, m
     for parts in ((0, 1), (2,)):
         for part in parts:
             write_rows(tmp_path / "log" / f"{part}.parquet", "topic_messages", arrivals[part::3])
-        result = make_sink(log, str(tmp_path / "job")).catch_up()
+        sink = make_sink(log, str(tmp_path / "job"))
+        sink.catch_up()
         forget_last_batch(tmp_path / "job")
     expected = run_sql(odd_dir, sql)
-    assert_same_rows(result.select(*expected[0]), expected)
+    assert_same_rows(sink.read().select(*expected[0]), expected)
 
 
 @pytest.mark.parametrize(
@@ -263,6 +264,7 @@ def test_messages_survive_the_trip_through_kafka_records(spark, odd_dir):
     sent = load_table(spark, odd_dir, "topic_messages").drop("received_at")
     broker = {"timestamp": F.timestamp_seconds(F.lit(1_700_000_000)), "partition": F.lit(3), "offset": F.lit(9)}
     stored = to_kafka(sent).withColumns({**broker, **{name: F.col(name).cast("binary") for name in ("key", "value")}})
-    assert_same_rows(from_kafka(stored).drop("received_at"), sent)
+    assert_same_rows(from_kafka(stored).drop("received_at", "arrival"), sent)
     foreign = stored.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert from_kafka(foreign).first().message_id == (1_700_000_000_000 * 1024 + 3) * 4096 + 9
+    far_apart = {"partition": F.lit(3 + 1024), "offset": F.lit(9 + 2**40)}
+    assert tuple(from_kafka(foreign.withColumns(far_apart)).first().arrival) == (17 * 10**14, "1027", 9 + 2**40, 0)
