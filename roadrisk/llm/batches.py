@@ -1,10 +1,8 @@
 """Running array code inside Spark tasks, on slices of bounded size."""
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadrisk.llm.arrays import chunks
+from roadrisk.workspace import share_package
 
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 
@@ -37,13 +36,8 @@ def id_column() -> Column:
 
 
 def table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
-    """A function by which a task turns named arrays into a table of ``schema``.
-
-    Workers are also told where this package lies, so that a local session finds it from any folder.
-    """
-    environment = spark.sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+    """A function by which a task turns named arrays into a table of ``schema``."""
+    share_package(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.Table.from_pydict(columns, arrow_schema)
 
