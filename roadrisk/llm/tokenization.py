@@ -7,24 +7,27 @@ library defines them, so Unicode is treated exactly alike. Merging and decoding
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadrisk.llm.arrays import as_lists, bounds_of
 from roadrisk.llm.batches import Columns, text_column, with_computed
 from roadrisk.llm.transducer import MergeTransducer, StreamingDecoder
 from roadrisk.llm.words import as_bytes
 
 # Each worker remembers the tokens of this many pieces of text, none longer than this.
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 20
 CACHED_LENGTH = 48
 
+_ENCODED_AT_ONCE = 3 << 20
 _SPLIT_AT_ONCE = 1 << 14
 _DECODED_AT_ONCE = 1 << 14
 
@@ -41,7 +44,8 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
     independent of each other, and input columns named like an added one are replaced.
     """
     schema = "tokens binary, n_tokens long" + (", decoded string" if with_decoded else "")
-    return with_computed(docs, partial(_encode, _read_definition(tokenizer_file), with_decoded), schema, text_column())
+    compute = partial(_encode, _read_definition(tokenizer_file), with_decoded)
+    return with_computed(docs, compute, schema, text_column(), limit=_ENCODED_AT_ONCE)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, readable: bool = False) -> DataFrame:
@@ -60,6 +64,35 @@ def token_ids(tokens: Column) -> Column:
     return F.transform(F.array_repeat(F.lit(0), F.shiftright(F.length(tokens), 2)), read)
 
 
+class _PieceCache:
+    """The tokens of recently used pieces of text, in Arrow arrays, which take a fifth of a dictionary's memory."""
+
+    def __init__(self, encode_piece: Callable[[str], bytes]):
+        self._encode_piece = encode_piece
+        self._pieces = self._tokens = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
+
+    def tokens_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed tokens of each piece. When the cache is full, its less used half is forgotten."""
+        asked = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        missing = np.delete(np.arange(len(distinct)), asked[known])
+        pieces = distinct.take(missing)
+        tokens = pa.array([self._encode_piece(own.decode(errors="replace")) for own in as_bytes(pieces)], pa.binary())
+        answers = pa.concat_arrays([self._tokens.take(known), tokens])
+
+        self._uses[known] += 1
+        if len(self._uses) + len(pieces) > CACHED_PIECES:
+            kept = np.sort(np.argsort(-self._uses)[: CACHED_PIECES // 2])
+            self._pieces, self._tokens = self._pieces.take(kept), self._tokens.take(kept)
+            self._uses = self._uses[kept] // 2
+        short = np.flatnonzero(pc.binary_length(pieces).to_numpy() <= CACHED_LENGTH)
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(short)])
+        self._tokens = pa.concat_arrays([self._tokens, tokens.take(short)])
+        self._uses = np.append(self._uses, np.ones(len(short), np.int32))
+        return answers.take(np.argsort(np.append(asked[known], missing)))
+
+
 class Tokenizer:
     """The byte-level BPE tokenizer that a JSON text defines."""
 
@@ -82,22 +115,28 @@ class Tokenizer:
         front = tokenizers.Tokenizer.from_str(json.dumps(without_merges))
         self._normalize = front.normalizer.normalize_str if front.normalizer is not None else str
         self._split = front.pre_tokenizer.pre_tokenize_str
-        # No word reaches across the end of a run of visible characters, so such pieces are encoded on their own.
-        keeps_spaces = bool(self._split(" "))
-        self._pieces = re.compile(r"(?<=\S)(?= )").split if keeps_spaces else partial(str.split, sep=" ")
-        self._cached_piece = lru_cache(CACHED_PIECES)(self._encode_piece)
+        self._keeps_spaces = bool(self._split(" "))
+        self._cache = _PieceCache(self._encode_piece)
         self._spellings = {}
 
     def encode(self, text: str) -> bytes:
         """The packed tokens of a text."""
-        encoded = []
-        for place, part in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                encoded.append(self._added[part].to_bytes(4, "little"))
-            else:
-                cached, uncached = self._cached_piece, self._encode_piece
-                encoded += [cached(own) if len(own) <= CACHED_LENGTH else uncached(own) for own in self._pieces(part)]
-        return b"".join(encoded)
+        return self.encode_batch(pa.array([text]))[0].as_py()
+
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """The packed tokens of each text.
+
+        No word reaches across the end of a run of visible characters, so texts are cut there, and each
+        distinct piece passes through the transducer once.
+        """
+        if self._keeps_spaces:
+            cut = [re.split(r"(?<=\S)(?= )", text.decode(errors="replace")) for text in as_bytes(texts)]
+            pieces = pa.array(cut, pa.list_(pa.binary()))
+        else:
+            pieces = pc.split_pattern(texts.cast(pa.binary()), " ")
+        coded = pieces.flatten().dictionary_encode()
+        tokens = self._cache.tokens_of(coded.dictionary).take(coded.indices)
+        return pc.binary_join(as_lists(tokens, bounds_of(pieces.value_lengths().to_numpy())), b"")
 
     def decoder(self, readable: bool = False) -> StreamingDecoder:
         """A decoder for one stream of tokens.
@@ -127,8 +166,12 @@ class Tokenizer:
 
     def _encode_piece(self, piece: str) -> bytes:
         tokens = array("I")
-        for word, _ in self._words(self._normalize(piece)):
-            tokens.extend(self.transducer.tokens(map(self._ids.__getitem__, word)))
+        for place, part in enumerate(self._added_pattern.split(piece)):
+            if place % 2:
+                tokens.append(self._added[part])
+                continue
+            for word, _ in self._words(self._normalize(part)):
+                tokens.extend(self.transducer.tokens(map(self._ids.__getitem__, word)))
         return tokens.tobytes()
 
     def _words(self, text: str) -> Iterator[tuple[str, tuple[int, int]]]:
@@ -155,6 +198,7 @@ def _read_definition(tokenizer_file: str) -> str:
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in settings["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+        options.append(" " in token["content"])
     byte_level = '"ByteLevel"' in splitter and '"add_prefix_space": true' not in splitter
     if model.get("type") != "BPE" or not byte_level or any(options):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
@@ -163,9 +207,9 @@ def _read_definition(tokenizer_file: str) -> str:
 
 def _encode(definition: str, with_decoded: bool, texts: pa.Array) -> Columns:
     tokenizer = _tokenizer(definition)
-    tokens = [tokenizer.encode(text.decode(errors="replace")) for text in as_bytes(texts)]
-    decoded = {"decoded": [tokenizer.decode(own) for own in tokens]} if with_decoded else {}
-    return {"tokens": tokens, "n_tokens": [len(own) // 4 for own in tokens], **decoded}
+    tokens = tokenizer.encode_batch(texts)
+    decoded = {"decoded": [tokenizer.decode(own) for own in as_bytes(tokens)]} if with_decoded else {}
+    return {"tokens": tokens, "n_tokens": pc.binary_length(tokens).to_numpy() // 4, **decoded}
 
 
 def _decode(definition: str, readable: bool, tokens: pa.Array) -> Columns:

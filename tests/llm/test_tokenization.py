@@ -54,6 +54,12 @@ def test_words_far_longer_than_the_lookahead(own_and_library):
         assert_encodes_alike(*own_and_library, text)
 
 
+def test_a_full_cache_changes_no_token(own_and_library, monkeypatch):
+    monkeypatch.setattr("roadrisk.llm.tokenization.CACHED_PIECES", 50)
+    for seed in range(20):
+        assert_encodes_alike(*own_and_library, prose(seed, 30, "ab"))
+
+
 def test_the_last_symbol_can_regroup_a_whole_chain():
     # Later pairs merge first, so whether 0 joins 1 depends on where the word ends.
     transducer = MergeTransducer([(symbol, symbol + 1, 100 + symbol) for symbol in reversed(range(9))], {})
