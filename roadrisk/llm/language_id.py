@@ -13,7 +13,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm.arrays import owners, runs, sums, unpack
@@ -78,9 +78,9 @@ def train_language_identifier(
     idf = _inverse_document_frequencies(labelled)
 
     keyed = labelled.withColumn("draw", F.xxhash64("text"))
-    position = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = keyed.select("lang", "draw").distinct().withColumn("position", position)
-    sample = keyed.join(F.broadcast(drawn.where(F.col("position") <= max_examples)), ["lang", "draw"]).distinct()
+    # One text from each of a language's hash buckets, so that no task ranks a whole language.
+    drawn = keyed.groupBy("lang", F.pmod("draw", F.lit(max_examples))).agg(F.min("draw").alias("draw"))
+    sample = keyed.join(F.broadcast(drawn.select("lang", "draw")), ["lang", "draw"]).distinct()
     vectors = with_computed(sample, partial(_packed_vectors, idf), "features binary, weights binary", F.col("text"))
     cluster = partial(_cluster, centroids_per_language)
     fitted = map_groups(vectors.drop("text"), "lang", cluster, "lang string, centroid binary").toArrow().sort_by("lang")
