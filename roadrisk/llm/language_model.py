@@ -31,9 +31,8 @@ END = b""
 _COMMON_LENGTH = 64
 _COMMON_RARITY = 1 << 22
 
-# The recursions are efficient on about a million tokens at a time.
-_TEXT_BYTES = 7 << 20
-_SYMBOL_BYTES = 2 << 20
+# About half a million tokens: enough for the recursions to be efficient, and few enough for a small worker.
+_TEXT_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
