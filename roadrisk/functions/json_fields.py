@@ -121,3 +121,8 @@ class JsonObject:
     def _json_number(self, path: str) -> str:
         value = f"{self.parsed}.{path}"
         return f"if({value} RLIKE r'{ANY_NUMBER}', if({self._is_quoted(path)}, NULL, {value}), NULL)"
+
+
+def json_text(value: Column | str) -> Column:
+    """A struct, map or array as JSON, nulls included."""
+    return F.to_json(value, {"ignoreNullFields": "false"})

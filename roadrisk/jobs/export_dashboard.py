@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from roadrisk.operators.date_ranges import DateWindow, Day, date_range, filter_date_range, trailing_window
-from roadrisk.operators.snapshot import dashboard_documents, dashboard_items, shown_items
+from roadrisk.operators.snapshot import dashboard_documents, dashboard_entries, dashboard_items, shown_items
 from roadrisk.sources.documents import export_documents
 from roadrisk.sources.versions import VersionedFolder
 from roadrisk.workspace import materialize
@@ -29,5 +29,5 @@ def export_dashboard(accidents: DataFrame, output: str, start: Day = None, end:
     window = _resolve_window(accidents, start, end)
     items = materialize(dashboard_items(filter_date_range(accidents, *window)), "dashboard-items")
     with VersionedFolder(accidents.sparkSession, output).new_version() as folder:
-        export_documents(dashboard_documents(items, window), folder)
+        export_documents(dashboard_documents(items, window), dashboard_entries(items), folder)
     return shown_items(items)

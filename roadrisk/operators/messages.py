@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.clock import iso_text
-from roadrisk.functions.json_fields import JsonObject, parse_json
+from roadrisk.functions.json_fields import JsonObject, json_text, parse_json
 from roadrisk.functions.numbers import finite
 from roadrisk.operators.columns import compute_once, records
 from roadrisk.schemas import COORDINATES, READINGS, ROAD_FLAGS, struct_type
@@ -99,7 +99,7 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
 
 def encode(fields: Iterable[str]) -> Column:
     """The named columns as a JSON object, nulls included."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return json_text(F.struct(*fields))
 
 
 def route(df: DataFrame, *routes: tuple[Column | str, Column | None, Column]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.clock import time_parts
+from roadrisk.functions.json_fields import json_text
 from roadrisk.functions.numbers import finite, round_half_up, total
 from roadrisk.functions.severity import is_severe
 from roadrisk.operators.columns import records
@@ -106,7 +107,10 @@ def shown_items(items: DataFrame) -> DataFrame:
 
 
 def dashboard_documents(items: DataFrame, window: DateWindow) -> DataFrame:
-    """The nested view of :func:`dashboard_items`: one row, with one column per document."""
+    """The nested view of :func:`dashboard_items`: one row, with one column per document.
+
+    The two collections that grow with the data are left empty, for the :func:`dashboard_entries`.
+    """
     count = F.col("accidents").alias("total_accidents")
 
     def overall(column: str) -> Column:
@@ -126,29 +130,39 @@ def dashboard_documents(items: DataFrame, window: DateWindow) -> DataFrame:
         F.struct(*bounds).alias("date_range"),
         counts("severity").alias("severity_distribution"),
     )
-    states = listing(
-        "state",
-        F.col("item").alias("state"),
-        count,
-        "avg_severity",
-        "avg_temperature",
-        "avg_visibility",
-        F.col("by_severity").alias("severity_breakdown"),
-    )
     time = F.struct(*(counts(grain).alias(f"by_{grain}") for grain in ("hour", "day_of_week", "month")))
     condition = _in_section("weather_condition")
     temperature = F.struct(*(overall(f"{name}_temperature").alias(name) for name in ("avg", "min", "max")))
     weather = F.struct(
         _as_map(condition & (F.col("rank") <= LISTED_CONDITIONS), "item", "accidents").alias("weather_conditions"),
-        _as_map(condition, "item", "by_severity").alias("severity_by_weather"),
         temperature.alias("temperature"),
+        F.create_map().cast("map<string, string>").alias("severity_by_weather"),
     )
     present = F.col("item").cast("boolean").alias("value")
     roads = F.struct(*(listing(flag, present, count, "avg_severity").alias(flag) for flag in ROAD_FLAGS))
     return items.agg(
         summary.alias("summary"),
-        states.alias("states"),
+        F.array().cast("array<string>").alias("states"),
         time.alias("time"),
         weather.alias("weather"),
         roads.alias("roads"),
     )
+
+
+def dashboard_entries(items: DataFrame) -> DataFrame:
+    """One ``line`` of JSON for each state and each weather condition, with its ``document`` and ``position``."""
+    state = F.struct(
+        F.col("item").alias("state"),
+        F.col("accidents").alias("total_accidents"),
+        "avg_severity",
+        "avg_temperature",
+        "avg_visibility",
+        F.col("by_severity").alias("severity_breakdown"),
+    )
+    condition = json_text(F.create_map("item", "by_severity"))
+    without_braces = F.substr(condition, F.lit(2), F.length(condition) - 2)
+    return items.where(_in_section("state") | _in_section("weather_condition")).select(
+        F.when(_in_section("state"), "states").otherwise("weather").alias("document"),
+        F.col("rank").alias("position"),
+        F.when(_in_section("state"), json_text(state)).otherwise(without_braces).alias("line"),
+    )

@@ -1,20 +1,50 @@
-"""Small reports, written as single named files."""
+"""Reports, written as single named files."""
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadrisk.functions.json_fields import json_text
+from roadrisk.operators.columns import records
 from roadrisk.sources import filesystem
 
+_OPENING, _ENTRY, _CLOSING = range(3)
 
-def export_documents(report: DataFrame, folder: str) -> None:
-    """Write each nested column of a one-row DataFrame to ``<folder>/<column>.json``."""
-    texts = report.select(
-        *(F.to_json(name, {"ignoreNullFields": "false"}).alias(name) for name in report.columns)
+
+def _document_lines(report: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each document's opening, entries and closing brackets, as sorted lines within one partition."""
+    frames = [{"document": name, "text": json_text(name)} for name in report.columns]
+    opening = F.rtrim("text", F.lit("]}"))
+    ends = [{"part": _OPENING, "line": opening}, {"part": _CLOSING, "line": F.substr("text", F.length(opening) + 1)}]
+    lines = (
+        report.select(records(frames))
+        .select("document", records(ends))
+        .unionByName(entries.withColumn("part", F.lit(_ENTRY)), allowMissingColumns=True)
+    )
+    following = F.lead("part").over(Window.partitionBy("document").orderBy("part", "position"))
+    comma = F.when((F.col("part") == _ENTRY) & (following == _ENTRY), ",")
+    return (
+        lines.withColumn("line", F.concat_ws("", "line", comma))
+        .sortWithinPartitions("document", "part", "position")
+        .select("document", "line")
     )
-    for name, text in texts.first().asDict().items():
-        filesystem.write_text(report.sparkSession, f"{folder}/{name}.json", text + "\n")
+
+
+def export_documents(report: DataFrame, entries: DataFrame, folder: str) -> None:
+    """Write each nested column of a one-row DataFrame to ``<folder>/<column>.json``.
+
+    A document may end with an empty list or map, which is filled with its ``entries`` (``document``,
+    ``position``, ``line`` of JSON). There may be any number, as an executor streams them into the file.
+    """
+    spark = report.sparkSession
+    parts = filesystem.OwnFolder(spark, f"{folder}/_parts")
+    writer = _document_lines(report, entries).write.mode("append").partitionBy("document")
+    writer.option("maxRecordsPerFile", 0).text(parts.path, compression="none")
+    for name in report.columns:
+        (file,) = filesystem.list_names(spark, f"{parts.path}/document={name}", "part-*")
+        parts.move_out(f"document={name}/{file}", f"{folder}/{name}.json")
+    parts.remove()
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:

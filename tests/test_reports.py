@@ -71,6 +71,22 @@ def test_a_rerun_replaces_the_documents(spark, odd_dir, tmp_path):
     assert (documents["summary"]["total_accidents"], documents["states"]) == (0, [])
 
 
+def test_documents_hold_any_number_of_entries_in_order(spark, tmp_path):
+    # Names made up for the test, with the characters that JSON itself uses.
+    names = [f'{number:04d}",\n\u00e9]}}' for number in range(3000)]
+    rows = [
+        {"start_time": datetime(2023, 3, 1), "severity": 2, "state": name, "weather_condition": name}
+        for name in [*names, names[-1]]
+    ]
+    folder = write_tables(tmp_path, accidents=[{"accident_id": number, **row} for number, row in enumerate(rows)])
+    export_dashboard(load_table(spark, folder, "accidents").repartition(5), str(tmp_path / "out"))
+    documents, busiest_first = current_documents(tmp_path / "out"), [names[-1], *names[:-1]]
+    assert [entry["state"] for entry in documents["states"]] == busiest_first
+    counts = [(name, {"2": 1 + (name == names[-1])}) for name in busiest_first]
+    assert list(documents["weather"]["severity_by_weather"].items()) == counts
+    assert max(map(len, next(tmp_path.glob("out/*/states.json")).read_bytes().splitlines())) < 200
+
+
 def test_a_window_is_clamped_to_the_end_of_its_first_month(spark, tmp_path):
     folder = write_tables(tmp_path, accidents=[{"accident_id": 1, "start_time": datetime(2023, 3, 31, 23, 59)}])
     accidents = load_table(spark, folder, "accidents")
