@@ -1,5 +1,6 @@
 """Turning model inputs into feature vectors."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -7,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.features import CATEGORY_DEFAULTS, NUMERIC_FEATURES, feature_columns
-from roadrisk.operators.cleaning import filled_columns, reading_means
+from roadrisk.functions.numbers import finite, total
+from roadrisk.operators.cleaning import filled_columns
 from roadrisk.operators.columns import records
 from roadrisk.operators.ranking import highest_first
-from roadrisk.workspace import materialize, run_together
+from roadrisk.schemas import READINGS
+from roadrisk.workspace import materialize
 
 # The table of category codes. ``key`` is the feature's name, '=', and the category.
 CODES_SCHEMA = "key string, code int"
@@ -21,31 +24,25 @@ def as_nominal(index: Column, name: str, values: int) -> Column:
     return index.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
 
-def _category_counts(inputs: DataFrame) -> DataFrame:
+def index_categories(inputs: DataFrame, *figures: Column) -> DataFrame:
+    """Number each categorical feature's values from 0, the most frequent first, with any aggregated ``figures``."""
     values = [
         {"feature": name, "category": F.coalesce(name, F.lit(default))}
         for name, default in CATEGORY_DEFAULTS.items()
     ]
-    return inputs.select(records(values)).groupBy("feature", "category").agg(F.count("*").alias("accidents"))
-
-
-def index_categories(inputs: DataFrame) -> DataFrame:
-    """Number each categorical feature's values from 0, the most frequent first."""
     order = Window.partitionBy("feature").orderBy(*highest_first("accidents", "category"))
-    return _category_counts(inputs).withColumn("category_index", F.row_number().over(order) - 1)
+    return (
+        inputs.select("*", records(values))
+        .groupBy("feature", "category")
+        .agg(F.count("*").alias("accidents"), *figures)
+        .withColumn("category_index", F.row_number().over(order) - 1)
+    )
 
 
 def _key(feature: Column, category: Column) -> Column:
     return F.concat(feature, F.lit("="), category)
 
 
-def _category_codes(inputs: DataFrame) -> tuple[dict[str, int], DataFrame]:
-    """How many categories each feature has, and the table of their codes."""
-    indexed = materialize(index_categories(inputs), "categories")
-    sizes = dict.fromkeys(CATEGORY_DEFAULTS, 0) | dict(indexed.groupBy("feature").count().collect())
-    return sizes, indexed.select(_key(F.col("feature"), F.col("category")), "category_index").toDF("key", "code")
-
-
 @dataclass(frozen=True)
 class FeaturePreparation:
     """What is learnt from the training rows before any model: fill means and category codes.
@@ -62,8 +59,29 @@ class FeaturePreparation:
     @classmethod
     def fit(cls, inputs: DataFrame) -> "FeaturePreparation":
         """Learn the means and categories of ``inputs``."""
-        means, codes = run_together(inputs.sparkSession, lambda step: step(inputs), (reading_means, _category_codes))
-        return cls(means, *codes)
+        return cls.fit_and_count(inputs, ())[0]
+
+    @classmethod
+    def fit_and_count(cls, inputs: DataFrame, conditions: Sequence[Column]) -> tuple["FeaturePreparation", list[int]]:
+        """:meth:`fit`, and count the rows that meet each condition, all in one scan of ``inputs``.
+
+        Every row has one category of each feature, so sums over a feature's categories are sums over all rows.
+        """
+        counts = {f"meeting_{number}": F.count_if(condition) for number, condition in enumerate(conditions)}
+        sums = {
+            **counts,
+            **{f"{name}_sum": F.sum(finite(F.col(name))) for name in READINGS},
+            **{f"{name}_count": F.count(finite(F.col(name))) for name in READINGS},
+        }
+        indexed = materialize(index_categories(inputs, *(sums[name].alias(name) for name in sums)), "categories")
+        totals = indexed.agg(
+            *(F.count_if(F.col("feature") == name).alias(name) for name in CATEGORY_DEFAULTS),
+            *(total(F.when(F.col("feature") == min(CATEGORY_DEFAULTS), F.col(name))).alias(name) for name in sums),
+        ).first()
+        known = {name: totals[f"{name}_count"] for name in READINGS}
+        means = {name: totals[f"{name}_sum"] / rows if rows else None for name, rows in known.items()}
+        codes = indexed.select(_key(F.col("feature"), F.col("category")), "category_index").toDF("key", "code")
+        return cls(means, {name: totals[name] for name in CATEGORY_DEFAULTS}, codes), [totals[name] for name in counts]
 
     def slot_features(self) -> list[str]:
         """For each slot of the vector, the feature that it belongs to."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.features import MODEL_INPUTS
 from roadrisk.ml.model import ModelKind, SeverityModel
 from roadrisk.ml.preparation import FeaturePreparation, as_nominal
-from roadrisk.operators.balancing import ClassBalance
+from roadrisk.operators.balancing import ClassBalance, at_each_level
 from roadrisk.operators.cleaning import usable_accidents, with_time_parts
 from roadrisk.operators.sampling import SEED, train_test_split
 from roadrisk.schemas import SEVERITY_LEVELS
@@ -130,7 +130,8 @@ def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
     # Boosting cuts its growing lineage in the checkpoint folder, provided that there is one.
     shared_folder(spark)
     train = examples.where(F.col("split") == "train").select("accident_id", "severity", *MODEL_INPUTS)
-    balance, preparation = run_together(spark, lambda fit: fit(train), (ClassBalance.of, FeaturePreparation.fit))
+    preparation, counts = FeaturePreparation.fit_and_count(train, at_each_level())
+    balance = ClassBalance.from_counts(counts)
     if not balance.total:
         raise ValueError("There are no usable accidents to train on")
     vectors = _lay_out(preparation.transform(train).drop(*MODEL_INPUTS), balance.total)

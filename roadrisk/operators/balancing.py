@@ -1,6 +1,6 @@
 """Weights that make rare severity levels count as much as common ones."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,11 @@ def class_weights(usable: DataFrame) -> DataFrame:
     )
 
 
+def at_each_level() -> list[Column]:
+    """For each severity level in turn, whether a row has it."""
+    return [F.col("severity") == level for level in SEVERITY_LEVELS]
+
+
 @dataclass(frozen=True)
 class ClassBalance:
     """The number of rows at each level. Weights follow as constants, so applying them needs no join."""
@@ -29,7 +34,11 @@ class ClassBalance:
     @classmethod
     def of(cls, usable: DataFrame) -> "ClassBalance":
         """Count the levels in one pass."""
-        counts = usable.agg(*(F.count_if(F.col("severity") == level) for level in SEVERITY_LEVELS)).first()
+        return cls.from_counts(usable.agg(*map(F.count_if, at_each_level())).first())
+
+    @classmethod
+    def from_counts(cls, counts: Sequence[int]) -> "ClassBalance":
+        """The balance of so many rows :func:`at_each_level`."""
         return cls({level: count for level, count in zip(SEVERITY_LEVELS, counts) if count})
 
     @property

@@ -15,9 +15,11 @@ from roadrisk.functions.features import FEATURES
 from roadrisk.jobs.predict import answer_requests
 from roadrisk.jobs.train_model import train_model
 from roadrisk.ml.model import ModelKind
+from roadrisk.ml.preparation import FeaturePreparation
 from roadrisk.ml.store import load_model, save_model
 from roadrisk.ml.training import Boosting, Forest, fit_model, split_examples, training_set
-from roadrisk.operators.cleaning import located_accidents, with_time_parts
+from roadrisk.operators.balancing import ClassBalance, at_each_level
+from roadrisk.operators.cleaning import located_accidents, reading_means, usable_accidents, with_time_parts
 from roadrisk.plans import models, preparation, preparation_sql
 from roadrisk.sources.accident_csv import HEADERS
 from roadrisk.sources.tables import load_table
@@ -126,6 +128,17 @@ def test_test_rows_do_not_influence_the_preparation(spark, small_dir):
         assert_same_rows(honest.preparation.codes, other.preparation.codes)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_one_scan_gives_the_means_and_class_counts(spark, request, tables):
+    usable = usable_accidents(load_table(spark, request.getfixturevalue(tables), "accidents"))
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = usable.where(F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()())
+    fitted, counts = FeaturePreparation.fit_and_count(counted, at_each_level())
+    assert fitted.means == pytest.approx(reading_means(usable))
+    assert ClassBalance.from_counts(counts) == ClassBalance.of(usable)
+    assert rows_read.value == usable.count()
+
+
 def test_equal_rows_give_equal_models_however_they_are_partitioned(spark, data_dir):
     examples = split_examples(load_table(spark, data_dir, "accidents"))
     first, second = (fit_model(rows, Forest(trees=3, depth=4)) for rows in (examples, examples.repartition(13, "city")))
