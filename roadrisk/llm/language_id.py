@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from roadrisk.llm.arrays import owners, runs, sums, unpack
 from roadrisk.llm.batches import Columns, map_groups, map_partitions, text_column, with_computed
 from roadrisk.llm.words import as_bytes
+from roadrisk.workspace import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -80,7 +81,7 @@ def train_language_identifier(
     keyed = labelled.withColumn("draw", F.xxhash64("text"))
     # One text from each of a language's hash buckets, so that no task ranks a whole language.
     drawn = keyed.groupBy("lang", F.pmod("draw", F.lit(max_examples))).agg(F.min("draw").alias("draw"))
-    sample = keyed.join(F.broadcast(drawn.select("lang", "draw")), ["lang", "draw"]).distinct()
+    sample = keyed.join(materialize(drawn.select("lang", "draw"), "language-draws"), ["lang", "draw"]).distinct()
     vectors = with_computed(sample, partial(_packed_vectors, idf), "features binary, weights binary", F.col("text"))
     cluster = partial(_cluster, centroids_per_language)
     fitted = map_groups(vectors.drop("text"), "lang", cluster, "lang string, centroid binary").toArrow().sort_by("lang")
