@@ -8,6 +8,8 @@ SETTINGS = {
     # Joins on hot keys count on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams join only lookup tables, and replanning those joins costs a third of a small batch's time.
+    "spark.sql.adaptive.streaming.stateless.enabled": "false",
     # The live chain uses more generated classes than the default 100, and would recompile them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A class loader per session, and so per stream, slows code generation, and no job adds its own jars.
