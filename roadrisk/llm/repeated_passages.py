@@ -59,8 +59,12 @@ def remove_repeated_passages(
 
     def with_answers(answers: DataFrame, step, schema: str) -> DataFrame:
         make_table = table_maker(docs.sparkSession, schema)
-        paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return paired.applyInArrow(lambda block, own: make_table(step(block, own.sort_by("shard"))), schema)
+
+        def run(block: pa.Table, own: pa.Table) -> pa.Table:
+            # Steps pass on places within a block, whose rows may come out of the shuffle in a new order each time.
+            return make_table(step(block.sort_by("text"), own.sort_by("shard")))
+
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
     sketches = map_groups(blocks, "block", steps.sketch, _MESSAGE)
     candidates = with_answers(map_groups(sketches, "shard", steps.estimate, _MESSAGE), steps.fingerprint, _MESSAGE)

@@ -1,5 +1,6 @@
 """Removal of repeated passages."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -61,3 +62,17 @@ def test_sketch_never_underestimates_and_rarely_overestimates():
     estimates = sketch.estimate(keys)
     assert (estimates[:101] == 2).all() and estimates.min() == 1
     assert np.mean(estimates[101:] == 2) < 0.03
+
+
+def test_cuts_do_not_depend_on_the_order_in_which_rows_arrive(spark, spark_settings):
+    # On a cluster, each reading of a shuffle may deliver its rows in another order.
+    def in_any_order(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(len(batch)), len(batch)))
+
+    spark_settings({"spark.sql.exchange.reuse": False})
+    clean = [f"{prose(seed, 40 + seed)} " for seed in range(60)]
+    texts = [text + prose("shared", 50) if number % 3 == 0 else text for number, text in enumerate(clean)]
+    docs = documents(spark, [*texts, *[prose("copied", 45)] * 3, None, ""])
+    cut = remove_repeated_passages(docs.mapInArrow(in_any_order, docs.schema), block_bytes=16 << 10)
+    assert ordered(cut.select("doc_id", "text").collect()) == ordered(enumerate([*clean, "", "", "", None, ""]))
