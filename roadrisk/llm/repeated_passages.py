@@ -8,7 +8,8 @@ are dealt once into blocks and the sketch into shards, both of bounded size, and
    exactly and answer with the false alarms.
 3. Each block cuts the remaining candidates out of its texts.
 
-A block sends a window once however often it holds it, so frequent passages crowd no shard.
+A block sends a window once however often it holds it, so frequent passages crowd no shard. Rows equal in both id
+and text cannot be dealt apart. Where they would overfill a block they stay out, as all their windows repeat.
 """
 
 from dataclasses import dataclass
@@ -20,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm.arrays import as_lists, bounds_of, merge_spans, pack, ranges, runs, sums, unpack
-from roadrisk.llm.batches import ROW_BYTES, Columns, map_groups, table_maker, text_column
+from roadrisk.llm.batches import ROW_BYTES, Columns, map_groups, table_maker, text_column, with_computed
 from roadrisk.llm.count_min import CountMinSketch
 from roadrisk.llm.words import Words, window_hashes
+from roadrisk.workspace import materialize
 
 ADDED_COLUMNS = {"n_words": "long", "n_removed": "long", "removed": "array<struct<first_word long, last_word long>>"}
 
+_ADDED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ADDED_COLUMNS.items())
 _MESSAGE = "block long, shard long, body binary"
 # The lowest bit of ``place`` says that the block itself holds the window more than once.
 _CANDIDATE = np.dtype([("high", "<u8"), ("low", "<u8"), ("place", "<u4")])
@@ -50,15 +53,40 @@ def remove_repeated_passages(
     one shard covers, and the width of the sketch.
     """
     docs = docs.drop(*ADDED_COLUMNS).withColumn("text", F.col("text").cast("string"))
-    total = docs.agg(F.sum(F.octet_length(text_column()) + ROW_BYTES)).first()[0] or 0
-    steps = _Steps(window, max(total // shard_bytes, 1).bit_length(), counters_per_window)
-
     plain_names = [name if name in ("doc_id", "text") else f"other_{place}" for place, name in enumerate(docs.columns)]
     rows = docs.toDF(*plain_names)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(total // block_bytes + 1)))
+    # As part of a struct, a null equals a null.
+    identity = F.struct("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    size = F.sum(F.octet_length(text_column()) + ROW_BYTES).alias("size")
+    sizes = rows.groupBy(identity.alias("identity")).agg(size, F.count("*").alias("copies"))
+    is_crowd = (F.col("copies") > 1) & (F.col("size") > block_bytes)
+    total, any_crowd = (value or 0 for value in sizes.agg(F.sum("size"), F.bool_or(is_crowd)).first())
+    steps = _Steps(window, max(total // shard_bytes, 1).bit_length(), counters_per_window)
+    block_count = total // block_bytes + 1
+
+    if any_crowd:
+        crowds = materialize(sizes.where(is_crowd).select("identity"), "repeated-rows")
+        crowded, others = (rows.join(crowds, identity == F.col("identity"), how) for how in ("semi", "anti"))
+        cut = _cut_beside_crowds(others, crowded, steps, block_count)
+    else:
+        cut = _cut_in_blocks(rows, steps, block_count)
+    return cut.toDF(*docs.columns, *ADDED_COLUMNS)
+
+
+def _cut_beside_crowds(others: DataFrame, crowded: DataFrame, steps: "_Steps", block_count: int) -> DataFrame:
+    """Cut the ``crowded`` rows where they lie, and let one stand-in for each of their texts join the blocks."""
+    stand_ins = crowded.select("text").distinct().withColumn("stand_in", F.lit(True))
+    cut = _cut_in_blocks(others.unionByName(stand_ins, allowMissingColumns=True), steps, block_count)
+    emptied = with_computed(crowded, steps.cut_every_window, f"text string, {_ADDED_SCHEMA}", F.col("text"))
+    return cut.where("stand_in IS NULL").drop("stand_in").unionByName(emptied)
+
+
+def _cut_in_blocks(rows: DataFrame, steps: "_Steps", block_count: int) -> DataFrame:
+    """Deal the rows into blocks and take these through the three steps."""
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)))
 
     def with_answers(answers: DataFrame, step, schema: str) -> DataFrame:
-        make_table = table_maker(docs.sparkSession, schema)
+        make_table = table_maker(rows.sparkSession, schema)
 
         def run(block: pa.Table, own: pa.Table) -> pa.Table:
             # Steps pass on places within a block, whose rows may come out of the shuffle in a new order each time.
@@ -68,9 +96,8 @@ def remove_repeated_passages(
 
     sketches = map_groups(blocks, "block", steps.sketch, _MESSAGE)
     candidates = with_answers(map_groups(sketches, "shard", steps.estimate, _MESSAGE), steps.fingerprint, _MESSAGE)
-    schema = ", ".join(f"{name} {kind}" for name, kind in ADDED_COLUMNS.items())
     false_alarms = map_groups(candidates, "shard", steps.false_alarms, _MESSAGE)
-    return with_answers(false_alarms, steps.cut, f"{rows.schema.toDDL()}, {schema}").toDF(*docs.columns, *ADDED_COLUMNS)
+    return with_answers(false_alarms, steps.cut, f"{rows.schema.toDDL()}, {_ADDED_SCHEMA}")
 
 
 @dataclass(frozen=True)
@@ -141,11 +168,19 @@ class _Steps:
         words = Words(block["text"])
         repeated = np.unpackbits(unpack(answers["body"][:1], np.uint8)[0]).view(bool)
         repeated[unpack(answers["body"][1:], np.uint32)[0]] = False
-        starts = np.flatnonzero(repeated)
+        shortened = self._without_windows(block["text"], words, np.flatnonzero(repeated))
+        return {**dict(zip(block.column_names, block.columns)), **shortened}
+
+    def cut_every_window(self, texts: pa.Array) -> Columns:
+        """What is left of texts that are known to have exact copies."""
+        words = Words(texts)
+        return self._without_windows(texts, words, words.window_starts(self.window))
+
+    def _without_windows(self, texts: pa.Array | pa.ChunkedArray, words: Words, starts: np.ndarray) -> Columns:
         first, end = merge_spans(starts, starts + self.window)
         span_bounds = np.searchsorted(first, words.bounds)
 
-        shortened = [None] * block.num_rows
+        shortened = [None] * len(texts)
         for row in np.flatnonzero(np.diff(span_bounds)):
             own = slice(span_bounds[row], span_bounds[row + 1])
             begins = [words.text_offsets[row], *words.ends[end[own] - 1]]
@@ -155,8 +190,7 @@ class _Steps:
         base = np.repeat(words.bounds[:-1], np.diff(span_bounds))
         spans = pa.StructArray.from_arrays([first - base, end - 1 - base], ["first_word", "last_word"])
         return {
-            **dict(zip(block.column_names, block.columns)),
-            "text": pc.coalesce(pa.array(shortened, pa.binary()).view(pa.string()), block["text"]),
+            "text": pc.coalesce(pa.array(shortened, pa.binary()).view(pa.string()), texts),
             "n_words": words.counts,
             "n_removed": sums(end - first, span_bounds),
             "removed": as_lists(spans, span_bounds),

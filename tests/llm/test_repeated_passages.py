@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadrisk.llm import queries
 from roadrisk.llm.count_min import CountMinSketch
@@ -76,3 +77,19 @@ def test_cuts_do_not_depend_on_the_order_in_which_rows_arrive(spark, spark_setti
     docs = documents(spark, [*texts, *[prose("copied", 45)] * 3, None, ""])
     cut = remove_repeated_passages(docs.mapInArrow(in_any_order, docs.schema), block_bytes=16 << 10)
     assert ordered(cut.select("doc_id", "text").collect()) == ordered(enumerate([*clean, "", "", "", None, ""]))
+
+
+def test_a_crowd_of_identical_rows_is_not_gathered_in_one_task(spark):
+    copied = prose("copied", 60)
+    crowds = [(7, f" {copied}\n"), (None, prose("nameless", 40)), (8, "too short to cut"), (None, None)] * 300
+    others = [(7, prose(1, 50)), (None, prose(2, 50)), (9, f"{prose(3, 20)} {copied} {prose(4, 20)}")]
+    rows = [*crowds, *others, *[(10, prose(5, 40))] * 2]
+    docs = documents(spark, rows).repartition(6).withColumn("identity", F.create_map(F.lit("a"), F.lit(1)))
+    cut = remove_repeated_passages(docs, block_bytes=8 << 10).withColumn("task", F.spark_partition_id()).collect()
+
+    expected = zip(rows, kept_words([text for _, text in rows], 35))
+    assert ordered((row.doc_id, row.n_words, row.n_removed, spaced_words(row.text)) for row in cut) == ordered(
+        (doc_id, total, total - len(kept), kept) for (doc_id, _), (total, kept) in expected
+    )
+    assert all(row.identity == {"a": 1} for row in cut) and sum(row.text is None for row in cut) == 300
+    assert max(Counter(row.task for row in cut if row.doc_id == 7).values()) < 150
