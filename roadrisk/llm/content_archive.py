@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.llm.batches import releasing_shuffles
-from roadrisk.llm.warc import field
+from roadrisk.llm.warc import contradicts_digest, field
 from roadrisk.sources import filesystem
 from roadrisk.sources.tables import empty_table
 
@@ -32,13 +32,13 @@ class ContentArchive:
     def add_records(self, records: DataFrame) -> None:
         """Add every row of ``header`` and ``payload``, repeated ones too. A null payload is empty.
 
-        If a payload does not have the hexadecimal SHA-256 that its record declares, nothing is added.
+        If a payload does not have the digest that its record declares, nothing is added. To set such records
+        aside instead, first filter them by :func:`~roadrisk.llm.warc.contradicts_digest`.
         """
-        address = address_of(F.col("payload"))
-        declared = F.regexp_extract(F.lower(field("WARC-Payload-Digest")), r"^sha-?256:([0-9a-f]{64})$", 1)
-        wrong = F.concat(F.lit("The payload does not have its declared digest: "), declared)
-        payload = F.when((declared != "") & (declared != address), F.raise_error(wrong)).otherwise(F.col("payload"))
-        self.add(records.select("header", address.alias("digest")), records.select(payload.alias("payload")))
+        wrong = F.concat(F.lit("The payload does not have its declared digest: "), field("WARC-Payload-Digest"))
+        payload = F.when(contradicts_digest(), F.raise_error(wrong)).otherwise(F.col("payload"))
+        headers = records.select("header", address_of(F.col("payload")).alias("digest"))
+        self.add(headers, records.select(payload.alias("payload")))
 
     def add(self, headers: DataFrame, payloads: DataFrame) -> None:
         """Add headers with the ``digest`` of their payloads, and those of ``payloads`` that are new.

@@ -5,6 +5,7 @@ The header is every byte before the payload: the WARC fields and, in an HTTP rec
 
 import gzip
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +21,10 @@ BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 
+# Declared digests, in upper case, that can be checked.
+_HEXADECIMAL_DIGEST = r"^SHA-?(1:[0-9A-F]{40}|256:[0-9A-F]{64})$"
+_BASE32_DIGEST = r"^SHA-?(1:[A-Z2-7]{32}|256:[A-Z2-7]{52}=*)$"
+
 
 def record_bytes() -> Column:
     """A row's record as it stands in a file."""
@@ -32,6 +37,25 @@ def field(name: str) -> Column:
     return F.nullif(F.regexp_extract(fields, rf"(?i)\r\n{re.escape(name)}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
+def contradicts_digest() -> Column:
+    """Whether ``payload`` lacks the SHA-1 or SHA-256 that ``header`` declares, in hexadecimal or base 32.
+
+    A null payload is empty. Never true of revisits, segments and chunked transfers, whose digests may be
+    those of other bytes than they hold, nor of records that declare no such digest.
+    """
+    declared, payload = F.upper(F.trim(field("WARC-Payload-Digest"))), F.coalesce("payload", F.lit(b""))
+    digits = F.substring_index(declared, ":", -1)
+    expected = F.when(declared.rlike(_HEXADECIMAL_DIGEST), digits)
+    expected = expected.when(declared.rlike(_BASE32_DIGEST), _base32_as_hexadecimal(digits))
+    actual = F.when(declared.rlike("^SHA-?1:"), F.sha1(payload)).otherwise(F.sha2(payload, 256))
+    exempt = (
+        F.lower(F.trim(field("WARC-Type"))).eqNullSafe("revisit")
+        | field("WARC-Segment-Number").isNotNull()
+        | F.col("header").cast("string").rlike(r"(?i)\r\ntransfer-encoding:[^\r\n]*chunked")
+    )
+    return F.coalesce(~exempt & ~expected.startswith(F.upper(actual)), F.lit(False))
+
+
 def parse_records(pieces: DataFrame) -> DataFrame:
     """The records in the bytes of column ``piece``, which within a partition follow one another.
 
@@ -66,6 +90,13 @@ def write_warc(records: DataFrame, path: str) -> None:
     folder.change_suffix(".txt", ".warc.gz")
 
 
+def _base32_as_hexadecimal(digits: Column) -> Column:
+    """Up to 56 digits of RFC 4648, filled up with zeros. Every eight make ten hexadecimal ones."""
+    plain = F.translate(digits, f"{string.ascii_uppercase}234567=", string.digits + string.ascii_uppercase[:22])
+    groups = F.regexp_extract_all(F.rpad(plain, 56, "0"), F.lit(".{8}"), 0)
+    return F.array_join(F.transform(groups, lambda group: F.lpad(F.conv(group, 32, 16), 10, "0")), "")
+
+
 def _open_members(records: pa.Array) -> Columns:
     """Gzip members without their last byte: the top byte of the length, which an empty member makes zero."""
     members = (gzip.compress(record, 6, mtime=0) for record in as_bytes(records))

@@ -1,6 +1,8 @@
 """WARC records and the content-addressed archive."""
 
+import base64
 import gzip
+import hashlib
 import zlib
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from roadrisk.llm import queries
 from roadrisk.llm.content_archive import ContentArchive
 from roadrisk.llm.page_archive import archive_pages
-from roadrisk.llm.warc import read_warc, record_bytes, write_warc
+from roadrisk.llm.warc import contradicts_digest, read_warc, record_bytes, write_warc
 from tests.llm.corpora import ordered, read_rows, sha256
 
 
@@ -75,6 +77,32 @@ def test_wrong_digests_and_missing_payloads_are_noticed(spark, tmp_path):
         archive.records().collect()
 
 
+def test_declared_digests_are_checked_in_every_usual_spelling(spark, tmp_path):
+    declarations = [
+        b"WARC-Payload-Digest: %s:%s\r\n" % (name, spell(algorithm(b"true").digest()))
+        for name, algorithm in ((b"sha1", hashlib.sha1), (b"sha256", hashlib.sha256), (b"SHA-256", hashlib.sha256))
+        for spell in (base64.b16encode, base64.b32encode, lambda digest: base64.b32encode(digest).lower().rstrip(b"="))
+    ]
+    sound = [
+        *(foreign_record(b"true", declared) for declared in declarations),
+        foreign_record(b"", declarations[1]).replace(b"resource", b"revisit"),
+        foreign_record(b"tr", declarations[1] + b"WARC-Segment-Number: 1\r\n"),
+        foreign_record(
+            b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\ntrue\r\n0\r\n\r\n",
+            declarations[1] + b"Content-Type: application/http\r\n",
+        ),
+        foreign_record(b"true", b"WARC-Payload-Digest: unknown:123\r\n"),
+        foreign_record(b"true"),
+    ]
+    # Deliberately corrupted for the test: the payloads are changed or lost.
+    damaged = [foreign_record(payload, declared) for payload in (b"forged", b"") for declared in declarations]
+    crawl = read_warc(spark, warc_file(tmp_path, *sound, *damaged))
+    verdicts = {bytes(record): wrong for record, wrong in crawl.select(record_bytes(), contradicts_digest()).collect()}
+    assert verdicts == dict.fromkeys(sound, False) | dict.fromkeys(damaged, True)
+    with pytest.raises(Exception, match="declared digest"):
+        ContentArchive(spark, str(tmp_path / "archive")).add_records(crawl.where("length(payload) = 0"))
+
+
 def test_a_cut_off_file_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="ends within a record"):
         read_warc(spark, warc_file(tmp_path, foreign_record(b"x" * 50)[:-30])).collect()
