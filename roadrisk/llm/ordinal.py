@@ -41,12 +41,16 @@ class OrdinalModel(NamedTuple):
         return np.diff(-above, prepend=-1, append=0, axis=1)
 
 
-def fit_ordinal(features: SparseRows, labels: np.ndarray, penalty: float, iterations: int = 200) -> OrdinalModel:
+def fit_ordinal(
+    features: SparseRows, labels: np.ndarray, penalty: float, iterations: int = 200, shares: np.ndarray | None = None
+) -> OrdinalModel:
     """Maximise the likelihood, less ``penalty / 2`` times the squared weights.
 
     The grades are the distinct labels. With a single one, or with 0 when there are no rows, it is certain.
+    Each row counts as much as its positive entry in ``shares``, or once without them.
     """
-    grades, level, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    grades, level = np.unique(labels, return_inverse=True)
+    shares = np.ones(len(labels)) if shares is None else shares
     width = features.shape[1]
     if len(grades) < 2:
         return OrdinalModel(grades if len(grades) else np.zeros(1, int), np.zeros(width), np.empty(0))
@@ -60,16 +64,16 @@ def fit_ordinal(features: SparseRows, labels: np.ndarray, penalty: float, iterat
         scores = features.times(weights)
         lower, upper, gap = edges[level] - scores, edges[level + 1] - scores, np.diff(edges)[level]
         # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(-gap)), without cancellation.
-        value = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(-np.expm1(-gap)))
+        value = shares @ (np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(-np.expm1(-gap)))
         by_gap = np.exp(-gap) / np.expm1(-gap)
-        by_lower, by_upper = _sigmoid(lower) - by_gap, by_gap - _sigmoid(-upper)
+        by_lower, by_upper = shares * (_sigmoid(lower) - by_gap), shares * (by_gap - _sigmoid(-upper))
         by_threshold = np.bincount(level, by_lower)[1:] + np.bincount(level, by_upper)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(point[width + 1 :]))
         by_weight = penalty * weights - features.transposed().times(by_lower + by_upper)
         return value + penalty / 2 * weights @ weights, np.append(by_weight, by_step)
 
-    shares = np.cumsum(sizes)[:-1] / len(labels)
-    logits = np.log(shares / (1 - shares))
+    below = np.cumsum(np.bincount(level, shares))[:-1] / shares.sum()
+    logits = np.log(below / (1 - below))
     best = _minimize(loss, np.concatenate([np.zeros(width), logits[:1], np.log(np.diff(logits))]), iterations)
     return OrdinalModel(grades, best[:width], thresholds_of(best))
 

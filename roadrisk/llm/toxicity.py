@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadrisk.llm.arrays import as_lists, owners, pack, runs, unpack
 from roadrisk.llm.batches import Columns, map_partitions, text_column, with_computed
 from roadrisk.llm.examples import collect_examples, labelled_sample
+from roadrisk.llm.near_duplicates import near_duplicate_classes
 from roadrisk.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from roadrisk.llm.words import ALPHANUMERIC, Words
 from roadrisk.workspace import materialize
@@ -84,30 +85,42 @@ def train_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 2048,
     min_evidence: float = 4.0,
     penalty: float = 0.05,
 ) -> ToxicityModel:
     """Fit a model to the integer grades in column ``label``, of which there may be any number.
 
-    At most ``max_examples`` labelled documents are used. Spark counts their terms and keeps the ``max_terms``
-    whose documents differ most from the mean grade, by at least ``min_evidence`` standard errors. Only those
-    features are collected for the fit. Without labels every document gets grade 0.
+    At most ``max_examples`` labelled documents are used, and each class of near duplicates among them counts
+    as one. Every term whose documents differ from the mean grade by at least ``min_evidence`` standard errors
+    gets a weight, which only ``penalty`` restrains. Without labels every document gets grade 0.
     """
-    sample = materialize(labelled_sample(docs, labels, label, max_examples), "graded-examples")
-    mean, deviation = sample.agg(F.avg("label"), F.stddev_pop("label")).first()
-    usage = map_partitions(sample, _term_usage, "term long, documents long, grade_sum long", limit=4 << 20)
+    sample = _with_shares(materialize(labelled_sample(docs, labels, label, max_examples), "graded-examples"))
+    grades = sample.groupBy("label").agg(F.sum("share")).collect()
+    classes = sum(size for _, size in grades)
+    mean = sum(grade * size / classes for grade, size in grades)
+    deviation = sum((grade - mean) ** 2 * size / classes for grade, size in grades) ** 0.5 if len(grades) > 1 else 1
+    usage = map_partitions(sample, _term_usage, "term long, documents double, grade_sum double", limit=4 << 20)
     documents = F.sum("documents")
-    evidence = F.abs(F.sum("grade_sum") - documents * (mean or 0)) / F.sqrt(documents) / (deviation or 1)
+    evidence = F.abs(F.sum("grade_sum") - documents * mean) / F.sqrt(documents) / deviation
     telling = usage.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
-    terms = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()["term"]
+    terms = telling.select("term").toArrow()["term"]
     features = _Features(np.sort(terms.to_numpy()))
 
     vectors = with_computed(sample, features.packed, "columns binary, values binary", F.col("text"))
-    examples = collect_examples(vectors, ["label", "columns", "values"], max_examples)
+    examples = collect_examples(vectors, ["label", "share", "columns", "values"], max_examples)
     (columns, bounds), (values, _) = unpack(examples["columns"], np.int32), unpack(examples["values"], np.float64)
     matrix = SparseRows((len(examples), len(terms)), owners(np.diff(bounds)), columns, values)
-    return ToxicityModel(features, fit_ordinal(matrix, examples["label"].to_numpy(), penalty))
+    regression = fit_ordinal(matrix, examples["label"].to_numpy(), penalty, shares=examples["share"].to_numpy())
+    return ToxicityModel(features, regression)
+
+
+def _with_shares(sample: DataFrame) -> DataFrame:
+    """Add each text's ``share`` of its class of near duplicates. All stay, as their words and labels may differ."""
+    named = sample.withColumn("doc_id", F.xxhash64("text"))
+    classes = near_duplicate_classes(named)
+    sizes = F.broadcast(classes.groupBy("class_id").count())
+    shares = classes.join(sizes, "class_id").select("doc_id", (1 / F.col("count")).alias("share"))
+    return named.join(F.broadcast(materialize(shares, "example-shares")), "doc_id").drop("doc_id")
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +139,8 @@ def _count(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def _term_usage(batches):
     for batch in batches:
         rows, terms, _ = _count(*_terms(Words(batch["text"], ALPHANUMERIC, lower=True)))
-        distinct, term, documents = np.unique(terms, return_inverse=True, return_counts=True)
-        grade_sum = np.bincount(term, batch["label"].to_numpy()[rows], len(distinct)).astype(np.int64)
+        distinct, term = np.unique(terms, return_inverse=True)
+        shares = batch["share"].to_numpy()[rows]
+        documents = np.bincount(term, shares, len(distinct))
+        grade_sum = np.bincount(term, shares * batch["label"].to_numpy()[rows], len(distinct))
         yield {"term": distinct, "documents": documents, "grade_sum": grade_sum}

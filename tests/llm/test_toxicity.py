@@ -6,7 +6,7 @@ import pytest
 from roadrisk.llm import queries
 from roadrisk.llm.ordinal import SparseRows, fit_ordinal
 from roadrisk.llm.toxicity import train_toxicity_model
-from tests.llm.corpora import documents, ordered, prose, read_rows
+from tests.llm.corpora import documents, edited, ordered, prose, read_rows
 
 # Insults made up for the test, by grade.
 INSULTS = {0: "", 1: "grumbleton", 2: "grumbleton snarfwit", 5: "grumbleton snarfwit vexmonger"}
@@ -45,3 +45,47 @@ def test_held_out_accuracy(spark, data_dir):
     rows = graded.join(labels.where("doc_id % 4 = 0"), "doc_id").select("toxic", "grade").collect()
     assert np.mean([grade for toxic, grade in rows if not toxic]) < 0.03
     assert np.mean([grade for toxic, grade in rows if toxic]) > 0.5
+
+
+def test_a_large_group_of_near_copies_costs_no_language_its_recall(spark):
+    # Languages made up for the test: the letters, the insult and the number of documents of each.
+    languages = [("abcdefgh", "grumbleton", 400), ("iklmnopr", "snarfwit", 120), ("stuvwxyz", "vexmonger", 60)]
+    rows = [
+        (f"{prose(seed, 40, letters)} {insult if seed % 5 == 0 else ''}", letters, int(seed % 5 == 0), seed % 4 == 0)
+        for letters, insult, size in languages
+        for seed in range(size)
+    ]
+    rant = f"{prose('rant', 1400, 'abcdefgh')} grumbleton"
+    rows += [(edited(rant, place), "abcdefgh", 1, False) for place in range(150)]
+    docs = documents(spark, [text for text, *_ in rows])
+    labels = [(number, toxic) for number, (*_, toxic, held_out) in enumerate(rows) if not held_out]
+    model = train_toxicity_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    grades = dict(model.grade(docs).select("doc_id", "grade").collect())
+    for letters, *_ in languages:
+        for toxic in (0, 1):
+            assert {grades[number] for number, row in enumerate(rows) if row[1:] == (letters, toxic, True)} == {toxic}
+    assert len(model.features.terms) < 100
+
+
+def test_every_telling_term_gets_a_weight(spark):
+    # Random words stand in for 1,000 insults, each of which occurs in eight toxic texts.
+    insults = [prose(seed, 5).replace(" ", "") for seed in range(1000)]
+    rng = np.random.default_rng(0)
+    toxic = [" ".join(own) for _ in range(8) for own in rng.permutation(insults).reshape(-1, 50)]
+    docs = documents(spark, toxic + [prose(seed, 50, "vwxyz") for seed in range(640)])
+    model = train_toxicity_model(docs, docs.selectExpr("doc_id", f"doc_id < {len(toxic)} AS toxic"))
+    graded = model.grade(documents(spark, ["", *insults])).orderBy("doc_id")
+    blank, *severities = (row.expected_severity for row in graded.collect())
+    assert min(severities) > blank
+
+
+def test_copies_that_share_one_count_fit_like_one_row():
+    rng = np.random.default_rng(0)
+    dense, labels, copies = rng.normal(size=(60, 3)), rng.integers(3, size=60), rng.integers(1, 9, size=60)
+
+    def fitted(rows, shares):
+        features = SparseRows(dense[rows].shape, *dense[rows].nonzero(), dense[rows].ravel())
+        return np.concatenate(fit_ordinal(features, labels[rows], penalty=1, shares=shares))
+
+    repeated = np.repeat(np.arange(60), copies)
+    np.testing.assert_allclose(fitted(repeated, 1 / copies[repeated]), fitted(np.arange(60), None), atol=1e-4)
