@@ -1,28 +1,32 @@
 """A hidden Markov language model, trained by Baum-Welch over the whole corpus, beside a unigram baseline.
 
 A text's tokens are its words (separated by ASCII white space, with A to Z in lower case) and one end token.
-States emit the most frequent tokens directly. All others share one symbol, within which they follow their
-add-one smoothed counts, so every token of the corpus has a probability of its own.
+Every token of the corpus has a probability of its own in each state.
 
-The vocabulary grows with the corpus and stays a table. Tasks hold only a bounded number of common tokens,
-and the counts of the rest are joined in. That also keeps frequent words out of the join.
+The vocabulary grows with the corpus and stays a table. Tasks hold a bounded number of common tokens, and each
+block of texts looks up its other words. That keeps frequent words out of the join.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.arrays import as_lists, pack, sums, unpack
-from roadrisk.llm.batches import Columns, id_column, map_partitions, releasing_shuffles, text_column, with_computed
+from roadrisk.llm.arrays import pack, runs, sums, unpack
+from roadrisk.llm.batches import id_column, map_partitions, releasing_shuffles, text_column
 from roadrisk.llm.markov import Parameters, expected_counts, log10_likelihoods
+from roadrisk.llm.token_usage import PARCELS, deal, find, look_up, summed, tokens_of, usage_of, usage_type
 from roadrisk.llm.words import Words
-from roadrisk.workspace import materialize
+from roadrisk.sources.filesystem import OwnFolder
+from roadrisk.workspace import materialize, scratch_folder
 
 # No word is empty, so this spelling is free for the end token.
 END = b""
@@ -31,30 +35,56 @@ END = b""
 _COMMON_LENGTH = 64
 _COMMON_RARITY = 1 << 22
 
+# Noise on the most frequent tokens sets the states apart at the start. The rest follow from their contexts.
+_DISTORTED_TOKENS = 8192
+
 # About half a million tokens: enough for the recursions to be efficient, and few enough for a small worker.
 _TEXT_BYTES = 3 << 20
+# The table of usage has a shard for every so many tokens of the corpus.
+_SHARD_TOKENS = 1 << 20
+
+# A block has a row of symbols for each text, and a parcel per shard of its words that are not common.
+# Symbols number the common tokens first, and then those of the parcels in the order of their shards.
+_BLOCKS = "block long, doc_id long, symbols binary, shard long, tokens binary"
 
 
 @dataclass(frozen=True)
-class _Common:
-    """The end token and the most frequent words with their counts. The first ``rare`` have their own symbols."""
+class _Start:
+    """The parameters before the first iteration, whose last symbol stands for all tokens that start out alike."""
+
+    distorted: Parameters
+    common: int
+
+    def of_block(self, parcels: pa.Table) -> Parameters:
+        symbols = np.arange(self.common + len(tokens_of(parcels)[0]))
+        return self.distorted._replace(emissions=self.distorted.emissions.take(symbols, axis=1, mode="clip"))
+
 
-    tokens: pa.Array
-    counts: np.ndarray
-    rare: int
+@dataclass(frozen=True)
+class _Estimate:
+    """The expected counts that tasks hold, and how many tokens the corpus has in all and distinct."""
+
+    initial: np.ndarray
+    transitions: np.ndarray
+    common: np.ndarray
+    total: int
+    distinct: int
 
-    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each token's place in this list (its length if absent), the texts' bounds, and their absent words."""
-        words = Words(texts, lower=True)
-        spellings = words.spellings()
-        places = pc.index_in(spellings, self.tokens).fill_null(len(self.tokens)).to_numpy()
-        absent = np.flatnonzero(places == len(self.tokens))
-        others = as_lists(spellings.take(absent), np.searchsorted(absent, words.bounds))
-        return np.insert(places, words.bounds[1:], 0), words.bounds + np.arange(len(texts) + 1), others
+    def usage(self, parcels: pa.Table) -> np.ndarray:
+        return np.concatenate([self.common, unpack(parcels["usage"], usage_type(len(self.initial)))[0]])
 
-    def symbols(self, texts: pa.Array) -> Columns:
-        places, bounds, _ = self.look_up(texts)
-        return {"symbols": pack(np.minimum(places, self.rare).astype(np.uint16), bounds)}
+    def of_block(self, parcels: pa.Table) -> Parameters:
+        """The probabilities of a block's symbols. Over all tokens and the unseen word, each state's sum to 1."""
+        usage, outcomes = self.usage(parcels), self.distinct + 1
+        visits = (self.initial + self.transitions.sum(axis=0))[:, None]
+        # The states share each token's added one. The prior pulls little-used states towards the unigram model.
+        added = visits / max(self.total, 1)
+        emissions = np.ascontiguousarray(usage["states"].T, np.float64)
+        emissions += added
+        emissions += (usage["count"] + 1) * (0.1 * outcomes / (self.total + outcomes))
+        emissions *= 1 / (visits + (added + 0.1) * outcomes)
+        initial, transitions = self.initial + 1, self.transitions + 0.1
+        return Parameters(initial / initial.sum(), transitions / transitions.sum(axis=1, keepdims=True), emissions)
 
 
 @dataclass(frozen=True)
@@ -64,8 +94,10 @@ class LanguageModel:
     vocabulary: DataFrame
     total: int
     distinct: int
-    common: _Common
-    parameters: Parameters
+    common: pa.Array
+    estimate: _Estimate
+    usage: DataFrame
+    shards: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of each row's whole text.
@@ -74,49 +106,30 @@ class LanguageModel:
         unseen words as one. A null or empty text is just the end token. Rows are scored one by one, whether
         their ids are null or repeated, and other columns are ignored.
         """
-        schema = "n_tokens long, path double, direct double, shared double, n_shared long, others array<binary>"
-        compute = partial(_score_symbols, self.common, self.parameters)
-        scored = with_computed(docs.select(id_column(), "text"), compute, schema, text_column(), limit=_TEXT_BYTES)
-        scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()), "likelihoods")
-        joined = (
-            scored.select("row", F.explode("others").alias("token"))
-            .join(self.vocabulary, "token")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_joined"), F.sum(F.log10(F.col("count") + 1)).alias("joined"))
-        )
-        outcomes = self.total + self.distinct + 1
-        direct = self.common.counts[: self.common.rare]
-        shared_outcomes = outcomes - int(direct.sum()) - np.count_nonzero(direct)
-        shared = F.col("shared") + F.col("joined")
-        known = F.col("n_tokens") - F.size("others") + F.col("n_joined")
-        return (
-            scored.join(joined, "row", "left")
-            .fillna(0, ["n_joined", "joined"])
-            .select(
-                "doc_id",
-                "n_tokens",
-                (known if self.total else F.lit(0).cast("long")).alias("n_known"),
-                (F.col("direct") + shared - F.col("n_tokens") * math.log10(outcomes)).alias("base_score"),
-                (F.col("path") + shared - F.col("n_shared") * math.log10(shared_outcomes)).alias("score"),
-            )
-        )
+        folder = _scratch(docs, "blocks")
+        blocks = _store(_blocks(docs.select(id_column(), "text"), self.common, self.shards), folder)
+        answered = _with_usage(blocks, self.usage, self.shards, len(self.estimate.initial))
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        with releasing_shuffles(docs.sparkSession):
+            scores = materialize(_map_blocks(answered, partial(_score_blocks, self.estimate), schema), "likelihoods")
+        folder.remove()
+        return scores
 
 
 def train_language_model(
     docs: DataFrame,
     states: int = 8,
     iterations: int = 4,
-    emitted_tokens: int = 8192,
     common_tokens: int = 1 << 18,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit the model to all texts of ``docs``, each iteration summing expected counts over all partitions.
 
-    ``emitted_tokens`` (below 2^16) have a probability per state, and at most ``common_tokens`` are sent to
-    the tasks. A null text is empty and repeated rows count each time. Without rows, no token is known.
+    At most ``common_tokens`` are sent to the tasks, and the others are joined in. A null text is empty and
+    repeated rows count each time. Without rows, no token is known.
     """
-    if not 0 < emitted_tokens < 1 << 16:
-        raise ValueError("emitted_tokens must lie between 1 and 65,535")
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
     texts = docs.select(text_column().alias("text"))
     counted = map_partitions(texts, _count_tokens, "token binary, count long", _TEXT_BYTES)
     with releasing_shuffles(docs.sparkSession):
@@ -131,17 +144,29 @@ def train_language_model(
         .limit(common_tokens - 1)
         .toArrow()
     )
-    tokens = pa.concat_arrays([pa.array([END]), *frequent["token"].cast(pa.binary()).chunks])
-    common = _Common(tokens, np.append(sequences, frequent["count"].to_numpy()), min(emitted_tokens, len(tokens)))
-
-    direct = common.counts[: common.rare]
-    unigram = (np.append(direct, total - direct.sum()) + 1) / (total + common.rare + 1)
-    encoded = with_computed(texts, common.symbols, "symbols binary", F.col("text"), limit=_TEXT_BYTES)
-    encoded = materialize(encoded.select("symbols"), "symbols")
-    parameters = _starting_point(unigram, states, seed)
+    common = pa.concat_arrays([pa.array([END]), *frequent["token"].cast(pa.binary()).chunks])
+    shards = total // _SHARD_TOKENS + 1
+
+    distorted = np.append(sequences, frequent["count"].to_numpy())[:_DISTORTED_TOKENS]
+    unigram = (np.append(distorted, total - distorted.sum()) + 1) / (total + len(distorted) + 1)
+    model = _Start(_starting_point(unigram, states, seed), len(common))
+    # The counts of first states and of transitions are summed under spellings that no word has.
+    held = pa.concat_arrays([pa.array([b"\t%d" % slot for slot in range(1 + states)]), common])
+    block_folder, usage_folder = _scratch(docs, "blocks"), None
+    blocks = _store(_blocks(texts.withColumn("doc_id", F.lit(None).cast("long")), common, shards), block_folder)
+    usage = None
     for _ in range(iterations):
-        parameters = _reestimate(encoded, parameters, unigram)
-    return LanguageModel(vocabulary, total, distinct, common, parameters)
+        answered = blocks if usage is None else _with_usage(blocks, usage, shards, states)
+        parcels = _map_blocks(answered, partial(_count_blocks, model, held, shards, states), PARCELS)
+        outdated, usage_folder = usage_folder, _scratch(docs, "token-usage")
+        usage = _store(summed(parcels, states), usage_folder)
+        if outdated:
+            outdated.remove()
+        fetched = find(held, usage.where("shard < 0").toArrow(), states)
+        moves = fetched["states"][: 1 + states].astype(np.float64)
+        model = _Estimate(moves[0], moves[1:].T, fetched[1 + states :], total, distinct)
+    block_folder.remove()
+    return LanguageModel(vocabulary, total, distinct, common, model, usage, shards)
 
 
 def _count_tokens(batches):
@@ -157,34 +182,84 @@ def _starting_point(unigram: np.ndarray, states: int, seed: int) -> Parameters:
     return Parameters(np.ones(states), 1 + 50 * states * np.eye(states), emissions).normalized()
 
 
-def _reestimate(encoded: DataFrame, model: Parameters, unigram: np.ndarray) -> Parameters:
-    """One iteration of Baum-Welch. What reaches this process has the size of the model, not of the corpus."""
-    states = [f"state_{number}" for number in range(len(model.initial))]
-
-    def count_partition(batches):
-        counts = (expected_counts(model, *unpack(batch["symbols"], np.uint16)) for batch in batches)
-        total = sum(map(np.column_stack, counts), np.zeros_like(np.column_stack(model)))
-        yield {"slot": np.arange(total.shape[1]), **dict(zip(states, total))}
-
-    partial_counts = map_partitions(encoded, count_partition, ", ".join(["slot int", *(f"{s} double" for s in states)]))
-    summed = partial_counts.groupBy("slot").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
-    counts = np.zeros_like(np.column_stack(model))
-    counts[:, summed["slot"].to_numpy()] = [summed[state].to_numpy() for state in states]
-    initial, transitions, emissions = np.split(counts, [1, 1 + len(states)], axis=1)
-    # The priors keep every probability positive, and pull little-used states towards the unigram model.
-    return Parameters(initial[:, 0] + 1, transitions + 0.1, emissions + 0.1 * len(unigram) * unigram).normalized()
-
-
-def _score_symbols(common: _Common, model: Parameters, texts: pa.Array) -> Columns:
-    """The symbols' likelihood, and the sums of log10(count + 1) over common tokens with and without own symbols."""
-    places, bounds, others = common.look_up(texts)
-    logs = np.log10(np.append(common.counts, 0) + 1)[places]
-    shared = places >= common.rare
-    return {
-        "n_tokens": np.diff(bounds),
-        "path": log10_likelihoods(model, np.minimum(places, common.rare), bounds),
-        "direct": sums(logs * ~shared, bounds),
-        "shared": sums(logs * shared, bounds),
-        "n_shared": sums(shared, bounds),
-        "others": others,
-    }
+def _scratch(docs: DataFrame, purpose: str) -> OwnFolder:
+    """A new folder for a table that can go as soon as it has been used."""
+    folder = OwnFolder(docs.sparkSession, scratch_folder(docs.sparkSession, purpose))
+    folder.remove_at_exit()
+    return folder
+
+
+def _store(df: DataFrame, folder: OwnFolder) -> DataFrame:
+    with releasing_shuffles(df.sparkSession):
+        df.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+
+def _blocks(docs: DataFrame, common: pa.Array, shards: int) -> DataFrame:
+    def encode(batches):
+        for number, batch in enumerate(batches):
+            block = TaskContext.get().partitionId() << 32 | number
+            words = Words(batch["text"], lower=True)
+            coded = words.spellings().dictionary_encode()
+            places = pc.index_in(coded.dictionary, common).fill_null(len(common)).to_numpy().astype(np.uint32)
+            absent = np.flatnonzero(places == len(common))
+            order, _, parcels = deal(coded.dictionary.take(absent), shards)
+            places[absent[order]] = len(common) + np.arange(len(absent))
+            symbols = np.insert(places[coded.indices.to_numpy()], words.bounds[1:], 0)
+            texts = {"doc_id": batch["doc_id"], "symbols": pack(symbols, words.bounds + np.arange(len(batch) + 1))}
+            for rows, size in ((texts, len(batch)), (parcels, len(parcels["shard"]))):
+                yield {"block": np.full(size, block), **dict.fromkeys([*texts, *parcels], pa.nulls(size)), **rows}
+
+    return map_partitions(docs.select("doc_id", text_column().alias("text")), encode, _BLOCKS, _TEXT_BYTES)
+
+
+def _with_usage(blocks: DataFrame, usage: DataFrame, shards: int, states: int) -> DataFrame:
+    requests = blocks.where("shard IS NOT NULL").select("block", "shard", "tokens")
+    answers = look_up(usage.where("shard >= 0"), requests, shards, states)
+    texts = blocks.where("shard IS NULL").select("block", "doc_id", "symbols")
+    return texts.unionByName(answers, allowMissingColumns=True)
+
+
+def _map_blocks(blocks: DataFrame, compute, schema: str) -> DataFrame:
+    """The rows that ``compute`` yields when given the texts and the parcels of one partition's blocks in turn."""
+    gathered = blocks.repartition("block").sortWithinPartitions("block", "shard")
+    return map_partitions(gathered, lambda batches: compute(_whole_blocks(batches)), schema, _TEXT_BYTES)
+
+
+def _whole_blocks(batches) -> Iterator[tuple[pa.Table, pa.Table]]:
+    parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["block"].to_numpy())))
+    for _, own in groupby(parts, lambda part: part["block"][0].as_py()):
+        rows = pa.Table.from_batches(list(own))
+        yield rows[: rows["shard"].null_count], rows[rows["shard"].null_count :]
+
+
+def _count_blocks(model: _Start | _Estimate, held: pa.Array, shards: int, states: int, blocks):
+    """Parcels of expected counts. What all tasks hold is first added up here, and goes to negative shards."""
+    common = len(held) - 1 - states
+    held_counts, held_by_state = np.zeros(len(held), np.int64), np.zeros((states, len(held)))
+    for texts, parcels in blocks:
+        symbols, bounds = unpack(texts["symbols"], np.uint32)
+        initial, transitions, emissions = expected_counts(model.of_block(parcels), symbols, bounds)
+        counts = np.bincount(symbols, minlength=common)
+        held_counts[-common:] += counts[:common]
+        held_by_state[:, :-common] += np.column_stack([initial, transitions])
+        held_by_state[:, -common:] += emissions[:, :common]
+        usage = pack(usage_of(counts[common:], emissions[:, common:]), tokens_of(parcels)[1])
+        yield {"shard": parcels["shard"], "tokens": parcels["tokens"], "usage": usage}
+    used = np.flatnonzero(held_by_state.any(axis=0))
+    order, bounds, dealt = deal(held.take(used), shards)
+    usage = usage_of(held_counts[used], held_by_state[:, used]).take(order)
+    yield {"shard": -1 - dealt["shard"], "tokens": dealt["tokens"], "usage": pack(usage, bounds)}
+
+
+def _score_blocks(model: _Estimate, blocks):
+    for texts, parcels in blocks:
+        symbols, bounds = unpack(texts["symbols"], np.uint32)
+        counts = model.usage(parcels)["count"][symbols]
+        yield {
+            "doc_id": texts["doc_id"],
+            "n_tokens": np.diff(bounds),
+            "n_known": sums(counts > 0, bounds),
+            "base_score": sums(np.log10(counts + 1) - math.log10(model.total + model.distinct + 1), bounds),
+            "score": log10_likelihoods(model.of_block(parcels), symbols, bounds),
+        }

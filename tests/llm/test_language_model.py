@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from roadrisk.llm import queries
+from roadrisk.llm import language_model, queries, token_usage
 from roadrisk.llm.language_model import train_language_model
 from roadrisk.llm.markov import Parameters, expected_counts, log10_likelihoods
 from tests.llm.corpora import documents, lower, ordered, read_rows, spaced_words
@@ -57,13 +57,46 @@ def test_recursions_equal_the_sum_over_all_paths(piece_length):
     np.testing.assert_allclose(np.column_stack(expected_counts(*batch)), np.column_stack(counts))
 
 
-def test_score_covers_emitted_broadcast_joined_and_unseen_words(spark):
-    model = train_language_model(documents(spark, ["a a a a b b b", "c c d"]), 2, 1, emitted_tokens=2, common_tokens=3)
-    row = model.score(documents(spark, ["A b c d e"])).first()
-    paths = sum(dict(path_probabilities(model.parameters, [1, 2, 2, 2, 2, 0])).values())
-    # b, c, d and the unseen word share one symbol in the ratio of their counts plus one.
-    assert row.score == pytest.approx(math.log10(paths * 0.4 * 0.3 * 0.2 * 0.1))
-    assert (row.n_tokens, row.n_known) == (6, 5)
+def test_score_covers_broadcast_joined_and_unseen_words(spark, monkeypatch):
+    # Several blocks in a partition, several shards, and several copies of each shard.
+    monkeypatch.setattr(language_model, "_TEXT_BYTES", 100)
+    monkeypatch.setattr(language_model, "_SHARD_TOKENS", 7)
+    monkeypatch.setattr(token_usage, "_REQUEST_BYTES", 1)
+    texts, tokens = ["a a a a b b b", "c c d", "f g h b", "a"], ["", *"abcdfghe"]
+    sequences = [[tokens.index(token) for token in tokens_of(text)] for text in texts]
+    counts = np.bincount(np.concatenate(sequences), minlength=len(tokens))
+    start = np.append(counts[:3], counts[3:].sum()) + 1
+    expected = language_model._starting_point(start / start.sum(), 2, 0)
+    expected = expected._replace(emissions=expected.emissions[:, np.minimum(range(len(tokens)), 3)])
+    for _ in range(2):
+        first, moves, emitted = expected_counts(
+            expected, np.concatenate(sequences), np.cumsum([0, *map(len, sequences)])
+        )
+        emitted += emitted.sum(axis=1, keepdims=True) / counts.sum()
+        emitted += 0.1 * len(tokens) * (counts + 1) / (counts + 1).sum()
+        expected = Parameters(first + 1, moves + 0.1, emitted).normalized()
+
+    model = train_language_model(documents(spark, texts).coalesce(1), 2, 2, common_tokens=3)
+    scored = ["A b c d e", "h g f d c"]
+    rows = model.score(documents(spark, scored)).orderBy("doc_id").collect()
+    for row, text in zip(rows, scored):
+        paths = dict(path_probabilities(expected, [tokens.index(token) for token in tokens_of(text)]))
+        assert row.score == pytest.approx(math.log10(sum(paths.values())))
+    assert [(row.n_tokens, row.n_known) for row in rows] == [(6, 5), (6, 6)]
+
+
+def test_states_tell_the_rarest_words_of_a_large_vocabulary_apart(spark):
+    # Two topics with 5,000 words that occur twice, and one word each that occurs once.
+    texts = [
+        " ".join(f"{topic} {topic}{number}" for number in range(first, first + 50))
+        for topic in "xy"
+        for first in range(0, 5000, 50)
+    ]
+    model = train_language_model(documents(spark, [*texts, *texts, "x x xrare x x", "y y yrare y y"]), iterations=2)
+    mixed = "x x x {} x x x y y y {} y y y"
+    scored = model.score(documents(spark, [mixed.format("xrare", "yrare"), mixed.format("yrare", "xrare")]))
+    fitting, swapped = (row.score for row in scored.orderBy("doc_id").collect())
+    assert fitting > swapped + 0.1
 
 
 def test_states_predict_unseen_documents_better_than_unigrams(spark, data_dir):
