@@ -6,7 +6,7 @@ needs no shuffle. A search moves only the postings of its own terms, and interse
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.llm.arrays import as_lists, bounds_of, chunks, owners, pack, ranges, unpack
-from roadrisk.llm.batches import ROW_BYTES, Columns, id_column, map_groups, map_partitions, text_column
+from roadrisk.llm.batches import (
+    ROW_BYTES,
+    Columns,
+    id_column,
+    map_groups,
+    map_partitions,
+    releasing_shuffles,
+    text_column,
+)
 from roadrisk.llm.words import ALPHANUMERIC, Words
+from roadrisk.sources.filesystem import OwnFolder
+from roadrisk.workspace import scratch_folder
 
 # The row with a null term lists the documents of its segment, whose words are numbered consecutively.
 _POSTINGS = (
@@ -67,13 +77,21 @@ class PhraseIndex:
         stand in order with at most ``slop`` other words between them in all.
 
         Returns the row, ``item_id`` as text, and the ``first_word`` and ``last_word`` of the match, counted
-        from 0. The items are sent to the segments in blocks of about ``block_bytes``.
+        from 0. The items are sent to the segments in blocks of about ``block_bytes``. Each block's matches
+        are written to shared storage before the next is fetched, so this process holds one block at a time.
         """
         items = items.select(F.col("item_id").cast("string"), text_column().alias("text")).distinct()
         blocks = (items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // block_bytes + 1
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        phrases = (_Phrases.of(items.where(block == number).toArrow(), window) for number in range(blocks))
-        return reduce(DataFrame.union, (self._search_block(own, slop) for own in phrases))
+        spark = self._postings.sparkSession
+        folder = OwnFolder(spark, scratch_folder(spark, "phrase-matches"))
+        folder.remove_at_exit()
+        for number in range(blocks):
+            phrases = _Phrases.of(items.where(block == number).toArrow(), window)
+            with releasing_shuffles(spark):
+                self._search_block(phrases, slop).write.mode("append").parquet(folder.path)
+            del phrases
+        return spark.read.schema(_MATCHES).parquet(folder.path)
 
     def _search_block(self, phrases: "_Phrases", slop: int) -> DataFrame:
         terms = pa.concat_arrays([phrases.vocabulary, pa.nulls(1, pa.binary())])

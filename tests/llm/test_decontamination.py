@@ -1,10 +1,13 @@
 """Phrase search and benchmark overlap."""
 
+import gc
+import weakref
+
 import pytest
 
 from roadrisk.llm import queries
 from roadrisk.llm.decontamination import drop_contaminated
-from roadrisk.llm.phrase_index import PhraseIndex
+from roadrisk.llm.phrase_index import PhraseIndex, _Phrases
 from tests.llm.corpora import documents, ordered, plain_words, prose, read_rows, sha256, windows
 
 
@@ -50,6 +53,27 @@ def test_stored_index_finds_phrases_across_segments_and_item_blocks(spark, tmp_p
     )
 
 
+def test_search_holds_one_block_of_items_at_a_time(spark, tmp_path, monkeypatch, capsys):
+    docs = documents(spark, [prose(seed, 12) for seed in range(12)])
+    index = PhraseIndex.build(docs, str(tmp_path / "index"))
+    cut, blocks = _Phrases.of, []
+
+    def watched(items, window):
+        gc.collect()
+        assert not any(block() for block in blocks)
+        phrases = cut(items, window)
+        blocks.append(weakref.ref(phrases))
+        return phrases
+
+    monkeypatch.setattr("roadrisk.llm.phrase_index._Phrases.of", watched)
+    found = index.search(docs.toDF("item_id", "text"), block_bytes=700)
+    found.explain(extended=True)
+    plan = capsys.readouterr().out
+    assert len(blocks) > 1
+    assert "parquet" in plan and "InArrow" not in plan and "wanted" not in plan
+    assert ordered(found.select("doc_id", "item_id").collect()) == ordered((n, str(n)) for n in range(12))
+
+
 def test_only_contaminated_rows_are_dropped(spark, odd_corpus):
     docs, benchmark = (queries.corpus_table(spark, odd_corpus, name) for name in ("documents", "benchmark"))
     clean = (row.values() for row, overlap in zip(read_rows(odd_corpus), overlaps(odd_corpus)) if not overlap[-1])
