@@ -14,6 +14,7 @@ from roadrisk.ml.model import ModelKind, SeverityModel
 from roadrisk.ml.training import Boosting, Forest, fit_forest, fit_one_vs_rest, held_out, scores_only, training_set
 from roadrisk.operators.evaluation import evaluate
 from roadrisk.operators.sampling import fold_number
+from roadrisk.schemas import SEVERITY_LEVELS
 from roadrisk.workspace import run_together
 
 DEPTHS = (10, 15, 20)
@@ -58,7 +59,8 @@ def compare_models(examples: DataFrame, boosting: Boosting, forest: Forest) -> D
     """Fit each kind of model on the same 'train' rows and give one row of test metrics for each."""
     candidates = ((fit_forest, forest), (fit_one_vs_rest, boosting), (fit_one_vs_rest, forest))
     with training_set(examples) as data:
-        models = run_together(examples.sparkSession, lambda choice: choice[0](data, choice[1]), candidates)
+        at_once = len(candidates) if data.forests_at_once(forest.trees) > len(SEVERITY_LEVELS) else 1
+        models = run_together(examples.sparkSession, lambda choice: choice[0](data, choice[1]), candidates, at_once)
 
     def metrics(model: SeverityModel) -> DataFrame:
         return evaluate(model.score(held_out(examples))).select(
