@@ -28,3 +28,8 @@ def forests_running(monkeypatch):
 def test_compared_forests_take_turns(spark, forests_running):
     selection.compare_models(made_up_examples(spark, 200), Boosting(iterations=1, depth=1), Forest(trees=2, depth=1))
     assert forests_running == [1] * 5
+
+
+def test_tuned_forests_take_turns(spark, forests_running):
+    selection.tune_forest(made_up_examples(spark, 200), depths=(1,), tree_counts=(2, 3), folds=2)
+    assert forests_running == [1] * 5
