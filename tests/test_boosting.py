@@ -70,3 +70,9 @@ def test_all_four_models_share_each_pass_unless_its_histograms_are_too_large(spa
     monkeypatch.setattr(boosting, "_CELLS_PER_PASS", 1)
     assert trees() == together
     assert {len(models) for models in passes[2:]} == {1}
+
+
+def test_importances_are_those_of_mllib(model, mllib_level_3):
+    found, expected = (own.featureImportances.toArray() for own in (model.classifiers[2], mllib_level_3))
+    np.testing.assert_allclose(found, expected, atol=1e-9)
+    assert set(list(model.feature_importance())[:2]) == {"weather_condition", "temperature"}
