@@ -7,6 +7,7 @@ import pytest
 
 from roadrisk.functions.features import CATEGORY_DEFAULTS, MODEL_INPUTS
 from roadrisk.ml import boosting
+from roadrisk.ml.store import load_model, save_model
 from roadrisk.ml.training import Boosting, fit_model, scores_only, training_set
 
 SETTINGS = Boosting(iterations=3, depth=2)
@@ -76,3 +77,9 @@ def test_importances_are_those_of_mllib(model, mllib_level_3):
     found, expected = (own.featureImportances.toArray() for own in (model.classifiers[2], mllib_level_3))
     np.testing.assert_allclose(found, expected, atol=1e-9)
     assert set(list(model.feature_importance())[:2]) == {"weather_condition", "temperature"}
+
+
+def test_a_reloaded_model_scores_unseen_conditions_as_mllib_does(spark, model, mllib_level_3, tmp_path):
+    save_model(spark, model, str(tmp_path))
+    unseen = made_up_examples(spark, 200).replace("Snow", "Volcanic Ash")
+    assert_scores_alike(load_model(spark, str(tmp_path)), mllib_level_3, unseen)
