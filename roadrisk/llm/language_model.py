@@ -5,10 +5,14 @@ Every token of the corpus has a probability of its own in each state.
 
 The vocabulary grows with the corpus and stays a table. Tasks hold a bounded number of common tokens, and each
 block of texts looks up its other words. That keeps frequent words out of the join.
+
+What is looked up and summed for a block is several times as large as its text. The blocks therefore pass in a few
+waves, and each wave's shuffles are freed before the next begins.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -26,7 +30,7 @@ from roadrisk.llm.markov import Parameters, expected_counts, log10_likelihoods
 from roadrisk.llm.token_usage import PARCELS, deal, find, look_up, summed, tokens_of, usage_of, usage_type
 from roadrisk.llm.words import Words
 from roadrisk.sources.filesystem import OwnFolder
-from roadrisk.workspace import materialize, scratch_folder
+from roadrisk.workspace import materialize, own_scratch_folder
 
 # No word is empty, so this spelling is free for the end token.
 END = b""
@@ -42,6 +46,10 @@ _DISTORTED_TOKENS = 8192
 _TEXT_BYTES = 3 << 20
 # The table of usage has a shard for every so many tokens of the corpus.
 _SHARD_TOKENS = 1 << 20
+# A model takes another wave for every so many shards, as a small corpus would not repay the extra jobs.
+_WAVE_SHARDS = 8
+# Beyond this many waves, the stored tables outweigh the shuffles.
+_MOST_WAVES = 3
 
 # A block has a row of symbols for each text, and a parcel per shard of its words that are not common.
 # Symbols number the common tokens first, and then those of the parcels in the order of their shards.
@@ -106,14 +114,18 @@ class LanguageModel:
         unseen words as one. A null or empty text is just the end token. Rows are scored one by one, whether
         their ids are null or repeated, and other columns are ignored.
         """
-        folder = _scratch(docs, "blocks")
-        blocks = _store(_blocks(docs.select(id_column(), "text"), self.common, self.shards), folder)
-        answered = _with_usage(blocks, self.usage, self.shards, len(self.estimate.initial))
+        spark = docs.sparkSession
+        block_folder, answers, scores = (own_scratch_folder(spark, name) for name in ("blocks", "answers", "scores"))
+        blocks = _blocks(docs.select(id_column(), "text"), self.common, self.shards)
+        blocks = _store_waves(blocks, self.shards, block_folder)
+        answered = _with_usage(blocks, self.usage, self.shards, len(self.estimate.initial), answers)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        with releasing_shuffles(docs.sparkSession):
-            scores = materialize(_map_blocks(answered, partial(_score_blocks, self.estimate), schema), "likelihoods")
-        folder.remove()
-        return scores
+        with _map_waves(answered, self.shards, partial(_score_blocks, self.estimate), schema) as waves:
+            for wave in waves:
+                scored = _store(wave, scores)
+        answers.remove()
+        block_folder.remove()
+        return scored
 
 
 def train_language_model(
@@ -130,9 +142,9 @@ def train_language_model(
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    texts = docs.select(text_column().alias("text"))
+    spark, texts = docs.sparkSession, docs.select(text_column().alias("text"))
     counted = map_partitions(texts, _count_tokens, "token binary, count long", _TEXT_BYTES)
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(spark):
         vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     ends = F.when(F.col("token") == END, F.col("count"))
     totals = vocabulary.agg(F.sum("count"), F.count("*"), F.sum(ends)).first()
@@ -152,16 +164,24 @@ def train_language_model(
     model = _Start(_starting_point(unigram, states, seed), len(common))
     # The counts of first states and of transitions are summed under spellings that no word has.
     held = pa.concat_arrays([pa.array([b"\t%d" % slot for slot in range(1 + states)]), common])
-    block_folder, usage_folder = _scratch(docs, "blocks"), None
-    blocks = _store(_blocks(texts.withColumn("doc_id", F.lit(None).cast("long")), common, shards), block_folder)
+    block_folder, usage_folder = own_scratch_folder(spark, "blocks"), None
+    blocks = _blocks(texts.withColumn("doc_id", F.lit(None).cast("long")), common, shards)
+    blocks = answered = _store_waves(blocks, shards, block_folder)
     usage = None
     for _ in range(iterations):
-        answered = blocks if usage is None else _with_usage(blocks, usage, shards, states)
-        parcels = _map_blocks(answered, partial(_count_blocks, model, held, shards, states), PARCELS)
-        outdated, usage_folder = usage_folder, _scratch(docs, "token-usage")
-        usage = _store(summed(parcels, states), usage_folder)
-        if outdated:
-            outdated.remove()
+        answers, subtotals = own_scratch_folder(spark, "answers"), own_scratch_folder(spark, "token-usage")
+        if usage_folder:
+            answered = _with_usage(blocks, usage, shards, states, answers)
+            usage_folder.remove()
+        with _map_waves(answered, shards, partial(_count_blocks, model, held, shards, states), PARCELS) as waves:
+            for parcels in waves:
+                usage = _store(summed(parcels, states), subtotals)
+        answers.remove()
+        usage_folder = subtotals
+        if len(waves) > 1:
+            usage_folder = own_scratch_folder(spark, "token-usage")
+            usage = _store(summed(usage, states), usage_folder)
+            subtotals.remove()
         fetched = find(held, usage.where("shard < 0").toArrow(), states)
         moves = fetched["states"][: 1 + states].astype(np.float64)
         model = _Estimate(moves[0], moves[1:].T, fetched[1 + states :], total, distinct)
@@ -182,19 +202,23 @@ def _starting_point(unigram: np.ndarray, states: int, seed: int) -> Parameters:
     return Parameters(np.ones(states), 1 + 50 * states * np.eye(states), emissions).normalized()
 
 
-def _scratch(docs: DataFrame, purpose: str) -> OwnFolder:
-    """A new folder for a table that can go as soon as it has been used."""
-    folder = OwnFolder(docs.sparkSession, scratch_folder(docs.sparkSession, purpose))
-    folder.remove_at_exit()
-    return folder
-
-
-def _store(df: DataFrame, folder: OwnFolder) -> DataFrame:
+def _store(df: DataFrame, folder: OwnFolder, **options: str) -> DataFrame:
+    """Add the rows to the folder, and give all that it holds."""
     with releasing_shuffles(df.sparkSession):
-        df.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.path)
+        df.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
+def _wave_count(shards: int) -> int:
+    return min(shards // _WAVE_SHARDS + 1, _MOST_WAVES)
+
+
+def _store_waves(rows: DataFrame, shards: int, folder: OwnFolder) -> DataFrame:
+    """Store rows by the ``wave`` of their block. Each partition deals its blocks to the waves in turn."""
+    wave = (F.shiftright("block", 32) + F.col("block") % (1 << 32)) % _wave_count(shards)
+    return _store(rows.withColumn("wave", wave), folder, partitionBy="wave", compression="zstd")
+
+
 def _blocks(docs: DataFrame, common: pa.Array, shards: int) -> DataFrame:
     def encode(batches):
         for number, batch in enumerate(batches):
@@ -213,17 +237,29 @@ def _blocks(docs: DataFrame, common: pa.Array, shards: int) -> DataFrame:
     return map_partitions(docs.select("doc_id", text_column().alias("text")), encode, _BLOCKS, _TEXT_BYTES)
 
 
-def _with_usage(blocks: DataFrame, usage: DataFrame, shards: int, states: int) -> DataFrame:
+def _with_usage(blocks: DataFrame, usage: DataFrame, shards: int, states: int, folder: OwnFolder) -> DataFrame:
     requests = blocks.where("shard IS NOT NULL").select("block", "shard", "tokens")
-    answers = look_up(usage.where("shard >= 0"), requests, shards, states)
-    texts = blocks.where("shard IS NULL").select("block", "doc_id", "symbols")
+    answers = _store_waves(look_up(usage.where("shard >= 0"), requests, shards, states), shards, folder)
+    texts = blocks.where("shard IS NULL").select("wave", "block", "doc_id", "symbols")
     return texts.unionByName(answers, allowMissingColumns=True)
 
 
-def _map_blocks(blocks: DataFrame, compute, schema: str) -> DataFrame:
-    """The rows that ``compute`` yields when given the texts and the parcels of one partition's blocks in turn."""
-    gathered = blocks.repartition("block").sortWithinPartitions("block", "shard")
-    return map_partitions(gathered, lambda batches: compute(_whole_blocks(batches)), schema, _TEXT_BYTES)
+@contextmanager
+def _map_waves(blocks: DataFrame, shards: int, compute, schema: str) -> Iterator[list[DataFrame]]:
+    """For each wave, the rows that ``compute`` yields from the texts and parcels of a partition's blocks in turn.
+
+    They must be stored within the context, at whose end the executors drop the model that ``compute`` holds.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast(compute)
+
+    def computed(wave: int) -> DataFrame:
+        gathered = blocks.where(F.col("wave") == wave).repartition("block").sortWithinPartitions("block", "shard")
+        return map_partitions(gathered, lambda batches: shared.value(_whole_blocks(batches)), schema, _TEXT_BYTES)
+
+    try:
+        yield [computed(wave) for wave in range(_wave_count(shards))]
+    finally:
+        shared.destroy()
 
 
 def _whole_blocks(batches) -> Iterator[tuple[pa.Table, pa.Table]]:

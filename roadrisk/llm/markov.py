@@ -6,6 +6,7 @@ of its neighbors give it, so cutting changes no result.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -43,8 +44,8 @@ def expected_counts(
 ) -> Parameters:
     """The expectation step of Baum-Welch: how often the sequences are expected to use each parameter."""
     pieces = _Pieces(model, symbols, bounds, piece_length)
-    step_bounds = bounds_of([len(step) for step in pieces.steps])
-    posterior = np.empty((len(model.initial), len(symbols)))
+    # Each step's posterior takes the place of its emission probabilities, once these have been used.
+    posterior = pieces.emitted
     filtered = [alpha for alpha, _ in pieces.forward()]
     moves = np.zeros_like(model.transitions)
     ahead, goes_on = pieces.after, pieces.continued.astype(float)
@@ -54,16 +55,15 @@ def expected_counts(
         beta = model.transitions @ ahead[:, :width]
         gamma = alpha * beta
         scale = 1 / gamma.sum(axis=0)
-        np.multiply(gamma, scale, out=posterior[:, step_bounds[time] : step_bounds[time + 1]])
         moves += (alpha * (scale * goes_on[:width])) @ ahead[:, :width].T
         goes_on[:width] = 1
-        beta *= model.emissions.take(pieces.steps[time], axis=1)
+        beta *= pieces.steps[time]
+        np.multiply(gamma, scale, out=pieces.steps[time])
         np.multiply(beta, 1 / beta.sum(axis=0), out=ahead[:, :width])
-    emitted = np.concatenate(pieces.steps)
     return Parameters(
         posterior[:, np.flatnonzero(pieces.number == 0)].sum(axis=1),
         moves * model.transitions,
-        np.array([np.bincount(emitted, state, model.emissions.shape[1]) for state in posterior]),
+        np.array([np.bincount(pieces.symbols, state, model.emissions.shape[1]) for state in posterior]),
     )
 
 
@@ -72,6 +72,7 @@ class _Pieces:
 
     ``before`` holds the distribution of each piece's first state given all earlier symbols. ``after`` is
     proportional to the probability of all later symbols, given the state that follows the piece.
+    ``emitted`` holds each state's probability of the ``symbols``, step after step, and ``steps`` are views of it.
     """
 
     def __init__(self, model: Parameters, symbols: np.ndarray, bounds: np.ndarray, piece_length: int):
@@ -84,7 +85,9 @@ class _Pieces:
         self.sequence, self.number, starts = sequence[order], number[order], starts[order]
         self.continued = self.number + 1 < counts[self.sequence]
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-        self.steps = [symbols[starts[:width] + time].astype(np.intp) for time, width in enumerate(running)]
+        self.symbols = symbols[starts[ranges(0, running)] + owners(running)].astype(np.intp)
+        self.emitted = model.emissions.take(self.symbols, axis=1)
+        self.steps = [self.emitted[:, start:end] for start, end in pairwise(bounds_of(running).tolist())]
 
         self.before = np.repeat(model.initial[:, None], len(order), axis=1)
         self.after = np.ones_like(self.before)
@@ -102,8 +105,7 @@ class _Pieces:
         """For each step the state given the symbols so far, and the symbol's probability given the earlier ones."""
         predicted = self.before
         for step in self.steps:
-            alpha = self._model.emissions.take(step, axis=1)
-            alpha *= predicted[:, : len(step)]
+            alpha = step * predicted[:, : step.shape[1]]
             scale = alpha.sum(axis=0)
             alpha *= 1 / scale
             yield alpha, scale
@@ -114,10 +116,11 @@ class _Pieces:
         matrices = np.repeat(np.eye(len(self._model.initial))[:, :, None], len(pieces), axis=2)
         running = matrices
         for step in self.steps if len(pieces) else ():
-            width = pieces.searchsorted(len(step))
-            matrices[:, :, width : running.shape[2]] = running[:, :, width:]
-            running = running[:, :, :width]
-            running *= self._model.emissions.take(step[pieces[:width]], axis=1) / running.sum(axis=(0, 1))
+            width = pieces.searchsorted(step.shape[1])
+            if width < running.shape[2]:
+                matrices[:, :, width : running.shape[2]] = running[:, :, width:]
+                running = running[:, :, :width]
+            running *= step[:, pieces[:width]] / running.sum(axis=(0, 1))
             running = self._model.transitions.T @ running
         matrices[:, :, : running.shape[2]] = running
         return dict(zip(pieces, matrices.transpose(2, 0, 1)))

@@ -102,3 +102,22 @@ def test_states_tell_the_rarest_words_of_a_large_vocabulary_apart(spark):
 def test_states_predict_unseen_documents_better_than_unigrams(spark, data_dir):
     rows = queries.language_model_scores(spark, data_dir).where("held_out").collect()
     assert sum(row.score - row.base_score for row in rows) / sum(row.n_tokens for row in rows) > 0.1
+
+
+def test_a_large_corpus_is_shuffled_a_part_at_a_time_with_equal_scores(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_TEXT_BYTES", 100)
+    docs = documents(spark, [f"a b w{number % 7} a v{number} b w{number % 5}" for number in range(30)]).coalesce(1)
+    shuffled_texts, map_partitions = [], language_model.map_partitions
+
+    def recording(rows, *arguments):
+        if "symbols" in rows.columns:
+            shuffled_texts.append(rows.where("symbols IS NOT NULL").count())
+        return map_partitions(rows, *arguments)
+
+    at_once = ordered(train_language_model(docs, 2, 2, common_tokens=3).score(docs).collect())
+    monkeypatch.setattr(language_model, "_SHARD_TOKENS", 10)
+    monkeypatch.setattr(language_model, "map_partitions", recording)
+    in_waves = ordered(train_language_model(docs, 2, 2, common_tokens=3).score(docs).collect())
+    assert in_waves == [pytest.approx(row) for row in at_once]
+    assert sum(shuffled_texts) == 3 * 30
+    assert max(shuffled_texts) < 15
