@@ -33,6 +33,9 @@ PIVOT_GROWTH = 256
 # A shingle's hash shares 64 bits with the number of its text, of which a slice holds fewer than 2^15.
 _SHINGLE_BITS = 49
 
+# The bitmap of candidates has 16 bits for each, in at most this many words of 64 bits.
+_BITMAP_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -132,8 +135,8 @@ def _compare(width: int, texts: pa.Array, others: pa.Array) -> Columns:
 def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` of the components that verified links within buckets form."""
     members = materialize(_first_pivots(members), "buckets")
-    texts = texts.toDF("node", "text").join(members.select("node"), "node", "left_semi")
-    texts = materialize(texts.distinct(), "candidate-texts")
+    candidates = materialize(members.select("node").distinct(), "candidates")
+    texts = materialize(_texts_of(candidates, texts).distinct(), "candidate-texts")
     roots = connected_components(_verified_links(members, texts, similarity))
     if members.where("waiting").isEmpty():
         return roots
@@ -148,6 +151,19 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         members = members.where("NOT is_pivot")
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of ``nodes``, which may be too many to broadcast.
+
+    A bitmap of their hashes stops most other texts where they are read, and the exact join shuffles only the rest.
+    """
+    hashed = F.xxhash64("node")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(min(nodes.count() // 4 + 1, _BITMAP_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = nodes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return texts.toDF("node", "text").join(F.broadcast(bitmap), marked, "left_semi").join(nodes, "node", "left_semi")
+
+
 def _first_pivots(members: DataFrame) -> DataFrame:
     """The members of shared buckets, each its own class, with the smallest id as the pivot."""
     buckets = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))

@@ -73,3 +73,24 @@ def test_components_that_span_many_groups(spark):
     found = connected_components(spark.createDataFrame(links, "node long, root long"), links_per_group=40)
     expected = smallest_connected({node for link in links for node in link}, links)
     assert ordered(found.collect()) == ordered((node, root) for node, root in expected.items() if node != root)
+
+
+def test_texts_without_a_candidate_are_not_shuffled(spark, spark_settings, monkeypatch):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    shuffled, materialize = [], near_duplicates.materialize
+
+    def recording(rows, purpose):
+        if purpose == "candidate-texts":
+            rows.collect()
+            steps = [rows._jdf.queryExecution().executedPlan()]
+            for step in steps:
+                steps.extend(step.children().apply(number) for number in range(step.children().size()))
+                if step.nodeName() == "Exchange" and "text" in list(step.schema().fieldNames()):
+                    shuffled.append(step.metrics().apply("shuffleRecordsWritten").value())
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(near_duplicates, "materialize", recording)
+    texts = [" ".join(f"w{text}x{word}" for word in range(60)) for text in range(200)]
+    classes = near_duplicate_classes(documents(spark, list(enumerate([*texts, f"{texts[7]} more"]))))
+    assert ordered(classes.collect()) == ordered([*((number, number) for number in range(200)), (200, 7)])
+    assert 2 <= max(shuffled) < 30
