@@ -175,11 +175,13 @@ def start_producer(
         if to_messages is None:
             log.publish(batch, name)
             return
-        # Making the messages may read the batch several times.
-        batch.persist()
+        # Making the messages may read the batch several times. It is stored, not cached, because Spark shares no
+        # shuffle that reads a cached table, and would do all the work beneath that shuffle again for each use.
+        stored = filesystem.OwnFolder(log.spark, f"{folder}/_batches/{uuid.uuid4().hex}")
         try:
-            log.publish(to_messages(batch), name)
+            write_files(batch, stored.path)
+            log.publish(to_messages(batch.sparkSession.read.schema(batch.schema).parquet(stored.path)), name)
         finally:
-            batch.unpersist()
+            stored.remove()
 
     return start_batches(stream, publish, folder, interval)
