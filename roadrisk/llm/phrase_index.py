@@ -5,6 +5,7 @@ the term's positions in it. No posting list grows with the corpus, however frequ
 needs no shuffle. A search moves only the postings of its own terms, and intersects them segment by segment.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +24,7 @@ from roadrisk.llm.batches import (
     map_groups,
     map_partitions,
     releasing_shuffles,
+    slices,
     text_column,
 )
 from roadrisk.llm.words import ALPHANUMERIC, Words
@@ -102,21 +104,43 @@ class PhraseIndex:
 
 def _index_segments(segments):
     for number, rows in enumerate(segments):
-        segment = TaskContext.get().partitionId() << 32 | number
-        words = Words(rows["text"], ALPHANUMERIC, lower=True)
-        listed = rows.drop_columns("text").append_column("n_words", pa.array(words.counts)).to_struct_array()
-        documents = as_lists(listed, [0, len(listed)])
-        yield {"segment": [segment], "term": [None], "positions": [None], "documents": documents}
+        yield from _index_segment(TaskContext.get().partitionId() << 32 | number, rows)
 
-        coded = words.spellings().dictionary_encode()
-        terms, size = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-        positions = np.sort(terms << 32 | np.arange(len(terms))).astype(np.uint32)
-        yield {
-            "segment": np.full(size, segment),
-            "term": coded.dictionary,
-            "positions": pack(positions, bounds_of(np.bincount(terms))),
-            "documents": pa.nulls(size),
-        }
+
+def _index_segment(segment: int, rows: pa.RecordBatch) -> Iterator[Columns]:
+    counts, coded = _coded_words(rows)
+    listed = rows.drop_columns("text").append_column("n_words", pa.array(counts)).to_struct_array()
+    yield {"segment": [segment], "term": [None], "positions": [None], "documents": as_lists(listed, [0, len(listed)])}
+
+    size = len(coded.dictionary)
+    yield {
+        "segment": np.full(size, segment),
+        "term": coded.dictionary,
+        "positions": _positions_by_term(coded.indices.to_numpy()),
+        "documents": pa.nulls(size),
+    }
+
+
+def _coded_words(rows: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """How many words each row has, and the term of every word.
+
+    Finding words takes some fifteen times the size of their text, so it is done one slice at a time.
+    """
+    counts, spellings = [], []
+    for part in slices([rows]):
+        words = Words(part["text"], ALPHANUMERIC, lower=True)
+        counts.append(words.counts)
+        spellings.append(words.spellings())
+    return np.concatenate(counts), pa.chunked_array(spellings).dictionary_encode().combine_chunks()
+
+
+def _positions_by_term(terms: np.ndarray) -> pa.Array:
+    """Each term's packed positions, in ascending order."""
+    bounds, keys = bounds_of(np.bincount(terms)), terms.astype(np.int64)
+    keys <<= 32
+    keys |= np.arange(len(terms), dtype=np.uint32)
+    keys.sort()
+    return pack(keys.astype(np.uint32), bounds)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm.arrays import as_lists, bounds_of
-from roadrisk.llm.batches import Columns, text_column, with_computed
+from roadrisk.llm.batches import Columns, release_buffers, text_column, with_computed
 from roadrisk.llm.transducer import MergeTransducer, StreamingDecoder
 from roadrisk.llm.words import as_bytes
 
@@ -208,6 +208,8 @@ def _read_definition(tokenizer_file: str) -> str:
 def _encode(definition: str, with_decoded: bool, texts: pa.Array) -> Columns:
     tokenizer = _tokenizer(definition)
     tokens = tokenizer.encode_batch(texts)
+    # Each batch leaves an outgrown copy of the cache behind.
+    release_buffers()
     decoded = {"decoded": [tokenizer.decode(own) for own in as_bytes(tokens)]} if with_decoded else {}
     return {"tokens": tokens, "n_tokens": pc.binary_length(tokens).to_numpy() // 4, **decoded}
 

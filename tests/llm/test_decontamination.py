@@ -1,11 +1,15 @@
 """Phrase search and benchmark overlap."""
 
 import gc
+import tracemalloc
 import weakref
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from roadrisk.llm import queries
+from roadrisk.llm import phrase_index, queries
 from roadrisk.llm.decontamination import drop_contaminated
 from roadrisk.llm.phrase_index import PhraseIndex, _Phrases
 from tests.llm.corpora import documents, ordered, plain_words, prose, read_rows, sha256, windows
@@ -79,3 +83,21 @@ def test_only_contaminated_rows_are_dropped(spark, odd_corpus):
     clean = (row.values() for row, overlap in zip(read_rows(odd_corpus), overlaps(odd_corpus)) if not overlap[-1])
     assert ordered(drop_contaminated(docs, benchmark).collect()) == ordered(clean)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_a_full_segment_is_indexed_whole_in_a_few_times_its_size(monkeypatch):
+    monkeypatch.setattr(phrase_index.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    terms, copies = [f"w{number:04d}" for number in range(1000)], 1400
+    rows = pa.record_batch({"doc_id": range(copies), "text_hash": range(copies), "text": [" ".join(terms)] * copies})
+    tracemalloc.start()
+    try:
+        listed, postings = phrase_index._index_segments([rows])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert listed["documents"].flatten().field("n_words").to_pylist() == [len(terms)] * copies
+    assert dict(zip(postings["term"].to_pylist(), postings["positions"].to_pylist())) == {
+        term.encode(): np.arange(first, copies * len(terms), len(terms), np.uint32).tobytes()
+        for first, term in enumerate(terms)
+    }
+    assert peak < 4 * rows.nbytes

@@ -2,14 +2,16 @@
 
 import struct
 from itertools import cycle, islice
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadrisk.llm import queries
+from roadrisk.llm import queries, tokenization
 from roadrisk.llm.tokenization import Tokenizer, decode, encode, token_ids
 from roadrisk.llm.transducer import MergeTransducer, sufficient_lookahead
 from tests.llm.corpora import ODD_TEXTS, documents, ordered, prose, read_rows, sha256
@@ -94,3 +96,11 @@ def test_round_trip_through_spark(spark, tokenizer_dir):
     decoded = decode(encode(documents(spark, texts).coalesce(1), file), file)
     rows = decoded.select("decoded", token_ids(F.col("tokens"))).collect()
     assert list(map(tuple, rows)) == [(text or "", library.encode(text or "").ids) for text in texts]
+
+
+def test_encoding_a_batch_gives_its_freed_buffers_back(own_and_library, monkeypatch):
+    library, pool = own_and_library[1], Mock(wraps=pa.default_memory_pool())
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    encoded = tokenization._encode(library.to_str(), False, pa.array(["one two"]))
+    assert encoded["tokens"].to_pylist() == [packed(library.encode("one two", add_special_tokens=False).ids)]
+    pool.release_unused.assert_called_once()
