@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm.arrays import pack, runs, sums, unpack
-from roadrisk.llm.batches import id_column, map_partitions, releasing_shuffles, text_column
+from roadrisk.llm.batches import id_column, map_partitions, releasing_shuffles, slices, text_column
 from roadrisk.llm.markov import Parameters, expected_counts, log10_likelihoods
 from roadrisk.llm.token_usage import PARCELS, deal, find, look_up, summed, tokens_of, usage_of, usage_type
 from roadrisk.llm.words import Words
@@ -44,12 +44,16 @@ _DISTORTED_TOKENS = 8192
 
 # About half a million tokens: enough for the recursions to be efficient, and few enough for a small worker.
 _TEXT_BYTES = 3 << 20
+# The texts of so many blocks are sorted by length. Texts of like length advance side by side without being cut.
+_SORTED_BLOCKS = 10
 # The table of usage has a shard for every so many tokens of the corpus.
 _SHARD_TOKENS = 1 << 20
 # A model takes another wave for every so many shards, as a small corpus would not repay the extra jobs.
 _WAVE_SHARDS = 8
 # Beyond this many waves, the stored tables outweigh the shuffles.
 _MOST_WAVES = 3
+# A counting task sends its sums of the common tokens only once, so it takes up to this many shards' worth of text.
+_TASK_SHARDS = 8
 
 # A block has a row of symbols for each text, and a parcel per shard of its words that are not common.
 # Symbols number the common tokens first, and then those of the parcels in the order of their shards.
@@ -61,11 +65,9 @@ class _Start:
     """The parameters before the first iteration, whose last symbol stands for all tokens that start out alike."""
 
     distorted: Parameters
-    common: int
 
-    def of_block(self, parcels: pa.Table) -> Parameters:
-        symbols = np.arange(self.common + len(tokens_of(parcels)[0]))
-        return self.distorted._replace(emissions=self.distorted.emissions.take(symbols, axis=1, mode="clip"))
+    def of_block(self, parcels: pa.Table, used: np.ndarray) -> Parameters:
+        return self.distorted._replace(emissions=self.distorted.emissions.T.take(used, axis=0, mode="clip").T)
 
 
 @dataclass(frozen=True)
@@ -78,12 +80,13 @@ class _Estimate:
     total: int
     distinct: int
 
-    def usage(self, parcels: pa.Table) -> np.ndarray:
-        return np.concatenate([self.common, unpack(parcels["usage"], usage_type(len(self.initial)))[0]])
+    def usage(self, parcels: pa.Table, used: np.ndarray) -> np.ndarray:
+        common = self.common.take(used[used < len(self.common)])
+        return np.concatenate([common, unpack(parcels["usage"], usage_type(len(self.initial)))[0]])
 
-    def of_block(self, parcels: pa.Table) -> Parameters:
-        """The probabilities of a block's symbols. Over all tokens and the unseen word, each state's sum to 1."""
-        usage, outcomes = self.usage(parcels), self.distinct + 1
+    def of_block(self, parcels: pa.Table, used: np.ndarray) -> Parameters:
+        """The probabilities of the ``used`` symbols. Over all tokens and the unseen word, each state's sum to 1."""
+        usage, outcomes = self.usage(parcels, used), self.distinct + 1
         visits = (self.initial + self.transitions.sum(axis=0))[:, None]
         # The states share each token's added one. The prior pulls little-used states towards the unigram model.
         added = visits / max(self.total, 1)
@@ -161,19 +164,20 @@ def train_language_model(
 
     distorted = np.append(sequences, frequent["count"].to_numpy())[:_DISTORTED_TOKENS]
     unigram = (np.append(distorted, total - distorted.sum()) + 1) / (total + len(distorted) + 1)
-    model = _Start(_starting_point(unigram, states, seed), len(common))
+    model = _Start(_starting_point(unigram, states, seed))
     # The counts of first states and of transitions are summed under spellings that no word has.
     held = pa.concat_arrays([pa.array([b"\t%d" % slot for slot in range(1 + states)]), common])
     block_folder, usage_folder = own_scratch_folder(spark, "blocks"), None
     blocks = _blocks(texts.withColumn("doc_id", F.lit(None).cast("long")), common, shards)
     blocks = answered = _store_waves(blocks, shards, block_folder)
-    usage = None
+    usage, tasks = None, _counting_tasks(shards, spark.sparkContext.defaultParallelism)
     for _ in range(iterations):
         answers, subtotals = own_scratch_folder(spark, "answers"), own_scratch_folder(spark, "token-usage")
         if usage_folder:
             answered = _with_usage(blocks, usage, shards, states, answers)
             usage_folder.remove()
-        with _map_waves(answered, shards, partial(_count_blocks, model, held, shards, states), PARCELS) as waves:
+        count = partial(_count_blocks, model, held, shards, states)
+        with _map_waves(answered, shards, count, PARCELS, tasks) as waves:
             for parcels in waves:
                 usage = _store(summed(parcels, states), subtotals)
         answers.remove()
@@ -213,19 +217,30 @@ def _wave_count(shards: int) -> int:
     return min(shards // _WAVE_SHARDS + 1, _MOST_WAVES)
 
 
-def _store_waves(rows: DataFrame, shards: int, folder: OwnFolder) -> DataFrame:
+def _counting_tasks(shards: int, cores: int) -> int:
+    """How many tasks count a wave: equally many for each core, unless the corpus is too small for that."""
+    return min(cores * math.ceil(shards / (_wave_count(shards) * _TASK_SHARDS * cores)), shards)
+
+
+def _store_waves(rows: DataFrame, shards: int, folder: OwnFolder, compression: str = "zstd") -> DataFrame:
     """Store rows by the ``wave`` of their block. Each partition deals its blocks to the waves in turn."""
     wave = (F.shiftright("block", 32) + F.col("block") % (1 << 32)) % _wave_count(shards)
-    return _store(rows.withColumn("wave", wave), folder, partitionBy="wave", compression="zstd")
+    return _store(rows.withColumn("wave", wave), folder, partitionBy="wave", compression=compression)
 
 
 def _blocks(docs: DataFrame, common: pa.Array, shards: int) -> DataFrame:
+    block_bytes = _TEXT_BYTES
+
     def encode(batches):
-        for number, batch in enumerate(batches):
+        by_length = (batch.take(pc.sort_indices(pc.binary_length(batch["text"]))) for batch in batches)
+        for number, batch in enumerate(slices(by_length, block_bytes)):
             block = TaskContext.get().partitionId() << 32 | number
             words = Words(batch["text"], lower=True)
             coded = words.spellings().dictionary_encode()
-            places = pc.index_in(coded.dictionary, common).fill_null(len(common)).to_numpy().astype(np.uint32)
+            # The hash table is made of the block's words, as a large corpus has more common tokens than that.
+            found = pc.index_in(common, coded.dictionary)
+            places = np.full(len(coded.dictionary), len(common), np.uint32)
+            places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
             absent = np.flatnonzero(places == len(common))
             order, _, parcels = deal(coded.dictionary.take(absent), shards)
             places[absent[order]] = len(common) + np.arange(len(absent))
@@ -234,18 +249,22 @@ def _blocks(docs: DataFrame, common: pa.Array, shards: int) -> DataFrame:
             for rows, size in ((texts, len(batch)), (parcels, len(parcels["shard"]))):
                 yield {"block": np.full(size, block), **dict.fromkeys([*texts, *parcels], pa.nulls(size)), **rows}
 
-    return map_partitions(docs.select("doc_id", text_column().alias("text")), encode, _BLOCKS, _TEXT_BYTES)
+    docs = docs.select("doc_id", text_column().alias("text"))
+    return map_partitions(docs, encode, _BLOCKS, _SORTED_BLOCKS * block_bytes)
 
 
 def _with_usage(blocks: DataFrame, usage: DataFrame, shards: int, states: int, folder: OwnFolder) -> DataFrame:
     requests = blocks.where("shard IS NOT NULL").select("block", "shard", "tokens")
-    answers = _store_waves(look_up(usage.where("shard >= 0"), requests, shards, states), shards, folder)
+    # The answers are mostly floats, which do not repay a stronger compression.
+    answers = _store_waves(look_up(usage.where("shard >= 0"), requests, shards, states), shards, folder, "snappy")
     texts = blocks.where("shard IS NULL").select("wave", "block", "doc_id", "symbols")
     return texts.unionByName(answers, allowMissingColumns=True)
 
 
 @contextmanager
-def _map_waves(blocks: DataFrame, shards: int, compute, schema: str) -> Iterator[list[DataFrame]]:
+def _map_waves(
+    blocks: DataFrame, shards: int, compute, schema: str, tasks: int | None = None
+) -> Iterator[list[DataFrame]]:
     """For each wave, the rows that ``compute`` yields from the texts and parcels of a partition's blocks in turn.
 
     They must be stored within the context, at whose end the executors drop the model that ``compute`` holds.
@@ -253,7 +272,9 @@ def _map_waves(blocks: DataFrame, shards: int, compute, schema: str) -> Iterator
     shared = blocks.sparkSession.sparkContext.broadcast(compute)
 
     def computed(wave: int) -> DataFrame:
-        gathered = blocks.where(F.col("wave") == wave).repartition("block").sortWithinPartitions("block", "shard")
+        own = blocks.where(F.col("wave") == wave)
+        dealt = own.repartition(tasks, "block") if tasks else own.repartition("block")
+        gathered = dealt.sortWithinPartitions("block", "shard")
         return map_partitions(gathered, lambda batches: shared.value(_whole_blocks(batches)), schema, _TEXT_BYTES)
 
     try:
@@ -269,33 +290,41 @@ def _whole_blocks(batches) -> Iterator[tuple[pa.Table, pa.Table]]:
         yield rows[: rows["shard"].null_count], rows[rows["shard"].null_count :]
 
 
+def _renumbered(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols that a block uses, its texts as places among these, and the bounds between the texts."""
+    symbols, bounds = unpack(texts["symbols"], np.uint32)
+    present = np.bincount(symbols) > 0
+    return np.flatnonzero(present), (present.cumsum(dtype=np.int32) - 1).take(symbols), bounds
+
+
 def _count_blocks(model: _Start | _Estimate, held: pa.Array, shards: int, states: int, blocks):
     """Parcels of expected counts. What all tasks hold is first added up here, and goes to negative shards."""
     common = len(held) - 1 - states
-    held_counts, held_by_state = np.zeros(len(held), np.int64), np.zeros((states, len(held)))
+    held_counts, held_by_state = np.zeros(len(held), np.int64), np.zeros((len(held), states))
     for texts, parcels in blocks:
-        symbols, bounds = unpack(texts["symbols"], np.uint32)
-        initial, transitions, emissions = expected_counts(model.of_block(parcels), symbols, bounds)
-        counts = np.bincount(symbols, minlength=common)
-        held_counts[-common:] += counts[:common]
-        held_by_state[:, :-common] += np.column_stack([initial, transitions])
-        held_by_state[:, -common:] += emissions[:, :common]
-        usage = pack(usage_of(counts[common:], emissions[:, common:]), tokens_of(parcels)[1])
+        used, symbols, bounds = _renumbered(texts)
+        initial, transitions, emissions = expected_counts(model.of_block(parcels, used), symbols, bounds)
+        counts, own = np.bincount(symbols), 1 + states + used[used < common]
+        held_counts[own] += counts[: len(own)]
+        held_by_state[: 1 + states] += np.vstack([initial, transitions.T])
+        held_by_state[own] += emissions.T[: len(own)]
+        usage = pack(usage_of(counts[len(own) :], emissions[:, len(own) :]), tokens_of(parcels)[1])
         yield {"shard": parcels["shard"], "tokens": parcels["tokens"], "usage": usage}
-    used = np.flatnonzero(held_by_state.any(axis=0))
+    used = np.flatnonzero(held_by_state.any(axis=1))
     order, bounds, dealt = deal(held.take(used), shards)
-    usage = usage_of(held_counts[used], held_by_state[:, used]).take(order)
+    usage = usage_of(held_counts, held_by_state.T).take(used[order])
     yield {"shard": -1 - dealt["shard"], "tokens": dealt["tokens"], "usage": pack(usage, bounds)}
 
 
 def _score_blocks(model: _Estimate, blocks):
     for texts, parcels in blocks:
-        symbols, bounds = unpack(texts["symbols"], np.uint32)
-        counts = model.usage(parcels)["count"][symbols]
+        used, symbols, bounds = _renumbered(texts)
+        counts = model.usage(parcels, used)["count"]
+        unigram = np.log10(counts + 1) - math.log10(model.total + model.distinct + 1)
         yield {
             "doc_id": texts["doc_id"],
             "n_tokens": np.diff(bounds),
-            "n_known": sums(counts > 0, bounds),
-            "base_score": sums(np.log10(counts + 1) - math.log10(model.total + model.distinct + 1), bounds),
-            "score": log10_likelihoods(model.of_block(parcels), symbols, bounds),
+            "n_known": sums((counts > 0).take(symbols), bounds),
+            "base_score": sums(unigram.take(symbols), bounds),
+            "score": log10_likelihoods(model.of_block(parcels, used), symbols, bounds),
         }

@@ -1,11 +1,10 @@
 """The scaled forward and backward recursions of a hidden Markov model, run on many sequences at once.
 
-Sequences advance side by side, one position per step. A long one is cut into pieces, which take the same
-steps as short sequences do. Each piece starts from the exact state distribution that the transfer matrices
-of its neighbors give it, so cutting changes no result.
+Sequences advance side by side, one position per step. Where too few would do so, long ones are cut into pieces,
+which take the same steps as short sequences do. Each piece starts from the exact state distribution that the
+transfer matrices of its neighbors give it, so cutting changes no result.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,6 +13,12 @@ import numpy as np
 from roadrisk.llm.arrays import bounds_of, owners, ranges
 
 PIECE_LENGTH = 1024
+# Transfer matrices cost more than they save if, on average, this many uncut sequences run side by side.
+_WIDE_ENOUGH = 32
+
+# Products are rescaled once in so many steps. Even emission probabilities of 1e-30 do not underflow in between.
+_UNSCALED_STEPS = 8
+_SUMMED_AT_ONCE = 1 << 12
 
 
 class Parameters(NamedTuple):
@@ -29,54 +34,68 @@ class Parameters(NamedTuple):
 
 
 def log10_likelihoods(
-    model: Parameters, symbols: np.ndarray, bounds: np.ndarray, piece_length: int = PIECE_LENGTH
+    model: Parameters, symbols: np.ndarray, bounds: np.ndarray, piece_length: int | None = None
 ) -> np.ndarray:
     """The log10 probability of each sequence, summed over all paths of states. None may be empty."""
-    pieces = _Pieces(model, symbols, bounds, piece_length)
-    totals = np.zeros(len(pieces.sequence))
-    for _, scale in pieces.forward():
-        totals[: len(scale)] += np.log10(scale)
-    return np.bincount(pieces.sequence, totals, len(bounds) - 1)
+    pieces = _Pieces(model, symbols, bounds, piece_length, both_ways=False)
+    alpha, log10_scales = pieces.forward()
+    return np.bincount(pieces.sequence, log10_scales + np.log10(alpha[pieces.last].sum(axis=1)), len(bounds) - 1)
 
 
 def expected_counts(
-    model: Parameters, symbols: np.ndarray, bounds: np.ndarray, piece_length: int = PIECE_LENGTH
+    model: Parameters, symbols: np.ndarray, bounds: np.ndarray, piece_length: int | None = None
 ) -> Parameters:
     """The expectation step of Baum-Welch: how often the sequences are expected to use each parameter."""
-    pieces = _Pieces(model, symbols, bounds, piece_length)
-    # Each step's posterior takes the place of its emission probabilities, once these have been used.
-    posterior = pieces.emitted
-    filtered = [alpha for alpha, _ in pieces.forward()]
-    moves = np.zeros_like(model.transitions)
-    ahead, goes_on = pieces.after, pieces.continued.astype(float)
-    for time in reversed(range(len(pieces.steps))):
-        alpha = filtered.pop()
-        width = alpha.shape[1]
-        beta = model.transitions @ ahead[:, :width]
-        gamma = alpha * beta
-        scale = 1 / gamma.sum(axis=0)
-        moves += (alpha * (scale * goes_on[:width])) @ ahead[:, :width].T
-        goes_on[:width] = 1
-        beta *= pieces.steps[time]
-        np.multiply(gamma, scale, out=pieces.steps[time])
-        np.multiply(beta, 1 / beta.sum(axis=0), out=ahead[:, :width])
+    pieces = _Pieces(model, symbols, bounds, piece_length, both_ways=True)
+    # Each step's posterior takes the place of its forward probabilities, once these have been used.
+    posterior, _ = pieces.forward()
+    backward, final = model.transitions.T.copy(), posterior[pieces.last]
+    # Both recursions share their scales, so posteriors that sum to 1 at the end of a piece do so all along it.
+    beta = pieces.after @ backward
+    scale = 1 / (final * beta).sum(axis=1, keepdims=True)
+    beta *= scale
+    moves, ahead = (final * scale)[pieces.continued].T @ pieces.after[pieces.continued], beta[:0]
+    for alpha, emitted in zip(reversed(pieces.by_step(posterior)), reversed(pieces.steps)):
+        moves += alpha[: len(ahead)].T.dot(ahead)
+        ahead.dot(backward, out=beta[: len(ahead)])
+        running = beta[: len(alpha)]
+        alpha *= running
+        ahead = emitted * running
     return Parameters(
-        posterior[:, np.flatnonzero(pieces.number == 0)].sum(axis=1),
+        posterior[np.flatnonzero(pieces.number == 0)].sum(axis=0),
         moves * model.transitions,
-        np.array([np.bincount(pieces.symbols, state, model.emissions.shape[1]) for state in posterior]),
+        _sum_rows(posterior, pieces.symbols, model.emissions.shape[1]).T,
     )
 
 
+def _sum_rows(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows in each of ``count`` groups."""
+    # As the halves of a complex number, two sums are updated in one step.
+    rows = rows if rows.shape[1] % 2 else rows.view(complex)
+    width = rows.shape[1]
+    totals, columns = np.zeros(count * width, rows.dtype), np.tile(np.arange(width), _SUMMED_AT_ONCE)
+    for start in range(0, len(rows), _SUMMED_AT_ONCE):
+        cells = (groups[start : start + _SUMMED_AT_ONCE] * width).repeat(width)
+        cells += columns[: len(cells)]
+        np.add.at(totals, cells, rows[start : start + _SUMMED_AT_ONCE].ravel())
+    return totals.reshape(count, width).view(float)
+
+
 class _Pieces:
     """The pieces of a batch, longest first, so that those still running at any step come first.
 
-    ``before`` holds the distribution of each piece's first state given all earlier symbols. ``after`` is
-    proportional to the probability of all later symbols, given the state that follows the piece.
-    ``emitted`` holds each state's probability of the ``symbols``, step after step, and ``steps`` are views of it.
+    ``before`` holds the distribution of each piece's first state given all earlier symbols. With ``both_ways``,
+    ``after`` is proportional to the probability of all later symbols, given the state that follows the piece.
+    ``symbols`` come step after step, with each piece's final one at ``last``, and ``steps`` hold their probabilities.
+    All these have a column per state, so that the numbers of a symbol, and those of a step, lie together in memory.
     """
 
-    def __init__(self, model: Parameters, symbols: np.ndarray, bounds: np.ndarray, piece_length: int):
-        self._model = model
+    def __init__(
+        self, model: Parameters, symbols: np.ndarray, bounds: np.ndarray, piece_length: int | None, both_ways: bool
+    ):
+        longest = np.diff(bounds).max()
+        piece_length = piece_length or (longest if longest * _WIDE_ENOUGH <= len(symbols) else PIECE_LENGTH)
+        self._transitions = np.ascontiguousarray(model.transitions)
         counts = -(-np.diff(bounds) // piece_length)
         sequence, number = owners(counts), ranges(0, counts)
         starts = bounds[sequence] + number * piece_length
@@ -85,42 +104,58 @@ class _Pieces:
         self.sequence, self.number, starts = sequence[order], number[order], starts[order]
         self.continued = self.number + 1 < counts[self.sequence]
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
+        self._step_bounds = bounds_of(running)
+        self.last = self._step_bounds[lengths[order] - 1] + np.arange(len(order))
         self.symbols = symbols[starts[ranges(0, running)] + owners(running)].astype(np.intp)
-        self.emitted = model.emissions.take(self.symbols, axis=1)
-        self.steps = [self.emitted[:, start:end] for start, end in pairwise(bounds_of(running).tolist())]
+        self.steps = self.by_step(model.emissions.T.take(self.symbols, axis=0))
 
-        self.before = np.repeat(model.initial[:, None], len(order), axis=1)
+        self.before = np.tile(model.initial, (len(order), 1))
         self.after = np.ones_like(self.before)
-        transfer = self._transfer_matrices(np.flatnonzero(counts[self.sequence] > 1))
+        transfer = self._transfer_matrices(np.flatnonzero(counts[self.sequence] > 1 if both_ways else self.continued))
         place = np.argsort(order)
         neighbors = [(place[piece - 1], place[piece]) for piece in np.flatnonzero(number)]
         for earlier, later in neighbors:
-            reached = self.before[:, earlier] @ transfer[earlier]
-            self.before[:, later] = reached / reached.sum()
-        for earlier, later in reversed(neighbors):
-            remaining = transfer[later] @ self.after[:, later]
-            self.after[:, earlier] = remaining / remaining.sum()
-
-    def forward(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each step the state given the symbols so far, and the symbol's probability given the earlier ones."""
-        predicted = self.before
-        for step in self.steps:
-            alpha = step * predicted[:, : step.shape[1]]
-            scale = alpha.sum(axis=0)
-            alpha *= 1 / scale
-            yield alpha, scale
-            predicted = self._model.transitions.T @ alpha
+            reached = self.before[earlier] @ transfer[earlier]
+            self.before[later] = reached / reached.sum()
+        for earlier, later in reversed(neighbors) if both_ways else ():
+            remaining = transfer[later] @ self.after[later]
+            self.after[earlier] = remaining / remaining.sum()
+
+    def by_step(self, rows: np.ndarray) -> list[np.ndarray]:
+        """Views of each step's rows, given one row per symbol."""
+        return [rows[start:end] for start, end in pairwise(self._step_bounds.tolist())]
+
+    def forward(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each state's scaled probability jointly with the symbols so far, and the log10 of each piece's whole scale.
+
+        The ``steps`` are divided by the same scales.
+        """
+        alphas = np.empty((len(self.symbols), len(self._transitions)))
+        predicted, log10_scales = self.before, np.zeros(len(self.before))
+        for time, (alpha, step) in enumerate(zip(self.by_step(alphas), self.steps)):
+            np.multiply(step, predicted[: len(step)], out=alpha)
+            if time % _UNSCALED_STEPS == 0:
+                scale = alpha.sum(axis=1, keepdims=True)
+                alpha /= scale
+                step /= scale
+                log10_scales[: len(step)] += np.log10(scale[:, 0])
+            predicted = alpha.dot(self._transitions)
+        return alphas, log10_scales
 
     def _transfer_matrices(self, pieces: np.ndarray) -> dict[int, np.ndarray]:
         """Up to a factor, the probability of each piece's symbols and of the next state, given its first state."""
-        matrices = np.repeat(np.eye(len(self._model.initial))[:, :, None], len(pieces), axis=2)
-        running = matrices
-        for step in self.steps if len(pieces) else ():
-            width = pieces.searchsorted(step.shape[1])
+        states, onward = len(self._transitions), self._transitions.T.copy()
+        # By next state, first state and piece, so that one matrix product advances them all.
+        running = matrices = np.repeat(np.eye(states)[:, :, None], len(pieces), axis=2)
+        for time, step in enumerate(self.steps if len(pieces) else ()):
+            width = pieces.searchsorted(len(step))
             if width < running.shape[2]:
                 matrices[:, :, width : running.shape[2]] = running[:, :, width:]
-                running = running[:, :, :width]
-            running *= step[:, pieces[:width]] / running.sum(axis=(0, 1))
-            running = self._model.transitions.T @ running
+                running = running[:, :, :width].copy()
+            emitted = step.take(pieces[:width], axis=0).T.copy()
+            if time % _UNSCALED_STEPS == 0:
+                emitted /= running.sum(axis=(0, 1))
+            running *= emitted[:, None]
+            running = onward.dot(running.reshape(states, -1)).reshape(running.shape)
         matrices[:, :, : running.shape[2]] = running
-        return dict(zip(pieces, matrices.transpose(2, 0, 1)))
+        return dict(zip(pieces, matrices.T))

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.arrays import as_lists, bounds_of, pack, runs, sums, unpack
+from roadrisk.llm.arrays import as_lists, bounds_of, pack, runs, unpack
 from roadrisk.llm.batches import Columns, map_groups
 from roadrisk.llm.words import Words
 
@@ -22,6 +22,8 @@ PARCELS = "shard long, tokens binary, usage binary"
 # A shard is copied if more than this many bytes of tokens are looked up in it.
 _REQUEST_BYTES = 8 << 20
 
+_ALL_BUT_BLANK = bytes(byte != ord(" ") for byte in range(256))
+
 
 def usage_type(states: int) -> np.dtype:
     """The record of one token."""
@@ -37,9 +39,10 @@ def usage_of(counts: np.ndarray, by_state: np.ndarray) -> np.ndarray:
 
 def deal(tokens: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray, Columns]:
     """The order that sorts the tokens into parcels, the parcels' bounds, and their ``shard`` and ``tokens``."""
-    words = Words(tokens)
-    shard = sums((words.hashes() % shards).astype(np.int64), words.bounds)
-    order = np.argsort(shard, kind="stable")
+    # Hashed as the words of one text, tokens need no Python object each. The dot makes a word of an empty one too.
+    text = pc.binary_join(as_lists(pa.concat_arrays([tokens, pa.array([b""])]), [0, len(tokens) + 1]), b". ")
+    shard = (Words(text, _ALL_BUT_BLANK).hashes() % shards).astype(np.int64)
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     first, lengths = runs(shard[order])
     bounds = bounds_of(lengths)
     joined = pc.binary_join(as_lists(tokens.take(order), bounds), b" ")

@@ -6,9 +6,10 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from roadrisk.llm import language_model, queries, token_usage
+from roadrisk.llm import language_model, markov, queries, token_usage
 from roadrisk.llm.language_model import train_language_model
 from roadrisk.llm.markov import Parameters, expected_counts, log10_likelihoods
 from tests.llm.corpora import documents, lower, ordered, read_rows, spaced_words
@@ -121,3 +122,57 @@ def test_a_large_corpus_is_shuffled_a_part_at_a_time_with_equal_scores(spark, mo
     assert in_waves == [pytest.approx(row) for row in at_once]
     assert sum(shuffled_texts) == 3 * 30
     assert max(shuffled_texts) < 15
+
+
+def test_common_tokens_are_not_sent_once_per_shuffle_partition(spark, spark_settings, monkeypatch):
+    spark_settings({"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(language_model, "_TEXT_BYTES", 100)
+    sent, summed = [], language_model.summed
+
+    def recording(parcels, states):
+        sent.append(parcels.where("shard < 0 AND length(usage) > 0").count())
+        return summed(parcels, states)
+
+    monkeypatch.setattr(language_model, "summed", recording)
+    model = train_language_model(documents(spark, ["a b a"] * 40).coalesce(1), 2, 1)
+    assert model.estimate.common["count"].tolist() == [40, 80, 40]
+    assert sent == [1]
+
+
+def test_tokens_are_hashed_as_one_text_and_keep_their_shards_in_any_company(monkeypatch):
+    tokens = [b"", b"\t0", b".", b"a.", "é".encode(), b"x" * 100, *(b"w%d" % number for number in range(50))]
+    texts, words = [], token_usage.Words
+
+    def recording(given, *arguments):
+        texts.append(len(given))
+        return words(given, *arguments)
+
+    def shards_of(own):
+        parcels = pa.table(token_usage.deal(pa.array(own, pa.binary()), 7)[2]).to_pylist()
+        return {token: parcel["shard"] for parcel in parcels for token in parcel["tokens"].split(b" ")}
+
+    monkeypatch.setattr(token_usage, "Words", recording)
+    assert shards_of(tokens) == {token: shards_of([token])[token] for token in tokens}
+    assert set(shards_of(tokens).values()) == set(range(7))
+    assert shards_of([]) == {}
+    assert max(texts) == 1
+
+
+def test_long_runs_of_unlikely_symbols_do_not_underflow():
+    model = Parameters(np.full(2, 0.5), np.array([[0.9, 0.1], [0.1, 0.9]]), np.array([[1e-30, 1.0]] * 2))
+    batch = model, np.zeros(3009, int), np.array([0, 3000, 3009])
+    np.testing.assert_allclose(log10_likelihoods(*batch), [-30 * 3000, -30 * 9])
+    counts = expected_counts(*batch)
+    np.testing.assert_allclose(counts.emissions, [[3009 / 2, 0]] * 2)
+    np.testing.assert_allclose(counts.transitions, model.transitions * 3007 / 2)
+
+
+def test_many_long_sequences_need_no_transfer_matrices(monkeypatch):
+    rng = np.random.default_rng(0)
+    model = Parameters(rng.random(4), rng.random((4, 4)), rng.random((4, 9))).normalized()
+    bounds = np.cumsum([0, *rng.integers(1100, 1300, size=50)])
+    batch = model, rng.integers(9, size=bounds[-1]), bounds
+    counts, likelihoods = expected_counts(*batch, 1024), log10_likelihoods(*batch, 1024)
+    monkeypatch.setattr(markov._Pieces, "_transfer_matrices", lambda self, pieces: {})
+    np.testing.assert_allclose(np.column_stack(expected_counts(*batch)), np.column_stack(counts), rtol=1e-10)
+    np.testing.assert_allclose(log10_likelihoods(*batch), likelihoods, rtol=1e-12)
